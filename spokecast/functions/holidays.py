@@ -1,4 +1,4 @@
-"""Holidays as conditions on a date, so that naming one needs no lookup table and no join."""
+"""Holiday rules, each a condition on a date, and the expression that names a date by them."""
 
 from __future__ import annotations
 

@@ -43,24 +43,24 @@ def ingest_trip_folder(
     input_dir: str,
     output_dir: str,
     aliases: ColumnAliases = COLUMN_ALIASES,
-    active_prefix: str = stations.ACTIVE_FILE_PREFIX,
+    recent: str = stations.RECENT,
 ) -> TripIngest:
     """Ingest the CSV files in all subfolders of ``input_dir``; see :func:`ingest_trip_lines`."""
     lines, listed = text_tree.read_lines(spark, input_dir), text_tree.list_files(spark, input_dir)
-    return ingest_trip_lines(lines, output_dir, aliases, active_prefix, listed)
+    return ingest_trip_lines(lines, output_dir, aliases, recent, listed)
 
 
 def ingest_trip_lines(
     lines: DataFrame,
     output_dir: str,
     aliases: ColumnAliases = COLUMN_ALIASES,
-    active_prefix: str = stations.ACTIVE_FILE_PREFIX,
+    recent: str = stations.RECENT,
     listed: DataFrame | None = None,
 ) -> TripIngest:
     """Count the trips in the lines of CSV files. A faulty file is listed and adds nothing.
 
-    The totals cover all stations. The profile covers all years of the stations that occur in
-    files whose name starts with ``active_prefix``. The records are parsed once for all outputs.
+    The totals cover all stations. The profile covers all years of the stations that have a
+    record meeting the SQL condition ``recent``. The records are parsed once for all outputs.
     """
     spark = lines.sparkSession
     with scratch(spark):
@@ -76,7 +76,7 @@ def ingest_trip_lines(
             return write_table(totals.orderBy("date", "hour"), f"{output_dir}/hourly_totals")
 
         def write_profile() -> DataFrame:
-            weeks = stations.active_weeks(tallies, active_prefix, weight="records")
+            weeks = stations.active_weeks(tallies, recent, weight="records")
             profile = stations.to_profile(weeks.orderBy(counts.STATION_ID))
             return write_table(profile, f"{output_dir}/station_profile")
 
@@ -86,7 +86,7 @@ def ingest_trip_lines(
                 write_totals,
                 write_profile,
                 lambda: write_skipped_files(statuses, output_dir),
-                lambda: write_table(trip_files.audit(tallies, active_prefix), f"{output_dir}/audit"),
+                lambda: write_table(trip_files.audit(tallies, recent), f"{output_dir}/audit"),
             ],
         )
     overall = audit.where("file_path = 'ALL'").first()

@@ -133,12 +133,9 @@ class DemandModel:
         if count >= self.trees.getNumTrees:
             return self
         # PySpark does not wrap the JVM model's public constructor.
-        fitted, prefix = self.trees._java_obj, spark._jvm.java.util.Arrays.copyOf
+        fitted = self.trees._java_obj
         shorter = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(
-            fitted.uid(),
-            prefix(fitted.trees(), count),
-            prefix(fitted.treeWeights(), count),
-            len(self.inputs),
+            fitted.uid(), fitted.trees()[:count], fitted.treeWeights()[:count], len(self.inputs)
         )
         shorter.set(shorter.labelCol(), LABEL)
         return replace(self, trees=GBTRegressionModel(shorter))

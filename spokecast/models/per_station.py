@@ -18,9 +18,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokecast.functions.clock import week_slot
+from spokecast.operators.allocation import slot_shares
 from spokecast.operators.backtests import BACKTEST_CUTOFF
 from spokecast.operators.counts import STATION_ID
+from spokecast.operators.diagnostics import error_metrics
 from spokecast.operators.frames import spread, summarize, with_overall
+from spokecast.operators.stations import weeks_from_tallies
 from spokecast.sources.workspace import broadcast_if_small, materialize
 
 # The inputs, each of about unit size. The constant comes first. The system's trend is left out
@@ -72,6 +76,35 @@ def predict_by_station(
     )
 
 
+def against_allocation(
+    by_station: DataFrame, totals: DataFrame, earlier_series: DataFrame
+) -> DataFrame:
+    """Score :func:`predict_by_station` beside system-wide ``totals`` that are split by shares.
+
+    The shares come from ``earlier_series``, the station series before the cutoff. There is one
+    row per ``method``, each over the same station-hours.
+    """
+    tallies = summarize(
+        earlier_series.withColumn("slot", week_slot("datetime")),
+        [STATION_ID, "slot"],
+        rides="sum(hourly_count)",
+        active="true",
+    )
+    shares = slot_shares(materialize(weeks_from_tallies(tallies))).drop("rides")
+    methods = """stack(3,
+        'station_mean', baseline,
+        'per_station_model', predicted,
+        'global_model_with_shares', total_pred * share
+    ) AS (method, predicted)"""
+    scored = (
+        by_station.join(broadcast_if_small(totals.withColumn("slot", week_slot("datetime"))), "datetime")
+        .join(broadcast_if_small(shares), [STATION_ID, "slot"])
+        .selectExpr("actual", methods)
+        .withColumn("residual", F.expr("actual - predicted"))
+    )
+    return error_metrics(scored, ["method"])
+
+
 def _fit(demand: DataFrame, hours: DataFrame, ridge: float) -> DataFrame:
     """``baseline`` and ``coefficients`` for each station and each of the 24 hours of the day."""
     moments = summarize(

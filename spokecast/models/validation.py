@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import partial
 
@@ -108,14 +109,17 @@ def _as_rows(figures: DataFrame) -> DataFrame:
 
 
 def forecast_after_cutoff(
-    series: DataFrame, weather: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS
+    series: DataFrame,
+    weather: DataFrame,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    cutoff: dt.date | None = None,
 ) -> DataFrame:
-    """Predict the last fifth of a stored series from the dates before it.
+    """Predict a stored series from ``cutoff`` on, by default its last fifth, from earlier dates.
 
     Trend, holiday codes, fill values and trees all see the training hours only, so unlike the
     random hold-out this shows the error of a real forecast.
     """
-    is_test = F.col("datetime").cast("date") >= F.lit(cutoff_date(series))
+    is_test = F.col("datetime").cast("date") >= F.lit(cutoff or cutoff_date(series))
     past = series.where(~is_test)
     if past.isEmpty():
         return literal_table(series.sparkSession, [], _TIME_SPLIT_SCHEMA)

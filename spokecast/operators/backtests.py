@@ -13,7 +13,7 @@ from spokecast.functions.clock import hour_number, week_slot
 from spokecast.operators.counts import STATION_ID
 from spokecast.operators.frames import summarize, with_overall
 from spokecast.operators.splits import Fold
-from spokecast.operators.stations import ACTIVE_FILE_PREFIX, with_activity
+from spokecast.operators.stations import RECENT, with_activity
 from spokecast.sources.workspace import broadcast_if_small, materialize
 
 # Station-level tests learn from the trips before this date and are scored from it on.
@@ -75,7 +75,7 @@ def naive_scores(series: DataFrame, folds: Sequence[Fold]) -> DataFrame:
 
 
 def allocation_scores(
-    trips: DataFrame, cutoff: dt.date = BACKTEST_CUTOFF, active_prefix: str = ACTIVE_FILE_PREFIX
+    trips: DataFrame, cutoff: dt.date = BACKTEST_CUTOFF, recent: str = RECENT
 ) -> DataFrame:
     """Split the true hourly totals from ``cutoff`` on by earlier shares, and score each station.
 
@@ -84,7 +84,7 @@ def allocation_scores(
     the sum of ``|actual - allocated|`` is ``actual + allocated - 2 * min(actual, allocated)``.
     """
     is_test = F.expr(f"started_at >= TIMESTAMP_NTZ '{cutoff}'")
-    rows = with_activity(trips, active_prefix).withColumns(
+    rows = with_activity(trips, recent).withColumns(
         {"slot": week_slot("started_at"), "test_hour": F.when(is_test, hour_number("started_at"))}
     )
     tallies = materialize(

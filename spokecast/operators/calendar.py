@@ -1,4 +1,4 @@
-"""Calendar and holiday columns for any table of hours. All are computed within the row."""
+"""Calendar and holiday columns for any table of hours."""
 
 from __future__ import annotations
 
@@ -49,10 +49,23 @@ def with_calendar(hours: DataFrame, rush_hours: Sequence[int] = RUSH_HOURS) -> D
     )
 
 
-def holiday_dates(hours: DataFrame, rules: HolidayRules = US_HOLIDAYS) -> DataFrame:
-    """``date, holiday`` for the whole of every year in which the table has a ``datetime``."""
-    years = hours.selectExpr("year(datetime) AS year").distinct()
-    dates = years.selectExpr(
+def with_holiday_flag(dated: DataFrame, rules: HolidayRules = US_HOLIDAYS) -> DataFrame:
+    """Add ``is_holiday``, the one holiday column that needs nothing but the ``date``."""
+    # Without null checks, the code generated for the rules stays small enough to be JIT-compiled.
+    never_null = dated.withColumn("day", F.expr("coalesce(date, DATE '1970-01-01')"))
+    flag = F.expr("date IS NOT NULL") & holiday_name("day", rules).isNotNull()
+    return never_null.withColumn("is_holiday", flag.cast("int")).drop("day")
+
+
+def holiday_dates(
+    hours: DataFrame, rules: HolidayRules = US_HOLIDAYS, pad_years: int = 0
+) -> DataFrame:
+    """``date, holiday`` for all of every year within ``pad_years`` of a ``datetime`` in a table."""
+    offsets = ", ".join(f"year + {offset}" for offset in range(-pad_years, pad_years + 1))
+    years = hours.selectExpr("year(datetime) AS year").selectExpr(
+        f"explode(array({offsets})) AS year"
+    )
+    dates = years.distinct().selectExpr(
         "explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS date"
     )
     return with_costly_column(dates, "holiday", holiday_name("date", rules)).dropna()
@@ -98,30 +111,36 @@ class Calendar:
         return F.floor((hour_number(timestamp) - self.origin_hour) / 24).cast("int")
 
     def apply(self, hours: DataFrame) -> DataFrame:
-        """Add all calendar, cyclic and holiday columns to a table with a ``datetime``.
-
-        Within the fitted span, only holidays of fitted years make the day next to them near.
-        """
-        fitted_years = f"CAST(array({', '.join(map(str, self.years))}) AS ARRAY<INT>)"
-        outside_span = f"unix_date(date) NOT BETWEEN {self.origin_hour // 24} AND {self.last_hour // 24}"
-
-        def is_holiday_on(day: str) -> Column:
-            known = F.expr(f"array_contains({fitted_years}, year({day})) OR {outside_span}")
-            return known & holiday_name(day, self.rules).isNotNull()
-
-        near = is_holiday_on("day_before") | is_holiday_on("day_after")
+        """Add all calendar, cyclic and holiday columns to a stored table with a ``datetime``."""
         code = f"INT(coalesce(array_position({sql_strings(self.holidays)}, holiday), 0)) - 1"
         return (
             with_calendar(hours, self.rush_hours)
-            .selectExpr("*", "date_sub(date, 1) AS day_before", "date_add(date, 1) AS day_after")
-            .withColumn("holiday", holiday_name("date", self.rules))
-            .withColumns(
-                {
-                    "day_index": self.day_index("datetime"),
-                    "is_holiday": F.expr("INT(holiday IS NOT NULL)"),
-                    "is_near_holiday": (F.expr("holiday IS NOT NULL") | near).cast("int"),
-                    "holiday_code": F.expr(code),
-                }
+            .withColumn("day_index", self.day_index("datetime"))
+            .join(self._dates_near_holidays(hours), "date", "left")
+            .selectExpr(
+                "*",
+                "INT(holiday IS NOT NULL) AS is_holiday",
+                "INT(holidays_near IS NOT NULL) AS is_near_holiday",
+                f"{code} AS holiday_code",
             )
-            .drop("day_before", "day_after", "holiday")
+            .drop("holiday", "holidays_near")
+        )
+
+    def _dates_near_holidays(self, hours: DataFrame) -> DataFrame:
+        """One row per date within a day of a holiday, so that a band join becomes an equi-join.
+
+        Within the fitted span, a holiday reaches into the next day only if its year was fitted.
+        """
+        fitted_years = f"CAST(array({', '.join(map(str, self.years))}) AS ARRAY<INT>)"
+        span = f"{self.origin_hour // 24} AND {self.last_hour // 24}"
+        reaches = (
+            f"shift = 0 OR array_contains({fitted_years}, year(date))"
+            f" OR unix_date(date) + shift NOT BETWEEN {span}"
+        )
+        holidays = holiday_dates(hours, self.rules, pad_years=1)
+        return summarize(
+            holidays.selectExpr("*", "explode(array(-1, 0, 1)) AS shift").where(reaches),
+            ["date_add(date, shift) AS date"],
+            holiday="max(IF(shift = 0, holiday, NULL))",
+            holidays_near="count(*)",
         )

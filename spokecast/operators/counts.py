@@ -17,6 +17,12 @@ DATE_AND_HOUR = ("CAST(started_at AS DATE) AS date", "hour(started_at) AS hour")
 IS_COUNTED = " AND ".join(["started_at IS NOT NULL", *(f"{c} <> ''" for c in STATION_COLUMNS)])
 IS_LATE = "received_at > started_at + INTERVAL 24 HOURS"
 
+_DROP_REASONS = {
+    "no_time": "started_at IS NULL",
+    "no_station": "(start_station_id <> '' AND start_station_name <> '') IS NOT TRUE",
+    "no_coordinates": "(start_lat <> '' AND start_lng <> '') IS NOT TRUE",
+}
+
 
 def counted(trips: DataFrame) -> DataFrame:
     """The trips that count: those with a time and four non-empty station fields, repeats too."""
@@ -25,13 +31,8 @@ def counted(trips: DataFrame) -> DataFrame:
 
 def drop_reason() -> Column:
     """Why a trip does not count, or null if it does."""
-    return F.expr(
-        """CASE
-            WHEN started_at IS NULL THEN 'no_time'
-            WHEN (start_station_id <> '' AND start_station_name <> '') IS NOT TRUE THEN 'no_station'
-            WHEN (start_lat <> '' AND start_lng <> '') IS NOT TRUE THEN 'no_coordinates'
-        END"""
-    )
+    branches = " ".join(f"WHEN {test} THEN '{name}'" for name, test in _DROP_REASONS.items())
+    return F.expr(f"CASE {branches} END")
 
 
 def hourly_counts(trips: DataFrame, keys: Sequence[str] = (), weight: str = "1") -> DataFrame:
@@ -69,13 +70,27 @@ def variant_hourly_counts(trips: DataFrame) -> DataFrame:
 
 
 def delivery_quality(trips: DataFrame) -> DataFrame:
-    """Per delivered file, the rows that drop out of the counts, recur or arrive over a day late."""
-    reasons = ("no_time", "no_station", "no_coordinates")
-    tallies = {
+    """Per delivered file, the rows that drop out of the counts, recur or arrive over a day late.
+
+    Distinct rides are counted exactly, as bits in words of 64 neighbouring ids. A feed numbers
+    its rides in sequence, so far fewer rows are shuffled than by ``count(DISTINCT)``.
+    """
+    classes = {
         "row_count": "count(*)",
-        **{reason: f"count_if(reason = '{reason}')" for reason in reasons},
+        **{name: f"count_if(reason = '{name}')" for name in _DROP_REASONS},
         "counted": "count_if(reason IS NULL)",
-        "repeats": "count(*) - count(DISTINCT ride_id)",
-        "late": f"count_if({IS_LATE})",
     }
-    return summarize(trips.withColumn("reason", drop_reason()), ["source_file"], **tallies)
+    words = summarize(
+        trips.withColumn("reason", drop_reason()),
+        ["source_file", "shiftright(ride_id, 6) AS word"],
+        **classes,
+        seen="bit_or(shiftleft(1L, INT(ride_id & 63)))",
+        late=f"count_if({IS_LATE})",
+    )
+    return summarize(
+        words,
+        ["source_file"],
+        **{name: f"sum({name})" for name in classes},
+        repeats="sum(row_count - bit_count(seen))",
+        late="sum(late)",
+    )

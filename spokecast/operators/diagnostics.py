@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokecast.functions import stats
-from spokecast.functions.clock import hour_start, week_slot, weekday_name
+from spokecast.functions.clock import hour_number, hour_start, week_slot, weekday_name
 from spokecast.operators.frames import summarize
 from spokecast.operators.timeline import with_running_sums
 from spokecast.sources.workspace import broadcast_if_small, materialize
@@ -49,6 +49,15 @@ def error_metrics(scored: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFram
     )
 
 
+def metrics_by_lead_time(scored: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
+    """:func:`error_metrics` per ``lead_days``, the whole days from the hour of ``issued_at``.
+
+    A negative lead marks forecasts that were logged after the hour they forecast.
+    """
+    lead = F.floor((hour_number("datetime") - hour_number("issued_at")) / 24).cast("int")
+    return error_metrics(scored.withColumn("lead_days", lead), [*keys, "lead_days"])
+
+
 def with_running_baseline(scored: DataFrame, issues: DataFrame, series: DataFrame) -> DataFrame:
     """Add ``baseline``, the mean demand of the hours that had ended by each row's ``issued_at``.
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.functions.holidays import US_HOLIDAYS, HolidayRules, holiday_name
+from spokecast.functions.holidays import US_HOLIDAYS, HolidayRules
 from spokecast.functions.literals import sql_double
 from spokecast.operators import trend
 from spokecast.operators.calendar import (
@@ -17,6 +17,7 @@ from spokecast.operators.calendar import (
     HOLIDAY_COLUMNS,
     Calendar,
     with_calendar,
+    with_holiday_flag,
 )
 from spokecast.operators.weather import MEASURES
 from spokecast.sources.workspace import broadcast_if_small
@@ -111,9 +112,6 @@ def series_features(
 ) -> DataFrame:
     """Features for many series at once, each with its own origin, daily totals and trend."""
     trended = trend.with_own_trend(series, keys)
-    return with_calendar(with_weather(trended, broadcast_if_small(weather))).select(
-        *trended.columns,
-        "work_rush",
-        holiday_name("date", rules).isNotNull().cast("int").alias("is_holiday"),
-        *MEASURES,
-    )
+    dated = with_calendar(with_weather(trended, broadcast_if_small(weather)))
+    flagged = with_holiday_flag(dated, rules)
+    return flagged.select(*trended.columns, "work_rush", "is_holiday", *MEASURES)

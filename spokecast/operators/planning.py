@@ -12,6 +12,7 @@ from spokecast.functions.geo import thousandths
 from spokecast.operators.counts import STATION_ID, counted
 from spokecast.operators.exploration import PARTIAL_YEARS, in_whole_year
 from spokecast.operators.frames import spread, summarize, with_costly_column
+from spokecast.operators.timeline import with_running_sums
 from spokecast.sources.workspace import broadcast_if_small, materialize
 
 _RISE = "total_pred * share - earlier_pred * earlier_share"
@@ -131,6 +132,30 @@ def demand_spikes(
     )
 
 
+def silent_spells(trips: DataFrame, min_expected: float = 20) -> DataFrame:
+    """Runs of dates on which a station had no trips although it should have had many.
+
+    ``expected_rides`` is the system's rides in the spell times the station's share of them over
+    its lifetime. Chance does not explain missing 20, and a system-wide closure expects none.
+    """
+    days = materialize(
+        summarize(counted(trips), [STATION_ID, "CAST(started_at AS DATE) AS date"], rides="count(*)")
+    )
+    system = summarize(days, ["CAST(date AS TIMESTAMP_NTZ) AS datetime"], total="sum(rides)")
+    progress = with_running_sums(system, through="total").selectExpr(
+        "CAST(datetime AS DATE) AS date", "through - total AS before", "through"
+    )
+    ever, by_date = (f"OVER (PARTITION BY {STATION_ID}{order})" for order in ("", " ORDER BY date"))
+    share = f"sum(rides) {ever} / (max(through) {ever} - min(before) {ever})"
+    spells = days.join(broadcast_if_small(progress), "date").selectExpr(
+        STATION_ID,
+        f"date_add(lag(date) {by_date}, 1) AS silent_from",
+        "date_sub(date, 1) AS silent_to",
+        f"(before - lag(through) {by_date}) * ({share}) AS expected_rides",
+    )
+    return spells.where(f"silent_from <= silent_to AND expected_rides >= {min_expected}")
+
+
 def area_growth(trips: DataFrame, exclude_years: Sequence[int] = PARTIAL_YEARS) -> DataFrame:
     """Rides, stations and growth over the year before, per map cell of 0.01 degrees and year.
 

@@ -11,8 +11,9 @@ from spokecast.operators.counts import IS_COUNTED, STATION_COLUMNS, STATION_ID,
 from spokecast.operators.frames import summarize
 from spokecast.sources.workspace import broadcast_if_small, materialize
 
-# Files are named after their month; those of this year show which stations are in service.
-ACTIVE_FILE_PREFIX = "2025"
+# The SQL condition for trips recent enough to show that a station is in service. Files are
+# named after their month; a condition on ``started_at`` works as well.
+RECENT = "startswith(source_file, '2025')"
 
 SLOT_COLUMNS = tuple(f"{day}_{hour:02d}" for day in WEEKDAYS for hour in range(24))
 PROFILE_COLUMNS = (*STATION_COLUMNS, "total", *SLOT_COLUMNS)
@@ -28,15 +29,14 @@ _RIDES_BY_SLOT = "map_from_entries(collect_list(IF(slot IS NULL, NULL, struct(sl
 _WEEK = f"transform(sequence(0, {HOURS_PER_WEEK - 1}), s -> coalesce(by_slot[s], 0L)) AS week"
 
 
-def shows_activity(prefix: str = ACTIVE_FILE_PREFIX) -> Column:
-    """True for a row with id and coordinates from a recent file; it needs no time or name."""
-    located = F.expr("start_station_id <> '' AND start_lat <> '' AND start_lng <> ''")
-    return F.startswith("source_file", F.lit(prefix)) & located
+def shows_activity(recent: str = RECENT) -> Column:
+    """True for a recent row with id and coordinates; it need not be a trip that counts."""
+    return F.expr(f"({recent}) AND start_station_id <> '' AND start_lat <> '' AND start_lng <> ''")
 
 
-def active_ids(trips: DataFrame, prefix: str = ACTIVE_FILE_PREFIX) -> DataFrame:
+def active_ids(trips: DataFrame, recent: str = RECENT) -> DataFrame:
     """The stations in service, each with the number of ``recent_rows`` that show it."""
-    return summarize(trips.where(shows_activity(prefix)), [STATION_ID], recent_rows="count(*)")
+    return summarize(trips.where(shows_activity(recent)), [STATION_ID], recent_rows="count(*)")
 
 
 def only_stations(table: DataFrame, stations: DataFrame) -> DataFrame:
@@ -45,10 +45,10 @@ def only_stations(table: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def with_activity(
-    trips: DataFrame, prefix: str = ACTIVE_FILE_PREFIX, weight: str = "1"
+    trips: DataFrame, recent: str = RECENT, weight: str = "1"
 ) -> DataFrame:
     """The rows that count as ``rides`` or mark their station ``active``, so one scan finds both."""
-    flags = {"rides": F.expr(f"IF({IS_COUNTED}, {weight}, 0)"), "active": shows_activity(prefix)}
+    flags = {"rides": F.expr(f"IF({IS_COUNTED}, {weight}, 0)"), "active": shows_activity(recent)}
     return trips.withColumns(flags).where("rides > 0 OR active")
 
 
@@ -81,7 +81,7 @@ def names_in_use(stations: DataFrame) -> DataFrame:
 
 
 def active_weeks(
-    trips: DataFrame, prefix: str = ACTIVE_FILE_PREFIX, weight: str = "1"
+    trips: DataFrame, recent: str = RECENT, weight: str = "1"
 ) -> DataFrame:
     """Each active station's busiest variant, and its ``week`` of rides over all years.
 
@@ -89,7 +89,7 @@ def active_weeks(
     a busy station sends no more rows into the shuffle than a quiet one.
     """
     tallies = (
-        with_activity(trips, prefix, weight)
+        with_activity(trips, recent, weight)
         .withColumn("slot", week_slot("started_at"))
         .groupingSets([[STATION_ID, "slot"], STATION_COLUMNS], *STATION_COLUMNS, "slot")
         .agg(F.expr("sum(rides) AS rides"), F.expr("bool_or(active) AS active"))
@@ -106,9 +106,9 @@ def active_weeks(
     )
 
 
-def slot_tallies(trips: DataFrame, prefix: str = ACTIVE_FILE_PREFIX) -> DataFrame:
+def slot_tallies(trips: DataFrame, recent: str = RECENT) -> DataFrame:
     """``rides`` and ``active`` per station and weekday-hour, as one aggregation a stream allows."""
-    rows = with_activity(trips, prefix).withColumn("slot", week_slot("started_at"))
+    rows = with_activity(trips, recent).withColumn("slot", week_slot("started_at"))
     return summarize(rows, [STATION_ID, "slot"], rides="sum(rides)", active="bool_or(active)")
 
 
@@ -164,7 +164,7 @@ def name_periods(trips: DataFrame) -> DataFrame:
     )
 
 
-def identity_groups(trips: DataFrame, prefix: str = ACTIVE_FILE_PREFIX) -> DataFrame:
+def identity_groups(trips: DataFrame, recent: str = RECENT) -> DataFrame:
     """Group the ids that chains of shared names connect, under the smallest id of each group.
 
     Each id is linked only to the smallest id of a name, so a popular name adds as many links as
@@ -172,7 +172,7 @@ def identity_groups(trips: DataFrame, prefix: str = ACTIVE_FILE_PREFIX) -> DataF
     """
     names = materialize(
         summarize(
-            with_activity(trips, prefix),
+            with_activity(trips, recent),
             [STATION_ID, "start_station_name"],
             rides="sum(rides)",
             active="bool_or(active)",
@@ -194,3 +194,28 @@ def identity_groups(trips: DataFrame, prefix: str = ACTIVE_FILE_PREFIX) -> DataF
     }
     groups = summarize(members, ["group_id"], **measures)
     return members.join(groups, "group_id").select(STATION_ID, "group_id", *measures)
+
+
+def inherited_weeks(trips: DataFrame, recent: str = RECENT) -> DataFrame:
+    """The ``week`` of each active station, with the history of retired ids credited to an heir.
+
+    The heir is the id of the same identity group that has the most recent rows.
+    """
+    members = materialize(
+        identity_groups(trips, recent).join(active_ids(trips, recent), STATION_ID, "left")
+    )
+    heirs = summarize(
+        members.where("recent_rows > 0"),
+        ["group_id"],
+        heir=f"min(struct(-recent_rows, {STATION_ID})).{STATION_ID}",
+    )
+    owners = members.join(heirs, "group_id").selectExpr(
+        STATION_ID, f"IF(recent_rows > 0, {STATION_ID}, heir) AS owner"
+    )
+    credited = summarize(
+        slot_tallies(trips, recent).join(owners, STATION_ID),
+        [f"owner AS {STATION_ID}", "slot"],
+        rides="sum(rides)",
+        active="bool_or(active)",
+    )
+    return weeks_from_tallies(credited)

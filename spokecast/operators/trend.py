@@ -32,6 +32,14 @@ def daily_totals(series: DataFrame) -> DataFrame:
     )
 
 
+def with_daily_total(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add each hour's ``date``, with that date's ``daily_total`` and ``first_hour`` per series."""
+    per_day = f"OVER (PARTITION BY {', '.join([*keys, 'date'])})"
+    return series.selectExpr("*", "CAST(datetime AS DATE) AS date").selectExpr(
+        "*", f"sum(hourly_count) {per_day} AS daily_total", f"min(datetime) {per_day} AS first_hour"
+    )
+
+
 def fit_line(days: DataFrame) -> tuple[float, float]:
     """Intercept and slope of ln(``daily_total``) on ``day_index``; both 0 without days."""
     points = days.withColumn("y", log_total("daily_total"))
@@ -48,13 +56,10 @@ def with_own_trend(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not keys:
         raise ValueError("Name the columns that identify a series; FeatureState fits a single one")
     per_series = f"OVER (PARTITION BY {', '.join(keys)})"
-    per_day = f"OVER (PARTITION BY {', '.join(keys)}, CAST(datetime AS DATE))"
     terms = line_terms("IF(opens_day, x, NULL)", "IF(opens_day, y, NULL)", per_series)
     return (
-        series.withColumn("hour_no", hour_number("datetime"))
-        .selectExpr(
-            "*", f"sum(hourly_count) {per_day} AS daily_total", f"min(hour_no) {per_day} AS opening"
-        )
+        with_daily_total(series.repartition(*keys), keys)
+        .withColumns({"hour_no": hour_number("datetime"), "opening": hour_number("first_hour")})
         .selectExpr("*", f"min(opening) {per_series} AS origin")
         .selectExpr("*", "(opening - origin) DIV 24 AS x", "hour_no = opening AS opens_day")
         .withColumn("y", log_total("daily_total"))

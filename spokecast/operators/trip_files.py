@@ -17,8 +17,8 @@ from spokecast.functions.clock import at_hour, parse_trip_time, weekday_name
 from spokecast.functions.literals import sql_string
 from spokecast.operators.counts import DATE_AND_HOUR, IS_COUNTED, STATION_COLUMNS, STATION_ID
 from spokecast.operators.frames import summarize, with_costly_column
-from spokecast.operators.stations import ACTIVE_FILE_PREFIX, active_ids
-from spokecast.sources.workspace import broadcast_if_small
+from spokecast.operators.stations import RECENT, active_ids
+from spokecast.sources.workspace import broadcast_if_small, materialize
 
 ColumnAliases = Mapping[str, Sequence[str]]
 
@@ -200,9 +200,9 @@ def with_lineless_files(statuses: DataFrame, listed: DataFrame) -> DataFrame:
     return statuses.unionByName(lineless, allowMissingColumns=True)
 
 
-def audit(tallies: DataFrame, active_prefix: str = ACTIVE_FILE_PREFIX) -> DataFrame:
+def audit(tallies: DataFrame, recent: str = RECENT) -> DataFrame:
     """What became of the records of each processed file, with their sums in the row ``ALL``."""
-    active = active_ids(tallies, active_prefix).selectExpr(STATION_ID, "true AS is_active")
+    active = active_ids(tallies, recent).selectExpr(STATION_ID, "true AS is_active")
     funnel = {
         "files": "1L",
         "records": "sum(records)",
@@ -219,3 +219,25 @@ def audit(tallies: DataFrame, active_prefix: str = ACTIVE_FILE_PREFIX) -> DataFr
         .unionByName(tallies.sparkSession.sql("SELECT 'ALL' AS file_path"), True)
     )
     return summarize(labelled, ["file_path"], **{c: f"coalesce(sum({c}), 0)" for c in funnel})
+
+
+def copied_files(lines: DataFrame) -> DataFrame:
+    """The files with the same numbered lines as an ``original_path`` that landed before them.
+
+    The ingest counts such a copy again. Files are compared by a 128-bit fingerprint that is
+    combined line by line, so none is ever gathered or compared with another directly.
+    """
+    content = ["line_count", "left_print", "right_print"]
+    files = materialize(
+        summarize(
+            lines,
+            ["file_path"],
+            landed_at="max(landed_at)",
+            line_count="count(*)",
+            left_print="bit_xor(xxhash64(line_no, line_text))",
+            right_print="bit_xor(xxhash64(line_text, line_no))",
+        )
+    )
+    originals = summarize(files, content, original_path="min(struct(landed_at, file_path)).file_path")
+    copies = files.join(originals, content).where("file_path <> original_path")
+    return copies.select("file_path", "original_path", "line_count")

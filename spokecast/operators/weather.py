@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.functions.clock import parse_weather_time
-from spokecast.functions.stats import finite_or_null
+from spokecast.functions.stats import finite_or_null, mae
 from spokecast.operators import timeline
 from spokecast.operators.frames import latest, summarize, with_costly_column
 from spokecast.sources.workspace import materialize
@@ -71,23 +71,28 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def archive_hours(parsed: DataFrame, dates: DateRange = ARCHIVE_RANGE) -> DataFrame:
-    """One reading per ``time`` in the range. The latest fetch wins, then its last position."""
+def archive_readings(parsed: DataFrame) -> DataFrame:
+    """One row per position ``pos`` in the parallel arrays of each usable response."""
     arrays = (f"coalesce(hourly.{name}, array()) AS {name}" for name in _ARRAYS)
-    readings = (
+    return (
         parsed.where("reason IS NULL")
         .selectExpr("fetched_at", "response_id", *arrays)
         .select("fetched_at", "response_id", F.posexplode(F.arrays_zip(*_ARRAYS)).alias("pos", "r"))
-        .where(parse_weather_time("r.time").cast("date").between(dates.start, dates.end))
         .selectExpr(
-            "r.time",
-            "fetched_at",
             "response_id",
             "pos",
+            "fetched_at",
+            "r.time",
             *(f"try_cast(r.{name} AS DOUBLE) AS {name}" for name in MEASURES),
             "try_cast(try_cast(r.weathercode AS DOUBLE) AS INT) AS weathercode",
         )
     )
+
+
+def archive_hours(parsed: DataFrame, dates: DateRange = ARCHIVE_RANGE) -> DataFrame:
+    """One reading per valid ``time`` in the range. The latest fetch wins, then its last position."""
+    in_range = parse_weather_time("time").cast("date").between(dates.start, dates.end)
+    readings = archive_readings(parsed).where(in_range)
     return latest(readings, ["time"], ["fetched_at", "response_id", "pos"]).select(*_ARRAYS)
 
 
@@ -179,3 +184,23 @@ def outages(weather: DataFrame, series: DataFrame, dates: DateRange = ARCHIVE_RA
         hours="count(*)",
         rides="coalesce(sum(hourly_count), 0)",
     ).drop("first_no")
+
+
+def monthly_agreement(archive: DataFrame, gauge: DataFrame) -> DataFrame:
+    """Per month, how the gauge differs from :func:`archive_hours` at the times both have.
+
+    A model trained on one source and fed from the other inherits these differences.
+    """
+    archived = archive.select(
+        parse_weather_time("time").alias("datetime"), F.struct(*MEASURES).alias("archived")
+    )
+    warmer = "temperature_2m - archived.temperature_2m"
+    return summarize(
+        gauge.join(archived, "datetime"),
+        ["trunc(CAST(datetime AS DATE), 'month') AS month_start"],
+        hours="count(*)",
+        temperature_bias=f"avg({warmer})",
+        temperature_mae=mae(warmer),
+        precipitation_bias="avg(precipitation - archived.precipitation)",
+        wet_agreement="avg(INT((precipitation > 0) = (archived.precipitation > 0)))",
+    )

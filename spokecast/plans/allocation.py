@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokecast.operators import allocation, planning
+from spokecast.jobs.training import load_shares
+from spokecast.operators import allocation, planning, stations
 from spokecast.operators.counts import STATION_ID
 from spokecast.plans import inputs
 from spokecast.sources.tables import TRIPS, write_table
-from spokecast.sources.workspace import new_path
+from spokecast.sources.workspace import materialize, new_path
 
 
 def _station_forecasts(spark: SparkSession, data_dir: str, shares: DataFrame) -> DataFrame:
@@ -21,6 +22,19 @@ def station_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.label_slots(inputs.shares(spark, data_dir))
 
 
+def profile_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same shares as the training job derives them: from the stored wide profile."""
+    profile_path = new_path(spark, "station_profile")
+    write_table(stations.to_profile(inputs.weeks(spark, data_dir)), profile_path)
+    return allocation.label_slots(load_shares(spark, profile_path))
+
+
+def inherited_station_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares in which a renumbered station keeps the history of its earlier ids."""
+    weeks = materialize(stations.inherited_weeks(TRIPS.read(spark, data_dir)))
+    return allocation.label_slots(allocation.slot_shares(weeks))
+
+
 def allocate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest forecast of each hour, split over all active stations and stored."""
     forecasts = _station_forecasts(spark, data_dir, inputs.shares(spark, data_dir))

@@ -1,7 +1,7 @@
 """The results of :mod:`spokecast.plans.allocation` in DuckDB SQL."""
 
 from spokecast.plans.demand_sql import COUNTED_TRIPS
-from spokecast.plans.stations_sql import STATION_SLOTS
+from spokecast.plans.stations_sql import ACTIVE_STATIONS, STATION_IDENTITY_GROUPS, STATION_SLOTS
 
 STATION_SHARES = f"""
 SELECT start_station_id, station_name, lower(dayname(DATE '2024-01-01' + slot // 24)) AS dow,
@@ -12,6 +12,20 @@ FROM ({STATION_SLOTS})
 
 SHARES_BY_ID = f"SELECT * EXCLUDE station_name FROM ({STATION_SHARES})"
 
+INHERITED_STATION_SHARES = f"""
+WITH owners AS (
+    SELECT start_station_id, IF(recent_rows > 0, start_station_id, first(start_station_id) OVER (
+               PARTITION BY group_id ORDER BY recent_rows DESC NULLS LAST, start_station_id)) AS id
+    FROM ({STATION_IDENTITY_GROUPS}) LEFT JOIN ({ACTIVE_STATIONS}) USING (start_station_id)
+    WHERE group_active),
+credited AS (
+    SELECT id AS start_station_id, lower(dayname(date)) AS dow, hour, count(*) AS n
+    FROM ({COUNTED_TRIPS}) JOIN owners USING (start_station_id) GROUP BY 1, 2, 3)
+SELECT start_station_id, dow, hour, coalesce(n, 0) AS rides,
+       coalesce(n / sum(n) OVER (PARTITION BY dow, hour), 0) AS share
+FROM ({STATION_SHARES}) LEFT JOIN credited USING (start_station_id, dow, hour)
+"""
+
 STATION_FORECASTS = f"""
 SELECT start_station_id, station_name, forecast_hour AS datetime, predicted * share AS station_pred
 FROM (FROM hourly_forecasts WHERE isfinite(predicted) QUALIFY row_number() OVER (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.functions.clock import at_hour
-from spokecast.operators import counts, summaries, timeline
+from spokecast.operators import counts, summaries, timeline, trend
 from spokecast.plans import inputs
 from spokecast.sources.tables import TRIPS, write_sorted_file, write_table
 from spokecast.sources.workspace import new_path
@@ -29,6 +29,11 @@ def system_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_sorted_file(timed, new_path(spark, "system_hourly_totals"), ["datetime"])
 
 
+def hourly_with_daily_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's trips beside those of its whole date."""
+    return trend.with_daily_total(inputs.series(spark, data_dir)).drop("first_hour")
+
+
 def dense_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals without holes, with the length of each spell without trips."""
     dense = timeline.fill_idle_hours(inputs.stored_series(spark, data_dir))

@@ -42,6 +42,12 @@ SYSTEM_HOURLY_TOTALS = f"""
 SELECT datetime, date, hour, count(*) AS total FROM ({COUNTED_TRIPS}) GROUP BY ALL
 """
 
+HOURLY_WITH_DAILY_TOTAL = f"""
+SELECT datetime, total AS hourly_count, date, daily_total
+FROM ({SYSTEM_HOURLY_TOTALS})
+JOIN (SELECT date, count(*) AS daily_total FROM ({COUNTED_TRIPS}) GROUP BY date) USING (date)
+"""
+
 DENSE_HOURLY_TOTALS = f"""
 WITH totals AS ({SYSTEM_HOURLY_TOTALS}),
 spine AS (

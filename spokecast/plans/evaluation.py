@@ -22,6 +22,14 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.error_metrics(actual_vs_predicted(spark, data_dir))
 
 
+def forecast_error_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each model's error grows with the days it looks ahead."""
+    log = HOURLY_FORECASTS.read(spark, data_dir)
+    forecasts = diagnostics.distinct_forecasts(log, ["model_name", "issued_at"])
+    scored = diagnostics.with_actuals(forecasts, inputs.series(spark, data_dir))
+    return diagnostics.metrics_by_lead_time(scored)
+
+
 def model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's errors beside those of the mean demand known when it was issued."""
     log, series = HOURLY_FORECASTS.read(spark, data_dir), inputs.stored_series(spark, data_dir)

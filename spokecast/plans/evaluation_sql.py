@@ -14,12 +14,17 @@ ACTUAL_VS_PREDICTED = f"""
 SELECT forecast_id, model_name, datetime, actual, predicted, residual FROM ({_SCORED})
 """
 
-FORECAST_METRICS = f"""
-SELECT model_name, count(*) AS forecasts, avg(abs(residual)) AS mae,
-       sqrt(avg(residual ** 2)) AS rmse, avg(residual) AS bias,
-       1 - avg(residual ** 2) / nullif(var_pop(actual), 0) AS r2,
-       IF(min(actual) < max(actual) AND min(predicted) < max(predicted),
-          corr(actual, predicted), NULL) AS correlation
+_METRICS = """
+count(*) AS forecasts, avg(abs(residual)) AS mae, sqrt(avg(residual ** 2)) AS rmse,
+avg(residual) AS bias, 1 - avg(residual ** 2) / nullif(var_pop(actual), 0) AS r2,
+IF(min(actual) < max(actual) AND min(predicted) < max(predicted), corr(actual, predicted), NULL)
+    AS correlation
+"""
+
+FORECAST_METRICS = f"SELECT model_name, {_METRICS} FROM ({_SCORED}) GROUP BY ALL"
+
+FORECAST_ERROR_BY_LEAD_TIME = f"""
+SELECT model_name, floor(date_diff('hour', issued_at, datetime) / 24)::INT AS lead_days, {_METRICS}
 FROM ({_SCORED}) GROUP BY ALL
 """
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.jobs import end_to_end, scoring, training
-from spokecast.models import validation
+from spokecast.models import per_station, validation
 from spokecast.models.boosting import fit_with_holdout
 from spokecast.models.forecaster import Forecaster
-from spokecast.models.per_station import predict_by_station
 from spokecast.operators import calendar, counts, splits, stations
+from spokecast.operators.backtests import BACKTEST_CUTOFF
 from spokecast.operators.counts import STATION_ID
 from spokecast.operators.features import FeatureState, feature_table, with_weather
+from spokecast.operators.frames import summarize
 from spokecast.plans import inputs
 from spokecast.plans.features import write_features
 from spokecast.plans.stations import active_stations, station_profile
@@ -59,12 +60,30 @@ def time_split_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.forecast_after_cutoff(series, inputs.gauge_weather(spark, data_dir))
 
 
+def _station_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The active stations' series, and the system's hours with calendar and weather."""
+    by_station = materialize(counts.demand_series(TRIPS.read(spark, data_dir), [STATION_ID]))
+    series = summarize(by_station, ["datetime"], hourly_count="sum(hourly_count)")
+    dated = calendar.with_holiday_flag(calendar.with_calendar(series))
+    hours = materialize(with_weather(dated, inputs.gauge_weather(spark, data_dir)))
+    return stations.only_stations(by_station, active_stations(spark, data_dir)), hours
+
+
 def per_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest year's demand at each active station, predicted by a model of its own."""
-    by_station = materialize(counts.demand_series(TRIPS.read(spark, data_dir), [STATION_ID]))
-    hours = with_weather(by_station.select("datetime").distinct(), inputs.gauge_weather(spark, data_dir))
-    active = stations.only_stations(by_station, active_stations(spark, data_dir))
-    return predict_by_station(active, calendar.with_calendar(materialize(hours)))
+    return per_station.predict_by_station(*_station_inputs(spark, data_dir))
+
+
+def global_vs_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model with shares predicts the latest year as well as a model per station."""
+    station_series, hours = _station_inputs(spark, data_dir)
+    series = hours.select("datetime", "hourly_count")
+    system = validation.forecast_after_cutoff(series, hours, cutoff=BACKTEST_CUTOFF)
+    return per_station.against_allocation(
+        per_station.predict_by_station(station_series, hours),
+        system.selectExpr("datetime", "predicted AS total_pred"),
+        station_series.where(f"datetime < TIMESTAMP_NTZ '{BACKTEST_CUTOFF}'"),
+    )
 
 
 def fit_and_save(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:

@@ -31,6 +31,11 @@ def file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_trip_files(TRIP_CSV_LINES.read(spark, data_dir), new_path(spark, "quarantine"))
 
 
+def duplicate_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that repeat an earlier file under another path, and so count its trips twice."""
+    return trip_files.copied_files(TRIP_CSV_LINES.read(spark, data_dir))
+
+
 def clean_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records with a valid start time, with its date, hour, weekday and year."""
     return trip_files.timed_records(trip_csv_scan(spark, data_dir))

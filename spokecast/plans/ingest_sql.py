@@ -124,3 +124,13 @@ trips AS (
     FROM timed)
 SELECT * FROM ({STATION_PROFILE})
 """
+
+DUPLICATE_TRIP_FILES = """
+SELECT file_path,
+       first(file_path) OVER (PARTITION BY content ORDER BY landed_at, file_path) AS original_path,
+       line_count
+FROM (SELECT file_path, max(landed_at) AS landed_at, count(*) AS line_count,
+             string_agg(line_no || ':' || line_text, chr(10) ORDER BY line_no) AS content
+      FROM trip_csv_lines GROUP BY file_path)
+QUALIFY file_path <> original_path
+"""

@@ -72,6 +72,11 @@ def station_demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.demand_spikes(TRIPS.read(spark, data_dir))
 
 
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which a station fell silent while the system ran, with the rides it missed."""
+    return planning.silent_spells(TRIPS.read(spark, data_dir))
+
+
 def station_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exponential growth line of every station."""
     return trend.growth_lines(TRIPS.read(spark, data_dir), [STATION_ID])

@@ -147,3 +147,23 @@ SELECT a.*, a.rides / b.rides AS growth
 FROM cells a
 LEFT JOIN cells b ON a.cell_lat = b.cell_lat AND a.cell_lng = b.cell_lng AND a.year = b.year + 1
 """
+
+STATION_OUTAGES = f"""
+WITH days AS (SELECT start_station_id, date, count(*) AS rides FROM ({COUNTED_TRIPS}) GROUP BY ALL),
+everyone AS (SELECT date, sum(rides) AS total FROM days GROUP BY ALL),
+lives AS (
+    SELECT start_station_id, min(date) AS opened, max(date) AS closed, sum(rides) AS rides
+    FROM days GROUP BY ALL),
+spells AS (
+    SELECT start_station_id,
+           lag(date) OVER (PARTITION BY start_station_id ORDER BY date) + 1 AS silent_from,
+           date - 1 AS silent_to
+    FROM days QUALIFY silent_from <= silent_to)
+SELECT * FROM (
+    SELECT spells.*,
+           (SELECT sum(total) FROM everyone WHERE date BETWEEN silent_from AND silent_to)
+           * (rides / (SELECT sum(total) FROM everyone WHERE date BETWEEN opened AND closed))
+               AS expected_rides
+    FROM spells JOIN lives USING (start_station_id))
+WHERE expected_rides >= 20
+"""

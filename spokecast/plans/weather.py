@@ -11,6 +11,15 @@ from spokecast.sources.tables import WEATHER_RESPONSES
 from spokecast.sources.workspace import new_path
 
 
+def _parsed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather.parse_responses(WEATHER_RESPONSES.read(spark, data_dir))
+
+
+def weather_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading of every usable archive answer, revised and repeated ones included."""
+    return weather.archive_readings(_parsed_responses(spark, data_dir))
+
+
 def weather_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weather ingest and return its stored hourly table."""
     responses = WEATHER_RESPONSES.read(spark, data_dir)
@@ -19,7 +28,7 @@ def weather_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly request windows, and which of them must be fetched again."""
-    parsed = weather.parse_responses(WEATHER_RESPONSES.read(spark, data_dir))
+    parsed = _parsed_responses(spark, data_dir)
     return weather.month_coverage(parsed, weather.archive_hours(parsed), weather.ARCHIVE_RANGE)
 
 
@@ -31,3 +40,9 @@ def normalize_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches without complete gauge weather, and the rides that fall in each."""
     return weather.outages(inputs.gauge_weather(spark, data_dir), inputs.series(spark, data_dir))
+
+
+def weather_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the operator's gauge is from the archive in each month."""
+    archive = weather.archive_hours(_parsed_responses(spark, data_dir))
+    return weather.monthly_agreement(archive, inputs.gauge_weather(spark, data_dir))

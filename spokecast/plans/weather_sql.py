@@ -17,16 +17,19 @@ FROM (SELECT response_id, start_date, fetched_at, http_status,
       FROM (SELECT *, IF(json_valid(body_text), body_text, NULL) AS body FROM weather_responses))
 """
 
+ARCHIVE_READINGS = f"""
+SELECT response_id, (generate_subscripts(times, 1) - 1)::INT AS pos, fetched_at,
+       unnest(times) AS time, unnest(temperatures) AS temperature_2m,
+       unnest(rain) AS precipitation, unnest(codes) AS weathercode
+FROM ({_RESPONSES}) WHERE is_usable
+"""
+
 ARCHIVE_HOURS = f"""
-SELECT time, temperature_2m, precipitation, weathercode
-FROM (SELECT response_id, fetched_at, generate_subscripts(times, 1) AS place,
-             unnest(times) AS time, unnest(temperatures) AS temperature_2m,
-             unnest(rain) AS precipitation, unnest(codes) AS weathercode
-      FROM ({_RESPONSES}) WHERE is_usable)
+SELECT time, temperature_2m, precipitation, weathercode FROM ({ARCHIVE_READINGS})
 WHERE regexp_full_match(time, '{_TIME_PATTERN}')
   AND try_strptime(time, '%Y-%m-%dT%H:%M')::DATE BETWEEN '2013-06-01' AND '2025-05-31'
 QUALIFY row_number() OVER (
-    PARTITION BY time ORDER BY fetched_at DESC, response_id DESC, place DESC) = 1
+    PARTITION BY time ORDER BY fetched_at DESC, response_id DESC, pos DESC) = 1
 """
 
 WEATHER_MONTH_COVERAGE = f"""
@@ -78,3 +81,13 @@ SELECT min(datetime) AS gap_start, max(datetime) AS gap_end, count(*) AS hours,
        coalesce(sum(total), 0)::BIGINT AS rides
 FROM lacking GROUP BY run
 """
+
+WEATHER_SOURCE_AGREEMENT = f"""
+SELECT date_trunc('month', datetime)::DATE AS month_start, count(*) AS hours,
+       avg(g.temperature_2m - a.temperature_2m) AS temperature_bias,
+       avg(abs(g.temperature_2m - a.temperature_2m)) AS temperature_mae,
+       avg(g.precipitation - a.precipitation) AS precipitation_bias,
+       avg(((g.precipitation > 0) = (a.precipitation > 0))::INT) AS wet_agreement
+FROM ({NORMALIZED_WEATHER}) g
+JOIN ({ARCHIVE_HOURS}) a ON a.time = strftime(g.datetime, '%Y-%m-%dT%H:%M') GROUP BY ALL
+"""

@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     checkpoints = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or checkpoints
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = _own_until_exit(spark, f"file:{tempfile.mkdtemp(prefix='spokecast-')}")
     if not checkpoints:

@@ -65,7 +65,7 @@ def live_station_rides(trips: DataFrame, folder: str, period: str = "day") -> Li
 
 
 def live_station_shares(
-    trips: DataFrame, folder: str, active_prefix: str = stations.ACTIVE_FILE_PREFIX
+    trips: DataFrame, folder: str, recent: str = stations.RECENT
 ) -> LiveTable:
     """The active stations' weekday-hour shares, rewritten from running tallies after each batch.
 
@@ -83,7 +83,7 @@ def live_station_shares(
             return literal_table(spark, [], schema)
         return spark.read.schema(schema).parquet(path)
 
-    running = stations.slot_tallies(trips, active_prefix)
+    running = stations.slot_tallies(trips, recent)
     return LiveTable(read, [each_batch(running, folder, refresh, "complete")])
 
 
