@@ -73,11 +73,6 @@ class Forecaster:
         }
         folders.write_note(spark, f"{folder}/manifest.json", manifest)
 
-    @staticmethod
-    def is_saved(spark: SparkSession, folder: str) -> bool:
-        """Whether a folder holds a completely saved model."""
-        return folders.read_note(spark, f"{folder}/manifest.json") is not None
-
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Forecaster:
         """Load the model that :meth:`save` left in a folder."""

@@ -73,6 +73,9 @@ def scratch(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for the actions of a block. Its lineage stays, to rebuild lost blocks."""
+    if table.is_cached:
+        yield table
+        return
     table.persist()
     try:
         yield table

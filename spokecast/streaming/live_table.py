@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokecast.sources.tables import write_table
-from spokecast.sources.workspace import scratch
+from spokecast.sources.workspace import cached, scratch
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,14 @@ def each_batch(
 
     def handle_in_scratch(batch: DataFrame, batch_id: int) -> None:
         with scratch(spark):
-            handle(batch_id, batch)
+            if mode == "append":
+                handle(batch_id, batch)
+                return
+            # Computing an aggregate's batch is what commits its state. That must happen once,
+            # also if the handler reads the batch twice or finds its work already done.
+            with cached(batch):
+                batch.write.format("noop").mode("append").save()
+                handle(batch_id, batch)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_in_scratch)
     return writer.option("checkpointLocation", f"{folder}/checkpoint")

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from spokecast.operators.allocation import slot_shares
 from spokecast.sources.tables import (
     HOURLY_FORECASTS,
     TRIP_CSV_LINES,
@@ -90,7 +91,7 @@ FAULTY_FILES = {
 QUIRKY_FILES = {
     "b/202503 quoted.csv": [
         "",
-        '﻿"note, first","starttime",started_at,start_station_id,start_station_name,'
+        '\ufeff"note, first","starttime",started_at,start_station_id,start_station_name,'
         "start_lat,start_lng,start_lat",
         'x,1/1/2020 0:00,2025-03-09 02:30:00,"7","Seven, ""Old"" Gate",40.7,-74.0,1',
         '"",,2024-11-03 01:30:00.5,7," padded ","40,7",-74.0,2',
@@ -182,6 +183,12 @@ def planted_demand(days: int = 200, start: str = "2024-09-01") -> tuple[list[tup
     return series, weather
 
 
+def two_stations(spark: SparkSession) -> DataFrame:
+    """Shares that give three quarters of every hour to ``big`` and the rest to ``small``."""
+    weeks = [("big", [3] * 168), ("small", [1] * 168)]
+    return slot_shares(literal_table(spark, weeks, "start_station_id STRING, week ARRAY<BIGINT>"))
+
+
 def awkward_feeds() -> dict[Feed, list[tuple]]:
     """Every feed with nulls, repeats, ties, a hot station, a missing year and both clock changes."""
     chance = random.Random(7)
@@ -195,9 +202,9 @@ def awkward_feeds() -> dict[Feed, list[tuple]]:
 
 
 def _awkward_trips(chance: random.Random) -> list[tuple]:
-    ids = ["61.10"] * 9 + ["61.1", "007", "7", "a", "A", " ", "", None, "～", "\U0001f6b2"]
+    ids = ["61.10"] * 9 + ["61.1", "007", "7", "a", "A", " ", "", None, "\uff5e", "\U0001f6b2"]
     ids += [f"s{number}" for number in range(6)]
-    other_names = ["Café", "Café", "café ", "x" * 4000, " ", "", None]
+    other_names = ["Café", "Cafe\u0301", "café ", "x" * 4000, " ", "", None]
     latitudes = ["40.70", "40.7", "40.6999999999999999999", "-0.001", "0.0", "90", "90.0001"]
     latitudes += ["40,7", "4e1", " 40.7", "40.", "0040.715", "9" * 50, "", None]
     rows = []
