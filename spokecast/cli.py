@@ -24,6 +24,7 @@ from spokecast.jobs import (
 )
 from spokecast.jobs.incremental_ingest import IncrementalIngest
 from spokecast.models.boosting import DEFAULT_SETTINGS, BoostingSettings
+from spokecast.operators import trip_files
 from spokecast.operators.exploration import PARTIAL_YEARS
 from spokecast.operators.splits import FOLD_COUNT
 from spokecast.operators.stations import RECENT
@@ -48,10 +49,11 @@ _ARGUMENTS = {
     "--recent": {"default": RECENT, "help": "SQL condition for trips that make a station active"},
     "--start": {"type": dt.date.fromisoformat, "default": ARCHIVE_RANGE.start, "help": "first day"},
     "--end": {"type": dt.date.fromisoformat, "default": ARCHIVE_RANGE.end, "help": "last day"},
-    "--exclude-years": {"type": int, "nargs": "*", "default": PARTIAL_YEARS, "help": "partial years"},
+    "--exclude-years": {"type": int, "nargs": "*", "default": PARTIAL_YEARS, "help": "incomplete"},
     "--trees": {"type": int, "default": DEFAULT_SETTINGS.rounds, "help": "boosted trees to fit"},
     "--folds": {"type": int, "default": FOLD_COUNT, "help": "time folds; 0 skips cross-validation"},
     "--horizon": {"type": int, "default": HOURS_PER_WEEK, "help": "hours to forecast"},
+    "--first-hour": {"type": dt.datetime.fromisoformat, "help": "default: after the training data"},
     "--every": {"help": "keep watching at an interval such as '1 minute'; else catch up and stop"},
 }
 
@@ -66,6 +68,12 @@ def ingest_trips(spark: SparkSession, args: Namespace) -> None:
     trip_ingest.ingest_trip_folder(spark, args.input, args.output, recent=args.recent)
 
 
+def clean_trips(spark: SparkSession, args: Namespace) -> None:
+    """Write the records of trip files as one table, with parsed times and their line numbers."""
+    lines = text_tree.number_lines(text_tree.read_lines(spark, args.input))
+    write_table(trip_files.timed_records(trip_files.scan(lines)), args.output, ["year"])
+
+
 def add_trips(spark: SparkSession, args: Namespace) -> None:
     """Add the trip files that are new since the last run to stored hourly totals."""
     IncrementalIngest(spark, args.output).add_folder(args.input)
@@ -132,7 +140,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
 def forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast the coming hours for every station with a saved model."""
     outlook = features.load_weather(spark, args.weather)
-    scoring.forecast_stations(args.model, outlook, args.output, args.horizon)
+    scoring.forecast_stations(args.model, outlook, args.output, args.horizon, args.first_hour)
 
 
 def run_all(spark: SparkSession, args: Namespace) -> None:
@@ -156,6 +164,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     ingest_trips: "input output --recent",
+    clean_trips: "input output",
     add_trips: "input output",
     watch_trips: "input output --every",
     ingest_weather: "responses output --start --end",
@@ -165,7 +174,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     assess: "features profile output --trees --folds",
     retrain: "totals weather profile output --trees",
     score: "model hours weather output",
-    forecast: "model weather output --horizon",
+    forecast: "model weather output --horizon --first-hour",
     run_all: "input responses output --start --end --trees --folds",
     query: "name data output",
 }

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 # Smallest daily total that enters a logarithm.
@@ -44,3 +46,8 @@ def correlation(x: str, y: str) -> Column:
 def log_total(total: str) -> Column:
     """The natural logarithm of a total, with zero lifted to :data:`LOG_FLOOR`."""
     return F.expr(f"ln(greatest({total}, {LOG_FLOOR}D))")
+
+
+def in_year_before(value: str, keys: Sequence[str]) -> Column:
+    """In a table with one row per ``keys`` and ``year``, the value one calendar year earlier."""
+    return F.sum(value).over(Window.partitionBy(*keys).orderBy("year").rangeBetween(-1, -1))

@@ -29,7 +29,7 @@ class _Stage:
 
 def run_all_stages(
     trip_lines: DataFrame,
-    weather_responses: DataFrame,
+    responses: DataFrame,
     output_dir: str,
     dates: DateRange = ARCHIVE_RANGE,
     settings: BoostingSettings = DEFAULT_SETTINGS,
@@ -50,7 +50,7 @@ def run_all_stages(
             "weather",
             [],
             [weather],
-            lambda: weather_ingest.ingest_weather(weather_responses, f"{output_dir}/weather", dates),
+            lambda: weather_ingest.ingest_weather(responses, f"{output_dir}/weather", dates),
         ),
         _Stage(
             "trips",

@@ -18,7 +18,9 @@ from spokecast.sources.tables import literal_table, write_table
 from spokecast.sources.upserts import KeyedTable, by_period
 from spokecast.sources.workspace import broadcast_if_small, materialize, scratch
 
-_FILES_SCHEMA = "file_path STRING, status STRING, missing_column STRING, line_count BIGINT, batch INT"
+_FILES_SCHEMA = (
+    "file_path STRING, status STRING, missing_column STRING, line_count BIGINT, batch INT"
+)
 _TOTALS_SCHEMA = "date DATE, hour INT, total BIGINT, files BIGINT"
 
 

@@ -32,7 +32,8 @@ log = logging.getLogger(__name__)
 
 _DECISION_SCHEMA = (
     "run INT, data_through BIGINT, trigger STRING, new_hours BIGINT, current_mae DOUBLE,"
-    " candidate_mae DOUBLE, promoted BOOLEAN, version INT, accepted_mae DOUBLE, tried_through BIGINT"
+    " candidate_mae DOUBLE, promoted BOOLEAN, version INT, accepted_mae DOUBLE,"
+    " tried_through BIGINT"
 )
 
 
@@ -105,7 +106,7 @@ def retrain(
     policy: RetrainingPolicy = DEFAULT_POLICY,
     settings: BoostingSettings = DEFAULT_SETTINGS,
 ) -> Decision:
-    """Check the current model against a stored series, and replace it if a candidate does better."""
+    """Check the current model on a stored series, and replace it if a candidate does better."""
     spark = series.sparkSession
     folds = plan_folds(series, count=1, rows=policy.evaluation_hours)
     if not folds:

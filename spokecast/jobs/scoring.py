@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 
 from spokecast.functions.clock import HOURS_PER_WEEK
@@ -18,13 +20,18 @@ def score_hours(model_dir: str, hours: DataFrame, weather: DataFrame) -> DataFra
 
 
 def forecast_stations(
-    model_dir: str, weather: DataFrame, output_path: str, horizon: int = HOURS_PER_WEEK
+    model_dir: str,
+    weather: DataFrame,
+    output_path: str,
+    horizon: int = HOURS_PER_WEEK,
+    first_hour: dt.datetime | None = None,
 ) -> DataFrame:
-    """Store a forecast for every station in the ``horizon`` hours after the model's last one.
+    """Store a forecast for every station in ``horizon`` hours.
 
-    Hours that the weather outlook does not reach are forecast with average weather.
+    They start at ``first_hour``, by default right after the model's last hour. Hours that the
+    weather outlook does not reach are forecast with average weather.
     """
     forecaster = Forecaster.load(weather.sparkSession, model_dir)
-    hours = with_weather(forecaster.coming_hours(horizon), weather)
+    hours = with_weather(forecaster.coming_hours(horizon, first_hour), weather)
     with scratch(weather.sparkSession):
         return write_table(forecaster.predict_stations(hours), output_path)

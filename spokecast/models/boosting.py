@@ -122,7 +122,7 @@ class DemandModel:
         )
 
     def rmse_by_round(self, features: DataFrame) -> list[float]:
-        """The error on feature rows after each boosting round, from one pass; empty without rows."""
+        """The error on feature rows after each added tree, from one pass; empty without rows."""
         if features.isEmpty():
             return []
         examples = _examples(features, self.training.fills, self.inputs)
@@ -142,8 +142,9 @@ class DemandModel:
 
     def ranked_inputs(self) -> list[tuple[str, float]]:
         """Inputs with their share of the variance that the splits remove, most important first."""
-        importances = zip(self.inputs, self.trees.featureImportances.toArray().tolist(), strict=True)
-        return sorted(importances, key=lambda pair: (-pair[1], pair[0]))
+        importances = self.trees.featureImportances.toArray().tolist()
+        pairs = zip(self.inputs, importances, strict=True)
+        return sorted(pairs, key=lambda pair: (-pair[1], pair[0]))
 
 
 @dataclass(frozen=True)

@@ -80,5 +80,6 @@ def _weighted_means(assigned: DataFrame) -> Centres:
         ["cluster", "slot"],
         mean="sum(n) / sum(rides)",
     )
-    means = summarize(slots, ["cluster"], centre="sort_array(collect_list(struct(slot, mean))).mean")
+    in_slot_order = "sort_array(collect_list(struct(slot, mean))).mean"
+    means = summarize(slots, ["cluster"], centre=in_slot_order)
     return [row["centre"] for row in sorted(means.collect())]

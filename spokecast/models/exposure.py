@@ -32,7 +32,9 @@ class ExposureFit:
     error: float
 
 
-def fit_exposure(trips: DataFrame, tolerance: float = 1e-10, max_sweeps: int = 500_000) -> ExposureFit:
+def fit_exposure(
+    trips: DataFrame, tolerance: float = 1e-10, max_sweeps: int = 500_000
+) -> ExposureFit:
     """Fit weights and levels by iterative proportional fitting (Deming and Stephan, 1940)."""
     month = "year(started_at) * 12 + month(started_at) AS month"
     cells = materialize(summarize(counted(trips), [STATION_ID, month], rides="count(*)"))

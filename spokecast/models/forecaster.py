@@ -10,12 +10,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from spokecast.functions.clock import HOURS_PER_WEEK, from_hour_number
+from spokecast.functions.clock import from_hour_number
 from spokecast.models.boosting import DemandModel, TrainingSummary
 from spokecast.operators import allocation
 from spokecast.operators.calendar import Calendar
@@ -39,10 +40,12 @@ class Forecaster:
         """Add the model inputs and ``predicted`` to rows of ``datetime`` and weather measures."""
         return self.model.predict(self.state.apply(hours))
 
-    def coming_hours(self, count: int = HOURS_PER_WEEK) -> DataFrame:
-        """The hours that follow the last one the features were fitted to."""
-        first = self.state.calendar.last_hour + 1
-        numbers = self.shares.sparkSession.range(first, first + count)
+    def coming_hours(self, count: int, first: dt.datetime | None = None) -> DataFrame:
+        """``count`` hours from ``first``; by default from the hour after the last fitted one."""
+        start = self.state.calendar.last_hour + 1
+        if first:
+            start = (first - dt.datetime(1970, 1, 1)) // dt.timedelta(hours=1)
+        numbers = self.shares.sparkSession.range(start, start + count)
         return numbers.select(from_hour_number("id").alias("datetime"))
 
     def predict_stations(self, hours: DataFrame) -> DataFrame:

@@ -97,7 +97,8 @@ def against_allocation(
         'global_model_with_shares', total_pred * share
     ) AS (method, predicted)"""
     scored = (
-        by_station.join(broadcast_if_small(totals.withColumn("slot", week_slot("datetime"))), "datetime")
+        by_station.join(broadcast_if_small(totals), "datetime")
+        .withColumn("slot", week_slot("datetime"))
         .join(broadcast_if_small(shares), [STATION_ID, "slot"])
         .selectExpr("actual", methods)
         .withColumn("residual", F.expr("actual - predicted"))

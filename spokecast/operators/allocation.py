@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spokecast.functions.clock import WEEKDAYS, label_at, week_slot, weekday_name
 from spokecast.functions.literals import sql_string, sql_strings
-from spokecast.functions.stats import is_finite
+from spokecast.functions.stats import in_year_before, is_finite
 from spokecast.operators.counts import STATION_ID, counted
 from spokecast.operators.frames import latest, spread, summarize
 from spokecast.sources.workspace import broadcast_if_small, materialize
@@ -91,9 +91,8 @@ def weekday_shares(totals: DataFrame, shares: DataFrame) -> DataFrame:
     In an hour with something to split, a station's predicted share is its share of the slot.
     So the hours are counted per slot, and the allocation itself is never built.
     """
-    hours = summarize(
-        totals.withColumn("slot", week_slot("datetime")), ["slot"], hours="count_if(total_pred <> 0)"
-    )
+    slotted = totals.withColumn("slot", week_slot("datetime"))
+    hours = summarize(slotted, ["slot"], hours="count_if(total_pred <> 0)")
     ridden = summarize(shares, ["slot"], is_ridden="max(share) > 0")
     weights = hours.join(ridden, "slot").selectExpr("slot", "IF(is_ridden, hours, 0) AS hours")
     # One weight per hour of the week: 168 rows.
@@ -109,7 +108,7 @@ def weekday_shares(totals: DataFrame, shares: DataFrame) -> DataFrame:
 
 
 def sample_by_name(table: DataFrame, count: int = 2, seed: int = 42) -> DataFrame:
-    """The rows of ``count`` station names, drawn by a seeded hash so that a rerun draws the same."""
+    """The rows of ``count`` station names, drawn repeatably by a seeded hash."""
     lot = F.expr(f"md5(concat({sql_string(str(seed))}, station_name))")
     drawn = table.select("station_name").distinct().orderBy(lot, "station_name").limit(count)
     return table.join(broadcast_if_small(drawn), "station_name", "left_semi")
@@ -126,7 +125,7 @@ def yearly_share_drift(trips: DataFrame) -> DataFrame:
         summarize(slotted, [STATION_ID, "slot", "year(started_at) AS year"], rides="count(*)")
     )
     totals = _with_prior_rides(summarize(counts, ["slot", "year"], rides="sum(rides)"), "slot")
-    stations = _with_prior_rides(counts, f"{STATION_ID}, slot").selectExpr(
+    stations = _with_prior_rides(counts, STATION_ID, "slot").selectExpr(
         "slot", "year", "rides AS own", "prior_rides AS prior_own"
     )
     overlaps = summarize(
@@ -144,7 +143,6 @@ def yearly_share_drift(trips: DataFrame) -> DataFrame:
     )
 
 
-def _with_prior_rides(yearly: DataFrame, keys: str) -> DataFrame:
-    year_before = f"OVER (PARTITION BY {keys} ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
-    paired = yearly.withColumn("prior_rides", F.expr(f"sum(rides) {year_before}"))
+def _with_prior_rides(yearly: DataFrame, *keys: str) -> DataFrame:
+    paired = yearly.withColumn("prior_rides", in_year_before("rides", keys))
     return paired.where("prior_rides IS NOT NULL")

@@ -114,12 +114,16 @@ def allocation_scores(
     amounts = ("actual", "allocated", "met", "flat_met", "flat_share")
     sums = summarize(parts, [STATION_ID], **{name: f"coalesce(sum({name}), 0)" for name in amounts})
     hours, rides = totals.selectExpr("count(*)", "coalesce(sum(total), 0)").first()
+
+    def mean_error(allocated: str, met: str) -> str:
+        return f"try_divide(greatest(actual + {allocated} - 2 * {met}, 0), {hours})"
+
     return sums.where(F.lit(hours > 0)).selectExpr(
         STATION_ID,
         "actual AS actual_rides",
         "allocated AS allocated_rides",
-        f"try_divide(greatest(actual + allocated - 2 * met, 0), {hours}) AS mae",
-        f"try_divide(greatest(actual + flat_share * {rides} - 2 * flat_met, 0), {hours}) AS flat_mae",
+        mean_error("allocated", "met") + " AS mae",
+        mean_error(f"flat_share * {rides}", "flat_met") + " AS flat_mae",
     )
 
 

@@ -12,7 +12,8 @@ from spokecast.operators.frames import summarize
 
 STATION_ID = "start_station_id"
 STATION_COLUMNS = (STATION_ID, "start_station_name", "start_lat", "start_lng")
-DATE_AND_HOUR = ("CAST(started_at AS DATE) AS date", "hour(started_at) AS hour")
+START_DATE = "CAST(started_at AS DATE) AS date"
+DATE_AND_HOUR = (START_DATE, "hour(started_at) AS hour")
 
 IS_COUNTED = " AND ".join(["started_at IS NOT NULL", *(f"{c} <> ''" for c in STATION_COLUMNS)])
 IS_LATE = "received_at > started_at + INTERVAL 24 HOURS"

@@ -32,7 +32,7 @@ def distinct_forecasts(forecasts: DataFrame, carry: Sequence[str] = BY_MODEL) ->
 def with_actuals(predictions: DataFrame, series: DataFrame) -> DataFrame:
     """Score the predictions whose hour has demand; the others drop out."""
     actuals = broadcast_if_small(series.selectExpr("datetime", "hourly_count AS actual"))
-    return predictions.join(actuals, "datetime").withColumn("residual", F.expr("actual - predicted"))
+    return predictions.join(actuals, "datetime").selectExpr("*", "actual - predicted AS residual")
 
 
 def error_metrics(scored: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
@@ -130,7 +130,8 @@ def weekday_hour_bias(scored: DataFrame, keys: Sequence[str] = BY_MODEL) -> Data
     weeks = summarize(cells, keys, by_slot="map_from_entries(collect_list(struct(slot, bias)))")
     days = weeks.withColumn("dow", F.expr("explode(sequence(0, 6))"))
     hours = (f"by_slot[dow * 24 + {hour}] AS h{hour:02d}" for hour in range(24))
-    return days.withColumn("weekday", weekday_name("dow")).selectExpr(*keys, "dow", "weekday", *hours)
+    named = days.withColumn("weekday", weekday_name("dow"))
+    return named.selectExpr(*keys, "dow", "weekday", *hours)
 
 
 def daily_error_alerts(
@@ -165,4 +166,4 @@ def residual_intervals(
         forecasts="count(*)",
         q=f"percentile_approx(residual, array(0.05, 0.5, 0.95), {accuracy})",
     )
-    return sketches.selectExpr(*keys, "hour", "forecasts", "q[0] AS p05", "q[1] AS p50", "q[2] AS p95")
+    return sketches.selectExpr("*", "q[0] AS p05", "q[1] AS p50", "q[2] AS p95").drop("q")

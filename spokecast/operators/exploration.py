@@ -85,8 +85,9 @@ def demand_profiles(features: DataFrame, exclude_years: Sequence[int] = PARTIAL_
         ],
         "profile STRING, label STRING, position INT, is_mean BOOLEAN, if_absent DOUBLE",
     )
+    value = "coalesce(rides / IF(is_mean, hours, 1), if_absent) AS value"
     labelled = labels.join(totals, ["profile", "position"], "left").selectExpr(
-        "profile", "label", "position", "coalesce(rides / IF(is_mean, hours, 1), if_absent) AS value"
+        "profile", "label", "position", value
     )
     years = summarize(marked.where("whole_year"), ["year"], rides="sum(hourly_count)")
     yearly = years.selectExpr("posexplode(array_sort(collect_list(struct(year, rides))))")

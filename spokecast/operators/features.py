@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokecast.functions.clock import at_hour
 from spokecast.functions.holidays import US_HOLIDAYS, HolidayRules
 from spokecast.functions.literals import sql_double
 from spokecast.operators import trend
@@ -108,10 +109,21 @@ def feature_table(
 
 
 def series_features(
-    series: DataFrame, weather: DataFrame, keys: Sequence[str], rules: HolidayRules = US_HOLIDAYS
+    counts: DataFrame, weather: DataFrame, keys: Sequence[str], rules: HolidayRules = US_HOLIDAYS
 ) -> DataFrame:
-    """Features for many series at once, each with its own origin, daily totals and trend."""
-    trended = trend.with_own_trend(series, keys)
-    dated = with_calendar(with_weather(trended, broadcast_if_small(weather)))
-    flagged = with_holiday_flag(dated, rules)
-    return flagged.select(*trended.columns, "work_rush", "is_holiday", *MEASURES)
+    """Hourly features for many series at once, each with its own origin, daily totals and trend.
+
+    ``counts`` has the ``keys`` that identify a series, ``datetime`` and ``hourly_count``. Rows
+    within one hour are summed, so single trips will do.
+    """
+    hours = (
+        with_holiday_flag(trend.days_with_own_trend(counts, keys), rules)
+        .selectExpr("*", f"posexplode(by_hour) AS (hour, {LABEL})")
+        .where(f"{LABEL} IS NOT NULL")
+        .withColumn("datetime", at_hour("date", "hour"))
+        .withColumn("day_index", F.expr("INT((unix_date(date) * 24L + hour - origin) DIV 24)"))
+        .drop("date", "hour")
+    )
+    own = ("datetime", LABEL, "daily_total", "day_index", "trend")
+    described = with_calendar(with_weather(hours, broadcast_if_small(weather)))
+    return described.select(*keys, *own, "work_rush", "is_holiday", *MEASURES)

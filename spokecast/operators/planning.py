@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from spokecast.functions.clock import HOURS_PER_WEEK, from_hour_number, hour_number, week_slot
 from spokecast.functions.geo import thousandths
-from spokecast.operators.counts import STATION_ID, counted
+from spokecast.functions.stats import in_year_before
+from spokecast.operators.counts import START_DATE, STATION_ID, counted
 from spokecast.operators.exploration import PARTIAL_YEARS, in_whole_year
 from spokecast.operators.frames import spread, summarize, with_costly_column
 from spokecast.operators.timeline import with_running_sums
@@ -60,7 +61,7 @@ def quiet_windows(weeks: DataFrame, hours: int = 4) -> DataFrame:
 
 
 def _top(table: DataFrame, per: str, order: str, count: int) -> DataFrame:
-    """The first rows of each group. Spark cuts every task's rows to ``count`` before the shuffle."""
+    """The first rows of each group. Spark takes them within each task before it shuffles."""
     rank = F.expr(f"row_number() OVER (PARTITION BY {per} ORDER BY {order})")
     return table.withColumn("rank", rank).where(f"rank <= {count}")
 
@@ -83,8 +84,8 @@ def steepest_rises(totals: DataFrame, shares: DataFrame, count: int = 10) -> Dat
     rises = (
         spread(moves, STATION_ID)
         .join(broadcast_if_small(floors), "slot")
-        .where(f"{_RISE} >= floor")
-        .selectExpr("datetime", STATION_ID, "total_pred * share AS station_pred", f"{_RISE} AS rise")
+        .selectExpr("*", "total_pred * share AS station_pred", f"{_RISE} AS rise")
+        .where("rise >= floor")
     )
     rounded = with_costly_column(rises, "rounded", F.round("rise", _RISE_DECIMALS))
     ranked = _top(rounded.where("rounded > 0"), "datetime", f"rounded DESC, {STATION_ID}", count)
@@ -138,9 +139,7 @@ def silent_spells(trips: DataFrame, min_expected: float = 20) -> DataFrame:
     ``expected_rides`` is the system's rides in the spell times the station's share of them over
     its lifetime. Chance does not explain missing 20, and a system-wide closure expects none.
     """
-    days = materialize(
-        summarize(counted(trips), [STATION_ID, "CAST(started_at AS DATE) AS date"], rides="count(*)")
-    )
+    days = materialize(summarize(counted(trips), [STATION_ID, START_DATE], rides="count(*)"))
     system = summarize(days, ["CAST(date AS TIMESTAMP_NTZ) AS datetime"], total="sum(rides)")
     progress = with_running_sums(system, through="total").selectExpr(
         "CAST(datetime AS DATE) AS date", "through - total AS before", "through"
@@ -176,8 +175,5 @@ def area_growth(trips: DataFrame, exclude_years: Sequence[int] = PARTIAL_YEARS)
         rides="sum(rides)",
         stations=f"count(DISTINCT {STATION_ID})",
     )
-    year_before = (
-        "OVER (PARTITION BY cell_lat, cell_lng ORDER BY year"
-        " RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
-    )
-    return cells.withColumn("growth", F.expr(f"rides / sum(rides) {year_before}"))
+    earlier = in_year_before("rides", ["cell_lat", "cell_lng"])
+    return cells.withColumn("growth", F.col("rides") / earlier)

@@ -94,7 +94,7 @@ def fold_table(spark: SparkSession, folds: list[Fold]) -> DataFrame:
 
 
 def cutoff_date(series: DataFrame, train_share: Fraction = Fraction(4, 5)) -> dt.date | None:
-    """The date on which a stored series passes ``train_share`` of its hours; None if it is empty."""
+    """The date on which a stored series passes ``train_share`` of its hours; None if empty."""
     numbered = with_overall(with_running_sums(series, row_no="1L"), series, hours="count(*)")
     row = numbered.where(
         f"row_no - 1 = hours * {train_share.numerator} DIV {train_share.denominator}"

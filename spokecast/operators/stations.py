@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokecast.functions.clock import HOURS_PER_WEEK, WEEKDAYS, week_slot
 from spokecast.operators.components import connected_components
-from spokecast.operators.counts import IS_COUNTED, STATION_COLUMNS, STATION_ID, counted
+from spokecast.operators.counts import IS_COUNTED, START_DATE, STATION_COLUMNS, STATION_ID, counted
 from spokecast.operators.frames import summarize
 from spokecast.sources.workspace import broadcast_if_small, materialize
 
@@ -141,9 +141,7 @@ def name_periods(trips: DataFrame) -> DataFrame:
     The windows run over one row per station and date, however busy the station.
     """
     spellings = summarize(
-        counted(trips),
-        [STATION_ID, "CAST(started_at AS DATE) AS date", "start_station_name AS name"],
-        rides="count(*)",
+        counted(trips), [STATION_ID, START_DATE, "start_station_name AS name"], rides="count(*)"
     )
     days = summarize(
         spellings, [STATION_ID, "date"], name="min(struct(-rides, name)).name", rides="sum(rides)"

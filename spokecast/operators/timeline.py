@@ -21,13 +21,15 @@ def with_running_sums(hours: DataFrame, **values: str) -> DataFrame:
     years = summarize(
         hours, ["year(datetime) AS year"], **{name: f"sum({v})" for name, v in values.items()}
     )
+    in_year = {name: F.expr(f"sum({value}) {_IN_YEAR}") for name, value in values.items()}
     earlier = "filter(year_sums, y -> y.year < year(datetime))"
+    carried = {
+        name: F.expr(f"aggregate({earlier}, {name}, (s, y) -> s + y.{name})") for name in values
+    }
     return (
-        hours.withColumns({name: F.expr(f"sum({v}) {_IN_YEAR}") for name, v in values.items()})
+        hours.withColumns(in_year)
         .transform(with_overall, years, year_sums="collect_list(struct(*))")
-        .withColumns(
-            {name: F.expr(f"aggregate({earlier}, {name}, (s, y) -> s + y.{name})") for name in values}
-        )
+        .withColumns(carried)
         .drop("year_sums")
     )
 
@@ -61,7 +63,7 @@ def hours_within(runs: DataFrame) -> DataFrame:
 
 
 def fill_idle_hours(series: DataFrame) -> DataFrame:
-    """A series without holes. Added hours count 0 and carry their spell's length, ``idle_hours``."""
+    """A series without holes. An added hour counts 0; ``idle_hours`` is its spell's length."""
     idle = hours_within(gaps(series)).selectExpr(
         "datetime", "0L AS hourly_count", "last_no - first_no + 1 AS idle_hours"
     )

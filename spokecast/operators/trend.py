@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokecast.functions.clock import hour_number
 from spokecast.functions.stats import log_total
 from spokecast.operators.counts import counted
 from spokecast.operators.frames import summarize
@@ -32,12 +31,10 @@ def daily_totals(series: DataFrame) -> DataFrame:
     )
 
 
-def with_daily_total(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add each hour's ``date``, with that date's ``daily_total`` and ``first_hour`` per series."""
-    per_day = f"OVER (PARTITION BY {', '.join([*keys, 'date'])})"
-    return series.selectExpr("*", "CAST(datetime AS DATE) AS date").selectExpr(
-        "*", f"sum(hourly_count) {per_day} AS daily_total", f"min(datetime) {per_day} AS first_hour"
-    )
+def with_daily_total(series: DataFrame) -> DataFrame:
+    """Add each hour's ``date``, and repeat that date's ``daily_total`` in all its hours."""
+    dated = series.selectExpr("*", "CAST(datetime AS DATE) AS date")
+    return dated.selectExpr("*", "sum(hourly_count) OVER (PARTITION BY date) AS daily_total")
 
 
 def fit_line(days: DataFrame) -> tuple[float, float]:
@@ -47,29 +44,30 @@ def fit_line(days: DataFrame) -> tuple[float, float]:
     return tuple(line.selectExpr("coalesce(mean_y - slope * mean_x, 0D)", "slope").first())
 
 
-def with_own_trend(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each series, identified by ``keys``, its ``daily_total``, ``day_index`` and ``trend``.
+def days_with_own_trend(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per series and ``date``: its ``daily_total``, its ``trend`` and its 24 counts ``by_hour``.
 
-    All windows share one shuffle. They run over hourly counts, so the busiest series is no
-    longer than the calendar.
+    ``keys`` identify a series, and ``origin`` is the number of its first hour. ``counts`` may
+    have several rows per hour. The windows see one row per date, however busy a series is.
     """
     if not keys:
         raise ValueError("Name the columns that identify a series; FeatureState fits a single one")
+    by_hour = ", ".join(f"sum(IF(hour = {hour}, hourly_count, NULL))" for hour in range(24))
+    days = summarize(
+        counts.selectExpr("*", "CAST(datetime AS DATE) AS date", "hour(datetime) AS hour"),
+        [*keys, "date"],
+        by_hour=f"array({by_hour})",
+        daily_total="sum(hourly_count)",
+        opening="unix_date(date) * 24L + min(hour)",
+    )
     per_series = f"OVER (PARTITION BY {', '.join(keys)})"
-    terms = line_terms("IF(opens_day, x, NULL)", "IF(opens_day, y, NULL)", per_series)
+    terms = line_terms("x", "y", per_series)
     return (
-        with_daily_total(series.repartition(*keys), keys)
-        .withColumns({"hour_no": hour_number("datetime"), "opening": hour_number("first_hour")})
-        .selectExpr("*", f"min(opening) {per_series} AS origin")
-        .selectExpr("*", "(opening - origin) DIV 24 AS x", "hour_no = opening AS opens_day")
-        .withColumn("y", log_total("daily_total"))
+        days.withColumn("origin", F.expr(f"min(opening) {per_series}"))
+        .withColumns({"x": F.expr("(opening - origin) DIV 24"), "y": log_total("daily_total")})
         .selectExpr("*", *(f"{term} AS {name}" for name, term in terms.items()))
-        .selectExpr(
-            *series.columns,
-            "daily_total",
-            "INT((hour_no - origin) DIV 24) AS day_index",
-            "exp(mean_y + slope * (x - mean_x)) AS trend",
-        )
+        .withColumn("trend", F.expr("exp(mean_y + slope * (x - mean_x))"))
+        .select(*keys, "date", "by_hour", "daily_total", "origin", "trend")
     )
 
 

@@ -108,13 +108,14 @@ def file_layouts(lines: DataFrame, aliases: ColumnAliases = COLUMN_ALIASES) -> D
 def records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """``file_path``, ``line_no`` and the wanted columns as text, for the files that load."""
     columns = layouts.schema["positions"].dataType.names
+    picked = [f"get(fields, positions.{name}) AS {name}" for name in columns]
     loading = layouts.where("fault IS NULL").select("file_path", "header_no", "positions")
     return (
         lines.where("line_text <> ''")
         .join(loading, "file_path")
         .where("line_no > header_no")
         .withColumn("fields", csv_text.raw_fields("line_text"))
-        .selectExpr("file_path", "line_no", *(f"get(fields, positions.{c}) AS {c}" for c in columns))
+        .selectExpr("file_path", "line_no", *picked)
         .withColumns({name: csv_text.unquote(name) for name in columns})
         .withColumns({name: csv_text.null_if_token(name) for name in columns})
     )
@@ -238,6 +239,7 @@ def copied_files(lines: DataFrame) -> DataFrame:
             right_print="bit_xor(xxhash64(line_text, line_no))",
         )
     )
-    originals = summarize(files, content, original_path="min(struct(landed_at, file_path)).file_path")
+    first_landed = "min(struct(landed_at, file_path)).file_path"
+    originals = summarize(files, content, original_path=first_landed)
     copies = files.join(originals, content).where("file_path <> original_path")
     return copies.select("file_path", "original_path", "line_count")

@@ -90,7 +90,7 @@ def archive_readings(parsed: DataFrame) -> DataFrame:
 
 
 def archive_hours(parsed: DataFrame, dates: DateRange = ARCHIVE_RANGE) -> DataFrame:
-    """One reading per valid ``time`` in the range. The latest fetch wins, then its last position."""
+    """One reading per valid ``time`` in the range. The last of the latest fetch wins."""
     in_range = parse_weather_time("time").cast("date").between(dates.start, dates.end)
     readings = archive_readings(parsed).where(in_range)
     return latest(readings, ["time"], ["fetched_at", "response_id", "pos"]).select(*_ARRAYS)
@@ -99,8 +99,8 @@ def archive_hours(parsed: DataFrame, dates: DateRange = ARCHIVE_RANGE) -> DataFr
 def month_windows(spark: SparkSession, dates: DateRange = ARCHIVE_RANGE) -> DataFrame:
     """The range as one request window per month, from the 1st, with the last end clipped."""
     first, last = f"DATE '{dates.from_month_start().start}'", f"DATE '{dates.end}'"
-    months = spark.sql(f"SELECT explode(sequence({first}, {last}, INTERVAL 1 MONTH)) AS month_start")
-    return months.withColumn("month_end", F.expr(f"least(last_day(month_start), {last})"))
+    months = spark.sql(f"SELECT explode(sequence({first}, {last}, INTERVAL 1 MONTH)) AS start")
+    return months.selectExpr("start AS month_start", f"least(last_day(start), {last}) AS month_end")
 
 
 def month_coverage(parsed: DataFrame, hours: DataFrame, dates: DateRange) -> DataFrame:

@@ -31,7 +31,7 @@ def system_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_with_daily_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's trips beside those of its whole date."""
-    return trend.with_daily_total(inputs.series(spark, data_dir)).drop("first_hour")
+    return trend.with_daily_total(inputs.series(spark, data_dir))
 
 
 def dense_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

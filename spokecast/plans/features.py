@@ -58,8 +58,9 @@ def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored features with every station as a series of its own."""
-    series = counts.demand_series(TRIPS.read(spark, data_dir), [STATION_ID])
-    features = series_features(series, inputs.gauge_weather(spark, data_dir), [STATION_ID])
+    trips = counts.counted(TRIPS.read(spark, data_dir))
+    rides = trips.selectExpr(STATION_ID, "started_at AS datetime", "1L AS hourly_count")
+    features = series_features(rides, inputs.gauge_weather(spark, data_dir), [STATION_ID])
     return write_table(features, new_path(spark, "station_hour_features"))
 
 

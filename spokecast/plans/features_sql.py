@@ -67,7 +67,8 @@ WITH days AS (
 lines AS (
     SELECT *, IF(max(day_index) OVER () > 0, regr_intercept(ln(daily_total), day_index) OVER (),
                  avg(ln(daily_total)) OVER ()) AS intercept,
-           IF(max(day_index) OVER () > 0, regr_slope(ln(daily_total), day_index) OVER (), 0) AS slope
+           IF(max(day_index) OVER () > 0, regr_slope(ln(daily_total), day_index) OVER (), 0)
+               AS slope
     FROM days)
 SELECT *, exp(intercept + slope * day_index) AS trend FROM lines
 """

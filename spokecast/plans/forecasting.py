@@ -107,7 +107,8 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model_dir = new_path(spark, "model")
     fitted = fit_and_save(spark, data_dir, model_dir)
     loaded = scoring.score_hours(model_dir, fitted, inputs.gauge_weather(spark, data_dir))
-    return loaded.join(fitted.selectExpr("datetime", "predicted AS fitted_pred"), "datetime").select(
+    before_saving = fitted.selectExpr("datetime", "predicted AS fitted_pred")
+    return loaded.join(before_saving, "datetime").select(
         "datetime", "day_index", "holiday_code", "trend", "fitted_pred", "predicted"
     )
 

@@ -27,7 +27,8 @@ def gauge_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table."""
-    return materialize(feature_table(stored_series(spark, data_dir), gauge_weather(spark, data_dir)))
+    demand = stored_series(spark, data_dir)
+    return materialize(feature_table(demand, gauge_weather(spark, data_dir)))
 
 
 def weeks(spark: SparkSession, data_dir: str) -> DataFrame:

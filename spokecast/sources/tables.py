@@ -16,6 +16,12 @@ from spokecast.session import run_together
 # A file stream skips files modified over a week before its newest one, which late copies may be.
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
+# Whatever the cluster's defaults: replace all partitions, and mark the table as complete.
+_WHOLE_TABLE = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -92,8 +98,7 @@ def read_table(
 
 def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the whole Parquet table at a path and return it, read back."""
-    writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    table.write.mode("overwrite").options(**_WHOLE_TABLE).partitionBy(*partition_by).parquet(path)
     stored = table.sparkSession.read.schema(table.schema).parquet(path)
     return stored.select(*table.columns) if partition_by else stored
 

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokecast.functions.literals import sql_string
 from spokecast.sources import folders
 from spokecast.sources.tables import KEEP_OLD_FILES, literal_table
 from spokecast.sources.workspace import broadcast_if_small
@@ -24,9 +24,14 @@ _LAST_SPLIT = 2 ** (63 - _ROW_BITS) - 1
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
-def _absolute_prefix(spark: SparkSession, folder: str) -> str:
-    system, location = folders.resolve(spark, folder)
-    return system.makeQualified(location).toUri().getPath().rstrip("/") + "/"
+def _with_file_path(files: DataFrame, folder: str) -> DataFrame:
+    """Replace the column ``uri`` by the unescaped ``file_path`` below a folder."""
+    system, location = folders.resolve(files.sparkSession, folder)
+    root = system.makeQualified(location).toUri()
+    prefix = (root.getRawAuthority() or "") + root.getRawPath().rstrip("/") + "/"
+    below = f"substr(uri, locate({sql_string(prefix)}, uri) + {len(prefix)})"
+    unescaped = "IF(contains(uri, '%'), url_decode(replace(uri, '+', '%2B')), uri) AS file_path"
+    return files.withColumn("uri", F.expr(below)).selectExpr(unescaped, "*").drop("uri")
 
 
 def _escape_glob(path: str) -> str:
@@ -35,10 +40,8 @@ def _escape_glob(path: str) -> str:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_path`` of every file below a folder, empty ones included. Opens no file."""
-    prefix = _absolute_prefix(spark, folder)
     uris = spark.read.text(_escape_glob(folder), recursiveFileLookup=True).inputFiles()
-    paths = [(unquote(urlsplit(uri).path).removeprefix(prefix),) for uri in uris]
-    return literal_table(spark, paths, "file_path STRING")
+    return _with_file_path(literal_table(spark, zip(uris), "uri STRING"), folder)
 
 
 def read_lines(
@@ -69,12 +72,12 @@ def watch_lines(
 def _located(text: DataFrame, folder: str) -> DataFrame:
     # All splits of a file but the last are equally long, so start / length rises with the split.
     split = "_metadata.file_block_start DIV greatest(_metadata.file_block_length, 1)"
-    path = "url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))"
-    return text.selectExpr(
-        f"substr({path}, {len(_absolute_prefix(text.sparkSession, folder)) + 1}) AS file_path",
+    lines = text.selectExpr(
+        "_metadata.file_path AS uri",
         f"least({split}, {_LAST_SPLIT}) AS split_no",
         "value AS line_text",
     )
+    return _with_file_path(lines, folder)
 
 
 def order_lines(batch: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ class _PartitionedTable:
         present = [path for path in paths if folders.exists(self.spark, path)]
         if not present:
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", root).parquet(*present).drop("part")
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*present).drop("part")
 
     def _replace_partitions(self, rows: DataFrame, *columns: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -69,9 +70,11 @@ class KeyedTable(_PartitionedTable):
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Replace the rows that have these keys, and insert the others."""
-        self.merge(
-            batch_id, rows, lambda old, new: old.join(new, [*self.keys], "left_anti").unionByName(new)
-        )
+
+        def replace(old: DataFrame, new: DataFrame) -> DataFrame:
+            return old.join(new, list(self.keys), "left_anti").unionByName(new)
+
+        self.merge(batch_id, rows, replace)
 
     def add(self, batch_id: int, counts: DataFrame) -> None:
         """Add counts to those stored under the same keys, and insert the others."""
@@ -121,7 +124,5 @@ class SeenRows(_PartitionedTable):
         schema = f"{self.schema}, batch BIGINT"
         earlier = self._read(subfolders, schema).where(f"batch < {batch_id}")
         fresh = self._with_part(rows.distinct().join(earlier, rows.columns, "left_anti"))
-        self._replace_partitions(
-            fresh.hint("rebalance", "part").withColumn("batch", F.lit(batch_id)), "part", "batch"
-        )
+        self._replace_partitions(fresh.withColumn("batch", F.lit(batch_id)), "part", "batch")
         return self._read(subfolders, schema).where(f"batch = {batch_id}").drop("batch")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spokecast.sources import folders
 
 BROADCAST_LIMIT_SETTING = "spark.spokecast.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 _application_folders: dict[str, str] = {}

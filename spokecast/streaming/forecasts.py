@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.functions import stats
+from spokecast.functions.clock import hour_number
 from spokecast.operators import allocation, counts, diagnostics
 from spokecast.operators.counts import STATION_ID
 from spokecast.operators.frames import latest, spread, summarize
 from spokecast.sources.upserts import KeyedTable, by_period, hourly_table
-from spokecast.sources.workspace import broadcast_if_small, materialize
+from spokecast.sources.workspace import broadcast_if_small, cached, materialize
 from spokecast.streaming.live_table import LiveTable, each_batch
 
 _DATE = "CAST(datetime AS DATE) AS date"
@@ -48,41 +49,50 @@ def live_daily_plan(
         )
         plan.upsert(batch_id, days)
 
-    return LiveTable(plan.read, [each_batch(allocation.usable_forecasts(forecasts), folder, handle)])
+    usable = allocation.usable_forecasts(forecasts)
+    return LiveTable(plan.read, [each_batch(usable, folder, handle)])
 
 
 def live_run_scores(trips: DataFrame, forecasts: DataFrame, folder: str) -> LiveTable:
     """The MAE and bias of each run in a static forecast log, against the trips seen so far.
 
-    A batch scores from scratch the runs that cover an hour it changes, so a half-counted hour
-    leaves no trace.
+    A batch scores from scratch the runs that overlap the hours it changes, so a half-counted
+    hour leaves no trace. The log is stored in time order, and only that stretch of it is read.
     """
     spark = trips.sparkSession
-    logged = materialize(diagnostics.distinct_forecasts(forecasts, ["run_id"]).drop("forecast_id"))
+    distinct = diagnostics.distinct_forecasts(forecasts, ["run_id"]).drop("forecast_id")
+    logged = materialize(_with_hour_number(distinct).sortWithinPartitions("hour_no"))
+    runs = materialize(summarize(logged, ["run_id"], first="min(hour_no)", last="max(hour_no)"))
     demand = hourly_table(spark, f"{folder}/demand", "hourly_count BIGINT")
     schema = "run_id BIGINT, forecasts BIGINT, mae DOUBLE, bias DOUBLE, first_hour TIMESTAMP_NTZ"
     scores = KeyedTable(spark, folder, schema, by_period("first_hour", "quarter"), ["run_id"])
 
     def handle(batch_id: int, batch: DataFrame) -> None:
-        added = broadcast_if_small(counts.demand_series(batch))
-        demand.add(batch_id, added)
-        runs = logged.join(added, "datetime", "left_semi").select("run_id").distinct()
-        affected = broadcast_if_small(runs)
-        if affected.isEmpty():
-            return
-        residuals = (
-            logged.join(affected, "run_id", "left_semi")
-            .join(broadcast_if_small(demand.read()), "datetime", "left")
-            .withColumn("residual", F.expr("hourly_count - predicted"))
-        )
-        rescored = summarize(
-            residuals,
-            ["run_id"],
-            forecasts="count(residual)",
-            mae=stats.mae("residual"),
-            bias="avg(residual)",
-            first_hour="min(datetime)",
-        )
-        scores.upsert(batch_id, rescored)
+        with cached(counts.demand_series(batch)) as added:
+            demand.add(batch_id, added)
+            first, last = _with_hour_number(added).agg(F.min("hour_no"), F.max("hour_no")).first()
+        affected = runs.where((F.col("last") >= first) & (F.col("first") <= last))
+        start, end = affected.agg(F.min("first"), F.max("last")).first()
+        if start is not None:
+            stretch = logged.where(F.col("hour_no").between(start, end))
+            whole_runs = stretch.join(affected, "run_id", "left_semi")
+            scores.upsert(batch_id, _run_scores(whole_runs, demand.read()))
 
     return LiveTable(lambda: scores.read().drop("first_hour"), [each_batch(trips, folder, handle)])
+
+
+def _with_hour_number(hours: DataFrame) -> DataFrame:
+    return hours.withColumn("hour_no", hour_number("datetime"))
+
+
+def _run_scores(forecasts: DataFrame, series: DataFrame) -> DataFrame:
+    """``first_hour`` also covers unscored forecasts, so that a run never changes partition."""
+    residual = "hourly_count - predicted"
+    return summarize(
+        forecasts.join(broadcast_if_small(series), "datetime", "left"),
+        ["run_id"],
+        forecasts="count(hourly_count)",
+        mae=stats.mae(residual),
+        bias=f"avg({residual})",
+        first_hour="min(datetime)",
+    ).where("forecasts > 0")

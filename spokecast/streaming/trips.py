@@ -105,13 +105,11 @@ def live_daily_rides_from_files(
         lines = text_tree.order_lines(batch)
         layouts = trip_files.file_layouts(lines, aliases)
         trips = trip_files.as_trips(trip_files.records(lines, layouts))
-        per_file = materialize(
-            trip_files.file_counts(trips, [STATION_ID, "CAST(started_at AS DATE) AS date"])
-        )
+        per_file = materialize(trip_files.file_counts(trips, [STATION_ID, counts.START_DATE]))
         skipped = trip_files.file_statuses(layouts, per_file).where("status <> 'ok'")
         rides = trip_files.merge_file_counts(per_file, table.keys).drop("files")
-        run_together(
-            spark, [lambda: set_aside(skipped, folder, batch_id), lambda: table.add(batch_id, rides)]
-        )
+        writes = [lambda: set_aside(skipped, folder, batch_id), lambda: table.add(batch_id, rides)]
+        run_together(spark, writes)
 
-    return LiveTable(table.read, [each_batch(text_tree.watch_lines(spark, input_dir), folder, handle)])
+    landing = text_tree.watch_lines(spark, input_dir)
+    return LiveTable(table.read, [each_batch(landing, folder, handle)])

@@ -57,7 +57,8 @@ def live_predictions(readings: DataFrame, model_dir: str, folder: str) -> LiveTa
     table = hourly_table(readings.sparkSession, folder, f"{_MEASURES_SCHEMA}, predicted DOUBLE")
 
     def score(batch_id: int, changed: DataFrame) -> None:
-        table.upsert(batch_id, forecaster.predict(changed).select("datetime", *MEASURES, "predicted"))
+        predictions = forecaster.predict(changed)
+        table.upsert(batch_id, predictions.select("datetime", *MEASURES, "predicted"))
 
     whole_hours = weather.normalize(readings).where("minute(datetime) = 0")
     return LiveTable(table.read, [each_batch(whole_hours, folder, score, "update")])

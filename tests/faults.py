@@ -13,7 +13,7 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_at(owner: object, name: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+def stop_at(owner: object, name: str, when: Callable[..., bool] = lambda *_: True) -> Iterator:
     """Expect the block to die on reaching ``owner.name`` with arguments that satisfy ``when``."""
     original = getattr(owner, name)
 

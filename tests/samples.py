@@ -190,7 +190,7 @@ def two_stations(spark: SparkSession) -> DataFrame:
 
 
 def awkward_feeds() -> dict[Feed, list[tuple]]:
-    """Every feed with nulls, repeats, ties, a hot station, a missing year and both clock changes."""
+    """Feeds with nulls, repeats, ties, a hot station, a missing year and both clock changes."""
     chance = random.Random(7)
     return {
         TRIPS: _awkward_trips(chance),

@@ -40,7 +40,8 @@ def test_only_the_last_bin_includes_its_upper_edge(scored):
 def test_predicted_shares_work_on_any_station_forecasts(spark):
     noon = at("2025-01-06 12:00")
     forecasts = [("a", noon, -1.0), ("b", noon, -3.0), ("a", noon + HOUR, 0.0)]
-    table = literal_table(spark, forecasts, "dock STRING, datetime TIMESTAMP_NTZ, station_pred DOUBLE")
+    schema = "dock STRING, datetime TIMESTAMP_NTZ, station_pred DOUBLE"
+    table = literal_table(spark, forecasts, schema)
     assert rows(allocation.with_predicted_share(table), "dock", "total_pred", "pred_share") == [
         ("a", -4, 0.25),
         ("a", 0, None),
@@ -56,7 +57,8 @@ def test_a_large_station_rises_most_even_if_its_share_falls(spark):
     )
     hours = [(midnight - HOUR, 10.0), (midnight, 100.0)]
     totals = literal_table(spark, hours, "datetime TIMESTAMP_NTZ, total_pred DOUBLE")
-    assert rows(planning.steepest_rises(totals, shares, count=1)) == [(midnight, 1, "large", 80, 71)]
+    steepest = planning.steepest_rises(totals, shares, count=1)
+    assert rows(steepest) == [(midnight, 1, "large", 80, 71)]
 
 
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):

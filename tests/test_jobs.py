@@ -63,7 +63,8 @@ def finished(spark, raw, tmp_path_factory):
 
 
 def run_stages(spark, raw, folder):
-    lines, responses = text_tree.read_lines(spark, f"{raw}/trips"), WEATHER_RESPONSES.read(spark, raw)
+    lines = text_tree.read_lines(spark, f"{raw}/trips")
+    responses = WEATHER_RESPONSES.read(spark, raw)
     return end_to_end.run_all_stages(lines, responses, str(folder), settings=SETTINGS)
 
 
@@ -77,7 +78,7 @@ class TestAllStages:
         np.testing.assert_allclose(hours["allocated"], hours["predicted"])
         assert (hours["actual"] - hours["predicted"]).std() < 0.3 * hours["actual"].std()
 
-    def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(self, spark, raw, finished, tmp_path):
+    def test_a_resumed_run_ends_like_an_unbroken_one(self, spark, raw, finished, tmp_path):
         with stop_at(features, "build_features"):
             run_stages(spark, raw, tmp_path)
         assert run_stages(spark, raw, tmp_path) == ["features", "forecast"]
@@ -86,7 +87,7 @@ class TestAllStages:
             *(end_to_end.reconcile(spark, str(folder)).toArrow() for folder in (tmp_path, finished))
         )
 
-    def test_a_half_written_table_is_redone_with_all_that_read_it(self, spark, raw, finished, tmp_path):
+    def test_a_half_written_table_is_redone_with_its_readers(self, spark, raw, finished, tmp_path):
         shutil.copytree(finished, tmp_path, dirs_exist_ok=True)
         (tmp_path / "weather/hourly_weather/_SUCCESS").unlink()
         assert run_stages(spark, raw, tmp_path) == ["weather", "features", "forecast"]
@@ -101,7 +102,7 @@ def test_the_assessment_agrees_with_its_own_predictions(spark, finished, tmp_pat
     assert len(metrics) == 11 and np.isfinite(list(metrics.values())).all()
     assert holdout["datetime"].is_monotonic_increasing
     assert metrics["test_mae"] == pytest.approx(errors.abs().mean())
-    assert metrics["test_r2"] == pytest.approx(1 - (errors**2).mean() / holdout["actual"].var(ddof=0))
+    assert metrics["test_r2"] == pytest.approx(1 - np.mean(errors**2) / np.var(holdout["actual"]))
     assert metrics["baseline_r2"] <= 0 < metrics["fullset_mae"] <= metrics["fullset_rmse"]
     side_by_side = stored(tmp_path / "model_vs_baseline").set_index("metric")
     assert side_by_side["baseline_error"]["RMSE"] == pytest.approx(metrics["baseline_rmse"])
@@ -126,10 +127,21 @@ def test_a_saved_model_scores_and_forecasts_from_the_command_line(spark, finishe
     model, weather = finished / "forecast/model", finished / "weather/hourly_weather"
     holdout = finished / "forecast/holdout_predictions"
     run(spark, "score", model, holdout, weather, tmp_path / "scores")
-    run(spark, "forecast", model, weather, tmp_path / "coming", "--horizon", 24)
+    day = ("--horizon", 24, "--first-hour", "2025-03-09T00:00")
+    run(spark, "forecast", model, weather, tmp_path / "coming", *day)
     scores = stored(tmp_path / "scores").sort_values("datetime")
     np.testing.assert_allclose(scores["predicted"], stored(holdout)["predicted"])
-    assert len(stored(tmp_path / "coming")) == 24 * 3
+    stations = stored(tmp_path / "coming").groupby("datetime").size().to_dict()
+    assert stations == {samples.at("2025-03-09") + hour * samples.HOUR: 3 for hour in range(24)}
+
+
+def test_cleaned_records_point_back_to_their_lines(spark, tmp_path):
+    input_dir = samples.write_files(tmp_path / "raw files", samples.TRIP_FILES)
+    run(spark, "clean-trips", input_dir, tmp_path / "records")
+    records = spark.read.parquet(f"{tmp_path}/records")
+    assert records.count() == 9
+    retired = records.where("start_station_name = 'Retired'")
+    assert rows(retired, "file_path", "line_no", "year") == [("old/201409.csv", 3, 2014)]
 
 
 def test_a_ready_made_query_runs_from_the_command_line(spark, raw, tmp_path):

@@ -25,7 +25,7 @@ from spokecast.operators.features import MODEL_INPUTS, FeatureState, feature_tab
 from spokecast.sources.tables import literal_table
 from spokecast.sources.workspace import materialize
 from tests import samples
-from tests.compare import rows
+from tests.compare import assert_same_table, rows
 from tests.faults import stop_at
 from tests.samples import HOUR, SERIES_SCHEMA, WEATHER_SCHEMA, at
 
@@ -99,6 +99,13 @@ class TestBoosting:
         assert few[1] == ["work_rush"] and set(few[1]) < set(some[1]) < set(every[1])
         assert (few[-1], some[-1], every[-1]) == (False, True, False)
 
+    def test_one_hour_without_weather_or_hold_out_gives_a_constant_model(self, split):
+        first = split.orderBy("datetime").limit(1).withColumn("is_test", F.lit(False))
+        fit = fit_with_holdout(first, SETTINGS)
+        assert fit.best_rmse is None and set(fit.best.training.fills.values()) == {0}
+        assert set(rows(fit.best.predict(split), "predicted")) == {(DEMAND[0][1],)}
+        assert {importance for _, importance in fit.best.ranked_inputs()} == {0}
+
     def test_training_on_nothing_is_refused(self, split):
         with pytest.raises(NoTrainingHoursError):
             DemandModel.fit(split.limit(0))
@@ -114,22 +121,20 @@ class TestValidationOverTime:
             assert train_rows == len(counts) - (3 - fold) * 672
             assert (start, end) == (DEMAND[train_rows][0], DEMAND[train_rows + 671][0])
             tested = np.array(counts[train_rows : train_rows + 672])
-            assert baseline_mae == pytest.approx(np.abs(tested - np.mean(counts[:train_rows])).mean())
+            assert baseline_mae == pytest.approx(abs(tested - np.mean(counts[:train_rows])).mean())
             assert mae < 0.3 * baseline_mae
             assert (mean, deviation) == pytest.approx((np.mean(errors), np.std(errors)))
         assert len(scores) == 3 and rows(validation.cross_validate(split, [])) == []
 
     def test_demand_after_the_cutoff_changes_no_prediction(self, series, weather):
         forecast = validation.forecast_after_cutoff(series, weather, SETTINGS)
-        is_later = F.expr("datetime >= TIMESTAMP_NTZ '2025-02-08'")
-        raised = series.withColumn("hourly_count", F.col("hourly_count") + 500 * is_later.cast("int"))
+        boom = F.expr("hourly_count + IF(datetime >= TIMESTAMP_NTZ '2025-02-08', 500, 0)")
+        raised = series.withColumn("hourly_count", boom)
         other = validation.forecast_after_cutoff(raised, weather, SETTINGS)
         assert rows(forecast, "datetime", "actual") == DEMAND[3840:]
         assert rmse(forecast) < 0.3 * rmse(forecast, "baseline")
         columns = ("datetime", "trend", "baseline", "predicted")
-        np.testing.assert_allclose(
-            [row[1:] for row in rows(other, *columns)], [row[1:] for row in rows(forecast, *columns)]
-        )
+        assert_same_table(other.select(*columns).toArrow(), forecast.select(*columns).toArrow())
 
     def test_one_day_leaves_nothing_to_train_on(self, series, weather):
         one_day = series.where("datetime < TIMESTAMP_NTZ '2024-09-02'")
@@ -201,7 +206,7 @@ class TestPerStation:
     def predictions(cls, spark, demand, split):
         return materialize(per_station.predict_by_station(cls.table(spark, demand), split))
 
-    def test_predictions_equal_a_ridge_regression_on_the_full_grid(self, predictions, demand, split):
+    def test_it_equals_a_ridge_regression_on_the_full_grid(self, predictions, demand, split):
         hours = split.toPandas().sort_values("datetime")
         is_past = (hours["datetime"] < at("2025-01-01")).to_numpy()
         warmth = (hours["temperature_2m"] - hours["temperature_2m"][is_past].mean()) / 10

@@ -95,7 +95,8 @@ class TestClusters:
         counts = np.array([week for _, week in rows(weeks, "start_station_id", "week")])
         _, rides, cluster, distance = map(np.array, zip(*rows(cluster_weeks(weeks)), strict=True))
         profiles = counts / rides[:, None]
-        centres = np.array([counts[cluster == k].sum(0) / rides[cluster == k].sum() for k in range(4)])
+        pooled = np.array([counts[cluster == number].sum(axis=0) for number in range(4)])
+        centres = pooled / pooled.sum(axis=1, keepdims=True)
         to_centres = np.linalg.norm(profiles[:, None] - centres, axis=2)
         np.testing.assert_array_equal(rides, counts.sum(axis=1))
         np.testing.assert_array_equal(cluster, to_centres.argmin(axis=1))

@@ -37,7 +37,8 @@ class Inbox:
         self.stream = feed.watch(spark, str(self.folder))
 
     def land(self, half):
-        samples.write_rows(self.folder / f"{half}.parquet", self.feed, FEED_ROWS[self.feed][half::2])
+        delivery = FEED_ROWS[self.feed][half::2]
+        samples.write_rows(self.folder / f"{half}.parquet", self.feed, delivery)
 
 
 def after_the_table_changed():

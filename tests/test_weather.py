@@ -53,10 +53,10 @@ def test_request_windows_start_on_the_first_and_end_with_the_range(spark):
 def test_features_accept_both_generations_of_column_names(spark, tmp_path, count, temperature):
     readings = [("2025-01-06T07:00", -1.5, 0.0), *[("2025-01-06T08:00", 0.5, None)] * 2]
     totals = literal_table(spark, TRIP_FILE_TOTALS, f"date DATE, hour INT, {count} BIGINT")
-    weather = literal_table(spark, readings, f"time STRING, {temperature} DOUBLE, precipitation DOUBLE")
+    schema = f"time STRING, {temperature} DOUBLE, precipitation DOUBLE"
     write_table(totals, f"{tmp_path}/totals")
-    write_table(weather, f"{tmp_path}/weather")
-    features = build_features(spark, *(f"{tmp_path}/{name}" for name in ("totals", "weather", "out")))
+    write_table(literal_table(spark, readings, schema), f"{tmp_path}/weather")
+    features = build_features(spark, f"{tmp_path}/totals", f"{tmp_path}/weather", f"{tmp_path}/out")
     assert features.columns == list(FEATURE_COLUMNS)
     assert rows(features, "datetime", "hourly_count", "temperature_in_celsius") == [
         (at("2014-09-01 08:00"), 2, None),
@@ -68,7 +68,8 @@ def test_features_accept_both_generations_of_column_names(spark, tmp_path, count
 
 def test_weather_that_contradicts_itself_or_lacks_a_column_is_refused(spark, tmp_path):
     readings = [("2025-01-06T08:00", 0.5, 0.0), ("2025-01-06T08:00", 9.0, 0.0)]
-    weather = literal_table(spark, readings, "time STRING, temperature_2m DOUBLE, precipitation DOUBLE")
+    schema = "time STRING, temperature_2m DOUBLE, precipitation DOUBLE"
+    weather = literal_table(spark, readings, schema)
     write_table(weather, f"{tmp_path}/repeated")
     write_table(weather.drop("time"), f"{tmp_path}/untimed")
     with pytest.raises(RepeatedHourError, match="2025-01-06 08:00"):
