@@ -19,12 +19,14 @@ from spokecast.jobs import (
     retraining,
     scoring,
     training,
+    trip_feed,
     trip_ingest,
     weather_ingest,
 )
 from spokecast.jobs.incremental_ingest import IncrementalIngest
 from spokecast.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from spokecast.operators import trip_files
+from spokecast.operators.counts import STATION_COLUMNS
 from spokecast.operators.exploration import PARTIAL_YEARS
 from spokecast.operators.splits import FOLD_COUNT
 from spokecast.operators.stations import RECENT
@@ -36,6 +38,8 @@ from spokecast.streaming.trips import live_daily_rides_from_files
 
 _ARGUMENTS = {
     "input": {"help": "folder tree of trip CSV files"},
+    "trips": {"help": "Parquet table of the trip feed"},
+    "forecasts": {"help": "Parquet table of logged system-wide forecasts"},
     "responses": {"help": "Parquet table of weather archive answers"},
     "totals": {"help": "Parquet table of hourly totals"},
     "weather": {"help": "Parquet table of hourly weather, or the gauge feed"},
@@ -89,6 +93,12 @@ def watch_trips(spark: SparkSession, args: Namespace) -> None:
         stream.awaitTermination()
 
 
+def count_feed(spark: SparkSession, args: Namespace) -> None:
+    """Count the typed trip feed into station hours, hourly totals and a station profile."""
+    trips = read_table(spark, args.trips, ["started_at", *STATION_COLUMNS])
+    trip_feed.count_feed(trips, args.output, args.recent)
+
+
 def ingest_weather(spark: SparkSession, args: Namespace) -> None:
     """Turn stored archive answers into hourly weather."""
     dates = DateRange(args.start, args.end)
@@ -143,6 +153,13 @@ def forecast(spark: SparkSession, args: Namespace) -> None:
     scoring.forecast_stations(args.model, outlook, args.output, args.horizon, args.first_hour)
 
 
+def allocate(spark: SparkSession, args: Namespace) -> None:
+    """Split the newest forecasts of a log over the stations of a profile."""
+    required = ["forecast_id", "issued_at", "forecast_hour", "predicted"]
+    log = read_table(spark, args.forecasts, required)
+    scoring.allocate_logged(log, training.load_shares(spark, args.profile), args.output)
+
+
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Run or resume all stages, from raw files to station forecasts."""
     end_to_end.run_all_stages(
@@ -167,6 +184,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     clean_trips: "input output",
     add_trips: "input output",
     watch_trips: "input output --every",
+    count_feed: "trips output --recent",
     ingest_weather: "responses output --start --end",
     build_features: "totals weather output",
     explore: "features output --exclude-years",
@@ -175,6 +193,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     retrain: "totals weather profile output --trees",
     score: "model hours weather output",
     forecast: "model weather output --horizon --first-hour",
+    allocate: "forecasts profile output",
     run_all: "input responses output --start --end --trees --folds",
     query: "name data output",
 }

@@ -63,8 +63,11 @@ def field_count(line: str) -> Column:
 
 
 def _unquoted(field: str) -> str:
-    inner = f"""regexp_replace(substr({field}, 2), '"("?)', '$1')"""
-    return f"""IF(startswith({field}, '"'), {inner}, {field})"""
+    return f"""CASE
+        WHEN NOT startswith({field}, '"') THEN {field}
+        WHEN endswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+        ELSE regexp_replace(substr({field}, 2), '"("?)', '$1')
+    END"""
 
 
 def unquote(field: str) -> Column:
@@ -81,4 +84,5 @@ def header_names(line: str) -> Column:
 def null_if_token(value: str) -> Column:
     """The value, or null if it is one of :data:`NULL_TOKENS`."""
     tokens = ", ".join(map(sql_string, NULL_TOKENS))
-    return F.expr(f"IF({value} IN ({tokens}), NULL, {value})")
+    is_short = f"octet_length({value}) <= {max(map(len, NULL_TOKENS))}"
+    return F.expr(f"IF({is_short} AND {value} IN ({tokens}), NULL, {value})")

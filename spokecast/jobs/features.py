@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.functions.stats import finite_or_null
 from spokecast.operators import counts, weather
-from spokecast.operators.features import FEATURE_COLUMNS, feature_table
+from spokecast.operators.counts import STATION_ID
+from spokecast.operators.features import FEATURE_COLUMNS, feature_table, series_features
 from spokecast.operators.weather import MEASURES
 from spokecast.sources.tables import read_table, require_columns, write_table
+from spokecast.sources.workspace import scratch
 
 
 class RepeatedHourError(ValueError):
@@ -55,3 +59,13 @@ def build_features(
     """Store one feature row for each hour of the totals, and return the stored table."""
     features = feature_table(load_series(spark, totals_path), load_weather(spark, weather_path))
     return write_table(features, output_path)
+
+
+def build_series_features(
+    trips: DataFrame, weather_path: str, output_path: str, keys: Sequence[str] = (STATION_ID,)
+) -> DataFrame:
+    """Store hourly features with each value of ``keys`` as a series of its own."""
+    rides = counts.counted(trips).selectExpr(*keys, "started_at AS datetime", "1L AS hourly_count")
+    hourly_weather = load_weather(trips.sparkSession, weather_path)
+    with scratch(trips.sparkSession):
+        return write_table(series_features(rides, hourly_weather, keys), output_path)

@@ -1,4 +1,4 @@
-"""Using a saved model. These jobs see no demand and fit nothing."""
+"""Forecasts from a saved model or from a log. These jobs see no demand and fit nothing."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from spokecast.functions.clock import HOURS_PER_WEEK
 from spokecast.models.forecaster import Forecaster
+from spokecast.operators import allocation
 from spokecast.operators.features import with_weather
 from spokecast.sources.tables import write_table
 from spokecast.sources.workspace import scratch
@@ -35,3 +36,10 @@ def forecast_stations(
     hours = with_weather(forecaster.coming_hours(horizon, first_hour), weather)
     with scratch(weather.sparkSession):
         return write_table(forecaster.predict_stations(hours), output_path)
+
+
+def allocate_logged(forecasts: DataFrame, shares: DataFrame, output_path: str) -> DataFrame:
+    """Store the newest logged system-wide forecast of each hour, split over the stations."""
+    with scratch(forecasts.sparkSession):
+        split = allocation.allocate(allocation.current_totals(forecasts), shares)
+        return write_table(split.select(*allocation.STATION_FORECAST_COLUMNS), output_path)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokecast.jobs.trip_feed import store_station_profile
 from spokecast.operators import counts, stations, trip_files
 from spokecast.operators.trip_files import COLUMN_ALIASES, ColumnAliases
 from spokecast.session import run_together
@@ -70,21 +71,13 @@ def ingest_trip_lines(
         statuses = trip_files.file_statuses(layouts, tallies)
         if listed is not None:
             statuses = trip_files.with_lineless_files(statuses, listed)
-
-        def write_totals() -> DataFrame:
-            totals = counts.hourly_counts(tallies, weight="records").toDF("date", "hour", "total")
-            return write_table(totals.orderBy("date", "hour"), f"{output_dir}/hourly_totals")
-
-        def write_profile() -> DataFrame:
-            weeks = stations.active_weeks(tallies, recent, weight="records")
-            profile = stations.to_profile(weeks.orderBy(counts.STATION_ID))
-            return write_table(profile, f"{output_dir}/station_profile")
-
+        hourly = counts.hourly_counts(tallies, weight="records").toDF("date", "hour", "total")
+        profile_path = f"{output_dir}/station_profile"
         totals, profile, skipped, audit = run_together(
             spark,
             [
-                write_totals,
-                write_profile,
+                lambda: write_table(hourly.orderBy("date", "hour"), f"{output_dir}/hourly_totals"),
+                lambda: store_station_profile(tallies, profile_path, recent, weight="records"),
                 lambda: write_skipped_files(statuses, output_dir),
                 lambda: write_table(trip_files.audit(tallies, recent), f"{output_dir}/audit"),
             ],

@@ -17,6 +17,7 @@ from spokecast.operators.frames import latest, spread, summarize
 from spokecast.sources.workspace import broadcast_if_small, materialize
 
 FORECAST_ORDER = ("issued_at", "forecast_id")
+STATION_FORECAST_COLUMNS = (STATION_ID, "station_name", "datetime", "station_pred")
 
 _DOW_LABELS = tuple(name.lower() for name in WEEKDAYS)
 

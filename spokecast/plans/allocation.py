@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokecast.jobs.scoring import allocate_logged
 from spokecast.jobs.training import load_shares
+from spokecast.jobs.trip_feed import store_station_profile
 from spokecast.operators import allocation, planning, stations
 from spokecast.operators.counts import STATION_ID
 from spokecast.plans import inputs
-from spokecast.sources.tables import TRIPS, write_table
+from spokecast.sources.tables import HOURLY_FORECASTS, TRIPS
 from spokecast.sources.workspace import materialize, new_path
 
 
 def _station_forecasts(spark: SparkSession, data_dir: str, shares: DataFrame) -> DataFrame:
     allocated = allocation.allocate(inputs.current_totals(spark, data_dir), shares)
-    return allocated.select(STATION_ID, "station_name", "datetime", "station_pred")
+    return allocated.select(*allocation.STATION_FORECAST_COLUMNS)
 
 
 def station_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +27,7 @@ def station_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same shares as the training job derives them: from the stored wide profile."""
     profile_path = new_path(spark, "station_profile")
-    write_table(stations.to_profile(inputs.weeks(spark, data_dir)), profile_path)
+    store_station_profile(TRIPS.read(spark, data_dir), profile_path)
     return allocation.label_slots(load_shares(spark, profile_path))
 
 
@@ -37,8 +39,8 @@ def inherited_station_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest forecast of each hour, split over all active stations and stored."""
-    forecasts = _station_forecasts(spark, data_dir, inputs.shares(spark, data_dir))
-    return write_table(forecasts, new_path(spark, "station_forecasts"))
+    log, shares = HOURLY_FORECASTS.read(spark, data_dir), inputs.shares(spark, data_dir)
+    return allocate_logged(log, shares, new_path(spark, "station_forecasts"))
 
 
 def predicted_share(spark: SparkSession, data_dir: str) -> DataFrame:

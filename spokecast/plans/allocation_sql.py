@@ -10,8 +10,6 @@ SELECT start_station_id, station_name, lower(dayname(DATE '2024-01-01' + slot //
 FROM ({STATION_SLOTS})
 """
 
-SHARES_BY_ID = f"SELECT * EXCLUDE station_name FROM ({STATION_SHARES})"
-
 INHERITED_STATION_SHARES = f"""
 WITH owners AS (
     SELECT start_station_id, IF(recent_rows > 0, start_station_id, first(start_station_id) OVER (
@@ -33,12 +31,6 @@ FROM (FROM hourly_forecasts WHERE isfinite(predicted) QUALIFY row_number() OVER
 JOIN ({STATION_SHARES}) ON dow = lower(dayname(forecast_hour)) AND hour = hour(forecast_hour)
 """
 
-DAILY_STATION_PLAN = f"""
-SELECT start_station_id, datetime::DATE AS date, count(*) AS hours,
-       sum(station_pred) AS expected_rides
-FROM ({STATION_FORECASTS}) GROUP BY ALL
-"""
-
 _FRACTIONS = f"""
 SELECT *, station_pred / nullif(total_pred, 0) AS pred_share
 FROM (SELECT *, sum(station_pred) OVER (PARTITION BY datetime) AS total_pred

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokecast.functions.clock import at_hour
+from spokecast.jobs.trip_feed import (
+    store_hourly_totals,
+    store_monthly_sketches,
+    store_station_hours,
+)
 from spokecast.operators import counts, summaries, timeline, trend
 from spokecast.plans import inputs
-from spokecast.sources.tables import TRIPS, write_sorted_file, write_table
+from spokecast.sources.tables import TRIPS
 from spokecast.sources.workspace import new_path
 
 
@@ -18,15 +22,12 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per station spelling and hour, stored with one folder per year."""
-    hourly = counts.variant_hourly_counts(TRIPS.read(spark, data_dir))
-    return write_table(hourly, new_path(spark, "station_hourly_counts"), partition_by=["year"])
+    return store_station_hours(TRIPS.read(spark, data_dir), new_path(spark, "station_hours"))
 
 
 def system_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per hour over all stations, stored as one file in time order."""
-    totals = counts.hourly_counts(TRIPS.read(spark, data_dir)).toDF("date", "hour", "total")
-    timed = totals.select(at_hour("date", "hour").alias("datetime"), "*")
-    return write_sorted_file(timed, new_path(spark, "system_hourly_totals"), ["datetime"])
+    return store_hourly_totals(TRIPS.read(spark, data_dir), new_path(spark, "hourly_totals"))
 
 
 def hourly_with_daily_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +43,8 @@ def dense_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_monthly_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stations and rides per month, per year and overall, from stored monthly sketches."""
-    sketches = summaries.monthly_sketches(TRIPS.read(spark, data_dir))
-    return summaries.period_distincts(write_table(sketches, new_path(spark, "monthly_sketches")))
+    sketches = store_monthly_sketches(TRIPS.read(spark, data_dir), new_path(spark, "sketches"))
+    return summaries.period_distincts(sketches)
 
 
 def approx_station_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

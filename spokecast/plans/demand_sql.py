@@ -83,10 +83,3 @@ SELECT year, start_station_id, sum(count(*)) OVER (PARTITION BY year)::BIGINT AS
        count(*) AS rides
 FROM ({COUNTED_TRIPS}) GROUP BY year, start_station_id QUALIFY 100 * rides >= year_rides
 """
-
-TOTAL_BY_HOUR = f"SELECT datetime, total FROM ({SYSTEM_HOURLY_TOTALS})"
-
-DISTINCT_TIMELY_RIDES = f"""
-SELECT start_station_id, datetime, count(DISTINCT (ride_id, started_at)) AS rides
-FROM ({COUNTED_TRIPS}) WHERE received_at <= started_at + INTERVAL 24 HOUR GROUP BY ALL
-"""

@@ -4,14 +4,14 @@ from spokecast.plans.demand_sql import COUNTED_TRIPS, STATION_HOURS, SYSTEM_HOUR
 from spokecast.plans.features_sql import EXPANDING_FOLDS, HOLDOUT_SPLIT
 from spokecast.plans.stations_sql import STATION_SLOTS
 
-_SCORED = f"""
+SCORED_FORECASTS = f"""
 SELECT *, total AS actual, total - predicted AS residual
 FROM (SELECT DISTINCT * FROM hourly_forecasts WHERE isfinite(predicted))
 JOIN ({SYSTEM_HOURLY_TOTALS}) ON datetime = forecast_hour
 """
 
 ACTUAL_VS_PREDICTED = f"""
-SELECT forecast_id, model_name, datetime, actual, predicted, residual FROM ({_SCORED})
+SELECT forecast_id, model_name, datetime, actual, predicted, residual FROM ({SCORED_FORECASTS})
 """
 
 _METRICS = """
@@ -21,23 +21,18 @@ IF(min(actual) < max(actual) AND min(predicted) < max(predicted), corr(actual, p
     AS correlation
 """
 
-FORECAST_METRICS = f"SELECT model_name, {_METRICS} FROM ({_SCORED}) GROUP BY ALL"
+FORECAST_METRICS = f"SELECT model_name, {_METRICS} FROM ({SCORED_FORECASTS}) GROUP BY ALL"
 
 FORECAST_ERROR_BY_LEAD_TIME = f"""
 SELECT model_name, floor(date_diff('hour', issued_at, datetime) / 24)::INT AS lead_days, {_METRICS}
-FROM ({_SCORED}) GROUP BY ALL
-"""
-
-RUN_SCORES = f"""
-SELECT run_id, count(*) AS forecasts, avg(abs(residual)) AS mae, avg(residual) AS bias
-FROM ({_SCORED}) GROUP BY ALL
+FROM ({SCORED_FORECASTS}) GROUP BY ALL
 """
 
 MODEL_VS_BASELINE = f"""
 WITH means AS (
     SELECT datetime + INTERVAL 1 HOUR AS ended, avg(total) OVER (ORDER BY datetime) AS baseline
     FROM ({SYSTEM_HOURLY_TOTALS})),
-paired AS (SELECT * FROM ({_SCORED}) ASOF JOIN means ON issued_at >= ended),
+paired AS (SELECT * FROM ({SCORED_FORECASTS}) ASOF JOIN means ON issued_at >= ended),
 errors(model_name, metric, model_error, baseline_error) AS (
     SELECT model_name, 'MAE', avg(abs(residual)), avg(abs(actual - baseline))
     FROM paired GROUP BY 1
@@ -48,7 +43,7 @@ SELECT *, 100 * (1 - model_error / nullif(baseline_error, 0)) AS improvement_pct
 """
 
 RESIDUAL_HISTOGRAM = f"""
-WITH scored AS ({_SCORED}),
+WITH scored AS ({SCORED_FORECASTS}),
 ranges AS (
     SELECT model_name, IF(min(residual) = max(residual), 0.5, 0) AS margin,
            min(residual) - margin AS lo, max(residual) + margin AS hi
@@ -63,7 +58,7 @@ FROM bins JOIN scored USING (model_name) GROUP BY ALL
 _HOUR_MEANS = ", ".join(f"avg(residual) FILTER (hour = {h}) AS h{h:02d}" for h in range(24))
 
 RESIDUAL_BY_WEEKDAY_HOUR = f"""
-WITH scored AS (SELECT *, isodow(date) - 1 AS dow FROM ({_SCORED})),
+WITH scored AS (SELECT *, isodow(date) - 1 AS dow FROM ({SCORED_FORECASTS})),
 days AS (SELECT *, unnest(range(7))::INT AS dow FROM (SELECT DISTINCT model_name FROM scored))
 SELECT model_name, dow, dayname(DATE '2024-01-01' + dow) AS weekday, {_HOUR_MEANS}
 FROM days LEFT JOIN scored USING (model_name, dow) GROUP BY ALL
@@ -73,7 +68,7 @@ FORECAST_ERROR_MONITOR = f"""
 WITH scored AS (
     SELECT *, avg(abs(residual)) OVER (PARTITION BY model_name ORDER BY date
         RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) AS prior
-    FROM ({_SCORED}))
+    FROM ({SCORED_FORECASTS}))
 SELECT model_name, date, count(*) AS forecasts, avg(abs(residual)) AS mae,
        min(prior) AS prior_mae, coalesce(mae > 1.5 * prior_mae, false) AS alert
 FROM scored GROUP BY model_name, date

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.functions.clock import label_at
-from spokecast.jobs.features import build_features
+from spokecast.jobs.features import build_features, build_series_features
 from spokecast.models import validation
 from spokecast.operators import calendar, counts, splits
 from spokecast.operators.calendar import Calendar
-from spokecast.operators.counts import STATION_ID
-from spokecast.operators.features import FeatureState, series_features
+from spokecast.operators.features import FeatureState
 from spokecast.plans import inputs
 from spokecast.sources.tables import TRIPS, WEATHER_READINGS, write_table
 from spokecast.sources.workspace import new_path
@@ -58,10 +57,8 @@ def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored features with every station as a series of its own."""
-    trips = counts.counted(TRIPS.read(spark, data_dir))
-    rides = trips.selectExpr(STATION_ID, "started_at AS datetime", "1L AS hourly_count")
-    features = series_features(rides, inputs.gauge_weather(spark, data_dir), [STATION_ID])
-    return write_table(features, new_path(spark, "station_hour_features"))
+    trips, output_path = TRIPS.read(spark, data_dir), new_path(spark, "station_hour_features")
+    return build_series_features(trips, WEATHER_READINGS.path(data_dir), output_path)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

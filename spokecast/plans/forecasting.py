@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.jobs import end_to_end, scoring, training
+from spokecast.jobs.trip_feed import store_station_profile
 from spokecast.models import per_station, validation
 from spokecast.models.boosting import fit_with_holdout
 from spokecast.models.forecaster import Forecaster
@@ -15,9 +16,9 @@ from spokecast.operators.features import FeatureState, feature_table, with_weath
 from spokecast.operators.frames import summarize
 from spokecast.plans import inputs
 from spokecast.plans.features import write_features
-from spokecast.plans.stations import active_stations, station_profile
+from spokecast.plans.stations import active_stations
 from spokecast.session import run_together
-from spokecast.sources.tables import TRIP_CSV_LINES, TRIPS, WEATHER_RESPONSES, write_table
+from spokecast.sources.tables import TRIP_CSV_LINES, TRIPS, WEATHER_RESPONSES
 from spokecast.sources.workspace import materialize, new_path
 
 
@@ -128,7 +129,7 @@ def _training_inputs(spark: SparkSession, data_dir: str) -> tuple[str, str]:
         spark,
         [
             lambda: write_features(spark, data_dir, features_path),
-            lambda: write_table(station_profile(spark, data_dir), profile_path),
+            lambda: store_station_profile(TRIPS.read(spark, data_dir), profile_path),
         ],
     )
     return features_path, profile_path

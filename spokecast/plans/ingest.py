@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokecast.jobs.trip_feed import store_station_profile
 from spokecast.jobs.trip_ingest import check_trip_files, ingest_trip_lines
-from spokecast.operators import counts, stations, trip_files
-from spokecast.operators.counts import STATION_COLUMNS, STATION_ID
-from spokecast.sources.tables import TRIP_CSV_LINES, write_table
+from spokecast.operators import counts, trip_files
+from spokecast.operators.counts import STATION_COLUMNS
+from spokecast.sources.tables import TRIP_CSV_LINES
 from spokecast.sources.workspace import materialize, new_path
 
 
@@ -62,5 +63,4 @@ def trip_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store only the wide profile of the active stations, in one pass over the records."""
-    weeks = stations.active_weeks(_file_trips(spark, data_dir)).orderBy(STATION_ID)
-    return write_table(stations.to_profile(weeks), new_path(spark, "station_profile"))
+    return store_station_profile(_file_trips(spark, data_dir), new_path(spark, "station_profile"))

@@ -26,7 +26,7 @@ FROM (SELECT *, line_no = min(line_no) OVER (PARTITION BY file_path) AS is_heade
       FROM trip_csv_lines WHERE line_text <> '')
 """
 
-_PARSED = rf"""
+PARSED_LINES = rf"""
 split AS ({_SPLIT_LINES}),
 headers AS (SELECT file_path, len(fields) AS width, {_POSITIONS} FROM split WHERE is_header),
 broken AS (
@@ -56,16 +56,16 @@ timed AS (
     FROM records)
 """
 
-TRIP_CSV_SCAN = f"WITH {_PARSED} SELECT * FROM records"
+TRIP_CSV_SCAN = f"WITH {PARSED_LINES} SELECT * FROM records"
 
 HEADER_POSITIONS = f"""
-WITH {_PARSED}
+WITH {PARSED_LINES}
 SELECT file_path, {", ".join(f"({column} - 1)::INT AS {column}" for column in COLUMN_ALIASES)}
 FROM files WHERE fault IS NULL
 """
 
 FILE_QUARANTINE = f"""
-WITH {_PARSED}
+WITH {PARSED_LINES}
 SELECT file_path,
        coalesce(fault, IF(file_path IN (SELECT file_path FROM timed WHERE datetime IS NOT NULL),
                           'ok', 'no_valid_rows')) AS status,
@@ -74,14 +74,14 @@ FROM files
 """
 
 CLEAN_TRIP_TIMES = f"""
-WITH {_PARSED}
+WITH {PARSED_LINES}
 SELECT file_path, line_no, datetime, date, hour, dayname(date) AS weekday,
        year(date)::INT AS year, {_STATION}
 FROM timed WHERE datetime IS NOT NULL
 """
 
 INGEST_AUDIT = f"""
-WITH {_PARSED},
+WITH {PARSED_LINES},
 active AS (
     SELECT start_station_id FROM records
     WHERE split_part(file_path, '/', -1) LIKE '2025%' AND start_station_id IS NOT NULL
@@ -99,26 +99,21 @@ SELECT 'ALL', coalesce(sum(COLUMNS(* EXCLUDE file_path)), 0)::BIGINT FROM per_fi
 """
 
 MERGED_FILE_COUNTS = f"""
-WITH {_PARSED}
+WITH {PARSED_LINES}
 SELECT date, hour, {_STATION}, count(*) AS hourly_count, count(DISTINCT file_path) AS files
 FROM timed WHERE is_counted GROUP BY ALL
 """
 
 FILE_HOURLY_TOTALS = f"""
-WITH {_PARSED}
+WITH {PARSED_LINES}
 SELECT date, hour, count(*) AS total, count(DISTINCT file_path) AS files
 FROM timed WHERE is_counted GROUP BY ALL
 """
 
 INGESTED_HOURLY_TOTALS = f"SELECT date, hour, total FROM ({FILE_HOURLY_TOTALS})"
 
-FILE_DAILY_RIDES = f"""
-WITH {_PARSED}
-SELECT start_station_id, date, count(*) AS rides FROM timed WHERE is_counted GROUP BY ALL
-"""
-
 INGESTED_STATION_PROFILE = f"""
-WITH {_PARSED},
+WITH {PARSED_LINES},
 trips AS (
     SELECT datetime AS started_at, {_STATION}, split_part(file_path, '/', -1) AS source_file
     FROM timed)

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spokecast.session import run_together
+from spokecast.sources import folders
 
 # A file stream skips files modified over a week before its newest one, which late copies may be.
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
@@ -73,6 +74,10 @@ class MissingColumnsError(ValueError):
     """A stored table lacks columns that its reader needs."""
 
 
+class UnfinishedTableError(RuntimeError):
+    """A stored table is only partly written."""
+
+
 def require_columns(table: DataFrame, required: Iterable[str], origin: str) -> None:
     """Fail with the names of all missing columns, before any work is done."""
     present = set(table.columns)
@@ -88,6 +93,8 @@ def read_table(
     renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a stored table, give older column names their current ones, and check its columns."""
+    if folders.exists(spark, f"{path}/_temporary") and not folders.is_complete(spark, path):
+        raise UnfinishedTableError(f"{path} is still being written, or its writer stopped")
     table = spark.read.parquet(path)
     for old, new in (renames or {}).items():
         if old in table.columns and new not in table.columns:

@@ -3,14 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokecast.sources.tables import write_table
-from spokecast.sources.workspace import cached, scratch
+from spokecast.sources.workspace import materialize, scratch
+
+# Gets a batch's number and rows, and must tolerate getting the last batch again.
+BatchHandler = Callable[[int, DataFrame], None]
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+
+@dataclass(frozen=True)
+class Flow:
+    """A stream with its sink and checkpoint, ready to start."""
+
+    spark: SparkSession
+    writer: DataStreamWriter
+    state_partitions: int | None = None
+
+    def start(self, **trigger: Any) -> StreamingQuery:
+        """Start or resume the stream.
+
+        A stream keeps a state store for each shuffle partition that the session has at its first
+        start. A count meant for trips would give a small aggregate thousands of them.
+        """
+        writer = self.writer.trigger(**trigger)
+        usual = int(self.spark.conf.get(_PARTITIONS_SETTING))
+        if self.state_partitions is None or self.state_partitions >= usual:
+            return writer.start()
+        self.spark.conf.set(_PARTITIONS_SETTING, self.state_partitions)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS_SETTING, usual)
 
 
 @dataclass(frozen=True)
@@ -18,11 +48,11 @@ class LiveTable:
     """A stored table, as ``read()`` returns it, and the streams that update it."""
 
     read: Callable[[], DataFrame]
-    writers: Sequence[DataStreamWriter]
+    flows: Sequence[Flow]
 
     def start(self, **trigger: Any) -> list[StreamingQuery]:
         """Start or resume the streams, for instance with ``processingTime="1 minute"``."""
-        return [writer.trigger(**trigger).start() for writer in self.writers]
+        return [flow.start(**trigger) for flow in self.flows]
 
     def catch_up(self) -> None:
         """Process all input that has landed since the last run, then stop."""
@@ -35,27 +65,44 @@ class LiveTable:
                 query.stop()
 
 
-def each_batch(
-    stream: DataFrame, folder: str, handle: Callable[[int, DataFrame], None], mode: str = "append"
-) -> DataStreamWriter:
-    """Hand each numbered batch to ``handle``, which must tolerate getting the last one again."""
+def each_batch(stream: DataFrame, folder: str, handle: BatchHandler, mode: str = "append") -> Flow:
+    """Hand each batch of a stream to ``handle``, with a scratch folder of its own."""
     spark = stream.sparkSession
 
     def handle_in_scratch(batch: DataFrame, batch_id: int) -> None:
         with scratch(spark):
-            if mode == "append":
-                handle(batch_id, batch)
-                return
-            # Computing an aggregate's batch is what commits its state. That must happen once,
-            # also if the handler reads the batch twice or finds its work already done.
-            with cached(batch):
-                batch.write.format("noop").mode("append").save()
-                handle(batch_id, batch)
+            handle(batch_id, batch)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_in_scratch)
-    return writer.option("checkpointLocation", f"{folder}/checkpoint")
+    return Flow(spark, writer.option("checkpointLocation", f"{folder}/checkpoint"))
+
+
+def each_change(
+    aggregate: DataFrame,
+    folder: str,
+    handle: BatchHandler,
+    mode: str = "update",
+    state_partitions: int = 8,
+) -> Flow:
+    """Hand ``handle`` the changed rows of a running aggregate, or all in ``complete`` mode."""
+
+    def compute_then_handle(batch_id: int, batch: DataFrame) -> None:
+        # Computing the batch is what commits its state. That must happen once, also if the
+        # handler reads the batch twice or finds its work already done.
+        handle(batch_id, materialize(batch))
+
+    flow = each_batch(aggregate, folder, compute_then_handle, mode)
+    return replace(flow, state_partitions=state_partitions)
 
 
 def set_aside(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Store a batch's rejected rows in the ``rejected`` table; a replay overwrites its own."""
     write_table(rows, f"{folder}/rejected/batch={batch_id}")
+
+
+def set_aside_stream(rows: DataFrame, folder: str) -> Flow:
+    """Fill the ``rejected`` table by a stream of its own, where no handler sees the raw rows."""
+    writer = rows.writeStream.format("parquet").options(
+        path=f"{folder}/rejected", checkpointLocation=f"{folder}/rejected_checkpoint"
+    )
+    return Flow(rows.sparkSession, writer)

@@ -15,14 +15,14 @@ from spokecast.sources import folders, text_tree
 from spokecast.sources.tables import literal_table, write_table
 from spokecast.sources.upserts import KeyedTable, SeenRows, by_period, hourly_table
 from spokecast.sources.workspace import materialize
-from spokecast.streaming.live_table import LiveTable, each_batch, set_aside
+from spokecast.streaming.live_table import LiveTable, each_batch, each_change, set_aside
 
 
 def live_hourly_totals(trips: DataFrame, folder: str) -> LiveTable:
     """The ``total`` trips of each hour. A late trip updates its hour, however old."""
     table = hourly_table(trips.sparkSession, folder, "total BIGINT")
     totals = counts.demand_series(trips).withColumnRenamed("hourly_count", "total")
-    return LiveTable(table.read, [each_batch(totals, folder, table.upsert, "update")])
+    return LiveTable(table.read, [each_change(totals, folder, table.upsert)])
 
 
 def live_station_rides(trips: DataFrame, folder: str, period: str = "day") -> LiveTable:
@@ -84,7 +84,7 @@ def live_station_shares(
         return spark.read.schema(schema).parquet(path)
 
     running = stations.slot_tallies(trips, recent)
-    return LiveTable(read, [each_batch(running, folder, refresh, "complete")])
+    return LiveTable(read, [each_change(running, folder, refresh, "complete", state_partitions=32)])
 
 
 def live_daily_rides_from_files(

@@ -11,7 +11,7 @@ from spokecast.operators import counts, weather
 from spokecast.operators.frames import summarize
 from spokecast.operators.weather import MEASURES
 from spokecast.sources.upserts import hourly_table
-from spokecast.streaming.live_table import LiveTable, each_batch
+from spokecast.streaming.live_table import LiveTable, each_change, set_aside_stream
 
 _MEASURES_SCHEMA = ", ".join(f"{name} DOUBLE" for name in MEASURES)
 
@@ -20,9 +20,8 @@ def live_weather(readings: DataFrame, folder: str) -> LiveTable:
     """The current reading of each time. Readings without a valid time go to ``rejected``."""
     columns = f"reading_id BIGINT, {_MEASURES_SCHEMA}, weathercode INT, deliveries BIGINT"
     table = hourly_table(readings.sparkSession, folder, columns)
-    current = each_batch(weather.current_readings(readings), folder, table.upsert, "update")
-    rejected = weather.untimed_readings(readings).writeStream.format("parquet")
-    rejected.options(path=f"{folder}/rejected", checkpointLocation=f"{folder}/rejected_checkpoint")
+    current = each_change(weather.current_readings(readings), folder, table.upsert)
+    rejected = set_aside_stream(weather.untimed_readings(readings), folder)
     return LiveTable(table.read, [current, rejected])
 
 
@@ -48,7 +47,7 @@ def live_demand_with_weather(trips: DataFrame, readings: DataFrame, folder: str)
     with_trips = hours.where("hourly_count > 0").select(
         "datetime", "hourly_count", *(f"reading.{name}" for name in MEASURES)
     )
-    return LiveTable(table.read, [each_batch(with_trips, folder, table.upsert, "update")])
+    return LiveTable(table.read, [each_change(with_trips, folder, table.upsert)])
 
 
 def live_predictions(readings: DataFrame, model_dir: str, folder: str) -> LiveTable:
@@ -61,4 +60,4 @@ def live_predictions(readings: DataFrame, model_dir: str, folder: str) -> LiveTa
         table.upsert(batch_id, predictions.select("datetime", *MEASURES, "predicted"))
 
     whole_hours = weather.normalize(readings).where("minute(datetime) = 0")
-    return LiveTable(table.read, [each_batch(whole_hours, folder, score, "update")])
+    return LiveTable(table.read, [each_change(whole_hours, folder, score)])

@@ -88,6 +88,13 @@ def test_fields_survive_a_round_trip_through_the_csv_module(spark, quoting):
     assert [tuple(row) for row in split.collect()] == [(record, 3) for record in records]
 
 
+def test_stray_quotes_are_read_as_the_csv_module_reads_them(spark):
+    lines = ['5" x,6" y', '"a,b"c,d', ' "a,b"']
+    table = literal_table(spark, zip(lines), "x STRING").withColumn("f", csv_text.raw_fields("x"))
+    fields = table.select(csv_text.unquote("f[0]"), csv_text.unquote("f[1]"))
+    assert [list(row) for row in fields.collect()] == list(csv.reader(lines))
+
+
 def test_only_exact_null_tokens_become_null(spark):
     kept = ["Null", " NA", "\\n", "none", " "]
     values = evaluate(spark, csv_text.null_if_token("x"), [*csv_text.NULL_TOKENS, *kept])

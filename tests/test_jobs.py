@@ -14,10 +14,12 @@ from spokecast.jobs import end_to_end, features, retraining
 from spokecast.jobs.retraining import RetrainingPolicy
 from spokecast.models.boosting import BoostingSettings
 from spokecast.models.forecaster import Forecaster
+from spokecast.plans.allocation_sql import STATION_FORECASTS
+from spokecast.plans.demand_sql import SYSTEM_HOURLY_TOTALS
 from spokecast.sources import folders, text_tree
-from spokecast.sources.tables import WEATHER_RESPONSES, literal_table
+from spokecast.sources.tables import HOURLY_FORECASTS, TRIPS, WEATHER_RESPONSES, literal_table
 from tests import samples
-from tests.compare import assert_same_table, rows
+from tests.compare import assert_matches_sql, assert_same_table, rows
 from tests.faults import stop_at
 from tests.samples import SERIES_SCHEMA, WEATHER_SCHEMA
 
@@ -144,6 +146,17 @@ def test_cleaned_records_point_back_to_their_lines(spark, tmp_path):
     assert rows(retired, "file_path", "line_no", "year") == [("old/201409.csv", 3, 2014)]
 
 
+def test_the_feed_is_counted_and_a_log_allocated_by_its_profile(spark, awkward_dir, tmp_path):
+    run(spark, "count-feed", TRIPS.path(awkward_dir), tmp_path)
+    log = HOURLY_FORECASTS.path(awkward_dir)
+    run(spark, "allocate", log, tmp_path / "station_profile", tmp_path / "split")
+    expected = {"hourly_totals": SYSTEM_HOURLY_TOTALS, "split": STATION_FORECASTS}
+    for name, sql in expected.items():
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), sql, awkward_dir)
+    years = sorted(path.name for path in tmp_path.glob("station_hours/year=*"))
+    assert years == ["year=2021", "year=2022", "year=2024", "year=2025"]
+
+
 def test_a_ready_made_query_runs_from_the_command_line(spark, raw, tmp_path):
     run(spark, "query", "weather.weather_json_scan", raw, tmp_path)
     assert len(stored(tmp_path)) == len(WEATHER)

@@ -13,6 +13,7 @@ import pytest
 from spokecast.sources import folders, text_tree, workspace
 from spokecast.sources.tables import (
     MissingColumnsError,
+    UnfinishedTableError,
     literal_table,
     read_table,
     write_sorted_file,
@@ -46,6 +47,14 @@ def test_reading_names_every_missing_column(spark, tmp_path):
         read_table(spark, str(tmp_path), ["id", "date", "hour"])
 
 
+def test_a_half_written_table_is_refused(spark, tmp_path):
+    write_table(spark.range(1), str(tmp_path))
+    (tmp_path / "_SUCCESS").unlink()
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(UnfinishedTableError):
+        read_table(spark, str(tmp_path), ["id"])
+
+
 def test_a_cut_off_note_reads_as_absent(spark, tmp_path):
     folders.write_note(spark, f"{tmp_path}/whole.json", {"name": "Café"})
     (tmp_path / "cut.json").write_text('{"name": "Ca')

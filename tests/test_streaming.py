@@ -10,17 +10,10 @@ from spokecast.jobs import scoring
 from spokecast.models.boosting import BoostingSettings, DemandModel
 from spokecast.models.forecaster import Forecaster
 from spokecast.operators.features import FeatureState
-from spokecast.plans import (
-    allocation_sql,
-    demand_sql,
-    evaluation_sql,
-    ingest_sql,
-    inputs,
-    weather_sql,
-)
+from spokecast.plans import demand_sql, ingest_sql, inputs, weather_sql
 from spokecast.sources import folders
 from spokecast.sources.tables import HOURLY_FORECASTS, TRIPS, WEATHER_READINGS
-from spokecast.streaming import forecasts, trips, weather
+from spokecast.streaming import forecasts, tables_sql, trips, weather
 from tests import samples
 from tests.compare import assert_matches_sql, assert_same_table, rows, run_sql
 from tests.faults import stop_at
@@ -74,15 +67,18 @@ def readings(spark, tmp_path):
     return Inbox(spark, tmp_path, WEATHER_READINGS)
 
 
-def test_hourly_totals(rides, folder, awkward_dir):
+def test_hourly_totals_need_only_a_few_state_stores(spark, setting, rides, folder, awkward_dir):
+    setting("spark.sql.shuffle.partitions", 100)
     result = feed_with_a_stop(trips.live_hourly_totals(rides.stream, folder), rides.land)
-    assert_matches_sql(result, demand_sql.TOTAL_BY_HOUR, awkward_dir)
+    assert_matches_sql(result, tables_sql.TOTAL_BY_HOUR, awkward_dir)
+    assert sum(name.isdigit() for name in os.listdir(f"{folder}/checkpoint/state/0")) == 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
 
 
 def test_station_rides_count_a_resent_ride_once(spark, rides, folder, awkward_dir):
     table = trips.live_station_rides(rides.stream, folder, period="month")
     result = feed_with_a_stop(table, rides.land)
-    assert_matches_sql(result, demand_sql.DISTINCT_TIMELY_RIDES, awkward_dir)
+    assert_matches_sql(result, tables_sql.DISTINCT_TIMELY_RIDES, awkward_dir)
     reasons = dict(rows(spark.read.parquet(f"{folder}/rejected").groupBy("reason").count()))
     quality = run_sql(demand_sql.TRIP_QUALITY_REPORT, awkward_dir).to_pandas()
     assert 0 < reasons.pop("late") <= quality["late"].sum()
@@ -93,7 +89,7 @@ def test_station_shares(rides, folder, awkward_dir):
     table = trips.live_station_shares(rides.stream, folder)
     assert rows(table.read()) == []
     result = feed_with_a_stop(table, rides.land, stop=lambda: stop_at(trips, "write_table"))
-    assert_matches_sql(result, allocation_sql.SHARES_BY_ID, awkward_dir)
+    assert_matches_sql(result, tables_sql.SHARES_BY_ID, awkward_dir)
 
 
 def test_watched_files_count_however_old_they_are(spark, tmp_path, folder, awkward_dir):
@@ -107,7 +103,7 @@ def test_watched_files_count_however_old_they_are(spark, tmp_path, folder, awkwa
             os.utime(inbox / name, (1e9, 1e9))
 
     result = feed_with_a_stop(trips.live_daily_rides_from_files(spark, str(inbox), folder), land)
-    assert_matches_sql(result, ingest_sql.FILE_DAILY_RIDES, awkward_dir)
+    assert_matches_sql(result, tables_sql.FILE_DAILY_RIDES, awkward_dir)
     skipped = f"FROM ({ingest_sql.FILE_QUARANTINE}) WHERE status NOT IN ('ok', 'ignored')"
     assert_matches_sql(spark.read.parquet(f"{folder}/rejected").drop("batch"), skipped, awkward_dir)
 
@@ -148,10 +144,10 @@ def test_the_daily_plan_follows_the_newest_forecasts(spark, tmp_path, folder, aw
     log = Inbox(spark, tmp_path, HOURLY_FORECASTS)
     table = forecasts.live_daily_plan(log.stream, inputs.shares(spark, awkward_dir), folder)
     result = feed_with_a_stop(table, log.land)
-    assert_matches_sql(result, allocation_sql.DAILY_STATION_PLAN, awkward_dir)
+    assert_matches_sql(result, tables_sql.DAILY_STATION_PLAN, awkward_dir)
 
 
 def test_run_scores_forget_half_counted_hours(spark, rides, folder, awkward_dir):
     log = HOURLY_FORECASTS.read(spark, awkward_dir)
     result = feed_with_a_stop(forecasts.live_run_scores(rides.stream, log, folder), rides.land)
-    assert_matches_sql(result, evaluation_sql.RUN_SCORES, awkward_dir)
+    assert_matches_sql(result, tables_sql.RUN_SCORES, awkward_dir)
