@@ -72,6 +72,16 @@ def test_scratch_removes_its_own_tables_only(spark):
     assert kept.count() == 3
 
 
+def test_a_local_session_without_a_shared_folder_gets_its_own(spark):
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={}, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert [workspace.shared_folder(session)] == chosen
+    assert folders.exists(spark, chosen[0])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
