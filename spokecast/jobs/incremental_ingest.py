@@ -63,7 +63,7 @@ class IncrementalIngest:
             self._merge(batch - 1)
         with scratch(self.spark):
             layouts = trip_files.file_layouts(lines, self.aliases)
-            new_files = (layouts if listed is None else listed).count()
+            new_files = (layouts.table if listed is None else listed).count()
             if not new_files:
                 return 0
             trips = trip_files.as_trips(trip_files.records(lines, layouts))

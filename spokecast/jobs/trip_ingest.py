@@ -100,7 +100,8 @@ def check_trip_files(
     """A dry run: return every file's status and store the skipped ones, without counting trips."""
     with scratch(lines.sparkSession):
         layouts = trip_files.file_layouts(lines, aliases)
-        trips = trip_files.as_trips(trip_files.records(lines, layouts))
-        statuses = write_table(trip_files.file_statuses(layouts, trips), f"{output_dir}/files")
+        timed = trip_files.timed_records(trip_files.records(lines, layouts))
+        times = timed.selectExpr("file_path", "datetime AS started_at")
+        statuses = write_table(trip_files.file_statuses(layouts, times), f"{output_dir}/files")
     write_skipped_files(statuses, output_dir)
     return statuses

@@ -25,7 +25,7 @@ from spokecast.operators.counts import STATION_ID
 from spokecast.operators.diagnostics import error_metrics
 from spokecast.operators.frames import spread, summarize, with_overall
 from spokecast.operators.stations import weeks_from_tallies
-from spokecast.sources.workspace import broadcast_if_small, materialize
+from spokecast.sources.workspace import Lookup, broadcast_if_small, materialize, store_lookup
 
 # The inputs, each of about unit size. The constant comes first. The system's trend is left out
 # because it is fitted to all dates, the tested ones included.
@@ -56,16 +56,16 @@ def predict_by_station(
     """
     boundary = f"TIMESTAMP_NTZ '{cutoff}'"
     is_training, is_test = f"datetime < {boundary}", f"datetime >= {boundary}"
-    hours = broadcast_if_small(
+    hours = store_lookup(
         with_overall(features, features.where(is_training), mean_temperature="avg(temperature_2m)")
         .withColumn("days_to_cutoff", F.datediff(F.lit(cutoff), "date"))
         .selectExpr("datetime", "hour", *(f"DOUBLE({x}) AS {name}" for name, x in _INPUTS.items()))
     )
-    models = _fit(station_series.where(is_training), hours.where(is_training), ridge)
+    models = _fit(station_series, hours, is_training, ridge)
     effect = " + ".join(f"coefficients[{i}] * {name}" for i, name in enumerate(_INPUTS))
     predictions = (
         spread(models, STATION_ID)
-        .join(hours.where(is_test), "hour")
+        .join(hours.join_side.where(is_test), "hour")
         .selectExpr(
             STATION_ID, "datetime", "baseline", f"greatest(baseline + {effect}, 0D) AS predicted"
         )
@@ -106,10 +106,10 @@ def against_allocation(
     return error_metrics(scored, ["method"])
 
 
-def _fit(demand: DataFrame, hours: DataFrame, ridge: float) -> DataFrame:
+def _fit(demand: DataFrame, hours: Lookup, is_training: str, ridge: float) -> DataFrame:
     """``baseline`` and ``coefficients`` for each station and each of the 24 hours of the day."""
     moments = summarize(
-        demand.join(hours, "datetime"),
+        demand.where(is_training).join(hours.join_side, "datetime"),
         [STATION_ID, "hour"],
         opened="min(datetime)",
         moments=f"array({', '.join(f'sum(hourly_count * {name})' for name in _INPUTS)})",
@@ -123,9 +123,10 @@ def _fit(demand: DataFrame, hours: DataFrame, ridge: float) -> DataFrame:
             by_hour="map_from_entries(collect_list(struct(hour, moments)))",
         )
     ).withColumn("hour", F.expr("explode(sequence(0, 23))"))
+    openings = stations.select("opened", "hour").distinct()
     equations = stations.selectExpr(
         STATION_ID, "opened", "hour", "rides", "by_hour[hour] AS moments"
-    ).join(_products_since(hours, stations.select("opened", "hour").distinct()), ["opened", "hour"])
+    ).join(_products_since(hours.table.where(is_training), openings), ["opened", "hour"])
     training_hours = F.sum(F.get("products", 0)).over(Window.partitionBy(STATION_ID))
     # The first products are the sums of the inputs themselves, which centre X'y on the baseline.
     centred = (f"nvl(moments[{i}], 0D) - baseline * products[{i}]" for i in range(len(_INPUTS)))

@@ -14,7 +14,7 @@ from spokecast.operators.counts import STATION_ID
 from spokecast.operators.frames import summarize, with_overall
 from spokecast.operators.splits import Fold
 from spokecast.operators.stations import RECENT, with_activity
-from spokecast.sources.workspace import broadcast_if_small, materialize
+from spokecast.sources.workspace import materialize, store_lookup
 
 # Station-level tests learn from the trips before this date and are scored from it on.
 BACKTEST_CUTOFF = dt.date(2025, 1, 1)
@@ -92,14 +92,14 @@ def allocation_scores(
             rows, [STATION_ID, "slot", "test_hour"], rides="sum(rides)", active="bool_or(active)"
         )
     )
-    stations = broadcast_if_small(_flat_shares(tallies))
+    stations = store_lookup(_flat_shares(tallies))
     tested = tallies.where("rides > 0 AND test_hour IS NOT NULL")
-    totals = broadcast_if_small(summarize(tested, ["slot", "test_hour"], total="sum(rides)"))
-    shares = _earlier_shares(tallies, stations, totals)
+    totals = store_lookup(summarize(tested, ["slot", "test_hour"], total="sum(rides)"))
+    shares = _earlier_shares(tallies, stations.join_side, totals.table)
 
     matched = (
-        tested.join(stations, STATION_ID)
-        .join(totals, ["slot", "test_hour"])
+        tested.join(stations.join_side, STATION_ID)
+        .join(totals.join_side, ["slot", "test_hour"])
         .join(shares, [STATION_ID, "slot"], "left")
         .selectExpr(
             STATION_ID,
@@ -110,10 +110,10 @@ def allocation_scores(
     )
     parts = matched.unionByName(
         shares.selectExpr(STATION_ID, "share * slot_total AS allocated"), allowMissingColumns=True
-    ).unionByName(stations, allowMissingColumns=True)
+    ).unionByName(stations.table, allowMissingColumns=True)
     amounts = ("actual", "allocated", "met", "flat_met", "flat_share")
     sums = summarize(parts, [STATION_ID], **{name: f"coalesce(sum({name}), 0)" for name in amounts})
-    hours, rides = totals.selectExpr("count(*)", "coalesce(sum(total), 0)").first()
+    hours, rides = totals.table.selectExpr("count(*)", "coalesce(sum(total), 0)").first()
 
     def mean_error(allocated: str, met: str) -> str:
         return f"try_divide(greatest(actual + {allocated} - 2 * {met}, 0), {hours})"

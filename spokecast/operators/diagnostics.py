@@ -16,7 +16,7 @@ from spokecast.functions import stats
 from spokecast.functions.clock import hour_number, hour_start, week_slot, weekday_name
 from spokecast.operators.frames import summarize
 from spokecast.operators.timeline import with_running_sums
-from spokecast.sources.workspace import broadcast_if_small, materialize
+from spokecast.sources.workspace import broadcast_if_small, materialize, store_lookup
 
 BY_MODEL = ("model_name",)
 
@@ -106,14 +106,14 @@ def histogram(scored: DataFrame, keys: Sequence[str] = BY_MODEL, bins: int = 50)
     range of 1 around them.
     """
     margin = "IF(min(residual) = max(residual), 0.5D, 0D)"
-    ranges = broadcast_if_small(
+    ranges = store_lookup(
         summarize(scored, keys, lo=f"min(residual) - {margin}", hi=f"max(residual) + {margin}")
     )
     place = f"INT(least(floor(try_divide(residual - lo, hi - lo) * {bins}), {bins - 1}))"
-    binned = scored.join(ranges, list(keys)).selectExpr(*keys, f"{place} AS bin", "1 AS n")
-    every_bin = ranges.selectExpr(*keys, f"explode(sequence(0, {bins - 1})) AS bin", "0 AS n")
+    binned = scored.join(ranges.join_side, [*keys]).selectExpr(*keys, f"{place} AS bin", "1 AS n")
+    every_bin = ranges.table.selectExpr(*keys, f"explode(sequence(0, {bins - 1})) AS bin", "0 AS n")
     counts = summarize(binned.union(every_bin), [*keys, "bin"], forecasts="sum(n)")
-    return counts.join(ranges, list(keys)).selectExpr(
+    return counts.join(ranges.join_side, [*keys]).selectExpr(
         *keys,
         "bin",
         f"lo + bin * (hi - lo) / {bins} AS bin_start",

@@ -18,7 +18,7 @@ from spokecast.functions.literals import sql_string
 from spokecast.operators.counts import DATE_AND_HOUR, IS_COUNTED, STATION_COLUMNS, STATION_ID
 from spokecast.operators.frames import summarize, with_costly_column
 from spokecast.operators.stations import RECENT, active_ids
-from spokecast.sources.workspace import broadcast_if_small, materialize
+from spokecast.sources.workspace import Lookup, broadcast_if_small, materialize, store_lookup
 
 ColumnAliases = Mapping[str, Sequence[str]]
 
@@ -70,7 +70,7 @@ def _file_shapes(lines: DataFrame, first_aliases: Sequence[str]) -> DataFrame:
     )
 
 
-def file_layouts(lines: DataFrame, aliases: ColumnAliases = COLUMN_ALIASES) -> DataFrame:
+def file_layouts(lines: DataFrame, aliases: ColumnAliases = COLUMN_ALIASES) -> Lookup:
     """One row per file, stored and ready to be joined to its lines.
 
     ``positions`` holds the zero-based place of each column in the header. ``fault`` is null for
@@ -88,7 +88,7 @@ def file_layouts(lines: DataFrame, aliases: ColumnAliases = COLUMN_ALIASES) -> D
         WHEN malformed THEN 'malformed'
         WHEN missing IS NOT NULL THEN 'missing_column'
     END"""
-    return broadcast_if_small(
+    return store_lookup(
         _file_shapes(lines, next(iter(aliases.values())))
         .withColumn("names", csv_text.header_names("header"))
         .withColumn("positions", F.expr(f"struct({', '.join(map(position, aliases))})"))
@@ -105,11 +105,11 @@ def file_layouts(lines: DataFrame, aliases: ColumnAliases = COLUMN_ALIASES) -> D
     )
 
 
-def records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def records(lines: DataFrame, layouts: Lookup) -> DataFrame:
     """``file_path``, ``line_no`` and the wanted columns as text, for the files that load."""
-    columns = layouts.schema["positions"].dataType.names
+    columns = layouts.table.schema["positions"].dataType.names
     picked = [f"get(fields, positions.{name}) AS {name}" for name in columns]
-    loading = layouts.where("fault IS NULL").select("file_path", "header_no", "positions")
+    loading = layouts.join_side.where("fault IS NULL").select("file_path", "header_no", "positions")
     return (
         lines.where("line_text <> ''")
         .join(loading, "file_path")
@@ -177,13 +177,13 @@ def merge_file_counts(per_file: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summarize(per_file.where("rides > 0"), keys, rides="sum(rides)", files="count(*)")
 
 
-def file_statuses(layouts: DataFrame, trips: DataFrame) -> DataFrame:
+def file_statuses(layouts: Lookup, trips: DataFrame) -> DataFrame:
     """Each file's ``status``: its layout's fault, else ``no_valid_rows`` or ``ok``.
 
     ``trips`` may be folded, as long as a file with a valid time keeps a ``started_at``.
     """
     timed = summarize(trips, ["file_path"], timed="count(started_at)")
-    return timed.join(layouts, "file_path", "right").selectExpr(
+    return timed.join(layouts.table, "file_path", "right").selectExpr(
         "file_path",
         "coalesce(fault, IF(timed > 0, 'ok', 'no_valid_rows')) AS status",
         "missing_column",

@@ -24,7 +24,7 @@ def _file_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def harmonize_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file that loads, the zero-based place in its header of each required column."""
     layouts = trip_files.file_layouts(TRIP_CSV_LINES.read(spark, data_dir))
-    return layouts.where("fault IS NULL").select("file_path", "positions.*")
+    return layouts.table.where("fault IS NULL").select("file_path", "positions.*")
 
 
 def file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,8 +95,16 @@ def materialize(table: DataFrame) -> DataFrame:
     return _write(table)[0]
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Materialize the lookup side of a join, and broadcast it only if it measures small.
+@dataclass(frozen=True)
+class Lookup:
+    """A stored ``table``, and the same rows as a ``join_side`` that carries a join strategy."""
+
+    table: DataFrame
+    join_side: DataFrame
+
+
+def store_lookup(table: DataFrame) -> Lookup:
+    """Materialize the lookup side of a join, to be broadcast only if it measures small.
 
     The copy is neither compressed nor dictionary-coded, so its size on disk is close to its
     size in memory. A larger table is shuffled, and adaptive execution splits its hot keys.
@@ -103,6 +112,10 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     stored, path = _write(table, **{"compression": "none", "parquet.enable.dictionary": "false"})
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if folders.size_in_bytes(spark, path) <= limit:
-        return F.broadcast(stored)
-    return stored.hint("merge")
+    is_small = folders.size_in_bytes(spark, path) <= limit
+    return Lookup(stored, F.broadcast(stored) if is_small else stored.hint("merge"))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The join side of :func:`store_lookup`, for a table that is only ever joined."""
+    return store_lookup(table).join_side
