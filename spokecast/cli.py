@@ -56,6 +56,7 @@ _ARGUMENTS = {
     "--exclude-years": {"type": int, "nargs": "*", "default": PARTIAL_YEARS, "help": "incomplete"},
     "--trees": {"type": int, "default": DEFAULT_SETTINGS.rounds, "help": "boosted trees to fit"},
     "--folds": {"type": int, "default": FOLD_COUNT, "help": "time folds; 0 skips cross-validation"},
+    "--cutoff": {"type": dt.date.fromisoformat, "help": "default: at four fifths of the hours"},
     "--horizon": {"type": int, "default": HOURS_PER_WEEK, "help": "hours to forecast"},
     "--first-hour": {"type": dt.datetime.fromisoformat, "help": "default: after the training data"},
     "--every": {"help": "keep watching at an interval such as '1 minute'; else catch up and stop"},
@@ -129,6 +130,17 @@ def assess(spark: SparkSession, args: Namespace) -> None:
     training.assess_model(spark, args.features, args.profile, args.output, settings, args.folds)
 
 
+def backtest(spark: SparkSession, args: Namespace) -> None:
+    """Fit everything to the dates before a cutoff and score the forecast of the rest."""
+    training.backtest_model(
+        features.load_series(spark, args.totals),
+        features.load_weather(spark, args.weather),
+        args.output,
+        BoostingSettings(rounds=args.trees),
+        args.cutoff,
+    )
+
+
 def retrain(spark: SparkSession, args: Namespace) -> None:
     """Retrain if it is due, and promote the new model if it is better."""
     retraining.retrain(
@@ -190,6 +202,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     explore: "features output --exclude-years",
     train: "features profile output --trees --folds",
     assess: "features profile output --trees --folds",
+    backtest: "totals weather output --trees --cutoff",
     retrain: "totals weather profile output --trees",
     score: "model hours weather output",
     forecast: "model weather output --horizon --first-hour",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -108,6 +109,8 @@ def assess_model(
         weekday_shares = materialize(allocation.weekday_shares(trained.holdout_totals(), shares))
         sampled = allocation.sample_by_name(weekday_shares, seed=settings.seed)
         tables = {
+            "holdout_errors": diagnostics.error_metrics(holdout),
+            "feature_importance": validation.importance_table(spark, trained.forecaster.model),
             "model_vs_baseline": diagnostics.against_baseline(holdout),
             "residual_histogram": diagnostics.histogram(holdout),
             "residual_by_weekday_hour": diagnostics.weekday_hour_bias(holdout).orderBy("dow"),
@@ -115,3 +118,22 @@ def assess_model(
         }
         written = write_tables(spark, tables, output_dir)
     return {"metrics": trained.metrics, "holdout_predictions": holdout, **written}
+
+
+def backtest_model(
+    series: DataFrame,
+    weather: DataFrame,
+    output_dir: str,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    cutoff: dt.date | None = None,
+) -> DataFrame:
+    """Forecast a stored series from ``cutoff`` on with nothing fitted to those hours.
+
+    Writes the ``predictions`` and returns the stored ``model_vs_baseline``.
+    """
+    with scratch(series.sparkSession):
+        forecast = validation.forecast_after_cutoff(series, weather, settings, cutoff)
+        scored = forecast.selectExpr("*", "actual - predicted AS residual")
+        predictions = write_table(scored, f"{output_dir}/predictions")
+    errors = diagnostics.against_baseline(predictions, keys=())
+    return write_table(errors, f"{output_dir}/model_vs_baseline")

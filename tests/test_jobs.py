@@ -108,12 +108,23 @@ def test_the_assessment_agrees_with_its_own_predictions(spark, finished, tmp_pat
     assert metrics["baseline_r2"] <= 0 < metrics["fullset_mae"] <= metrics["fullset_rmse"]
     side_by_side = stored(tmp_path / "model_vs_baseline").set_index("metric")
     assert side_by_side["baseline_error"]["RMSE"] == pytest.approx(metrics["baseline_rmse"])
+    (correlation,) = stored(tmp_path / "holdout_errors")["correlation"]
+    assert correlation == pytest.approx(holdout["actual"].corr(holdout["predicted"]))
+    assert stored(tmp_path / "feature_importance")["importance"].sum() == pytest.approx(1)
     histogram = stored(tmp_path / "residual_histogram")
     assert len(histogram) == 50 and histogram["forecasts"].sum() == len(holdout)
     assert list(stored(tmp_path / "residual_by_weekday_hour")["dow"]) == list(range(7))
     assert list(stored(tmp_path / "sample_weekday_shares")["dow"]) == [*range(7)] * 2
 
 
+def test_the_backtest_scores_the_hours_from_its_cutoff(spark, finished, tmp_path):
+    inputs = (finished / "trips/hourly_totals", finished / "weather/hourly_weather")
+    run(spark, "backtest", *inputs, tmp_path, "--trees", 3, "--cutoff", "2025-01-21")
+    later = [time for time, _ in DEMAND if time >= samples.at("2025-01-21")]
+    assert sorted(stored(tmp_path / "predictions")["datetime"]) == later
+    assert stored(tmp_path / "model_vs_baseline")["improvement_pct"].min() > 70
+
+
 def test_the_exploration_leaves_out_the_given_years(spark, finished, tmp_path):
     run(spark, "explore", finished / "features", tmp_path, "--exclude-years", 2024)
     profiles = stored(tmp_path / "profiles").set_index(["profile", "label"])["value"].sort_index()
