@@ -45,7 +45,7 @@ def peak_slots(weeks: DataFrame, count: int = 3) -> DataFrame:
 
 def quiet_windows(weeks: DataFrame, hours: int = 4) -> DataFrame:
     """Each station's earliest least-used run of hours. A run may wrap from Sunday to Monday."""
-    rides = _sum_of(f"slice(two_weeks, start + 1, {hours})")
+    rides = " + ".join(f"two_weeks[start + {step}]" for step in range(hours))
     windows = f"transform(week, (_, start) -> named_struct('rides', {rides}, 'start', start))"
     return (
         weeks.withColumn("two_weeks", F.concat("week", "week"))

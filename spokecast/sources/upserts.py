@@ -87,9 +87,9 @@ class KeyedTable(_PartitionedTable):
         self, batch_id: int, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Replace the partitions that ``rows`` touch by ``combine(stored rows, rows)``."""
-        note, staging = f"{self.folder}/merged.json", f"{self.folder}/staged"
-        if folders.read_note(self.spark, note) == {"batch": batch_id}:
+        if self._is_merged(batch_id):
             return
+        staging = f"{self.folder}/staged"
         staged = f"{staging}/batch={batch_id}"
         if not (folders.is_complete(self.spark, staging) and folders.exists(self.spark, staged)):
             with cached(rows):
@@ -101,7 +101,19 @@ class KeyedTable(_PartitionedTable):
                 write_table(merged.withColumn("batch", F.lit(batch_id)), staging, ["batch", "part"])
         replacement = self.spark.read.schema(f"{self.schema}, part STRING").parquet(staged)
         self._replace_partitions(replacement, "part")
-        folders.write_note(self.spark, note, {"batch": batch_id})
+        note = {"batch": batch_id, "partition": self.partition}
+        folders.write_note(self.spark, f"{self.folder}/merged.json", note)
+
+    def _is_merged(self, batch_id: int) -> bool:
+        """Whether the table has this batch. Refuses a writer that would store rows twice."""
+        last = folders.read_note(self.spark, f"{self.folder}/merged.json")
+        if last is None:
+            return False
+        if last["partition"] != self.partition:
+            raise ValueError(f"{self.folder} is already partitioned by {last['partition']}")
+        if last["batch"] > batch_id:
+            raise ValueError(f"{self.folder} is past batch {batch_id}; was its checkpoint lost?")
+        return last["batch"] == batch_id
 
 
 def hourly_table(spark: SparkSession, folder: str, columns: str) -> KeyedTable:

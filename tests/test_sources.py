@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -141,6 +142,14 @@ class TestKeyedTable:
         table.add(2, change.limit(0))
         assert rows(table.read()) == [(1, 5), (2, 6), (3, 1), (11, 5)]
 
+    def test_an_older_batch_or_another_partitioning_is_refused(self, table, change):
+        table.add(1, change)
+        with pytest.raises(ValueError, match="past batch 0"):
+            table.add(0, change)
+        with pytest.raises(ValueError, match="already partitioned by key DIV 10"):
+            replace(table, partition="key DIV 2").add(2, change)
+        assert rows(table.read()) == [(1, 5), (2, 6), (3, 1), (11, 5)]
+
     def test_a_stop_after_the_replacement_doubles_nothing(self, table, change):
         with stop_at(folders, "write_note"):
             table.add(1, change)
