@@ -48,7 +48,8 @@ class Forest:
         random = np.random.default_rng(self.seed)
         factors = random.integers(2**32, size=self.trees * self.depth, dtype=np.uint32) | 1
         minima = np.stack([np.minimum.reduceat(shingles * factor, firsts) for factor in factors])
-        return (minima.T >> 1).astype(LABEL, order="C").reshape(-1, self.trees, self.depth)
+        labels = arrays.scramble(minima.T.astype(np.uint64)).astype(LABEL, order="C")
+        return labels.reshape(-1, self.trees, self.depth)
 
 
 class Tries:
