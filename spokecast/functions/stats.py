@@ -31,16 +31,27 @@ def rmse(error: str) -> Column:
     return F.expr(f"sqrt(avg(({error}) * ({error})))")
 
 
+def _varies(value: str, beside: str) -> Column:
+    """Whether a value differs among the rows that also have the one ``beside`` it.
+
+    Its variance cannot tell, since merging partitions leaves a rounding residue there.
+    """
+    paired = f"IF(({beside}) IS NULL, NULL, {value})"
+    return F.expr(f"min({paired}) < max({paired})")
+
+
 def r_squared(error: str, actual: str) -> Column:
     """The share of variance explained; null when the actual values are constant."""
-    return F.expr(f"1 - try_divide(avg(({error}) * ({error})), var_pop({actual}))")
+    explained = F.expr(f"1 - try_divide(avg(({error}) * ({error})), var_pop({actual}))")
+    return F.when(_varies(actual, error), explained)
 
 
 def correlation(x: str, y: str) -> Column:
     """Pearson's coefficient over the rows that have both values; null if either is constant."""
-    return F.expr(
+    coefficient = F.expr(
         f"try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x})) * sqrt(regr_syy({y}, {x})))"
     )
+    return F.when(_varies(x, y) & _varies(y, x), coefficient)
 
 
 def log_total(total: str) -> Column:
