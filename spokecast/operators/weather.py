@@ -25,7 +25,11 @@ _ENVELOPE_SCHEMA = (
     f"body STRUCT<hourly STRUCT<{', '.join(f'{name} ARRAY<STRING>' for name in _ARRAYS)}>>,"
     " closed BOOLEAN, unreadable STRING"
 )
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,8 @@ ARCHIVE_RANGE = DateRange(dt.date(2013, 6, 1), dt.date(2025, 5, 31))
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace each ``body_text`` by its ``hourly`` arrays and, if it is unusable, a ``reason``."""
-    # from_json overlooks text after the first value. Inside an envelope that text is an error.
+    # from_json overlooks text after the first value. Only a single value is valid both as a
+    # member of an object and as the only element of an array.
     envelope = F.expr("""concat('{"body":', body_text, ',"closed":true}')""")
     ragged = " OR ".join(
         f"array_size(hourly.{name}) <> array_size(hourly.time)" for name in _VALUE_ARRAYS
@@ -58,6 +63,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     reason = f"""CASE
         WHEN http_status IS DISTINCT FROM 200 THEN 'request_failed'
         WHEN parsed.unreadable IS NOT NULL OR parsed.closed IS NULL THEN 'unreadable_body'
+        WHEN json_array_length('[' || body_text || ']') IS DISTINCT FROM 1 THEN 'unreadable_body'
         WHEN coalesce(array_size(hourly.time), 0) = 0 THEN 'no_hours'
         WHEN {ragged} THEN 'unequal_arrays'
     END"""

@@ -15,7 +15,7 @@ from spokecast.sources.tables import (
     write_table,
 )
 from tests.compare import rows
-from tests.samples import TRIP_FILE_TOTALS, at, on
+from tests.samples import TRIP_FILE_TOTALS, at, on, response
 
 
 def test_the_ingest_keeps_the_latest_reading_and_explains_the_rest(
@@ -37,6 +37,15 @@ def test_the_ingest_keeps_the_latest_reading_and_explains_the_rest(
     assert "months 2025-02, 2025-04" in caplog.text
 
 
+def test_a_body_must_be_exactly_one_valid_json_value(spark, tmp_path):
+    valid = '{"hourly": {"time": ["2025-01-06T07:00"], "temperature_2m": [1.5]}}'
+    bodies = [valid, valid.replace("1.5", "NaN"), *(valid + rest for rest in (',"x":1', ",1", "]"))]
+    answers = [response(number, body) for number, body in enumerate(bodies)]
+    result = ingest_weather(literal_table(spark, answers, WEATHER_RESPONSES.schema), str(tmp_path))
+    reasons = rows(result.rejected_responses, "response_id", "reason")
+    assert reasons == [(number, "unreadable_body") for number in range(1, 5)]
+
+
 def test_request_windows_start_on_the_first_and_end_with_the_range(spark):
     assert rows(month_windows(spark, DateRange(on("2024-01-15"), on("2024-03-10")))) == [
         (on("2024-01-01"), on("2024-01-31")),
