@@ -26,7 +26,11 @@ class NoTrainingHoursError(ValueError):
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How the trees are grown. A depth of 5 allows 32 leaves."""
+    """How the trees are grown. A depth of 5 allows 32 leaves.
+
+    The first tree is the starting estimate. Each later one moves a leaf's prediction by
+    ``learning_rate`` times its mean residual.
+    """
 
     rounds: int = 100
     learning_rate: float = 0.1
@@ -99,7 +103,8 @@ class DemandModel:
             labelCol=LABEL,
             lossType="squared",
             maxIter=settings.rounds,
-            stepSize=settings.learning_rate,
+            # MLlib fits each tree to the gradient of the squared error, twice the residual.
+            stepSize=settings.learning_rate / 2,
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
             maxBins=settings.max_bins,

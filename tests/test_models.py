@@ -58,6 +58,17 @@ def rmse(table, forecast="predicted"):
 
 
 class TestBoosting:
+    def test_a_tree_moves_each_leaf_by_a_tenth_of_its_mean_residual(self, spark, split, fit):
+        one, two = (
+            fit.full.first_rounds(spark, count).score(split.where("NOT is_test")).toPandas()
+            for count in (1, 2)
+        )
+        hours = one.merge(two[["datetime", "predicted"]], on="datetime", suffixes=("", "_later"))
+        steps = (hours["predicted_later"] - hours["predicted"]).round(9)
+        residuals = hours["residual"].groupby(steps).mean()
+        assert len(residuals) > 5
+        np.testing.assert_allclose(residuals.index, 0.1 * residuals, atol=1e-6)
+
     def test_the_trees_beat_the_mean_also_without_weather(self, fit, split):
         held_out = fit.best.score(split.where("is_test"))
         assert held_out.where("temperature_2m IS NULL").count() > 0
