@@ -7,8 +7,6 @@ that currently costs the most. Every step is one aggregation that returns only t
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +15,13 @@ from spokecast.operators.counts import STATION_ID
 from spokecast.operators.frames import summarize, with_costly_column
 from spokecast.sources.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 Centres = list[list[float]]
 
 
-def cluster_weeks(weeks: DataFrame, clusters: int = 4, max_steps: int = 100) -> DataFrame:
+def cluster_weeks(weeks: DataFrame, clusters: int = 4) -> DataFrame:
     """Each station's ``rides``, its ``cluster`` and its ``distance`` from the cluster's centre.
 
+    Steps go on until no centre moves, which must happen because each one lowers the cost.
     There are fewer clusters only if there are fewer distinct profiles.
     """
     totalled = with_costly_column(weeks, "rides", F.expr("aggregate(week, 0L, (s, n) -> s + n)"))
@@ -34,13 +31,13 @@ def cluster_weeks(weeks: DataFrame, clusters: int = 4, max_steps: int = 100) ->
         )
     )
     centres: Centres = []
-    for _ in range(max_steps):
+    visited: list[Centres] = []
+    while not visited or centres != visited[-1]:
         seeded = _seed(stations, centres, clusters)
+        if seeded in visited:
+            raise ArithmeticError("Rounding keeps the station clusters from settling")
+        visited.append(seeded)
         centres = _weighted_means(_assign(stations, seeded))
-        if centres == seeded:
-            break
-    else:
-        log.warning("Station clusters were still moving after %d steps", max_steps)
     return _assign(stations, centres).selectExpr(
         STATION_ID, "rides", "cluster", "sqrt(squared) AS distance"
     )
