@@ -1,10 +1,14 @@
-"""Map cells from coordinates that are kept as text."""
+"""Map cells and distances from coordinates that are kept as text."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EARTH_RADIUS_METRES = 6_371_000
+
 
 def thousandths(text: str) -> Column:
     """A plain decimal coordinate in thousandths of a degree; null for any other text.
@@ -21,3 +25,21 @@ def thousandths(text: str) -> Column:
             * ({degrees} * 1000L + {hundredths} * 10 + {remainder})
         END"""
     )
+
+
+def is_on_map(lat: Column, lng: Column) -> Column:
+    """Whether a position in :func:`thousandths` exists and is not the placeholder 0, 0."""
+    return (F.abs(lat) <= 90_000) & (F.abs(lng) <= 180_000) & ((lat != 0) | (lng != 0))
+
+
+def unit_vector(lat: str, lng: str) -> Column:
+    """A position in degrees as ``x, y, z`` on the unit sphere."""
+    ring, turn = f"cos(radians({lat}))", f"radians({lng})"
+    return F.expr(
+        f"struct({ring} * cos({turn}) AS x, {ring} * sin({turn}) AS y, sin(radians({lat})) AS z)"
+    )
+
+
+def chord(metres: float) -> float:
+    """How far apart two :func:`unit_vector` points are whose great-circle distance is given."""
+    return 2 * math.sin(metres / EARTH_RADIUS_METRES / 2)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.functions.clock import HOURS_PER_WEEK, from_hour_number, hour_number, week_slot
-from spokecast.functions.geo import thousandths
+from spokecast.functions.geo import is_on_map, thousandths
 from spokecast.functions.stats import in_year_before
 from spokecast.operators.counts import START_DATE, STATION_ID, counted
 from spokecast.operators.exploration import PARTIAL_YEARS, in_whole_year
-from spokecast.operators.frames import spread, summarize, with_costly_column
+from spokecast.operators.frames import spread, summarize, with_costly_column, with_overall
 from spokecast.operators.timeline import with_running_sums
 from spokecast.sources.workspace import broadcast_if_small, materialize
 
@@ -133,26 +133,34 @@ def demand_spikes(
     )
 
 
-def silent_spells(trips: DataFrame, min_expected: float = 20) -> DataFrame:
-    """Runs of dates on which a station had no trips although it should have had many.
+def silent_spells(trips: DataFrame, min_surprise: float = 20) -> DataFrame:
+    """Runs of dates on which a station had no trips although the others had many.
 
-    ``expected_rides`` is the system's rides in the spell times the station's share of them over
-    its lifetime. Chance does not explain missing 20, and a system-wide closure expects none.
+    A spell is reported if chance would leave it without any of the station's rides less often
+    than once in ``exp(min_surprise)`` times. So the gaps of a quiet station are not, nor is a
+    system-wide closure. A spell ``is_ongoing`` if it lasts to the last date of all trips.
+    ``expected_rides`` is the others' rides in the spell, times the station's ratio to them outside
+    its reported spells.
     """
     days = materialize(summarize(counted(trips), [STATION_ID, START_DATE], rides="count(*)"))
     system = summarize(days, ["CAST(date AS TIMESTAMP_NTZ) AS datetime"], total="sum(rides)")
     progress = with_running_sums(system, through="total").selectExpr(
         "CAST(datetime AS DATE) AS date", "through - total AS before", "through"
     )
+    dated = with_overall(progress, days, last_date="max(date)", all_rides="sum(rides)")
     ever, by_date = (f"OVER (PARTITION BY {STATION_ID}{order})" for order in ("", " ORDER BY date"))
-    share = f"sum(rides) {ever} / (max(through) {ever} - min(before) {ever})"
-    spells = days.join(broadcast_if_small(progress), "date").selectExpr(
+    gaps = days.join(broadcast_if_small(dated), "date").selectExpr(
         STATION_ID,
-        f"date_add(lag(date) {by_date}, 1) AS silent_from",
-        "date_sub(date, 1) AS silent_to",
-        f"(before - lag(through) {by_date}) * ({share}) AS expected_rides",
+        "date_add(date, 1) AS silent_from",
+        f"coalesce(date_sub(lead(date) {by_date}, 1), last_date) AS silent_to",
+        f"lead(date) {by_date} IS NULL AS is_ongoing",
+        f"coalesce(lead(before) {by_date}, all_rides) - through AS others_in_gap",
+        f"sum(rides) {ever} AS own",
+        f"all_rides - min(before) {ever} AS since_opening",
     )
-    return spells.where(f"silent_from <= silent_to AND expected_rides >= {min_expected}")
+    spells = gaps.where(f"-own * ln(1 - others_in_gap / since_opening) >= {min_surprise}")
+    ratio = f"try_divide(own, since_opening - own - sum(others_in_gap) {ever})"
+    return spells.selectExpr(*gaps.columns[:4], f"others_in_gap * {ratio} AS expected_rides")
 
 
 def area_growth(trips: DataFrame, exclude_years: Sequence[int] = PARTIAL_YEARS) -> DataFrame:
@@ -167,7 +175,7 @@ def area_growth(trips: DataFrame, exclude_years: Sequence[int] = PARTIAL_YEARS)
     )
     point = F.struct(thousandths("start_lat").alias("lat"), thousandths("start_lng").alias("lng"))
     on_map = with_costly_column(places, "at", point).where(
-        "abs(at.lat) <= 90000 AND abs(at.lng) <= 180000 AND (at.lat <> 0 OR at.lng <> 0)"
+        is_on_map(F.col("at.lat"), F.col("at.lng"))
     )
     cells = summarize(
         on_map,

@@ -44,9 +44,7 @@ def only_stations(table: DataFrame, stations: DataFrame) -> DataFrame:
     return table.join(broadcast_if_small(stations.select(STATION_ID)), STATION_ID, "left_semi")
 
 
-def with_activity(
-    trips: DataFrame, recent: str = RECENT, weight: str = "1"
-) -> DataFrame:
+def with_activity(trips: DataFrame, recent: str = RECENT, weight: str = "1") -> DataFrame:
     """The rows that count as ``rides`` or mark their station ``active``, so one scan finds both."""
     flags = {"rides": F.expr(f"IF({IS_COUNTED}, {weight}, 0)"), "active": shows_activity(recent)}
     return trips.withColumns(flags).where("rides > 0 OR active")
@@ -59,8 +57,13 @@ def variant_totals(trips: DataFrame) -> DataFrame:
 
 def dimension(trips: DataFrame) -> DataFrame:
     """One row per id, named and placed by its busiest variant; ties go to the smallest text."""
+    return busiest_variants(variant_totals(trips))
+
+
+def busiest_variants(totals: DataFrame) -> DataFrame:
+    """The :func:`dimension`, from :func:`variant_totals`."""
     return summarize(
-        variant_totals(trips).withColumnRenamed("total", "rides"),
+        totals.withColumnRenamed("total", "rides"),
         [STATION_ID],
         best=f"min({_VARIANT_RANK})",
         total_all_variants="sum(rides)",
@@ -80,9 +83,7 @@ def names_in_use(stations: DataFrame) -> DataFrame:
     )
 
 
-def active_weeks(
-    trips: DataFrame, recent: str = RECENT, weight: str = "1"
-) -> DataFrame:
+def active_weeks(trips: DataFrame, recent: str = RECENT, weight: str = "1") -> DataFrame:
     """Each active station's busiest variant, and its ``week`` of rides over all years.
 
     Two grouping sets tally weekday-hours and variants in the same scan, so there is no join, and
@@ -107,7 +108,7 @@ def active_weeks(
 
 
 def slot_tallies(trips: DataFrame, recent: str = RECENT) -> DataFrame:
-    """``rides`` and ``active`` per station and weekday-hour, as one aggregation a stream allows."""
+    """``rides`` and ``active`` per station and weekday-hour. Tallies of batches add up."""
     rows = with_activity(trips, recent).withColumn("slot", week_slot("started_at"))
     return summarize(rows, [STATION_ID, "slot"], rides="sum(rides)", active="bool_or(active)")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.models.clusters import cluster_weeks
 from spokecast.models.exposure import fit_exposure
-from spokecast.operators import counts, planning, stations, trend
+from spokecast.operators import counts, openings, planning, stations, trend
 from spokecast.operators.counts import STATION_ID
 from spokecast.plans import inputs
 from spokecast.sources.tables import TRIPS
@@ -87,6 +87,11 @@ def area_demand_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.area_growth(TRIPS.read(spark, data_dir))
 
 
+def station_opening_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rides each new station added, beyond those it drew from its neighbours."""
+    return openings.opening_impact(TRIPS.read(spark, data_dir))
+
+
 def exposure_adjusted_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allocation weights that separate a station's size from the months in which it was open."""
     return fit_exposure(TRIPS.read(spark, data_dir)).weights

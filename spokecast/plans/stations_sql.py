@@ -148,22 +148,63 @@ FROM cells a
 LEFT JOIN cells b ON a.cell_lat = b.cell_lat AND a.cell_lng = b.cell_lng AND a.year = b.year + 1
 """
 
+_STATION_DAYS = f"""
+SELECT start_station_id, date, count(*) AS rides FROM ({COUNTED_TRIPS}) GROUP BY ALL
+"""
+
 STATION_OUTAGES = f"""
-WITH days AS (SELECT start_station_id, date, count(*) AS rides FROM ({COUNTED_TRIPS}) GROUP BY ALL),
+WITH days AS ({_STATION_DAYS}),
 everyone AS (SELECT date, sum(rides) AS total FROM days GROUP BY ALL),
 lives AS (
-    SELECT start_station_id, min(date) AS opened, max(date) AS closed, sum(rides) AS rides
-    FROM days GROUP BY ALL),
+    SELECT *, (SELECT sum(total) FROM everyone WHERE date >= opened) AS since_opening
+    FROM (SELECT start_station_id, min(date) AS opened, sum(rides) AS own FROM days GROUP BY ALL)),
+gaps AS (
+    SELECT start_station_id, date + 1 AS silent_from,
+           lead(date) OVER (PARTITION BY start_station_id ORDER BY date) AS resumed,
+           coalesce(resumed - 1, max(date) OVER ()) AS silent_to
+    FROM days),
 spells AS (
-    SELECT start_station_id,
-           lag(date) OVER (PARTITION BY start_station_id ORDER BY date) + 1 AS silent_from,
-           date - 1 AS silent_to
-    FROM days QUALIFY silent_from <= silent_to)
-SELECT * FROM (
-    SELECT spells.*,
-           (SELECT sum(total) FROM everyone WHERE date BETWEEN silent_from AND silent_to)
-           * (rides / (SELECT sum(total) FROM everyone WHERE date BETWEEN opened AND closed))
-               AS expected_rides
-    FROM spells JOIN lives USING (start_station_id))
-WHERE expected_rides >= 20
+    SELECT start_station_id, silent_from, silent_to, resumed, own, since_opening,
+           sum(total) AS missed
+    FROM gaps JOIN lives USING (start_station_id)
+    JOIN everyone ON date BETWEEN silent_from AND silent_to
+    GROUP BY ALL HAVING pow(1 - missed / since_opening, own) <= exp(-20))
+SELECT start_station_id, silent_from, silent_to, resumed IS NULL AS is_ongoing, missed * own
+       / nullif(since_opening - own - sum(missed) OVER (PARTITION BY start_station_id), 0)
+       AS expected_rides
+FROM spells
+"""
+
+STATION_OPENING_IMPACT = rf"""
+WITH days AS ({_STATION_DAYS}),
+placed AS (
+    SELECT start_station_id AS id, radians(try_cast(start_lat AS DOUBLE)) AS lat,
+           radians(try_cast(start_lng AS DOUBLE)) AS lng
+    FROM ({STATION_DIMENSION})
+    WHERE regexp_full_match(start_lat, '-?\d+(\.\d+)?')
+      AND regexp_full_match(start_lng, '-?\d+(\.\d+)?') AND (lat <> 0 OR lng <> 0)
+      AND abs(try_cast(start_lat AS DECIMAL(38, 30))) <= 90
+      AND abs(try_cast(start_lng AS DECIMAL(38, 30))) <= 180),
+openings AS (
+    SELECT id, lat, lng, min(date) AS opened_on FROM placed JOIN days ON id = start_station_id
+    GROUP BY ALL
+    HAVING opened_on - 91 >= (SELECT min(date) FROM days)
+       AND opened_on + 90 <= (SELECT max(date) FROM days)),
+periods AS (
+    SELECT o.id, opened_on, start_station_id = o.id AS is_own,
+           coalesce(sum(rides) FILTER (date < opened_on), 0) AS before,
+           coalesce(sum(rides) FILTER (date >= opened_on), 0) AS after,
+           before > 0 AND bool_or(2 * 6371000 * asin(least(1, sqrt(pow(sin((o.lat - p.lat) / 2), 2)
+               + cos(o.lat) * cos(p.lat) * pow(sin((o.lng - p.lng) / 2), 2)))) <= 500) AS is_near
+    FROM openings o JOIN days ON date BETWEEN opened_on - 91 AND opened_on + 90
+    LEFT JOIN placed p ON p.id = start_station_id
+    GROUP BY o.id, opened_on, start_station_id)
+SELECT id AS start_station_id, opened_on, count(*) FILTER (is_near) AS neighbours,
+       (sum(after) FILTER (is_own))::BIGINT AS own_rides,
+       sum(IF(is_near, before, 0))::BIGINT AS near_before,
+       sum(IF(is_near, after, 0))::BIGINT AS near_after,
+       sum(after) FILTER (NOT is_near AND NOT is_own)
+           / nullif(sum(before) FILTER (NOT is_near), 0) AS growth,
+       own_rides + near_after - near_before * growth AS net_rides
+FROM periods GROUP BY id, opened_on
 """

@@ -67,6 +67,7 @@ SQL_OF_QUERY = {
     stations.station_outages: stations_sql.STATION_OUTAGES,
     stations.station_trends: stations_sql.STATION_TRENDS,
     stations.area_demand_growth: stations_sql.AREA_DEMAND_GROWTH,
+    stations.station_opening_impact: stations_sql.STATION_OPENING_IMPACT,
     features.calendar_features: features_sql.CALENDAR_FEATURES,
     features.holiday_calendar: features_sql.HOLIDAY_CALENDAR,
     features.holiday_features: features_sql.HOLIDAY_FEATURES,
