@@ -1,9 +1,12 @@
 """Keeping a saved model fresh: retrain when it is due, and promote only a better model.
 
-Every run judges models on the latest hours of demand, on which neither was trained. A model
-folder holds ``versions/<run>`` for each promoted model and ``decisions/<run>.json`` for each
-run. The newest decision names the current version, so writing it is what promotes a model, and
-a run that stops earlier changes nothing.
+Models are judged on the latest hours of demand that the current one has not seen. The candidate
+is fitted without those hours; if it wins, it is fitted again to all hours, and that model is
+saved. So a promoted model's forecasts start right after the last observed hour.
+
+A model folder holds ``versions/<run>`` for each promoted model and ``decisions/<run>.json`` for
+each run. The newest decision names the current version, so writing it is what promotes a model,
+and a run that stops earlier changes nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from dataclasses import asdict, astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.functions import stats
-from spokecast.functions.clock import from_hour_number, hour_number
+from spokecast.functions.clock import HOURS_PER_WEEK, from_hour_number, hour_number
 from spokecast.models.boosting import (
     DEFAULT_SETTINGS,
     BoostingSettings,
@@ -42,13 +45,14 @@ class RetrainingPolicy:
     """When to train a candidate.
 
     That is after ``new_hours`` hours of demand since the last attempt, or after any new hour if
-    the current model's MAE on the latest ``evaluation_hours`` has grown to ``drift_factor``
-    times the MAE with which it last won.
+    the current model's MAE has grown to ``drift_factor`` times the MAE with which it last won.
+    It is measured on at most ``evaluation_hours`` unseen hours, once there are ``least_hours``.
     """
 
     evaluation_hours: int = FOLD_ROWS
     new_hours: int = FOLD_ROWS
     drift_factor: float = 1.5
+    least_hours: int = HOURS_PER_WEEK
 
 
 DEFAULT_POLICY = RetrainingPolicy()
@@ -108,20 +112,24 @@ def retrain(
 ) -> Decision:
     """Check the current model on a stored series, and replace it if a candidate does better."""
     spark = series.sparkSession
-    folds = plan_folds(series, count=1, rows=policy.evaluation_hours)
-    if not folds:
-        raise NoTrainingHoursError(f"Retraining needs over {policy.evaluation_hours} hours")
-    fold = folds[0]
     last = next(reversed(decisions(spark, model_dir)), None)
     run = last.run + 1 if last else 1
+    current = Forecaster.load(spark, _version_path(model_dir, last.version)) if last else None
+    unseen = _hours_after(series, current.state.calendar.last_hour) if current else 0
+    can_judge = unseen >= min(policy.least_hours, policy.evaluation_hours, policy.new_hours)
+    judged_hours = min(unseen, policy.evaluation_hours) if can_judge else policy.evaluation_hours
+    folds = plan_folds(series, count=1, rows=judged_hours)
+    if not folds:
+        raise NoTrainingHoursError(f"Retraining needs over {judged_hours} hours")
+    fold = folds[0]
 
     def recent_mae(forecaster: Forecaster) -> float:
         predictions = forecaster.predict(with_weather(series.where(fold.is_test()), weather))
         return predictions.agg(stats.mae(f"{LABEL} - predicted")).first()[0]
 
     if last:
-        current_mae = recent_mae(Forecaster.load(spark, _version_path(model_dir, last.version)))
-        new_hours = series.where(hour_number("datetime") > last.tried_through).count()
+        current_mae = recent_mae(current) if can_judge else None
+        new_hours = _hours_after(series, last.tried_through)
         trigger = _trigger(policy, new_hours, current_mae, last.accepted_mae)
     else:
         current_mae, new_hours, trigger = None, fold.train_rows + fold.test_rows, "first_model"
@@ -135,7 +143,7 @@ def retrain(
         candidate = _fit(series.where(fold.is_training()), weather, shares, settings)
         mae = recent_mae(candidate)
         if current_mae is None or mae < current_mae:
-            candidate.save(_version_path(model_dir, run))
+            _fit(series, weather, shares, settings).save(_version_path(model_dir, run))
             decision = Decision(*findings, mae, True, run, mae, fold.test_end)
         else:
             decision = Decision(*findings, mae, False, last.version, current_mae, fold.test_end)
@@ -144,7 +152,15 @@ def retrain(
     return decision
 
 
-def _trigger(policy: RetrainingPolicy, new_hours: int, mae: float, accepted_mae: float) -> str:
+def _hours_after(series: DataFrame, hour: int) -> int:
+    return series.where(hour_number("datetime") > hour).count()
+
+
+def _trigger(
+    policy: RetrainingPolicy, new_hours: int, mae: float | None, accepted_mae: float
+) -> str:
+    if mae is None:
+        return "not_due"
     if new_hours and mae > policy.drift_factor * accepted_mae:
         return "drift"
     return "new_data" if new_hours >= policy.new_hours else "not_due"
