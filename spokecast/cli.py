@@ -8,6 +8,7 @@ import importlib
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,16 +24,16 @@ from spokecast.jobs import (
     trip_ingest,
     weather_ingest,
 )
-from spokecast.jobs.incremental_ingest import IncrementalIngest
+from spokecast.jobs.incremental_ingest import add_trip_folder
 from spokecast.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from spokecast.operators import trip_files
 from spokecast.operators.counts import STATION_COLUMNS
 from spokecast.operators.exploration import PARTIAL_YEARS
 from spokecast.operators.splits import FOLD_COUNT
 from spokecast.operators.stations import RECENT
+from spokecast.operators.trip_files import TripFormat
 from spokecast.operators.weather import ARCHIVE_RANGE, DateRange
 from spokecast.session import start_session
-from spokecast.sources import text_tree
 from spokecast.sources.tables import read_table, write_table
 from spokecast.streaming.trips import live_daily_rides_from_files
 
@@ -46,11 +47,12 @@ _ARGUMENTS = {
     "features": {"help": "Parquet table of features"},
     "profile": {"help": "Parquet table of the wide station profile"},
     "hours": {"help": "Parquet table with a datetime column"},
-    "model": {"help": "folder of a saved model"},
+    "model": {"help": "folder of a saved model, or the output of retrain"},
     "name": {"help": "module and function in spokecast.plans, such as stations.station_trends"},
     "data": {"help": "folder that holds the raw feeds"},
     "output": {"help": "where to write"},
     "--recent": {"default": RECENT, "help": "SQL condition for trips that make a station active"},
+    "--time-format": {"action": "append", "help": "a further Spark pattern for start times"},
     "--start": {"type": dt.date.fromisoformat, "default": ARCHIVE_RANGE.start, "help": "first day"},
     "--end": {"type": dt.date.fromisoformat, "default": ARCHIVE_RANGE.end, "help": "last day"},
     "--exclude-years": {"type": int, "nargs": "*", "default": PARTIAL_YEARS, "help": "incomplete"},
@@ -68,25 +70,30 @@ def _responses(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, required)
 
 
+def _trip_format(args: Namespace) -> TripFormat:
+    return TripFormat(time_formats=args.time_format or ())
+
+
 def ingest_trips(spark: SparkSession, args: Namespace) -> None:
     """Count trip files into hourly totals and a station profile."""
-    trip_ingest.ingest_trip_folder(spark, args.input, args.output, recent=args.recent)
+    trip_ingest.ingest_trip_folder(spark, args.input, args.output, _trip_format(args), args.recent)
 
 
 def clean_trips(spark: SparkSession, args: Namespace) -> None:
     """Write the records of trip files as one table, with parsed times and their line numbers."""
-    lines = text_tree.number_lines(text_tree.read_lines(spark, args.input))
-    write_table(trip_files.timed_records(trip_files.scan(lines)), args.output, ["year"])
+    records = trip_files.scan(replace(trip_files.trip_folder(spark, args.input), numbered=True))
+    timed = trip_files.timed_records(records, _trip_format(args).time_formats)
+    write_table(timed, args.output, ["year"])
 
 
 def add_trips(spark: SparkSession, args: Namespace) -> None:
-    """Add the trip files that are new since the last run to stored hourly totals."""
-    IncrementalIngest(spark, args.output).add_folder(args.input)
+    """Add the trip files that are new or repaired since the last run to stored hourly totals."""
+    add_trip_folder(spark, args.input, args.output, _trip_format(args))
 
 
 def watch_trips(spark: SparkSession, args: Namespace) -> None:
     """Keep daily station counts current as trip files land."""
-    table = live_daily_rides_from_files(spark, args.input, args.output)
+    table = live_daily_rides_from_files(spark, args.input, args.output, _trip_format(args))
     if not args.every:
         table.catch_up()
         return
@@ -152,17 +159,22 @@ def retrain(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def _model_dir(spark: SparkSession, args: Namespace) -> str:
+    return retraining.current_model_path(spark, args.model) or args.model
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Predict system-wide demand for given hours with a saved model."""
     hours = read_table(spark, args.hours, ["datetime"])
     weather = features.load_weather(spark, args.weather)
-    write_table(scoring.score_hours(args.model, hours, weather), args.output)
+    write_table(scoring.score_hours(_model_dir(spark, args), hours, weather), args.output)
 
 
 def forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast the coming hours for every station with a saved model."""
     outlook = features.load_weather(spark, args.weather)
-    scoring.forecast_stations(args.model, outlook, args.output, args.horizon, args.first_hour)
+    model_dir = _model_dir(spark, args)
+    scoring.forecast_stations(model_dir, outlook, args.output, args.horizon, args.first_hour)
 
 
 def allocate(spark: SparkSession, args: Namespace) -> None:
@@ -175,12 +187,14 @@ def allocate(spark: SparkSession, args: Namespace) -> None:
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Run or resume all stages, from raw files to station forecasts."""
     end_to_end.run_all_stages(
-        text_tree.read_lines(spark, args.input),
+        trip_files.trip_folder(spark, args.input),
         _responses(spark, args.responses),
         args.output,
         DateRange(args.start, args.end),
         BoostingSettings(rounds=args.trees),
         args.folds,
+        _trip_format(args),
+        args.recent,
     )
 
 
@@ -192,10 +206,10 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
-    ingest_trips: "input output --recent",
-    clean_trips: "input output",
-    add_trips: "input output",
-    watch_trips: "input output --every",
+    ingest_trips: "input output --recent --time-format",
+    clean_trips: "input output --time-format",
+    add_trips: "input output --time-format",
+    watch_trips: "input output --every --time-format",
     count_feed: "trips output --recent",
     ingest_weather: "responses output --start --end",
     build_features: "totals weather output",
@@ -207,7 +221,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     score: "model hours weather output",
     forecast: "model weather output --horizon --first-hour",
     allocate: "forecasts profile output",
-    run_all: "input responses output --start --end --trees --folds",
+    run_all: "input responses output --start --end --trees --folds --recent --time-format",
     query: "name data output",
 }
 

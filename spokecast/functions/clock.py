@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokecast.functions.literals import sql_strings
+from spokecast.functions.literals import sql_string, sql_strings
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 SHORT_WEEKDAYS = tuple(name[:3] for name in WEEKDAYS)
 SHORT_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 HOURS_PER_WEEK = 168
+ISO_8601 = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 _YEAR = r"(?!0000)\d{4}"
 _ISO_TRIP_TIME = rf"^{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{{1,6}})?\z"
@@ -60,18 +61,27 @@ def weekday_name(dow: str) -> Column:
     return label_at(dow, WEEKDAYS)
 
 
-def parse_trip_time(text: str) -> Column:
-    """Read ``yyyy-MM-dd HH:mm:ss[.ffffff]`` or ``M/d/yyyy H:mm[:ss]``; anything else is null.
+def parse_trip_time(text: str, further_formats: Sequence[str] = ()) -> Column:
+    """Read ``yyyy-MM-dd HH:mm:ss[.ffffff]``, ``M/d/yyyy H:mm[:ss]`` or a further format, else null.
 
-    The patterns check the shape, and the cast rejects dates and times that do not exist.
+    The patterns check the shape, and the cast rejects dates and times that do not exist. Further
+    formats are Spark datetime patterns without a zone.
     """
-    return F.expr(
+    usual = F.expr(
         rf"""try_cast(CASE
             WHEN {text} RLIKE r'{_ISO_TRIP_TIME}' THEN {text}
             WHEN {text} RLIKE r'{_SLASHED_TRIP_TIME}'
                 THEN regexp_replace({text}, r'^(\d+)/(\d+)/(\d+)', '$3-$1-$2')
         END AS TIMESTAMP_NTZ)"""
     )
+    return F.coalesce(usual, *(_parse_wall_clock(text, pattern) for pattern in further_formats))
+
+
+def _parse_wall_clock(text: str, pattern: str) -> Column:
+    """Spark parses leniently only to an instant, so the text is read as a time in UTC."""
+    instant = f"try_to_timestamp(concat({text}, ' Z'), {sql_string(f'{pattern} X')})"
+    time = F.expr(f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({instant}) * INTERVAL 0.000001 SECOND")
+    return F.when(F.year(time).between(1, 9999), time)
 
 
 def parse_weather_time(text: str) -> Column:

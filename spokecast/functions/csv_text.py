@@ -52,12 +52,17 @@ def raw_fields(line: str) -> Column:
     return F.expr(f"""IF(contains({line}, '"'), {_quoted_fields(line)}, split({line}, ','))""")
 
 
+def quotes_pair_up(line: str) -> str:
+    """The SQL condition that a line has an even number of double quotes."""
+    return f"""(NOT contains({line}, '"') OR {_occurrences(line, '"')} % 2 = 0)"""
+
+
 def field_count(line: str) -> Column:
     """The number of fields in a line, or null if its quotes do not pair up."""
     return F.expr(
         f"""CASE
             WHEN NOT contains({line}, '"') THEN {_occurrences(line, ",")} + 1
-            WHEN {_occurrences(line, '"')} % 2 = 0 THEN size({_quoted_fields(line)})
+            WHEN {quotes_pair_up(line)} THEN size({_quoted_fields(line)})
         END"""
     )
 

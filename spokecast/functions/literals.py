@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 
 def sql_string(text: str) -> str:
@@ -23,3 +24,21 @@ def sql_double(number: float) -> str:
 def sql_doubles(numbers: Iterable[float]) -> str:
     """An array of finite doubles."""
     return f"CAST(array({', '.join(map(sql_double, numbers))}) AS ARRAY<DOUBLE>)"
+
+
+def covering_ranges(column: str, numbers: Iterable[int], most: int = 16) -> str:
+    """A condition that holds for the numbers and few others, short enough to push into a scan.
+
+    It is made of at most ``most`` ranges, which leave out the widest gaps between the numbers.
+    """
+    ordered = sorted(set(numbers))
+    if not ordered:
+        return "false"
+    gaps = sorted((gap for gap in pairwise(ordered) if gap[1] - gap[0] > 1), key=_narrowness)
+    ends = [ordered[0], *(end for gap in sorted(gaps[: most - 1]) for end in gap), ordered[-1]]
+    ranges = zip(ends[::2], ends[1::2], strict=True)
+    return " OR ".join(f"({column} >= {low} AND {column} <= {high})" for low, high in ranges)
+
+
+def _narrowness(gap: tuple[int, int]) -> int:
+    return gap[0] - gap[1]

@@ -12,6 +12,9 @@ from spokecast.jobs import features, training, trip_ingest, weather_ingest
 from spokecast.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from spokecast.operators.features import with_weather
 from spokecast.operators.frames import summarize
+from spokecast.operators.splits import FOLD_COUNT
+from spokecast.operators.stations import RECENT
+from spokecast.operators.trip_files import DEFAULT_FORMAT, TextFiles, TripFormat
 from spokecast.operators.weather import ARCHIVE_RANGE, MEASURES, DateRange
 from spokecast.sources import folders
 from spokecast.sources.tables import read_table
@@ -28,12 +31,14 @@ class _Stage:
 
 
 def run_all_stages(
-    trip_lines: DataFrame,
+    trip_files: TextFiles,
     responses: DataFrame,
     output_dir: str,
     dates: DateRange = ARCHIVE_RANGE,
     settings: BoostingSettings = DEFAULT_SETTINGS,
-    folds: int = 0,
+    folds: int = FOLD_COUNT,
+    trip_format: TripFormat = DEFAULT_FORMAT,
+    recent: str = RECENT,
 ) -> list[str]:
     """Run the stages that are not finished in ``output_dir``, and return their names.
 
@@ -41,7 +46,7 @@ def run_all_stages(
     complete. A stage that runs again takes those that read from it along. For new input, use a
     new folder.
     """
-    spark = trip_lines.sparkSession
+    spark = responses.sparkSession
     weather = f"{output_dir}/weather/hourly_weather"
     totals, profile = f"{output_dir}/trips/hourly_totals", f"{output_dir}/trips/station_profile"
     feature_table, forecast = f"{output_dir}/features", f"{output_dir}/forecast"
@@ -56,7 +61,9 @@ def run_all_stages(
             "trips",
             [],
             [totals, profile],
-            lambda: trip_ingest.ingest_trip_lines(trip_lines, f"{output_dir}/trips"),
+            lambda: trip_ingest.ingest_trip_files(
+                trip_files, f"{output_dir}/trips", trip_format, recent
+            ),
         ),
         _Stage(
             "features",

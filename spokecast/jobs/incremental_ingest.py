@@ -3,78 +3,96 @@
 A batch first stores its own hourly counts, then the list of its files. That list commits it:
 from then on its files are known, and its counts are merged into the totals, after a stop by the
 next run. A batch that stopped earlier is overwritten.
+
+A file that could not be read has added nothing, and every later batch tries it again. So it is
+taken in as soon as it has been repaired.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokecast.jobs.trip_ingest import write_skipped_files
 from spokecast.operators import counts, trip_files
-from spokecast.operators.trip_files import COLUMN_ALIASES, ColumnAliases
-from spokecast.sources import folders, text_tree
+from spokecast.operators.frames import latest
+from spokecast.operators.trip_files import DEFAULT_FORMAT, TextFiles, TripFormat
+from spokecast.sources import folders
+from spokecast.sources.line_table import LineTable
 from spokecast.sources.tables import literal_table, write_table
 from spokecast.sources.upserts import KeyedTable, by_period
-from spokecast.sources.workspace import broadcast_if_small, materialize, scratch
+from spokecast.sources.workspace import scratch
 
 _FILES_SCHEMA = (
-    "file_path STRING, status STRING, missing_column STRING, line_count BIGINT, batch INT"
+    "file_path STRING, status STRING, missing_column STRING, line_count BIGINT, rides BIGINT,"
+    " batch INT"
 )
 _TOTALS_SCHEMA = "date DATE, hour INT, total BIGINT, files BIGINT"
 
 
+def add_trip_folder(
+    spark: SparkSession, input_dir: str, output_dir: str, trip_format: TripFormat = DEFAULT_FORMAT
+) -> DataFrame:
+    """Take in the new and the repaired files below a folder, and return every file's state.
+
+    Besides the totals, ``output_dir`` gets ``skipped_files``: those that still add nothing.
+    """
+    ingest = IncrementalIngest(spark, output_dir, trip_format)
+    ingest.add_folder(input_dir)
+    write_skipped_files(ingest.known_files(), output_dir)
+    return ingest.known_files()
+
+
 @dataclass(frozen=True)
 class IncrementalIngest:
     """The hourly totals kept in a folder, with the record of the files behind them."""
 
     spark: SparkSession
     folder: str
-    aliases: ColumnAliases = field(default_factory=lambda: COLUMN_ALIASES)
+    trip_format: TripFormat = DEFAULT_FORMAT
 
     def totals(self) -> DataFrame:
         """Per date and hour, the ``total`` trips and the number of ``files`` that hold them."""
         return self._totals_table().read()
 
     def known_files(self) -> DataFrame:
-        """Every file taken in or skipped so far, with its status and batch."""
-        batches = self._committed_batches()
-        if not batches:
-            return literal_table(self.spark, [], _FILES_SCHEMA)
-        files = self.spark.read.schema(_FILES_SCHEMA).parquet(f"{self.folder}/files")
-        return files.where(f"batch < {batches}")
+        """Every file met so far: its latest status and batch, and its ``rides`` in the totals."""
+        return latest(self._attempts(), ["file_path"], ["batch"])
 
     def add_folder(self, input_dir: str) -> int:
-        """Take in the unknown files below a folder, opening no others. Returns their number."""
-        listed = text_tree.list_files(self.spark, input_dir)
-        unknown = listed.join(self.known_files(), "file_path", "left_anti")
-        paths = unknown.toArrow().column("file_path").to_pylist()
-        return self._add(text_tree.read_lines(self.spark, input_dir, only=paths), unknown)
+        """Take in the unsettled files below a folder, opening no others. Returns their number."""
+        with scratch(self.spark):
+            tree = trip_files.trip_folder(self.spark, input_dir)
+            return self._add(tree.without(self._settled()))
 
     def add_lines(self, lines: DataFrame) -> int:
         """Take in the unknown ones among whole files given as lines. Returns their number."""
         with scratch(self.spark):
-            known = broadcast_if_small(self.known_files().select("file_path"))
-            return self._add(lines.join(known, "file_path", "left_anti"))
+            return self._add(LineTable(lines), self._settled())
 
-    def _add(self, lines: DataFrame, listed: DataFrame | None = None) -> int:
+    def _attempts(self) -> DataFrame:
+        batches = self._committed_batches()
+        if not batches:
+            return literal_table(self.spark, [], _FILES_SCHEMA)
+        files = self.spark.read.schema(_FILES_SCHEMA).parquet(f"{self.folder}/files")
+        return files.where(f"batch < {batches}")
+
+    def _settled(self) -> DataFrame:
+        return self._attempts().where("status <> 'unreadable'").select("file_path")
+
+    def _add(self, files: TextFiles, leave_out: DataFrame | None = None) -> int:
         batch = self._committed_batches()
         if batch:
             self._merge(batch - 1)
-        with scratch(self.spark):
-            layouts = trip_files.file_layouts(lines, self.aliases)
-            new_files = (layouts.table if listed is None else listed).count()
-            if not new_files:
-                return 0
-            trips = trip_files.as_trips(trip_files.records(lines, layouts))
-            file_hours = materialize(trip_files.file_counts(trips, counts.DATE_AND_HOUR))
-            hours = trip_files.merge_file_counts(file_hours, ["date", "hour"])
+        headers = trip_files.read_headers(files, self.trip_format.aliases, leave_out)
+        new_files = headers.table.count()
+        if new_files:
+            folded = trip_files.fold(files, counts.DATE_AND_HOUR, self.trip_format, headers)
+            hours = trip_files.merge_file_counts(folded.counts, ["date", "hour"])
             write_table(hours.withColumnRenamed("rides", "total"), self._counts_path(batch))
-            statuses = trip_files.file_statuses(layouts, file_hours)
-            if listed is not None:
-                statuses = trip_files.with_lineless_files(statuses, listed)
-            write_table(statuses, f"{self.folder}/files/batch={batch}")
-        self._merge(batch)
+            write_table(folded.statuses, f"{self.folder}/files/batch={batch}")
+            self._merge(batch)
         return new_files
 
     def _merge(self, batch: int) -> None:

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.jobs.trip_feed import store_station_profile
 from spokecast.operators import counts, stations, trip_files
-from spokecast.operators.trip_files import COLUMN_ALIASES, ColumnAliases
+from spokecast.operators.trip_files import DEFAULT_FORMAT, TextFiles, TripFormat
 from spokecast.session import run_together
-from spokecast.sources import text_tree
 from spokecast.sources.tables import write_table
-from spokecast.sources.workspace import materialize, scratch
+from spokecast.sources.workspace import scratch
 
 log = logging.getLogger(__name__)
 
@@ -43,34 +42,30 @@ def ingest_trip_folder(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    aliases: ColumnAliases = COLUMN_ALIASES,
+    trip_format: TripFormat = DEFAULT_FORMAT,
     recent: str = stations.RECENT,
 ) -> TripIngest:
-    """Ingest the CSV files in all subfolders of ``input_dir``; see :func:`ingest_trip_lines`."""
-    lines, listed = text_tree.read_lines(spark, input_dir), text_tree.list_files(spark, input_dir)
-    return ingest_trip_lines(lines, output_dir, aliases, recent, listed)
+    """Ingest the CSV files in all subfolders of ``input_dir``; see :func:`ingest_trip_files`."""
+    with scratch(spark):
+        files = trip_files.trip_folder(spark, input_dir)
+        return ingest_trip_files(files, output_dir, trip_format, recent)
 
 
-def ingest_trip_lines(
-    lines: DataFrame,
+def ingest_trip_files(
+    files: TextFiles,
     output_dir: str,
-    aliases: ColumnAliases = COLUMN_ALIASES,
+    trip_format: TripFormat = DEFAULT_FORMAT,
     recent: str = stations.RECENT,
-    listed: DataFrame | None = None,
 ) -> TripIngest:
-    """Count the trips in the lines of CSV files. A faulty file is listed and adds nothing.
+    """Count the trips in CSV files. A faulty or unreadable file is listed and adds nothing.
 
     The totals cover all stations. The profile covers all years of the stations that have a
     record meeting the SQL condition ``recent``. The records are parsed once for all outputs.
     """
-    spark = lines.sparkSession
+    spark = files.spark
     with scratch(spark):
-        layouts = trip_files.file_layouts(lines, aliases)
-        trips = trip_files.as_trips(trip_files.records(lines, layouts))
-        tallies = materialize(trip_files.file_tallies(trips))
-        statuses = trip_files.file_statuses(layouts, tallies)
-        if listed is not None:
-            statuses = trip_files.with_lineless_files(statuses, listed)
+        folded = trip_files.file_tallies(files, trip_format)
+        tallies, statuses = folded.counts, folded.statuses
         hourly = counts.hourly_counts(tallies, weight="records").toDF("date", "hour", "total")
         profile_path = f"{output_dir}/station_profile"
         totals, profile, skipped, audit = run_together(
@@ -91,17 +86,16 @@ def ingest_trip_lines(
 
 def write_skipped_files(statuses: DataFrame, output_dir: str) -> DataFrame:
     """Store the files that add nothing, each with its reason, as ``skipped_files``."""
-    return write_table(statuses.where("status <> 'ok'"), f"{output_dir}/skipped_files")
+    skipped = statuses.where("status <> 'ok'").select(*trip_files.STATUS_COLUMNS)
+    return write_table(skipped, f"{output_dir}/skipped_files")
 
 
 def check_trip_files(
-    lines: DataFrame, output_dir: str, aliases: ColumnAliases = COLUMN_ALIASES
+    files: TextFiles, output_dir: str, trip_format: TripFormat = DEFAULT_FORMAT
 ) -> DataFrame:
-    """A dry run: return every file's status and store the skipped ones, without counting trips."""
-    with scratch(lines.sparkSession):
-        layouts = trip_files.file_layouts(lines, aliases)
-        timed = trip_files.timed_records(trip_files.records(lines, layouts))
-        times = timed.selectExpr("file_path", "datetime AS started_at")
-        statuses = write_table(trip_files.file_statuses(layouts, times), f"{output_dir}/files")
+    """A dry run: return every file's status and store the skipped ones, without any totals."""
+    with scratch(files.spark):
+        found = trip_files.fold(files, [], trip_format).statuses
+        statuses = write_table(found.select(*trip_files.STATUS_COLUMNS), f"{output_dir}/files")
     write_skipped_files(statuses, output_dir)
     return statuses

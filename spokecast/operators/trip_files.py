@@ -1,15 +1,20 @@
-"""From the lines of trip CSV files to records and counts.
+"""From trip CSV files, in a folder or as a table of lines, to records and counts.
 
-One pass reduces each file to a layout: where its header is, where the wanted columns are, and
-whether it loads. A second pass joins the layouts to the lines and cuts out the fields. Lines
-are never grouped by file, so a huge file is parsed by as many tasks as read it.
+Each file has a layout: where its header is, and where the wanted columns are. Every line is
+parsed beside its file's layout, in the task that reads it. The text is never shuffled or grouped
+by file, so a huge file is parsed by many tasks.
+
+One bad line spoils its whole file. Counting therefore reads the headers, then folds all lines in
+one pass that also notes such faults, and drops the counts of spoilt files afterwards. Only a scan
+of the records themselves has to check all lines first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.functions import csv_text
@@ -18,8 +23,11 @@ from spokecast.functions.literals import sql_string
 from spokecast.operators.counts import DATE_AND_HOUR, IS_COUNTED, STATION_COLUMNS, STATION_ID
 from spokecast.operators.frames import summarize, with_costly_column
 from spokecast.operators.stations import RECENT, active_ids
+from spokecast.sources.line_table import LineTable
+from spokecast.sources.text_tree import FileTree
 from spokecast.sources.workspace import Lookup, broadcast_if_small, materialize, store_lookup
 
+TextFiles = FileTree | LineTable
 ColumnAliases = Mapping[str, Sequence[str]]
 
 # The header spellings that each column has had over the years, preferred first.
@@ -31,12 +39,53 @@ COLUMN_ALIASES: ColumnAliases = {
     "start_lng": ("start_lng", "start station longitude", "Start Station Longitude"),
 }
 
+STATUS_COLUMNS = ("file_path", "status", "missing_column", "line_count")
+
 _FILE_NAME = "substring_index(file_path, '/', -1)"
-_IS_IGNORED = f"(NOT endswith(file_path, '.csv') OR startswith({_FILE_NAME}, '.'))"
+IS_TRIP_FILE = f"(endswith(file_path, '.csv') AND NOT startswith({_FILE_NAME}, '.'))"
+_READ_FAILED = "line_no IS NOT NULL AND line_text IS NULL"
+_IS_RECORD = "(line_no > header_no AND line_text <> '')"
+# The width of a line whose quotes do not pair up.
+_UNPAIRED = 2**31 - 1
+_FAULT = f"""CASE
+    WHEN NOT {IS_TRIP_FILE} THEN 'ignored'
+    WHEN unreadable THEN 'unreadable'
+    WHEN header_no IS NULL THEN 'empty'
+    WHEN malformed THEN 'malformed'
+    WHEN missing IS NOT NULL THEN 'missing_column'
+END"""
+
+
+@dataclass(frozen=True)
+class TripFormat:
+    """The header spellings of each column, and start-time patterns beyond the usual two."""
+
+    aliases: ColumnAliases = field(default_factory=lambda: COLUMN_ALIASES)
+    time_formats: Sequence[str] = ()
+
+
+DEFAULT_FORMAT = TripFormat()
+
+
+@dataclass(frozen=True)
+class Folded:
+    """The ``counts`` of the files that load, and the ``statuses`` of all, with their ``rides``.
+
+    A status is the first that applies of ``ignored``, ``unreadable``, ``empty``, ``malformed``,
+    ``missing_column``, ``no_valid_rows`` and ``ok``.
+    """
+
+    counts: DataFrame
+    statuses: DataFrame
+
+
+def trip_folder(spark: SparkSession, folder: str) -> FileTree:
+    """All files below a folder. Those whose name is not that of a trip file are not opened."""
+    return FileTree.below(spark, folder, opens=IS_TRIP_FILE)
 
 
 def _file_shapes(lines: DataFrame, first_aliases: Sequence[str]) -> DataFrame:
-    """Per file: its line count, its header, and whether a line breaks the header's shape.
+    """Per file: its header, and whether a line is unreadable or breaks the header's shape.
 
     A header without the first required column is rejected whatever else it says, so only lines
     that mention that column keep their text. All other lines of a file fold into one
@@ -54,7 +103,8 @@ def _file_shapes(lines: DataFrame, first_aliases: Sequence[str]) -> DataFrame:
     folded = summarize(
         measured,
         ["file_path", "text"],
-        lines="count(*)",
+        unreadable=f"bool_or({_READ_FAILED})",
+        lines="count(line_text)",
         balanced="count(width)",
         widest="max(width)",
         first_no="min(filled_no)",
@@ -63,80 +113,73 @@ def _file_shapes(lines: DataFrame, first_aliases: Sequence[str]) -> DataFrame:
     return summarize(
         folded,
         ["file_path"],
-        line_count="sum(lines)",
+        unreadable="bool_or(unreadable)",
         header_no="min(first_no)",
         header="coalesce(min_by(text, first_no), '')",
         malformed="sum(balanced) < sum(lines) OR max(widest) > min_by(first_width, first_no)",
     )
 
 
-def file_layouts(lines: DataFrame, aliases: ColumnAliases = COLUMN_ALIASES) -> Lookup:
-    """One row per file, stored and ready to be joined to its lines.
-
-    ``positions`` holds the zero-based place of each column in the header. ``fault`` is null for
-    a file that loads, else ``ignored``, ``empty``, ``malformed`` or ``missing_column``.
-    """
+def _layouts(lines: DataFrame, aliases: ColumnAliases) -> DataFrame:
+    """Add to each file's shape the ``positions`` of the columns, and the first ``missing`` one."""
 
     def position(column: str) -> str:
         places = (f"array_position(names, {sql_string(alias)})" for alias in aliases[column])
         return f"INT(get(array_remove(array({', '.join(places)}), 0L), 0)) - 1 AS {column}"
 
     first_missing = " ".join(f"WHEN positions.{name} IS NULL THEN '{name}'" for name in aliases)
-    fault = f"""CASE
-        WHEN {_IS_IGNORED} THEN 'ignored'
-        WHEN header_no IS NULL THEN 'empty'
-        WHEN malformed THEN 'malformed'
-        WHEN missing IS NOT NULL THEN 'missing_column'
-    END"""
-    return store_lookup(
+    return (
         _file_shapes(lines, next(iter(aliases.values())))
         .withColumn("names", csv_text.header_names("header"))
         .withColumn("positions", F.expr(f"struct({', '.join(map(position, aliases))})"))
         .withColumn("missing", F.expr(f"CASE {first_missing} END"))
-        .withColumn("fault", F.expr(fault))
-        .selectExpr(
-            "file_path",
-            "fault",
-            "IF(fault = 'missing_column', missing, NULL) AS missing_column",
-            "line_count",
-            "header_no",
-            "positions",
-        )
     )
 
 
-def records(lines: DataFrame, layouts: Lookup) -> DataFrame:
-    """``file_path``, ``line_no`` and the wanted columns as text, for the files that load."""
-    columns = layouts.table.schema["positions"].dataType.names
-    picked = [f"get(fields, positions.{name}) AS {name}" for name in columns]
-    loading = layouts.join_side.where("fault IS NULL").select("file_path", "header_no", "positions")
+def loading_layouts(files: TextFiles, aliases: ColumnAliases = COLUMN_ALIASES) -> Lookup:
+    """Check all lines; return ``header_no`` and zero-based ``positions`` of the files that load."""
+    judged = with_costly_column(_layouts(files.lines(), aliases), "fault", F.expr(_FAULT))
+    return store_lookup(judged.where("fault IS NULL").select("file_path", "header_no", "positions"))
+
+
+def read_headers(
+    files: TextFiles, aliases: ColumnAliases = COLUMN_ALIASES, leave_out: DataFrame | None = None
+) -> Lookup:
+    """The layout of every file but those in ``leave_out``. No other line is cut into fields."""
+    layouts = _layouts(files.first_lines(), aliases)
+    if leave_out is not None:
+        layouts = layouts.join(leave_out, "file_path", "left_anti")
+    columns = ("file_path", "header_no", "positions", "missing", "unreadable AS head_unreadable")
+    return store_lookup(layouts.selectExpr(*columns))
+
+
+def _with_values(lines: DataFrame) -> DataFrame:
+    """Add the raw ``fields`` and each wanted column as text; null where a line is no record."""
+    columns = lines.schema["positions"].dataType.names
+    picked = {c: F.expr(f"IF({_IS_RECORD}, get(fields, positions.{c}), NULL)") for c in columns}
     return (
-        lines.where("line_text <> ''")
-        .join(loading, "file_path")
-        .where("line_no > header_no")
-        .withColumn("fields", csv_text.raw_fields("line_text"))
-        .selectExpr("file_path", "line_no", *picked)
+        lines.withColumn("fields", csv_text.raw_fields("line_text"))
+        .withColumns(picked)
         .withColumns({name: csv_text.unquote(name) for name in columns})
         .withColumns({name: csv_text.null_if_token(name) for name in columns})
     )
 
 
-def scan(lines: DataFrame, aliases: ColumnAliases = COLUMN_ALIASES) -> DataFrame:
-    """The :func:`records` of all files, whatever their header spelling and column order."""
-    return records(lines, file_layouts(lines, aliases))
+def scan(files: TextFiles, aliases: ColumnAliases = COLUMN_ALIASES) -> DataFrame:
+    """``file_path``, ``line_no`` and the wanted columns as text, for the files that load."""
+    lost = "raise_error(concat(file_path, ' passed its check, but can no longer be read'))"
 
+    def records(lines: DataFrame) -> DataFrame:
+        kept = lines.where(f"IF({_READ_FAILED}, {lost}, {_IS_RECORD})")
+        return _with_values(kept).select("file_path", "line_no", *aliases)
 
-def as_trips(text_records: DataFrame) -> DataFrame:
-    """Records as trips, with their file and line. A start time that does not parse is null."""
-    trip = F.struct(parse_trip_time("started_at").alias("started_at"), *STATION_COLUMNS)
-    return with_costly_column(text_records, "trip", trip).selectExpr(
-        "file_path", "line_no", "trip.*", f"{_FILE_NAME} AS source_file"
-    )
+    return files.map_lines(loading_layouts(files, aliases), records)
 
 
-def timed_records(text_records: DataFrame) -> DataFrame:
+def timed_records(text_records: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """The records with a valid start time, which becomes ``datetime`` and its parts."""
-    timed = with_costly_column(text_records, "datetime", parse_trip_time("started_at"))
+    start = parse_trip_time("started_at", time_formats)
+    timed = with_costly_column(text_records, "datetime", start)
     return timed.where("datetime IS NOT NULL").select(
         "file_path",
         "line_no",
@@ -149,56 +192,90 @@ def timed_records(text_records: DataFrame) -> DataFrame:
     )
 
 
-def file_tallies(trips: DataFrame) -> DataFrame:
-    """Trips from files, folded per file, hour and station into a number of ``records``.
+def fold(
+    files: TextFiles,
+    keys: Sequence[str],
+    trip_format: TripFormat = DEFAULT_FORMAT,
+    headers: Lookup | None = None,
+) -> Folded:
+    """Count each file's ``records``, and the ``rides`` among them, by SQL ``keys`` over a trip.
 
-    Rows that do not count stay, with their nulls: they still make a station active, and the
-    audit accounts for them.
+    With ``headers`` from :func:`read_headers`, only their files are counted.
     """
-    tallies = summarize(trips, ["file_path", *DATE_AND_HOUR, *STATION_COLUMNS], records="count(*)")
-    return tallies.select(
-        "file_path",
-        F.expr(f"{_FILE_NAME} AS source_file"),
-        at_hour("date", "hour").alias("started_at"),
+    headers = headers or read_headers(files, trip_format.aliases)
+    trip = F.struct(
+        parse_trip_time("started_at", trip_format.time_formats).alias("started_at"),
         *STATION_COLUMNS,
-        "records",
+        F.expr(f"IF({csv_text.quotes_pair_up('line_text')}, size(fields), {_UNPAIRED}) AS width"),
     )
 
+    def count(lines: DataFrame) -> DataFrame:
+        parsed = with_costly_column(_with_values(lines), "trip", trip)
+        return summarize(
+            parsed.select("file_path", "line_no", "line_text", "header_no", "trip.*"),
+            ["file_path", *keys],
+            records=f"count_if({_IS_RECORD})",
+            rides=f"count_if({IS_COUNTED})",
+            timed="count(started_at)",
+            lines="count(line_text)",
+            failed=f"bool_or({_READ_FAILED})",
+            widest="max(width)",
+            header_width="max(IF(line_no = header_no, width, 0))",
+        )
 
-def file_counts(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each file's counted ``rides`` per ``keys``, possibly 0, and their first ``started_at``."""
-    return summarize(
-        trips, ["file_path", *keys], rides=f"count_if({IS_COUNTED})", started_at="min(started_at)"
-    )
+    counts = materialize(files.map_lines(headers, count))
+    statuses = materialize(_statuses(headers, counts))
+    spoilt = statuses.where("status NOT IN ('ok', 'no_valid_rows')").select("file_path")
+    sound = counts.where("records > 0").join(broadcast_if_small(spoilt), "file_path", "left_anti")
+    return Folded(sound.drop("timed", "lines", "failed", "widest", "header_width"), statuses)
 
 
-def merge_file_counts(per_file: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum :func:`file_counts` over files; ``files`` is the number that contribute to a row."""
-    return summarize(per_file.where("rides > 0"), keys, rides="sum(rides)", files="count(*)")
+def _statuses(headers: Lookup, counts: DataFrame) -> DataFrame:
+    findings = summarize(
+        counts,
+        ["file_path"],
+        lines="sum(lines)",
+        timed="sum(timed)",
+        rides="sum(rides)",
+        failed="bool_or(failed)",
+        malformed=f"max(widest) > max(header_width) OR max(widest) = {_UNPAIRED}",
+    )
+    status = f"coalesce({_FAULT}, IF(timed > 0, 'ok', 'no_valid_rows'))"
+    return (
+        findings.join(headers.table, "file_path", "right")
+        .withColumn("unreadable", F.expr("head_unreadable OR failed"))
+        .withColumn("status", F.expr(status))
+        .selectExpr(
+            "file_path",
+            "status",
+            "IF(status = 'missing_column', missing, NULL) AS missing_column",
+            "CASE status WHEN 'empty' THEN coalesce(lines, 0) WHEN 'unreadable' THEN NULL"
+            " ELSE lines END AS line_count",
+            "IF(status = 'ok', rides, 0) AS rides",
+        )
+    )
 
 
-def file_statuses(layouts: Lookup, trips: DataFrame) -> DataFrame:
-    """Each file's ``status``: its layout's fault, else ``no_valid_rows`` or ``ok``.
+def file_tallies(files: TextFiles, trip_format: TripFormat = DEFAULT_FORMAT) -> Folded:
+    """Fold the files per hour and station. The counts read like trips, weighted by ``records``.
 
-    ``trips`` may be folded, as long as a file with a valid time keeps a ``started_at``.
+    Rows that do not count stay, with their nulls: they still make a station active, and the
+    audit accounts for them.
     """
-    timed = summarize(trips, ["file_path"], timed="count(started_at)")
-    return timed.join(layouts.table, "file_path", "right").selectExpr(
+    folded = fold(files, [*DATE_AND_HOUR, *STATION_COLUMNS], trip_format)
+    tallies = folded.counts.select(
         "file_path",
-        "coalesce(fault, IF(timed > 0, 'ok', 'no_valid_rows')) AS status",
-        "missing_column",
-        "line_count",
+        F.expr(f"{_FILE_NAME} AS source_file"),
+        at_hour("date", "hour").alias("started_at"),
+        *STATION_COLUMNS,
+        "records",
     )
+    return Folded(tallies, folded.statuses)
 
 
-def with_lineless_files(statuses: DataFrame, listed: DataFrame) -> DataFrame:
-    """Add the listed files that gave no lines, because they have no bytes or were not read."""
-    lineless = listed.join(statuses, "file_path", "left_anti").selectExpr(
-        "file_path",
-        f"IF({_IS_IGNORED}, 'ignored', 'empty') AS status",
-        f"IF({_IS_IGNORED}, NULL, 0L) AS line_count",
-    )
-    return statuses.unionByName(lineless, allowMissingColumns=True)
+def merge_file_counts(per_file: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum the counts of :func:`fold` over files; ``files`` is the number behind each row."""
+    return summarize(per_file.where("rides > 0"), keys, rides="sum(rides)", files="count(*)")
 
 
 def audit(tallies: DataFrame, recent: str = RECENT) -> DataFrame:

@@ -18,7 +18,7 @@ from spokecast.plans import inputs
 from spokecast.plans.features import write_features
 from spokecast.plans.stations import active_stations
 from spokecast.session import run_together
-from spokecast.sources.tables import TRIP_CSV_LINES, TRIPS, WEATHER_RESPONSES
+from spokecast.sources.tables import TRIPS, WEATHER_RESPONSES
 from spokecast.sources.workspace import materialize, new_path
 
 
@@ -150,6 +150,6 @@ def model_assessment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_to_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages on the raw files, and account for each hold-out hour's prediction."""
     output_dir = new_path(spark, "all_stages")
-    lines, responses = TRIP_CSV_LINES.read(spark, data_dir), WEATHER_RESPONSES.read(spark, data_dir)
-    end_to_end.run_all_stages(lines, responses, output_dir)
+    files, responses = inputs.csv_files(spark, data_dir), WEATHER_RESPONSES.read(spark, data_dir)
+    end_to_end.run_all_stages(files, responses, output_dir)
     return end_to_end.reconcile(spark, output_dir)

@@ -5,31 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.jobs.trip_feed import store_station_profile
-from spokecast.jobs.trip_ingest import check_trip_files, ingest_trip_lines
+from spokecast.jobs.trip_ingest import check_trip_files, ingest_trip_files
 from spokecast.operators import counts, trip_files
 from spokecast.operators.counts import STATION_COLUMNS
+from spokecast.plans.inputs import csv_files
 from spokecast.sources.tables import TRIP_CSV_LINES
-from spokecast.sources.workspace import materialize, new_path
+from spokecast.sources.workspace import new_path
 
 
 def trip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all files that load, as five text columns under their current names."""
-    return trip_files.scan(TRIP_CSV_LINES.read(spark, data_dir))
-
-
-def _file_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trip_files.as_trips(trip_csv_scan(spark, data_dir))
+    return trip_files.scan(csv_files(spark, data_dir))
 
 
 def harmonize_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file that loads, the zero-based place in its header of each required column."""
-    layouts = trip_files.file_layouts(TRIP_CSV_LINES.read(spark, data_dir))
-    return layouts.table.where("fault IS NULL").select("file_path", "positions.*")
+    layouts = trip_files.loading_layouts(csv_files(spark, data_dir))
+    return layouts.table.select("file_path", "positions.*")
 
 
 def file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's status: ``ok``, or why it is skipped."""
-    return check_trip_files(TRIP_CSV_LINES.read(spark, data_dir), new_path(spark, "quarantine"))
+    return check_trip_files(csv_files(spark, data_dir), new_path(spark, "quarantine"))
 
 
 def duplicate_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,23 +41,23 @@ def clean_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per processed file and overall, how many records survive each step of the ingest."""
-    return trip_files.audit(materialize(trip_files.file_tallies(_file_trips(spark, data_dir))))
+    return trip_files.audit(trip_files.file_tallies(csv_files(spark, data_dir)).counts)
 
 
 def merge_partial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-hour counts summed over files, with the number of files behind each."""
-    trips = counts.counted(_file_trips(spark, data_dir))
-    per_file = trip_files.file_counts(trips, [*counts.DATE_AND_HOUR, *STATION_COLUMNS])
-    merged = trip_files.merge_file_counts(per_file, ["date", "hour", *STATION_COLUMNS])
+    folded = trip_files.fold(csv_files(spark, data_dir), [*counts.DATE_AND_HOUR, *STATION_COLUMNS])
+    merged = trip_files.merge_file_counts(folded.counts, ["date", "hour", *STATION_COLUMNS])
     return merged.withColumnRenamed("rides", "hourly_count")
 
 
 def trip_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the trip ingest and return its stored hourly totals."""
-    lines = TRIP_CSV_LINES.read(spark, data_dir)
-    return ingest_trip_lines(lines, new_path(spark, "trip_ingest")).hourly_totals
+    files = csv_files(spark, data_dir)
+    return ingest_trip_files(files, new_path(spark, "trip_ingest")).hourly_totals
 
 
 def station_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store only the wide profile of the active stations, in one pass over the records."""
-    return store_station_profile(_file_trips(spark, data_dir), new_path(spark, "station_profile"))
+    tallies = trip_files.file_tallies(csv_files(spark, data_dir)).counts
+    return store_station_profile(tallies, new_path(spark, "station_profile"), weight="records")

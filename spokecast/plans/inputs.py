@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.operators import allocation, counts, stations, weather
 from spokecast.operators.features import feature_table
-from spokecast.sources.tables import HOURLY_FORECASTS, TRIPS, WEATHER_READINGS
+from spokecast.sources.line_table import LineTable
+from spokecast.sources.tables import HOURLY_FORECASTS, TRIP_CSV_LINES, TRIPS, WEATHER_READINGS
 from spokecast.sources.workspace import materialize
 
 
+def csv_files(spark: SparkSession, data_dir: str) -> LineTable:
+    """The raw trip files."""
+    return LineTable(TRIP_CSV_LINES.read(spark, data_dir))
+
+
 def series(spark: SparkSession, data_dir: str) -> DataFrame:
     """System-wide hourly demand, for a plan that reads it once."""
     return counts.demand_series(TRIPS.read(spark, data_dir))

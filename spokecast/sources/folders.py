@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """A path as the absolute URI under which Arrow's file systems find it."""
+    system, location = resolve(spark, path)
+    return re.sub(r"^s3[an]:", "s3:", system.makeQualified(location).toUri().toASCIIString())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     system, location = resolve(spark, path)

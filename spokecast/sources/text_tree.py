@@ -1,101 +1,201 @@
-"""A folder tree of text files as a table of ``file_path, line_no, line_text``.
+"""A folder tree of UTF-8 text files, as rows of ``file_path, line_no, line_text``.
 
-Large files are split among tasks and never brought together. ``file_path`` is relative to the
-folder. As everywhere in Spark, names that start with ``.`` or ``_`` mark unfinished files and
-are not listed.
+Spark's own readers skip names that start with ``_`` or ``.``, and end the job at the first file
+that fails. Here executors list and read the files through Arrow's file systems (local or mounted,
+HDFS, S3, GCS, Azure), by byte range, so a large file is shared among tasks.
+
+``line_no`` is the line's byte offset, and so follows from the file alone. A row without
+``line_text`` is a marker: with a ``line_no``, of a range that could not be read or decoded;
+without one, of a file that gave no lines.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+import io
+import sys
+import time
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spokecast.functions.literals import sql_string
+from spokecast.operators.frames import spread, summarize
 from spokecast.sources import folders
-from spokecast.sources.tables import KEEP_OLD_FILES, literal_table
-from spokecast.sources.workspace import broadcast_if_small
-
-# monotonically_increasing_id keeps a row's place in its task in this many low bits.
-_ROW_BITS = 33
-_LAST_SPLIT = 2 ** (63 - _ROW_BITS) - 1
-_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
-
+from spokecast.sources.workspace import Lookup, materialize
 
-def _with_file_path(files: DataFrame, folder: str) -> DataFrame:
-    """Replace the column ``uri`` by the unescaped ``file_path`` below a folder."""
-    system, location = folders.resolve(files.sparkSession, folder)
-    root = system.makeQualified(location).toUri()
-    prefix = (root.getRawAuthority() or "") + root.getRawPath().rstrip("/") + "/"
-    below = f"substr(uri, locate({sql_string(prefix)}, uri) + {len(prefix)})"
-    unescaped = "IF(contains(uri, '%'), url_decode(replace(uri, '+', '%2B')), uri) AS file_path"
-    return files.withColumn("uri", F.expr(below)).selectExpr(unescaped, "*").drop("uri")
+# Task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LISTING_SCHEMA = "file_path STRING, size BIGINT"
 
-def _escape_glob(path: str) -> str:
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+_CHUNK_BYTES = 4 << 20
+_HEAD_BYTES = 1 << 10
+_READ_ATTEMPTS = 3
+_IS_COMPRESSED = r"file_path RLIKE r'\.(gz|bz2|zst|lz4)$'"
+_NO_END = 2**62
+_LF, _CR = b"\n\r"
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_path`` of every file below a folder, empty ones included. Opens no file."""
-    uris = spark.read.text(_escape_glob(folder), recursiveFileLookup=True).inputFiles()
-    return _with_file_path(literal_table(spark, zip(uris), "uri STRING"), folder)
+@dataclass(frozen=True)
+class FileTree:
+    """The files of a stored ``listing`` below the URI ``root``.
 
-
-def read_lines(
-    spark: SparkSession, folder: str, pattern: str = "*.csv", only: Sequence[str] | None = None
-) -> DataFrame:
-    """The lines of the matching files below a folder, or among the relative paths in ``only``.
-
-    ``line_no`` rises through each file but has gaps; :func:`number_lines` closes them.
+    Only those that meet the SQL condition ``opens`` are read. With ``numbered``, ``line_no``
+    counts the lines from 1, at the price of one more pass.
     """
-    # Split sizes follow the number of live cores unless this is set. Positions must come out
-    # the same in every pass over the files, also after executors were lost.
-    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
-        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-    paths = [folder] if only is None else [f"{folder}/{path}" for path in only]
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    text = reader.text([_escape_glob(path) for path in paths])
-    return order_lines(_located(text, folder))
-
-
-def watch_lines(
-    spark: SparkSession, folder: str, pattern: str = "*.csv", **options: str
-) -> DataFrame:
-    """A stream of the lines of files landing below a folder; see :func:`order_lines`."""
-    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return _located(reader.options(**{**KEEP_OLD_FILES, **options}).text(folder), folder)
-
-
-def _located(text: DataFrame, folder: str) -> DataFrame:
-    # All splits of a file but the last are equally long, so start / length rises with the split.
-    split = "_metadata.file_block_start DIV greatest(_metadata.file_block_length, 1)"
-    lines = text.selectExpr(
-        "_metadata.file_path AS uri",
-        f"least({split}, {_LAST_SPLIT}) AS split_no",
-        "value AS line_text",
-    )
-    return _with_file_path(lines, folder)
-
-
-def order_lines(batch: DataFrame) -> DataFrame:
-    """Give the lines of one batch of :func:`watch_lines` their rising ``line_no``."""
-    row = f"monotonically_increasing_id() & {2**_ROW_BITS - 1}"
-    return batch.selectExpr(
-        "file_path", f"shiftleft(split_no, {_ROW_BITS}) + ({row}) AS line_no", "line_text"
-    )
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Renumber the lines of :func:`read_lines` from 1 in each file, in one more pass."""
-    located = lines.withColumn("split_no", F.shiftright("line_no", _ROW_BITS))
-    splits = located.groupBy("file_path", "split_no").agg(
-        F.expr("count(*) AS lines"), F.expr("max(line_no) AS last_no")
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_no"))
-    shifts = splits.select("file_path", "split_no", (lines_so_far - F.col("last_no")).alias("by"))
-    return located.join(broadcast_if_small(shifts), ["file_path", "split_no"]).selectExpr(
-        "file_path", "line_no + `by` AS line_no", "line_text"
-    )
+
+    root: str
+    listing: DataFrame
+    opens: str = "true"
+    numbered: bool = False
+
+    @classmethod
+    def below(cls, spark: SparkSession, folder: str, opens: str = "true") -> FileTree:
+        """List all files below a folder. The folders of its second level are walked in parallel."""
+        root = folders.uri(spark, folder)
+        top = spark.range(0, 1, 1, 1).selectExpr("'' AS file_path", "CAST(NULL AS BIGINT) AS size")
+        upper = top.mapInArrow(partial(_walk, root=root, levels=2), LISTING_SCHEMA)
+        listing = spread(upper, "file_path").mapInArrow(partial(_walk, root=root), LISTING_SCHEMA)
+        return cls(root, materialize(listing), opens)
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that reads the files."""
+        return self.listing.sparkSession
+
+    def without(self, known: DataFrame) -> FileTree:
+        """The files whose ``file_path`` is not in ``known``."""
+        unknown = self.listing.join(known, "file_path", "left_anti")
+        return replace(self, listing=materialize(unknown))
+
+    def lines(self) -> DataFrame:
+        """All lines, and a marker for every listed file."""
+        return self._with_markers(self._read_all(self.listing))
+
+    def first_lines(self) -> DataFrame:
+        """Like :meth:`lines`, but each file is read only until it has given a non-empty line."""
+        starts = self.listing.where(self.opens).selectExpr(
+            "file_path", "0L AS start", f"{_NO_END} AS end"
+        )
+        return self._with_markers(self._read(spread(starts, "file_path"), head_only=True))
+
+    def map_lines(self, per_file: Lookup, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``step`` to the lines, each beside its file's row. That row rides with the task."""
+        return step(self._read_all(self.listing.join(per_file.join_side, "file_path")))
+
+    def _with_markers(self, lines: DataFrame) -> DataFrame:
+        located = lines.select("file_path", "line_no", "line_text")
+        return located.unionByName(self.listing.select("file_path"), allowMissingColumns=True)
+
+    def _read_all(self, files: DataFrame) -> DataFrame:
+        task_bytes = self.spark._jconf.filesMaxPartitionBytes()
+        step = f"IF({_IS_COMPRESSED}, {_NO_END}, {task_bytes})"
+        starts = f"explode(transform(sequence(0, (size - 1) DIV {step}), n -> n * {step}))"
+        ranges = files.where(self.opens).where("size > 0").selectExpr("*", f"{starts} AS start")
+        ranges = ranges.withColumn("end", F.expr(f"start + {step}")).drop("size")
+        total = self.listing.agg(F.sum("size")).first()[0] or 0
+        tasks = max(total // task_bytes, self.spark.sparkContext.defaultParallelism)
+        if self.numbered:
+            lines = self._read(ranges.select("file_path", "start", "end").repartition(tasks))
+            counts = summarize(lines, ["file_path", "start"], lines="count(line_text)")
+            before = "sum(lines) OVER (PARTITION BY file_path ORDER BY start) - lines"
+            firsts = materialize(counts.selectExpr("file_path", "start", f"{before} + 1 AS first"))
+            ranges = ranges.join(firsts, ["file_path", "start"])
+        return self._read(ranges.repartition(tasks))
+
+    def _read(self, ranges: DataFrame, head_only: bool = False) -> DataFrame:
+        added = StructType.fromDDL("line_no BIGINT, line_text STRING")
+        read = partial(_read_ranges, root=self.root, head_only=head_only)
+        return ranges.mapInArrow(read, StructType([*ranges.schema, *added]))
+
+
+def _walk(
+    batches: Iterator[pa.RecordBatch], root: str, levels: int = sys.maxsize
+) -> Iterator[pa.RecordBatch]:
+    """Replace each folder, a row without a size, by what lies up to ``levels`` below it."""
+    system, base = fs.FileSystem.from_uri(root)
+    for batch in batches:
+        is_file = batch["size"].is_valid()
+        yield batch.filter(is_file)
+        waiting = [(path, 1) for path in batch["file_path"].filter(pc.invert(is_file)).to_pylist()]
+        while waiting:
+            (folder, level), found = waiting.pop(), []
+            for entry in system.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"))):
+                path = f"{folder}/{entry.base_name}".lstrip("/")
+                if entry.type != fs.FileType.Directory:
+                    found.append({"file_path": path, "size": entry.size or 0})
+                elif level < levels:
+                    waiting.append((path, level + 1))
+                else:
+                    found.append({"file_path": path, "size": None})
+            yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+
+def _read_ranges(
+    batches: Iterator[pa.RecordBatch], root: str, head_only: bool
+) -> Iterator[pa.RecordBatch]:
+    """Repeat each range's row for every line that starts in it."""
+    system, base = fs.FileSystem.from_uri(root)
+    for batch in batches:
+        for row, part in enumerate(batch.to_pylist()):
+            path, number = f"{base}/{part['file_path']}", part.get("first")
+            chunk_bytes = _HEAD_BYTES if head_only else _CHUNK_BYTES
+            for offsets, lines in _lines(system, path, part["start"], part["end"], chunk_bytes):
+                if number:
+                    offsets, number = np.arange(number, number + len(lines)), number + len(lines)
+                copies = batch.take(np.full(len(lines), row))
+                yield copies.append_column("line_no", offsets).append_column("line_text", lines)
+                if head_only and pc.max(pc.binary_length(lines)).as_py():
+                    break
+
+
+def _lines(
+    system: fs.FileSystem, path: str, start: int, end: int, chunk_bytes: int
+) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Offsets and texts of the lines that start in a range. A failed read resumes where it was."""
+    for attempt in count(1):
+        try:
+            with _open_at_line(system, path, start) as reader:
+                start = reader.tell() if start else 0
+                while start < end and (chunk := reader.read(min(chunk_bytes, end - start))):
+                    chunk += b"" if chunk[-1] == _LF else reader.readline()
+                    offsets, lines = _split(np.frombuffer(chunk, np.uint8))
+                    yield start + offsets, lines
+                    start += len(chunk)
+            return
+        except (OSError, pa.ArrowInvalid) as error:
+            if attempt == _READ_ATTEMPTS or isinstance(error, pa.ArrowInvalid):
+                yield np.array([start]), pa.nulls(1, pa.string())
+                return
+            time.sleep(0.2 * attempt)
+
+
+def _open_at_line(system: fs.FileSystem, path: str, start: int) -> io.BufferedReader:
+    """A reader at the first line that starts at or after a byte."""
+    if not start:
+        return io.BufferedReader(system.open_input_stream(path))
+    reader = io.BufferedReader(system.open_input_file(path))
+    reader.seek(start - 1)
+    reader.readline()
+    return reader
+
+
+def _split(data: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Cut whole lines at LF, CR LF or CR, and check that they are UTF-8."""
+    is_break = (data == _LF) | (data == _CR)
+    breaks = np.flatnonzero(is_break[:-1])
+    ends_line = (data[breaks] == _LF) | (data[breaks + 1] != _LF)
+    starts = np.append(0, breaks[ends_line] + 1)
+    text = data[~is_break]
+    bounds = np.append(starts - np.searchsorted(breaks, starts), len(text)).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(text)]
+    return starts, pa.Array.from_buffers(pa.binary(), len(starts), buffers).cast(pa.string())

@@ -6,12 +6,13 @@ same batch again leaves the table as if nothing had happened. Each table has one
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokecast.functions.literals import covering_ranges
 from spokecast.sources import folders
 from spokecast.sources.tables import literal_table, write_table
 from spokecast.sources.workspace import cached
@@ -26,47 +27,30 @@ def by_period(time: str, period: str) -> str:
 
 
 @dataclass(frozen=True)
-class _PartitionedTable:
-    """Rows of ``schema`` under ``<folder>/rows/part=<value of the SQL in partition>``."""
-
-    spark: SparkSession
-    folder: str
-    schema: str
-    partition: str
-
-    def _with_part(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("part", F.expr(f"STRING({self.partition})"))
-
-    def _parts_of(self, rows: DataFrame) -> list[str]:
-        return self._with_part(rows).agg(F.collect_set("part")).first()[0]
-
-    def _read(self, subfolders: Sequence[str], schema: str) -> DataFrame:
-        root = f"{self.folder}/rows"
-        paths = [f"{root}/{name}" for name in subfolders]
-        present = [path for path in paths if folders.exists(self.spark, path)]
-        if not present:
-            return literal_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*present).drop("part")
-
-    def _replace_partitions(self, rows: DataFrame, *columns: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*columns).parquet(f"{self.folder}/rows")
-
-
-@dataclass(frozen=True)
-class KeyedTable(_PartitionedTable):
+class KeyedTable:
     """A table with one row per ``keys``, in which a key always falls in the same partition.
 
+    Rows of ``schema`` lie in key order under ``<folder>/rows/part=<value of the SQL partition>``.
     Replacing partitions is not atomic, so their new content is first staged in full. A batch
     that finds itself staged only repeats the replacement.
     """
 
+    spark: SparkSession
+    folder: str
+    schema: str
+    partition: str
     keys: Sequence[str]
 
-    def read(self) -> DataFrame:
-        """The whole table."""
-        return self._read([""], self.schema)
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The whole table, or some of its partitions."""
+        root = f"{self.folder}/rows"
+        names = folders.child_names(self.spark, root)
+        stored = {name for name in names if name.startswith("part=")}
+        wanted = stored if parts is None else stored & {f"part={part}" for part in parts}
+        if not wanted:
+            return literal_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", root)
+        return reader.parquet(*(f"{root}/{name}" for name in sorted(wanted))).drop("part")
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Replace the rows that have these keys, and insert the others."""
@@ -93,17 +77,23 @@ class KeyedTable(_PartitionedTable):
         staged = f"{staging}/batch={batch_id}"
         if not (folders.is_complete(self.spark, staging) and folders.exists(self.spark, staged)):
             with cached(rows):
-                parts = self._parts_of(rows)
+                part = F.expr(f"STRING({self.partition})")
+                parts = rows.agg(F.collect_set(part)).first()[0]
                 if not parts:
                     return
-                stored = self._read([f"part={part}" for part in parts], self.schema)
-                merged = self._with_part(combine(stored, rows)).hint("rebalance", "part")
-                write_table(merged.withColumn("batch", F.lit(batch_id)), staging, ["batch", "part"])
+                places = {"batch": F.lit(batch_id), "part": part}
+                merged = combine(self.read(parts), rows).withColumns(places)
+                write_table(merged.hint("rebalance", "part"), staging, list(places))
         replacement = self.spark.read.schema(f"{self.schema}, part STRING").parquet(staged)
-        self._replace_partitions(replacement, "part")
+        self._replace_partitions(replacement)
         note = {"batch": batch_id, "partition": self.partition}
         folders.write_note(self.spark, f"{self.folder}/merged.json", note)
 
+    def _replace_partitions(self, rows: DataFrame) -> None:
+        writer = rows.sortWithinPartitions("part", *self.keys).write.partitionBy("part")
+        replacing = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        replacing.parquet(f"{self.folder}/rows")
+
     def _is_merged(self, batch_id: int) -> bool:
         """Whether the table has this batch. Refuses a writer that would store rows twice."""
         last = folders.read_note(self.spark, f"{self.folder}/merged.json")
@@ -123,18 +113,69 @@ def hourly_table(spark: SparkSession, folder: str, columns: str) -> KeyedTable:
 
 
 @dataclass(frozen=True)
-class SeenRows(_PartitionedTable):
-    """Every distinct row offered so far, filed under the batch that brought it first.
+class SeenRows:
+    """Every distinct row of ``schema`` offered so far, with the batch that brought it first.
 
     It de-duplicates a stream exactly, however late a copy arrives, and keeps nothing in memory
-    between batches.
+    between batches. ``cell`` is a number finer than the ``partition``, such as the hour. Files are
+    sorted by it, and a batch reads only its own cells. Each partition has a fixed number of
+    ``lanes``, which batches rewrite in turn, so small files do not pile up.
     """
 
+    spark: SparkSession
+    folder: str
+    schema: str
+    partition: str
+    cell: Column | int = 0
+    lanes: int = 16
+
     def admit(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Record and return the distinct rows that no earlier batch had."""
-        subfolders = [f"part={part}" for part in self._parts_of(rows)]
-        schema = f"{self.schema}, batch BIGINT"
-        earlier = self._read(subfolders, schema).where(f"batch < {batch_id}")
-        fresh = self._with_part(rows.distinct().join(earlier, rows.columns, "left_anti"))
-        self._replace_partitions(fresh.withColumn("batch", F.lit(batch_id)), "part", "batch")
-        return self._read(subfolders, schema).where(f"batch = {batch_id}").drop("batch")
+        lane, keys = batch_id % self.lanes, ["cell", *rows.columns]
+        schema = f"{self.schema}, cell BIGINT, first_batch BIGINT"
+        in_lane = f"concat({self.partition}, '-', first_batch % {self.lanes})"
+        table = KeyedTable(self.spark, self.folder, schema, in_lane, keys)
+
+        located = rows.withColumn("cell", F.lit(self.cell).cast("long"))
+        parts, cells = located.selectExpr(
+            f"collect_set(STRING({self.partition}))", "collect_set(cell)"
+        ).first()
+        stored = table.read([f"{part}-{other}" for part in parts for other in range(self.lanes)])
+        earlier = stored.where(covering_ranges("cell", cells))
+        fresh = located.distinct().join(earlier, keys, "left_anti")
+        numbered = fresh.withColumn("first_batch", F.lit(batch_id).cast("long"))
+        table.merge(batch_id, numbered, DataFrame.unionByName)
+        admitted = table.read([f"{part}-{lane}" for part in parts])
+        return admitted.where(f"first_batch = {batch_id}").select(*rows.columns)
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A table that each batch replaces whole, while readers still get the version before.
+
+    Two folders take turns. The note beside each is withdrawn before it is written and renewed
+    after it, so the newest note always names a complete table.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: str
+
+    def read(self) -> DataFrame:
+        """The newest complete version; empty before the first."""
+        side = self._current_side()
+        if side is None:
+            return literal_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/versions/{side}")
+
+    def replace(self, batch_id: int, rows: DataFrame) -> None:
+        """Write a new version, then switch to it."""
+        path = f"{self.folder}/versions/{'b' if self._current_side() == 'a' else 'a'}"
+        folders.write_note(self.spark, f"{path}.json", None)
+        write_table(rows, path)
+        folders.write_note(self.spark, f"{path}.json", {"batch": batch_id})
+
+    def _current_side(self) -> str | None:
+        notes = {s: folders.read_note(self.spark, f"{self.folder}/versions/{s}.json") for s in "ab"}
+        complete = {side: note["batch"] for side, note in notes.items() if note}
+        return max(complete, key=complete.get, default=None)

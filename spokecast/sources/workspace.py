@@ -97,10 +97,15 @@ def materialize(table: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored ``table``, and the same rows as a ``join_side`` that carries a join strategy."""
+    """A stored ``table``, and the number of ``parts`` within the broadcast limit that it fills."""
 
     table: DataFrame
-    join_side: DataFrame
+    parts: int
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The same rows with a join strategy: a broadcast if they fit, else a shuffle."""
+        return F.broadcast(self.table) if self.parts == 1 else self.table.hint("merge")
 
 
 def store_lookup(table: DataFrame) -> Lookup:
@@ -112,8 +117,7 @@ def store_lookup(table: DataFrame) -> Lookup:
     spark = table.sparkSession
     stored, path = _write(table, **{"compression": "none", "parquet.enable.dictionary": "false"})
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    is_small = folders.size_in_bytes(spark, path) <= limit
-    return Lookup(stored, F.broadcast(stored) if is_small else stored.hint("merge"))
+    return Lookup(stored, folders.size_in_bytes(spark, path) // (limit + 1) + 1)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

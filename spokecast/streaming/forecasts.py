@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from spokecast.functions import stats
 from spokecast.functions.clock import hour_number
+from spokecast.functions.literals import covering_ranges
 from spokecast.operators import allocation, counts, diagnostics
 from spokecast.operators.counts import STATION_ID
 from spokecast.operators.frames import latest, spread, summarize
+from spokecast.sources import folders
+from spokecast.sources.tables import write_table
 from spokecast.sources.upserts import KeyedTable, by_period, hourly_table
-from spokecast.sources.workspace import broadcast_if_small, cached, materialize
+from spokecast.sources.workspace import broadcast_if_small, materialize, store_lookup
 from spokecast.streaming.live_table import LiveTable, each_batch
 
 _DATE = "CAST(datetime AS DATE) AS date"
@@ -56,27 +59,37 @@ def live_daily_plan(
 def live_run_scores(trips: DataFrame, forecasts: DataFrame, folder: str) -> LiveTable:
     """The MAE and bias of each run in a static forecast log, against the trips seen so far.
 
-    A batch scores from scratch the runs that overlap the hours it changes, so a half-counted
-    hour leaves no trace. The log is stored in time order, and only that stretch of it is read.
+    A batch scores from scratch the runs that forecast an hour it changes, so a half-counted hour
+    leaves no trace. The log is copied to ``folder`` once, in time order, and a batch reads only
+    the stretches of it that those runs cover.
     """
-    spark = trips.sparkSession
-    distinct = diagnostics.distinct_forecasts(forecasts, ["run_id"]).drop("forecast_id")
-    logged = materialize(_with_hour_number(distinct).sortWithinPartitions("hour_no"))
-    runs = materialize(summarize(logged, ["run_id"], first="min(hour_no)", last="max(hour_no)"))
+    spark, log_path = trips.sparkSession, f"{folder}/log"
+    if not folders.is_complete(spark, log_path):
+        distinct = diagnostics.distinct_forecasts(forecasts, ["run_id"]).drop("forecast_id")
+        in_run = "OVER (PARTITION BY run_id)"
+        spanned = _with_hour_number(distinct).selectExpr(
+            "*", f"min(hour_no) {in_run} AS first", f"max(hour_no) {in_run} AS last"
+        )
+        write_table(spanned.orderBy("hour_no"), log_path)
+    logged = spark.read.parquet(log_path)
     demand = hourly_table(spark, f"{folder}/demand", "hourly_count BIGINT")
     schema = "run_id BIGINT, forecasts BIGINT, mae DOUBLE, bias DOUBLE, first_hour TIMESTAMP_NTZ"
     scores = KeyedTable(spark, folder, schema, by_period("first_hour", "quarter"), ["run_id"])
 
+    def logged_near(hours: DataFrame) -> DataFrame:
+        numbers = hours.agg(F.collect_set("hour_no")).first()[0]
+        return logged.where(covering_ranges("hour_no", numbers))
+
     def handle(batch_id: int, batch: DataFrame) -> None:
-        with cached(counts.demand_series(batch)) as added:
-            demand.add(batch_id, added)
-            first, last = _with_hour_number(added).agg(F.min("hour_no"), F.max("hour_no")).first()
-        affected = runs.where((F.col("last") >= first) & (F.col("first") <= last))
-        start, end = affected.agg(F.min("first"), F.max("last")).first()
-        if start is not None:
-            stretch = logged.where(F.col("hour_no").between(start, end))
-            whole_runs = stretch.join(affected, "run_id", "left_semi")
-            scores.upsert(batch_id, _run_scores(whole_runs, demand.read()))
+        added = store_lookup(counts.demand_series(batch))
+        demand.add(batch_id, added.table)
+        near = logged_near(_with_hour_number(added.table))
+        touched = near.join(added.join_side, "datetime", "left_semi")
+        runs = store_lookup(touched.select("run_id", "first", "last").distinct())
+        spans = runs.table.select("first", "last").distinct()
+        stretches = logged_near(spans.selectExpr("explode(sequence(first, last)) AS hour_no"))
+        whole_runs = stretches.join(runs.join_side, "run_id", "left_semi")
+        scores.upsert(batch_id, _run_scores(whole_runs, demand.read()))
 
     return LiveTable(lambda: scores.read().drop("first_hour"), [each_batch(trips, folder, handle)])
 

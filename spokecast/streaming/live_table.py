@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,31 +17,7 @@ from spokecast.sources.workspace import materialize, scratch
 BatchHandler = Callable[[int, DataFrame], None]
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-
-
-@dataclass(frozen=True)
-class Flow:
-    """A stream with its sink and checkpoint, ready to start."""
-
-    spark: SparkSession
-    writer: DataStreamWriter
-    state_partitions: int | None = None
-
-    def start(self, **trigger: Any) -> StreamingQuery:
-        """Start or resume the stream.
-
-        A stream keeps a state store for each shuffle partition that the session has at its first
-        start. A count meant for trips would give a small aggregate thousands of them.
-        """
-        writer = self.writer.trigger(**trigger)
-        usual = int(self.spark.conf.get(_PARTITIONS_SETTING))
-        if self.state_partitions is None or self.state_partitions >= usual:
-            return writer.start()
-        self.spark.conf.set(_PARTITIONS_SETTING, self.state_partitions)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(_PARTITIONS_SETTING, usual)
+_STATE_STORES = 8
 
 
 @dataclass(frozen=True)
@@ -48,11 +25,11 @@ class LiveTable:
     """A stored table, as ``read()`` returns it, and the streams that update it."""
 
     read: Callable[[], DataFrame]
-    flows: Sequence[Flow]
+    flows: Sequence[DataStreamWriter]
 
     def start(self, **trigger: Any) -> list[StreamingQuery]:
         """Start or resume the streams, for instance with ``processingTime="1 minute"``."""
-        return [flow.start(**trigger) for flow in self.flows]
+        return [flow.trigger(**trigger).start() for flow in self.flows]
 
     def catch_up(self) -> None:
         """Process all input that has landed since the last run, then stop."""
@@ -65,7 +42,9 @@ class LiveTable:
                 query.stop()
 
 
-def each_batch(stream: DataFrame, folder: str, handle: BatchHandler, mode: str = "append") -> Flow:
+def each_batch(
+    stream: DataFrame, folder: str, handle: BatchHandler, mode: str = "append"
+) -> DataStreamWriter:
     """Hand each batch of a stream to ``handle``, with a scratch folder of its own."""
     spark = stream.sparkSession
 
@@ -74,25 +53,43 @@ def each_batch(stream: DataFrame, folder: str, handle: BatchHandler, mode: str =
             handle(batch_id, batch)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_in_scratch)
-    return Flow(spark, writer.option("checkpointLocation", f"{folder}/checkpoint"))
+    return writer.option("checkpointLocation", f"{folder}/checkpoint")
 
 
-def each_change(
-    aggregate: DataFrame,
-    folder: str,
-    handle: BatchHandler,
-    mode: str = "update",
-    state_partitions: int = 8,
-) -> Flow:
-    """Hand ``handle`` the changed rows of a running aggregate, or all in ``complete`` mode."""
+def each_tick(spark: SparkSession, folder: str, handle: Callable[[int], None]) -> DataStreamWriter:
+    """Hand ``handle`` a batch number at each trigger, for input that it has to look for itself."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return each_batch(ticks, folder, lambda batch_id, _: handle(batch_id))
+
+
+def each_change(aggregate: DataFrame, folder: str, handle: BatchHandler) -> DataStreamWriter:
+    """Hand ``handle`` the changed rows of a running aggregate whose keys the calendar bounds."""
 
     def compute_then_handle(batch_id: int, batch: DataFrame) -> None:
         # Computing the batch is what commits its state. That must happen once, also if the
         # handler reads the batch twice or finds its work already done.
         handle(batch_id, materialize(batch))
 
-    flow = each_batch(aggregate, folder, compute_then_handle, mode)
-    return replace(flow, state_partitions=state_partitions)
+    return each_batch(_with_few_state_stores(aggregate), folder, compute_then_handle, "update")
+
+
+def _with_few_state_stores(stream: DataFrame) -> DataFrame:
+    """The stream in a session of its own, with the same settings but few shuffle partitions.
+
+    A stream keeps a state store for each shuffle partition that its session has at its first
+    start. A count meant for trips would give a small aggregate thousands of them.
+    """
+    spark, session = stream.sparkSession, stream.sparkSession.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    partitions = min(int(spark.conf.get(_PARTITIONS_SETTING)), _STATE_STORES)
+    session.conf.set(_PARTITIONS_SETTING, partitions)
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def set_aside(rows: DataFrame, folder: str, batch_id: int) -> None:
@@ -100,9 +97,8 @@ def set_aside(rows: DataFrame, folder: str, batch_id: int) -> None:
     write_table(rows, f"{folder}/rejected/batch={batch_id}")
 
 
-def set_aside_stream(rows: DataFrame, folder: str) -> Flow:
+def set_aside_stream(rows: DataFrame, folder: str) -> DataStreamWriter:
     """Fill the ``rejected`` table by a stream of its own, where no handler sees the raw rows."""
-    writer = rows.writeStream.format("parquet").options(
+    return rows.writeStream.format("parquet").options(
         path=f"{folder}/rejected", checkpointLocation=f"{folder}/rejected_checkpoint"
     )
-    return Flow(rows.sparkSession, writer)

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokecast.functions.clock import hour_start
+from spokecast.functions.clock import hour_number, hour_start
 from spokecast.operators import allocation, counts, stations, trip_files
 from spokecast.operators.counts import STATION_ID
 from spokecast.operators.frames import summarize
-from spokecast.operators.trip_files import COLUMN_ALIASES, ColumnAliases
+from spokecast.operators.trip_files import DEFAULT_FORMAT, TripFormat
 from spokecast.session import run_together
-from spokecast.sources import folders, text_tree
-from spokecast.sources.tables import literal_table, write_table
-from spokecast.sources.upserts import KeyedTable, SeenRows, by_period, hourly_table
+from spokecast.sources.upserts import KeyedTable, SeenRows, VersionedTable, by_period, hourly_table
 from spokecast.sources.workspace import materialize
-from spokecast.streaming.live_table import LiveTable, each_batch, each_change, set_aside
+from spokecast.streaming.live_table import LiveTable, each_batch, each_change, each_tick, set_aside
 
 
 def live_hourly_totals(trips: DataFrame, folder: str) -> LiveTable:
@@ -29,7 +29,7 @@ def live_station_rides(trips: DataFrame, folder: str, period: str = "day") -> Li
     """The ``rides`` of each station and hour, counting a resent ride once.
 
     Unusable rows and rows over a day late go to ``rejected`` with their reason. A batch is
-    compared with, and rewrites, only the ``period``s in which its rides started.
+    compared only with the rides of its own hours, and rewrites only their ``period``s.
     """
     spark = trips.sparkSession
     seen = SeenRows(
@@ -37,6 +37,7 @@ def live_station_rides(trips: DataFrame, folder: str, period: str = "day") -> Li
         f"{folder}/seen",
         f"ride_id BIGINT, started_at TIMESTAMP_NTZ, {STATION_ID} STRING",
         by_period("started_at", period),
+        hour_number("started_at"),
     )
     table = KeyedTable(
         spark,
@@ -64,52 +65,60 @@ def live_station_rides(trips: DataFrame, folder: str, period: str = "day") -> Li
     return LiveTable(table.read, [each_batch(trips.withColumn("reason", reason), folder, handle)])
 
 
-def live_station_shares(
-    trips: DataFrame, folder: str, recent: str = stations.RECENT
-) -> LiveTable:
-    """The active stations' weekday-hour shares, rewritten from running tallies after each batch.
+def live_station_shares(trips: DataFrame, folder: str, recent: str = stations.RECENT) -> LiveTable:
+    """The active stations' weekday-hour shares, derived from stored tallies after each batch.
 
     Stations are tallied before they are active, so one that turns active brings its history.
+    Readers see the shares of the last finished batch while the next ones are being written.
     """
-    spark, path = trips.sparkSession, f"{folder}/rows"
+    spark = trips.sparkSession
+    tallies = KeyedTable(
+        spark,
+        f"{folder}/tallies",
+        f"{STATION_ID} STRING, slot INT, rides BIGINT, active BIGINT",
+        "coalesce(slot DIV 24, 7)",
+        [STATION_ID, "slot"],
+    )
     schema = f"{STATION_ID} STRING, dow STRING, hour INT, rides BIGINT, share DOUBLE"
+    shares = VersionedTable(spark, folder, schema)
 
-    def refresh(_: int, tallies: DataFrame) -> None:
-        weeks = materialize(stations.weeks_from_tallies(tallies))
-        write_table(allocation.label_slots(allocation.slot_shares(weeks)), path)
-
-    def read() -> DataFrame:
-        if not folders.is_complete(spark, path):
-            return literal_table(spark, [], schema)
-        return spark.read.schema(schema).parquet(path)
+    def handle(batch_id: int, batch: DataFrame) -> None:
+        added = stations.slot_tallies(batch, recent)
+        tallies.add(batch_id, added.withColumn("active", F.col("active").cast("long")))
+        so_far = tallies.read().withColumn("active", F.col("active") > 0)
+        weeks = materialize(stations.weeks_from_tallies(so_far))
+        shares.replace(batch_id, allocation.label_slots(allocation.slot_shares(weeks)))
 
-    running = stations.slot_tallies(trips, recent)
-    return LiveTable(read, [each_change(running, folder, refresh, "complete", state_partitions=32)])
+    return LiveTable(shares.read, [each_batch(trips, folder, handle)])
 
 
 def live_daily_rides_from_files(
     spark: SparkSession,
     input_dir: str,
     folder: str,
-    aliases: ColumnAliases = COLUMN_ALIASES,
+    trip_format: TripFormat = DEFAULT_FORMAT,
     period: str = "month",
 ) -> LiveTable:
     """The ``rides`` of each station and date, from CSV files that land whole below ``input_dir``.
 
-    Files that add nothing go to ``rejected`` with their status.
+    Each path is taken once. Files that add nothing go to ``rejected`` with their status. Spark's
+    file source would overlook empty files and names that start with ``_``, so each batch lists
+    the folder itself, and records its new files before it reads them.
     """
     schema = f"{STATION_ID} STRING, date DATE, rides BIGINT"
     table = KeyedTable(spark, folder, schema, by_period("date", period), [STATION_ID, "date"])
-
-    def handle(batch_id: int, batch: DataFrame) -> None:
-        lines = text_tree.order_lines(batch)
-        layouts = trip_files.file_layouts(lines, aliases)
-        trips = trip_files.as_trips(trip_files.records(lines, layouts))
-        per_file = materialize(trip_files.file_counts(trips, [STATION_ID, counts.START_DATE]))
-        skipped = trip_files.file_statuses(layouts, per_file).where("status <> 'ok'")
-        rides = trip_files.merge_file_counts(per_file, table.keys).drop("files")
+    taken = SeenRows(spark, f"{folder}/taken", "file_path STRING", partition="0")
+
+    def handle(batch_id: int) -> None:
+        tree = trip_files.trip_folder(spark, input_dir)
+        new_paths = taken.admit(batch_id, tree.listing.select("file_path"))
+        files = replace(tree, listing=materialize(tree.listing.join(new_paths, "file_path")))
+        if files.listing.isEmpty():
+            return
+        folded = trip_files.fold(files, [STATION_ID, counts.START_DATE], trip_format)
+        skipped = folded.statuses.where("status <> 'ok'").select(*trip_files.STATUS_COLUMNS)
+        rides = trip_files.merge_file_counts(folded.counts, table.keys).drop("files")
         writes = [lambda: set_aside(skipped, folder, batch_id), lambda: table.add(batch_id, rides)]
         run_together(spark, writes)
 
-    landing = text_tree.watch_lines(spark, input_dir)
-    return LiveTable(table.read, [each_batch(landing, folder, handle)])
+    return LiveTable(table.read, [each_tick(spark, folder, handle)])

@@ -106,6 +106,14 @@ QUIRKY_FILES = {
     "copy/202501.csv": TRIP_FILES["new/202501.csv"],
     "b/repeats.csv": [HEADER, _RECORD, HEADER, _RECORD],
 }
+# Names that Spark's own readers skip or fail on.
+ODD_NAMES = ("x.csv", "_x.csv", "_dir/x.csv", "a/b/.c/_d/x.csv", "2025-01-06T08:00.csv")
+UNTIDY_SKIPPED = [
+    ("bad end.csv", "unreadable"),
+    ("bad start.csv", "unreadable"),
+    ("not text.zip", "ignored"),
+    ("zero.csv", "empty"),
+]
 
 
 def trip(
@@ -148,6 +156,16 @@ def write_files(folder: Path, files: Mapping[str, Sequence[str]], ending: str =
     return str(folder)
 
 
+def write_untidy_files(folder: Path) -> str:
+    """One ride under each of ``ODD_NAMES``, and the files of ``UNTIDY_SKIPPED``."""
+    write_files(folder, {**dict.fromkeys(ODD_NAMES, (HEADER, _RECORD)), "zero.csv": []})
+    sound = "\n".join([HEADER, *[_RECORD] * 300]).encode()
+    (folder / "bad end.csv").write_bytes(sound + b"\n\xff")
+    (folder / "bad start.csv").write_bytes(b"\xff" + sound)
+    (folder / "not text.zip").write_bytes(b"\xff")
+    return str(folder)
+
+
 def write_rows(path: Path, feed: Feed, rows: Iterable[tuple]) -> None:
     """Write rows of a feed as one Parquet file."""
     columns = [column.split() for column in feed.schema.split(",")]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spokecast.functions import clock, csv_text, holidays, stats
 from spokecast.functions.geo import thousandths
-from spokecast.functions.literals import sql_doubles, sql_strings
+from spokecast.functions.literals import covering_ranges, sql_doubles, sql_strings
 from spokecast.operators.calendar import holiday_dates
 from spokecast.sources.tables import literal_table
 from tests.compare import rows
@@ -150,6 +150,27 @@ def test_degenerate_statistics_are_null(spark):
     assert evaluate(spark, stats.finite_or_null("x"), values, "DOUBLE") == [1.5] + [None] * 4
 
 
+@pytest.mark.parametrize("constant", [12.3, 0.1, 1e9 / 7])
+def test_a_constant_over_many_partitions_has_no_fit_or_correlation(spark, setting, constant):
+    setting("spark.sql.adaptive.enabled", False)
+    table = spark.range(0, 997, 1, 7).selectExpr(f"{constant}D AS x", "sin(id) AS y", "id % 5 AS g")
+    measures = (stats.correlation("x", "y"), stats.correlation("y", "x"), stats.r_squared("y", "x"))
+    assert rows(table.groupBy("g").agg(*measures).drop("g")) == [(None, None, None)] * 5
+
+
+def test_further_time_formats_stay_on_the_wall_clock(spark):
+    texts = ["2025-03-09T02:30:00.25", "09.03.2025 02:30", "2025-02-30T08:00:00", "2025-03-09T02"]
+    parsed = clock.parse_trip_time("x", [clock.ISO_8601, "dd.MM.yyyy HH:mm"])
+    expected = [at("2025-03-09 02:30:00.25"), at("2025-03-09 02:30"), None, None]
+    assert evaluate(spark, parsed, texts, "STRING") == expected
+
+
+def test_covering_ranges_leave_out_the_widest_gaps(spark):
+    covered = spark.range(40).where(covering_ranges("id", [30, 1, 2, 4, 20], most=3))
+    assert [number for (number,) in rows(covered)] == [1, 2, 3, 4, 20, 30]
+    assert spark.range(40).where(covering_ranges("id", [])).isEmpty()
+
+
 def test_literals_survive_sql(spark):
     texts, numbers = ["it's", "back\\slash", "\\'", ""], [0.1 + 0.2, -1e-300, 1e22]
     row = spark.range(1).selectExpr(sql_strings(texts), sql_doubles(numbers)).first()

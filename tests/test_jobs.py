@@ -14,9 +14,11 @@ from spokecast.jobs import end_to_end, features, retraining
 from spokecast.jobs.retraining import RetrainingPolicy
 from spokecast.models.boosting import BoostingSettings
 from spokecast.models.forecaster import Forecaster
+from spokecast.operators import trip_files
 from spokecast.plans.allocation_sql import STATION_FORECASTS
 from spokecast.plans.demand_sql import SYSTEM_HOURLY_TOTALS
-from spokecast.sources import folders, text_tree
+from spokecast.sources import folders
+from spokecast.sources.line_table import LineTable
 from spokecast.sources.tables import HOURLY_FORECASTS, TRIPS, WEATHER_RESPONSES, literal_table
 from tests import samples
 from tests.compare import assert_matches_sql, assert_same_table, rows
@@ -65,9 +67,9 @@ def finished(spark, raw, tmp_path_factory):
 
 
 def run_stages(spark, raw, folder):
-    lines = text_tree.read_lines(spark, f"{raw}/trips")
+    files = trip_files.trip_folder(spark, f"{raw}/trips")
     responses = WEATHER_RESPONSES.read(spark, raw)
-    return end_to_end.run_all_stages(lines, responses, str(folder), settings=SETTINGS)
+    return end_to_end.run_all_stages(files, responses, str(folder), settings=SETTINGS)
 
 
 class TestAllStages:
@@ -89,6 +91,14 @@ class TestAllStages:
             *(end_to_end.reconcile(spark, str(folder)).toArrow() for folder in (tmp_path, finished))
         )
 
+    def test_all_eleven_metrics_are_reported_by_default(self, spark, raw, tmp_path):
+        demand, _ = samples.planted_demand(days=150)
+        records = [f"{time},1,Stop,40.7,-74.0" for time, n in demand for _ in range(n // 30 + 1)]
+        files = LineTable(samples.lines_table(spark, {"2025.csv": [samples.HEADER, *records]}))
+        responses, settings = WEATHER_RESPONSES.read(spark, raw), BoostingSettings(rounds=1)
+        end_to_end.run_all_stages(files, responses, str(tmp_path), settings=settings)
+        assert stored(tmp_path / "forecast/metrics")["value"].count() == 11
+
     def test_a_half_written_table_is_redone_with_its_readers(self, spark, raw, finished, tmp_path):
         shutil.copytree(finished, tmp_path, dirs_exist_ok=True)
         (tmp_path / "weather/hourly_weather/_SUCCESS").unlink()
@@ -192,6 +202,11 @@ def test_retraining_promotes_only_a_better_model(spark, tmp_path):
     assert retraining.current_model_path(spark, folder) == f"{folder}/versions/1"
     assert retrain(1440) == ("drift", True, 4)
     current = Forecaster.load(spark, retraining.current_model_path(spark, folder))
-    assert current.model.training.hours == 1440 - 168
+    assert current.model.training.hours == 1440
     log = retraining.decision_log(spark, folder)
     assert rows(log, "run", "new_hours") == [(1, 700), (2, 10), (3, 250), (4, 490)]
+    assert rows(log.where("current_mae IS NULL"), "run") == [(1,), (2,)]
+
+    weather.write.parquet(f"{tmp_path}/weather")
+    run(spark, "forecast", folder, tmp_path / "weather", tmp_path / "coming", "--horizon", 2)
+    assert stored(tmp_path / "coming")["datetime"].min() == DEMAND[-1][0] + samples.HOUR

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from spokecast.operators import allocation, trip_files
 from spokecast.plans import demand, inputs, stations
-from spokecast.sources import text_tree
-from spokecast.sources.workspace import BROADCAST_LIMIT_SETTING
+from spokecast.sources import line_table
+from spokecast.sources.line_table import LineTable
+from spokecast.sources.workspace import BROADCAST_LIMIT_SETTING, materialize
 from tests import samples
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows
 from tests.test_plans import SQL_OF_QUERY
 
 
@@ -22,6 +23,13 @@ def final_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(result) -> set[str]:
+    """The columns that enter any shuffle of a plan."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(result._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))))
+
+
 def busy_tasks(result) -> int:
     return result.select(F.spark_partition_id()).distinct().count()
 
@@ -50,11 +58,36 @@ def test_one_large_file_is_parsed_by_many_tasks_without_a_shuffle(spark, setting
     setting("spark.sql.files.maxPartitionBytes", 20_000)
     records = [f"2025-01-06 08:00:00,{number},Stop,40.7,-74.0" for number in range(3000)]
     folder = samples.write_files(tmp_path, {"large.csv": ["", samples.HEADER, *records]})
-    scanned = trip_files.scan(text_tree.read_lines(spark, folder))
-    assert "hashpartitioning" not in final_plan(scanned)
+    scanned = trip_files.scan(trip_files.trip_folder(spark, folder))
+    assert "line_text" not in shuffled_columns(scanned)
     assert busy_tasks(scanned) > 5 and scanned.count() == len(records)
 
 
+@pytest.mark.parametrize("kind", ["folder", "table"])
+def test_text_is_not_shuffled_when_layouts_exceed_the_broadcast_limit(
+    spark, setting, tmp_path, monkeypatch, kind
+):
+    setting(BROADCAST_LIMIT_SETTING, 12_000)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    contents = {f"{n:0100}.csv": samples.TRIP_FILES["old/201409.csv"] for n in range(150)}
+    if kind == "folder":
+        files = trip_files.trip_folder(spark, samples.write_files(tmp_path, contents))
+    else:
+        files = LineTable(materialize(samples.lines_table(spark, contents)))
+    assert trip_files.read_headers(files).parts > 1
+    shuffled = set()
+
+    def noting_the_shuffles(table):
+        shuffled.update(shuffled_columns(table))
+        return materialize(table)
+
+    for module in (trip_files, line_table):
+        monkeypatch.setattr(module, "materialize", noting_the_shuffles)
+    assert rows(trip_files.file_tallies(files).counts.selectExpr("sum(records)")) == [(300,)]
+    assert noting_the_shuffles(trip_files.scan(files)).count() == 300
+    assert "file_path" in shuffled and not shuffled & {"line_text", "fields"}
+
+
 def test_the_allocation_of_a_small_input_is_spread_over_the_cores(spark, awkward_dir):
     totals, shares = inputs.current_totals(spark, awkward_dir), inputs.shares(spark, awkward_dir)
     cores = spark.sparkContext.defaultParallelism

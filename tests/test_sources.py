@@ -10,8 +10,10 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from spokecast.sources import folders, text_tree, workspace
+from spokecast.operators import trip_files
+from spokecast.sources import folders, workspace
 from spokecast.sources.tables import (
     MissingColumnsError,
     UnfinishedTableError,
@@ -20,6 +22,7 @@ from spokecast.sources.tables import (
     write_sorted_file,
     write_table,
 )
+from spokecast.sources.text_tree import FileTree
 from spokecast.sources.upserts import KeyedTable, SeenRows
 from tests import samples
 from tests.compare import rows
@@ -108,12 +111,26 @@ def test_lines_keep_their_numbers_when_files_are_split_among_tasks(spark, settin
     }
     samples.write_files(tmp_path, {**files, "empty.csv": [], "skipped.txt": ["no"]}, "\r\n")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"three\n"))
-    lines = text_tree.read_lines(spark, str(tmp_path), pattern="*.csv*")
+    (tmp_path / "old mac.csv").write_bytes(b"four\r\rfive")
+    tree = FileTree.below(spark, str(tmp_path), opens="contains(file_path, '.csv')")
+    lines = replace(tree, numbered=True).lines().dropna()
     assert lines.rdd.getNumPartitions() > 8
-    expected = samples.file_lines({**files, "packed.csv.gz": ["three"]})
-    assert rows(text_tree.number_lines(lines)) == sorted(line[:3] for line in expected)
-    listed = {path for (path,) in rows(text_tree.list_files(spark, str(tmp_path)))}
-    assert listed == {*files, "empty.csv", "skipped.txt", "packed.csv.gz"}
+    files |= {"packed.csv.gz": ["three"], "old mac.csv": ["four", "", "five"]}
+    assert rows(lines) == sorted(line[:3] for line in samples.file_lines(files))
+    listed = {path for (path,) in rows(tree.listing, "file_path")}
+    assert listed == {*files, "empty.csv", "skipped.txt"}
+
+
+def test_records_do_not_depend_on_how_files_are_dealt_to_tasks(spark, setting, tmp_path):
+    lines = ["", samples.HEADER, *(f"2025-01-06 08:00:00,{n},Stop,1,1" for n in range(100))]
+    folder = samples.write_files(tmp_path, {f"{number}.csv": lines for number in range(24)})
+    scanned = trip_files.scan(trip_files.trip_folder(spark, folder))
+    before = rows(scanned)
+    assert len(before) == 2400
+    for task_bytes in (701, 50_000):
+        setting("spark.sql.files.maxPartitionBytes", task_bytes)
+        assert rows(scanned) == before
+        assert rows(trip_files.scan(trip_files.trip_folder(spark, folder))) == before
 
 
 class TestKeyedTable:
@@ -176,3 +193,19 @@ def test_a_row_is_admitted_by_one_batch_only(spark, tmp_path):
     assert admit(1, 1, 2, 25) == [2, 25]
     assert admit(2, 12) == []
     assert admit(3) == []
+
+
+def test_admission_reads_only_its_own_cells_and_leaves_few_files(spark, tmp_path, monkeypatch):
+    seen = SeenRows(spark, str(tmp_path), "id BIGINT", "id DIV 100", F.expr("id DIV 10"), lanes=2)
+    plans, merge = [], KeyedTable.merge
+
+    def noting_the_plan(table, batch, fresh, combine):
+        plans.append(fresh._jdf.queryExecution().executedPlan().toString())
+        merge(table, batch, fresh, combine)
+
+    monkeypatch.setattr(KeyedTable, "merge", noting_the_plan)
+    for batch in range(5):
+        assert seen.admit(batch, spark.range(10 * batch + 10)).count() == 10
+    assert seen.admit(5, spark.range(21, 25)).isEmpty()
+    assert "GreaterThanOrEqual(cell,2), LessThanOrEqual(cell,2)" in plans[-1]
+    assert len(list(tmp_path.glob("rows/*/*.parquet"))) == 2

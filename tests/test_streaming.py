@@ -5,14 +5,22 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokecast.jobs import scoring
 from spokecast.models.boosting import BoostingSettings, DemandModel
 from spokecast.models.forecaster import Forecaster
 from spokecast.operators.features import FeatureState
 from spokecast.plans import demand_sql, ingest_sql, inputs, weather_sql
-from spokecast.sources import folders
-from spokecast.sources.tables import HOURLY_FORECASTS, TRIPS, WEATHER_READINGS
+from spokecast.sources import folders, upserts
+from spokecast.sources.tables import (
+    HOURLY_FORECASTS,
+    TRIPS,
+    WEATHER_READINGS,
+    literal_table,
+    write_table,
+)
+from spokecast.sources.upserts import KeyedTable
 from spokecast.streaming import forecasts, tables_sql, trips, weather
 from tests import samples
 from tests.compare import assert_matches_sql, assert_same_table, rows, run_sql
@@ -85,11 +93,39 @@ def test_station_rides_count_a_resent_ride_once(spark, rides, folder, awkward_di
     assert reasons == quality[["no_time", "no_station", "no_coordinates"]].sum().to_dict()
 
 
-def test_station_shares(rides, folder, awkward_dir):
+def test_old_shares_stay_readable_after_a_stop_in_mid_refresh(
+    rides, folder, awkward_dir, monkeypatch
+):
+    def write_half(table, path, *options):
+        if "/versions/" in path:
+            table = table.withColumn("share", F.raise_error("staged stop").cast("double"))
+        return write_table(table, path, *options)
+
     table = trips.live_station_shares(rides.stream, folder)
     assert rows(table.read()) == []
-    result = feed_with_a_stop(table, rides.land, stop=lambda: stop_at(trips, "write_table"))
-    assert_matches_sql(result, tables_sql.SHARES_BY_ID, awkward_dir)
+    rides.land(0)
+    table.catch_up()
+    before = rows(table.read())
+    rides.land(1)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="staged stop"):
+        patch.setattr(upserts, "write_table", write_half)
+        table.catch_up()
+    assert before and rows(table.read()) == before
+    table.catch_up()
+    assert_matches_sql(table.read(), tables_sql.SHARES_BY_ID, awkward_dir)
+
+
+def test_a_watched_folder_loses_no_file(spark, tmp_path, folder):
+    inbox = samples.write_untidy_files(tmp_path / "inbox")
+    table = trips.live_daily_rides_from_files(spark, inbox, folder)
+    with stop_at(KeyedTable, "add"):
+        table.catch_up()
+    samples.write_files(tmp_path / "inbox", {"_late.csv": samples.QUIRKY_FILES["b/repeats.csv"]})
+    for _ in range(2):
+        table.catch_up()
+        assert rows(table.read(), "rides") == [(len(samples.ODD_NAMES) + 2,)]
+    rejected = spark.read.parquet(f"{folder}/rejected")
+    assert rows(rejected, "file_path", "status") == samples.UNTIDY_SKIPPED
 
 
 def test_watched_files_count_however_old_they_are(spark, tmp_path, folder, awkward_dir):
@@ -105,7 +141,9 @@ def test_watched_files_count_however_old_they_are(spark, tmp_path, folder, awkwa
     result = feed_with_a_stop(trips.live_daily_rides_from_files(spark, str(inbox), folder), land)
     assert_matches_sql(result, tables_sql.FILE_DAILY_RIDES, awkward_dir)
     skipped = f"FROM ({ingest_sql.FILE_QUARANTINE}) WHERE status NOT IN ('ok', 'ignored')"
-    assert_matches_sql(spark.read.parquet(f"{folder}/rejected").drop("batch"), skipped, awkward_dir)
+    rejected = spark.read.parquet(f"{folder}/rejected").drop("batch")
+    assert_matches_sql(rejected.where("status <> 'ignored'"), skipped, awkward_dir)
+    assert rejected.where("status = 'ignored'").count() == 3
 
 
 def test_current_weather(spark, readings, folder, awkward_dir):
@@ -151,3 +189,24 @@ def test_run_scores_forget_half_counted_hours(spark, rides, folder, awkward_dir)
     log = HOURLY_FORECASTS.read(spark, awkward_dir)
     result = feed_with_a_stop(forecasts.live_run_scores(rides.stream, log, folder), rides.land)
     assert_matches_sql(result, tables_sql.RUN_SCORES, awkward_dir)
+
+
+def test_a_late_trip_rescores_only_the_runs_that_cover_its_hour(spark, rides, folder, monkeypatch):
+    days = {run: samples.at(f"2025-01-{run:02} 08:00") for run in range(1, 10)}
+    logged = [(run, run, "model", days[1], hour, 2.0) for run, hour in days.items()]
+    log = literal_table(spark, logged, HOURLY_FORECASTS.schema)
+    rescored, upsert = [], KeyedTable.upsert
+
+    def noting_the_runs(table, batch, scores):
+        rescored.append([run for (run,) in rows(scores, "run_id")])
+        upsert(table, batch, scores)
+
+    monkeypatch.setattr(KeyedTable, "upsert", noting_the_runs)
+    copies = []
+    for name, runs in (("all", days), ("late", [2, 9])):
+        samples.write_rows(rides.folder / name, TRIPS, [samples.trip(days[run]) for run in runs])
+        table = forecasts.live_run_scores(rides.stream, log, folder)
+        table.catch_up()
+        copies.append(set(os.listdir(f"{folder}/log")))
+    assert rescored == [list(days), [2, 9]] and copies[0] == copies[1]
+    assert rows(table.read().where("mae = 0"), "run_id") == [(2,), (9,)]

@@ -7,11 +7,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from spokecast.functions.clock import ISO_8601
 from spokecast.jobs import incremental_ingest, training
-from spokecast.jobs.incremental_ingest import IncrementalIngest
+from spokecast.jobs.incremental_ingest import IncrementalIngest, add_trip_folder
 from spokecast.jobs.trip_ingest import IngestReport, check_trip_files, ingest_trip_folder
 from spokecast.operators import allocation, trip_files
 from spokecast.operators.stations import PROFILE_COLUMNS
+from spokecast.operators.trip_files import TripFormat
+from spokecast.sources.line_table import LineTable
 from spokecast.sources.tables import literal_table
 from spokecast.sources.upserts import KeyedTable
 from tests import samples
@@ -22,7 +25,7 @@ from tests.samples import TRIP_FILE_TOTALS, TRIP_FILES, at, on
 
 def test_each_faulty_file_gets_the_first_status_that_applies(spark, tmp_path):
     lines = samples.lines_table(spark, {**samples.FAULTY_FILES, **samples.QUIRKY_FILES})
-    statuses = check_trip_files(lines, str(tmp_path))
+    statuses = check_trip_files(LineTable(lines), str(tmp_path))
     skipped = [
         ("a/.hidden.csv", "ignored", None, 2),
         ("a/2025-untimed.csv", "no_valid_rows", None, 2),
@@ -44,7 +47,8 @@ def test_each_faulty_file_gets_the_first_status_that_applies(spark, tmp_path):
 
 def test_columns_resolve_by_name_and_values_stay_as_written(spark):
     path = "b/202503 quoted.csv"
-    scanned = trip_files.scan(samples.lines_table(spark, {path: samples.QUIRKY_FILES[path]}))
+    lines = samples.lines_table(spark, {path: samples.QUIRKY_FILES[path]})
+    scanned = trip_files.scan(LineTable(lines))
     by_line = {row[1]: row[2:] for row in rows(scanned)}
     assert sorted(by_line) == [3, 4, 5, 7, 8, 9, 10, 11]
     assert by_line[3] == ("2025-03-09 02:30:00", "7", 'Seven, "Old" Gate', "40.7", "-74.0")
@@ -55,7 +59,7 @@ def test_columns_resolve_by_name_and_values_stay_as_written(spark):
 
 
 def test_other_aliases_read_other_files(spark):
-    lines = samples.lines_table(spark, {"x.csv": ["l'arrêt,départ", "7,noon"]})
+    lines = LineTable(samples.lines_table(spark, {"x.csv": ["l'arrêt,départ", "7,noon"]}))
     scanned = trip_files.scan(lines, {"started_at": ["départ"], "stop": ["stop", "l'arrêt"]})
     assert rows(scanned, "started_at", "stop") == [("noon", "7")]
 
@@ -126,6 +130,42 @@ def test_a_rerun_on_an_empty_folder_empties_the_output(spark, tmp_path):
     assert result.report == IngestReport(0, 0, 0, 0)
 
 
+def test_no_name_hides_a_file_and_no_unreadable_file_stops_the_job(spark, setting, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", 3000)
+    input_dir = samples.write_untidy_files(tmp_path / "raw 5%")
+    result = ingest_trip_folder(spark, input_dir, f"{tmp_path}/out")
+    assert rows(result.hourly_totals) == [(on("2025-03-09"), 2, len(samples.ODD_NAMES))]
+    assert rows(result.skipped_files, "file_path", "status") == samples.UNTIDY_SKIPPED
+    assert result.report.files_found == len(samples.ODD_NAMES) + 3
+
+
+def test_a_file_that_vanishes_after_the_listing_is_unreadable(spark, tmp_path):
+    files = trip_files.trip_folder(spark, samples.write_files(tmp_path / "raw", TRIP_FILES))
+    records = trip_files.scan(files)
+    (tmp_path / "raw/old/201409.csv").unlink()
+    statuses = dict(rows(check_trip_files(files, f"{tmp_path}/out"), "file_path", "status"))
+    assert (statuses["old/201409.csv"], statuses["new/202501.csv"]) == ("unreadable", "ok")
+    with pytest.raises(Exception, match="201409.csv passed its check"):
+        records.collect()
+
+
+def test_a_repaired_file_is_taken_in_once_and_no_counted_file_is_read_again(spark, tmp_path):
+    raw, store = tmp_path / "raw", f"{tmp_path}/store"
+
+    def add():
+        states = add_trip_folder(spark, str(raw), store, TripFormat(time_formats=[ISO_8601]))
+        (total,) = rows(IncrementalIngest(spark, store).totals(), "total")
+        assert total == rows(states.selectExpr("sum(rides)"))[0]
+        return *total, rows(spark.read.parquet(f"{store}/skipped_files"), "file_path", "status")
+
+    samples.write_untidy_files(raw)
+    assert add() == (len(samples.ODD_NAMES), samples.UNTIDY_SKIPPED)
+    with_t = [samples.HEADER, *["2025-03-09T02:30:00.5,7,Seven,40.7,-74.0"] * 2]
+    samples.write_files(raw, {"bad end.csv": with_t})
+    (raw / "_x.csv").write_bytes(b"\xff")
+    assert add() == add() == (len(samples.ODD_NAMES) + 2, samples.UNTIDY_SKIPPED[1:])
+
+
 def test_instalments_read_each_path_once(spark, tmp_path):
     ingest = IncrementalIngest(spark, f"{tmp_path}/store")
     input_dir = samples.write_files(tmp_path / "raw", TRIP_FILES)
