@@ -10,7 +10,7 @@ import hmac
 import random
 import re
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from spokecast.llm import person_names
@@ -176,7 +176,7 @@ RULES = (
 CUES = (*(rule.cue for rule in RULES), person_names.NAME_CUE)
 
 
-def find_mentions(text: str, cued: tuple[bool, ...]) -> list[tuple[int, int, str, str]]:
+def find_mentions(text: str, cued: Sequence[bool]) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and identity of disjoint mentions. ``cued`` says which ``CUES`` occur."""
     taken, mentions = bytearray(len(text)), []
     for start, end, kind in _candidates(text, cued):
@@ -186,7 +186,7 @@ def find_mentions(text: str, cued: tuple[bool, ...]) -> list[tuple[int, int, str
     return mentions
 
 
-def _candidates(text: str, cued: tuple[bool, ...]) -> Iterator[tuple[int, int, str]]:
+def _candidates(text: str, cued: Sequence[bool]) -> Iterator[tuple[int, int, str]]:
     for rule, is_cued in zip(RULES, cued, strict=False):
         for match in re.finditer(rule.pattern, text) if is_cued else ():
             if rule.check(KINDS[rule.kind].identify(match[match.lastindex])):

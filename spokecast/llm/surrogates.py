@@ -4,26 +4,28 @@ All mentions of one entity get one surrogate, whatever their format or document.
 follows from the entity and a secret key. It is then checked against all other surrogates and all
 real values of its kind in the corpus, and drawn again until it equals none. So different entities
 stay different, and nobody receives somebody else's address or number.
+
+Only the documents with a mention are stored and joined to their surrogates. The others pass
+through a second scan, and are never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from spokecast.llm import entities
 from spokecast.llm.corpus import ROW_KEY, keyed, store, text_function
-from spokecast.operators.frames import summarize
+from spokecast.operators.frames import summarize, with_costly_column
 
-_MENTION_COLUMNS = [*ROW_KEY, "start", "end", "kind", "identity"]
-_MENTION_SCHEMA = (
-    "doc_key BIGINT, text_key BIGINT, start BIGINT, end BIGINT, kind STRING, identity STRING"
+_MENTION = pa.struct(
+    {"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "identity": pa.string()}
 )
 
 
@@ -36,21 +38,28 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
 
     Real values are stored in the shared folder while the application runs.
     """
-    mentions = find_personal_data(documents)
-    resolved = mentions.join(assign_surrogates(mentions, key), ["kind", "identity"])
+    rows = keyed(documents, F.struct("*").alias("row"))
+    searched = with_costly_column(rows, "mentions", find_personal_data("row.text"))
+    affected = store(searched.where("size(mentions) > 0"))
+    mentions = affected.select(*ROW_KEY, F.inline("mentions"))
     edits = summarize(
-        resolved, ROW_KEY, edits="sort_array(collect_set(struct(start, end, kind, surrogate)))"
+        mentions.join(assign_surrogates(mentions, key), ["kind", "identity"]),
+        ROW_KEY,
+        edits="sort_array(collect_set(struct(start, end, kind, surrogate)))",
     )
-    rows = keyed(documents, F.struct("*").alias("row")).join(store(edits), ROW_KEY, "left")
     text = text_function(_rewrite, "BINARY")("row.text", "edits").cast("string")
-    replaced = F.expr("transform(coalesce(edits, array()), e -> struct(e.start, e.end, e.kind))")
-    row = F.col("row").withField("text", text).withField("replacements", replaced)
-    return rows.select(row.alias("row")).select("row.*")
+    rewritten = affected.join(store(edits).hint("merge"), ROW_KEY).select(
+        F.col("row").withField("text", text), "mentions"
+    )
+    untouched = searched.where("size(mentions) = 0").select("row", "mentions")
+    replacements = F.expr("transform(sort_array(mentions), m -> struct(m.start, m.end, m.kind))")
+    row = F.col("row").withField("replacements", replacements)
+    return untouched.union(rewritten).select(row.alias("row")).select("row.*")
 
 
-def find_personal_data(documents: DataFrame) -> DataFrame:
-    """One row per mention: the row's key, ``start``, ``end``, ``kind`` and ``identity``."""
-    return store(keyed(documents, "text").mapInArrow(_detect, _MENTION_SCHEMA))
+def find_personal_data(text: Column | str) -> Column:
+    """The ``start``, ``end``, ``kind`` and ``identity`` of every mention in a text."""
+    return F.arrow_udf(_detect, from_arrow_type(pa.list_(_MENTION)))(text)
 
 
 def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
@@ -83,18 +92,13 @@ def _decode(text: pa.Scalar) -> str:
     return text.as_buffer().to_pybytes().decode(errors="surrogateescape")
 
 
-def _detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        batch = batch.filter(pc.match_substring_regex(batch["text"], "|".join(entities.CUES)))
-        cues = [pc.match_substring_regex(batch["text"], cue).to_pylist() for cue in entities.CUES]
-        keys = zip(*(batch[name].to_pylist() for name in ROW_KEY), strict=True)
-        found = [
-            (*key, *mention)
-            for key, text, cued in zip(keys, batch["text"], zip(*cues, strict=True), strict=True)
-            for mention in entities.find_mentions(_decode(text), cued)
-        ]
-        if found:
-            yield pa.record_batch(list(zip(*found, strict=True)), _MENTION_COLUMNS)
+def _detect(texts: pa.Array) -> pa.Array:
+    rows = pc.indices_nonzero(pc.match_substring_regex(texts, "|".join(entities.CUES)))
+    likely, found = texts.take(rows), [[] for _ in range(len(texts))]
+    cues = [pc.match_substring_regex(likely, cue).to_pylist() for cue in entities.CUES]
+    for row, text, *cued in zip(rows.to_pylist(), likely, *cues, strict=True):
+        found[row] = entities.find_mentions(_decode(text), cued)
+    return pa.array(found, pa.list_(_MENTION))
 
 
 def _propose(key: bytes, kinds: pa.Array, identities: pa.Array, attempt: int) -> pa.Array:
@@ -103,12 +107,12 @@ def _propose(key: bytes, kinds: pa.Array, identities: pa.Array, attempt: int) ->
 
 
 def _rewrite(texts: pa.Array, edits: pa.Array) -> pa.Array:
-    rewritten = texts.cast(pa.binary()).to_pylist()
-    for row in pc.indices_nonzero(edits.is_valid()).to_pylist():
-        text, parts, done = _decode(texts[row]), [], 0
-        for edit in edits[row].as_py():
+    rewritten = []
+    for text, own_edits in zip(map(_decode, texts), edits.to_pylist(), strict=True):
+        parts, done = [], 0
+        for edit in own_edits:
             mention, render = text[edit["start"] : edit["end"]], entities.KINDS[edit["kind"]].render
             parts += [text[done : edit["start"]], render(mention, edit["surrogate"])]
             done = edit["end"]
-        rewritten[row] = "".join([*parts, text[done:]]).encode(errors="surrogateescape")
+        rewritten.append("".join([*parts, text[done:]]).encode(errors="surrogateescape"))
     return pa.array(rewritten, pa.binary())
