@@ -36,6 +36,15 @@ def changes(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def string_changes(strings: np.ndarray) -> np.ndarray:
+    """Like :func:`changes` for fixed-width byte strings, which Arrow compares much faster."""
+    kind = pa.binary(strings.itemsize)
+    values = pa.Array.from_buffers(kind, len(strings), [None, pa.py_buffer(strings)])
+    differs = np.ones(len(strings), bool)
+    differs[1:] = pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
+    return differs
+
+
 def true_runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, start and end of the maximal runs of set flags. No run crosses a row's offset."""
     joined = np.zeros(len(flags) + 1, bool)

@@ -36,7 +36,7 @@ from spokecast.operators.frames import summarize
 _PIECE_KEY = [*ROW_KEY, "offset"]
 _PIECE_SCHEMA = "doc_key BIGINT, text_key BIGINT, offset BIGINT"
 _STRIDE = 1 << 15
-_BUCKET_SUFFIXES = 1 << 14
+_BUCKET_SUFFIXES = 1 << 15
 
 
 def remove_repeats(
@@ -223,7 +223,8 @@ def _earliest_windows(text: np.ndarray, starts: np.ndarray, length: int) -> np.n
     is_earliest, unfinished = np.zeros(len(text), bool), starts[:0]
     for bucket in SuffixSorter(text).sorted_buckets(starts, _BUCKET_SUFFIXES):
         suffixes = np.concatenate([unfinished, bucket])
-        leftmost = np.minimum.reduceat(suffixes, np.flatnonzero(arrays.changes(windows[suffixes])))
+        runs = np.flatnonzero(arrays.string_changes(windows[suffixes]))
+        leftmost = np.minimum.reduceat(suffixes, runs)
         is_earliest[leftmost[:-1]] = True
         unfinished = leftmost[-1:]
     is_earliest[unfinished] = True

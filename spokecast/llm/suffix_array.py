@@ -23,6 +23,16 @@ _IN_COVER = np.isin(np.arange(PERIOD), COVER)
 _PLACE_IN_COVER = np.cumsum(_IN_COVER) - 1
 _LANDS_IN_COVER = _IN_COVER[np.add.outer(np.arange(PERIOD), np.arange(PERIOD)) % PERIOD]
 _COMMON_SHIFT = (_LANDS_IN_COVER[:, None] & _LANDS_IN_COVER[None]).argmax(axis=2)
+_HEAD_FACTORS = arrays.scramble(np.arange(1, PERIOD // 8 + 1, dtype=np.uint64)) | 1
+
+
+def _sample_index(positions: np.ndarray) -> np.ndarray:
+    """The number of a sampled position among all sampled ones."""
+    return positions // PERIOD * len(COVER) + _PLACE_IN_COVER[positions & (PERIOD - 1)]
+
+
+# By the remainders of two positions: the sample that the first one reaches, from its period on.
+_REACHED = _sample_index(np.arange(PERIOD)[:, None] + _COMMON_SHIFT).ravel()
 
 
 def _tied(opens_group: np.ndarray) -> np.ndarray:
@@ -30,15 +40,31 @@ def _tied(opens_group: np.ndarray) -> np.ndarray:
     return ~(opens_group & np.append(opens_group[1:], True))
 
 
+def _rough_order(keys: np.ndarray) -> np.ndarray:
+    """The order by the high halves of 64-bit keys, which a plain sort finds faster than argsort."""
+    numbered = keys >> 32 << 32 | np.arange(len(keys), dtype=np.uint64)
+    return np.sort(numbered).view(np.int64) & (2**32 - 1)
+
+
+def _string_order(heads: np.ndarray) -> np.ndarray:
+    """Sort by the first eight bytes as numbers, and as strings only where those are equal."""
+    leading = heads.view(">u8")[:: PERIOD // 8].astype(np.uint64)
+    order = np.argsort(leading)
+    tied = np.flatnonzero(_tied(arrays.changes(leading[order])))
+    order[tied] = order[tied][np.argsort(heads.take(order[tied]), kind="stable")]
+    return order
+
+
 class SuffixSorter:
     """Sorts suffixes of one byte string. A suffix precedes those that it is a prefix of."""
 
     def __init__(self, text: np.ndarray) -> None:
         padded = np.pad(text, (0, PERIOD))
-        self._size = len(text)
+        self._text, self._size = text, len(text)
         self._heads = arrays.byte_strings(padded, f"S{PERIOD}")
         self._eights = arrays.byte_strings(padded, ">u8")
-        self._ranks = np.zeros((self._size // PERIOD + 1) * len(COVER), np.int32)
+        # Past the end the ranks stay negative and fall, which puts shorter suffixes first.
+        self._ranks = -1 - np.arange((self._size // PERIOD + 2) * len(COVER), dtype=np.int32)
         self._random = np.random.default_rng(0)
         self._rank_sample()
 
@@ -52,7 +78,7 @@ class SuffixSorter:
                 continue
             sample = self._sort(self._random.choice(bucket, min(len(bucket), 31), replace=False))
             before = self._precede(bucket, sample[len(sample) // 2])
-            pending += [bucket[~before], bucket[before]]
+            pending += [bucket.compress(~before), bucket.compress(before)]
 
     def _rank_sample(self) -> None:
         """Rank the sampled suffixes by prefix doubling; a whole period on, they are sampled too."""
@@ -61,30 +87,25 @@ class SuffixSorter:
         slots, depth = np.arange(len(order)), PERIOD
         while len(order):
             ranks = np.maximum.accumulate(np.where(opens_group, slots, 0))
-            self._ranks[self._sample_index(order)] = ranks
+            self._ranks[_sample_index(order)] = ranks
             tied = _tied(opens_group)
             order, slots = order[tied], slots[tied]
-            keys = (ranks[tied] << 33) + self._rank_at(order + depth)
+            onward = self._ranks.take(_sample_index(order + depth), mode="clip")
+            keys = (ranks[tied] << 33) + np.where(order + depth < self._size, onward, -order)
             by_key = np.argsort(keys)
             order, opens_group, depth = order[by_key], arrays.changes(keys[by_key]), 2 * depth
 
-    @staticmethod
-    def _sample_index(positions: np.ndarray) -> np.ndarray:
-        return positions // PERIOD * len(COVER) + _PLACE_IN_COVER[positions & (PERIOD - 1)]
-
-    def _rank_at(self, positions: np.ndarray) -> np.ndarray:
-        """Ranks of sampled suffixes. Past the end they fall, which puts shorter suffixes first."""
-        stored = self._ranks.take(self._sample_index(positions), mode="clip")
-        return np.where(positions < self._size, stored, self._size - 1 - positions)
-
     def _compare_tied(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """-1, 0 or 1 for suffixes that agree on their first period."""
-        shift = _COMMON_SHIFT[left & (PERIOD - 1), right & (PERIOD - 1)]
-        return np.sign(self._rank_at(left + shift) - self._rank_at(right + shift))
+        ours, theirs = left & (PERIOD - 1), right & (PERIOD - 1)
+        left = left // PERIOD * len(COVER) + _REACHED[ours * PERIOD + theirs]
+        right = right // PERIOD * len(COVER) + _REACHED[theirs * PERIOD + ours]
+        return np.sign(self._ranks[left] - self._ranks[right])
 
     def _precede(self, starts: np.ndarray, splitter: np.ndarray) -> np.ndarray:
         """Which suffixes sort before the splitter."""
-        before, undecided = np.zeros(len(starts), bool), np.arange(len(starts))
+        ours, its = self._text[starts], self._text[splitter]
+        before, undecided = ours < its, np.flatnonzero(ours == its)
         for depth in range(0, PERIOD, 8):
             ours, its = self._eights[starts[undecided] + depth], self._eights[splitter + depth]
             before[undecided] = ours < its
@@ -93,17 +114,28 @@ class SuffixSorter:
         return before
 
     def _sort_heads(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Suffixes in order of their first period, and where that changes."""
+        """Suffixes in order of their first period, and where that changes.
+
+        Comparing equal heads is what costs, so a hash first gathers them into runs, and only one
+        head of each run is sorted. A collision merely leaves more runs.
+        """
         heads = self._heads[starts]
-        by_head = np.argsort(heads)
-        return starts[by_head], arrays.changes(heads[by_head])
+        by_hash = _rough_order(heads.view(np.uint64).reshape(-1, PERIOD // 8) @ _HEAD_FACTORS)
+        starts, heads = starts[by_hash], heads.take(by_hash)
+        firsts = np.flatnonzero(arrays.string_changes(heads))
+        heads = heads.take(firsts)
+        by_head = _string_order(heads)
+        sizes = np.diff(firsts, append=len(starts))[by_head]
+        opens_group = np.zeros(len(starts), bool)
+        opens_group[arrays.offsets_of(sizes)[:-1]] = arrays.string_changes(heads.take(by_head))
+        return starts[arrays.ranges(firsts[by_head], sizes)], opens_group
 
     def _sort(self, starts: np.ndarray) -> np.ndarray:
         """Sort by the first period, then quicksort all groups of ties at once by sample ranks."""
         order, opens_group = self._sort_heads(starts)
         slots = np.arange(len(order))
         while (tied := _tied(opens_group)).any():
-            slots, opens_group = slots[tied], opens_group[tied]
+            slots, opens_group = slots.compress(tied), opens_group.compress(tied)
             members, firsts = order[slots], np.flatnonzero(opens_group)
             sizes = np.diff(firsts, append=len(slots))
             pivots = np.repeat(members[firsts + self._random.integers(sizes)], sizes)
