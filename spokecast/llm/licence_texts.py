@@ -1,4 +1,4 @@
-"""The built-in catalogue: short licences, standard headers and one-line notices, by SPDX id."""
+"""The built-in catalogue: licences, standard headers and one-line notices, by SPDX id."""
 
 from __future__ import annotations
 
@@ -82,6 +82,23 @@ FULL_TEXTS = {
     "Apache-2.0": APACHE_HEADER,
     "MPL-2.0": MOZILLA_HEADER,
 }
+# What ``licences.catalogue_of`` gives for the published texts of the long licences. These must be
+# computed again whenever the canonical form changes.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+    "Artistic-1.0-Perl": "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c",
+    "CC0-1.0": "2fcc0a733ca86eb3d1d620d7edf798a1d8fb5566e70adccc61d5e430c420b60f",
+    "GFDL-1.2": "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9",
+    "GFDL-1.3": "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103",
+    "GPL-1.0": "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8",
+    "GPL-2.0": "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+    "GPL-3.0": "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e",
+    "LGPL-2.0": "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+    "LGPL-2.1": "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+    "LGPL-3.0": "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",
+    "MPL-1.1": "53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3",
+    "MPL-2.0": "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d",
+}
 
 # What notices call a licence: names without a version, then families with their versions.
 PLAIN_NAMES = {

@@ -52,8 +52,14 @@ def _digest(lines: Column) -> Column:
     return F.sha2(F.replace(lines, F.lit("\n"), F.lit("")), 256)
 
 
+def catalogue_of(texts: DataFrame) -> DataFrame:
+    """``licence, digest`` for rows of ``licence, text``. Those without either are left out."""
+    digests = texts.select("licence", _digest(canonical_lines(F.col("text"))).alias("digest"))
+    return digests.where("licence IS NOT NULL AND digest <> sha2('', 256)")
+
+
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
-    """``licence, text`` for the texts and notices of :mod:`~spokecast.llm.licence_texts`."""
+    """The catalogue of the licences and notices in :mod:`~spokecast.llm.licence_texts`."""
 
     def table(rows: Iterable[tuple[str, str]]) -> DataFrame:
         values = ", ".join(f"({sql_string(licence)}, {sql_string(text)})" for licence, text in rows)
@@ -62,14 +68,15 @@ def builtin_catalogue(spark: SparkSession) -> DataFrame:
     opening = F.expr(f"explode({sql_strings(licence_texts.notice_openings())})")
     named = table(licence_texts.names()).withColumn("opening", opening)
     notices = named.selectExpr("licence", "concat(opening, ' ', text) AS text")
-    return table(licence_texts.texts()).union(notices)
+    short = catalogue_of(table(licence_texts.texts()).union(notices))
+    return short.union(table(licence_texts.LONG_TEXT_DIGESTS.items()))
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """``licence, text`` from a folder of ``<licence>.txt`` files, such as the SPDX list."""
+    """The catalogue of a folder of ``<licence>.txt`` files, such as the SPDX list."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
     licence = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
-    return files.select(licence.alias("licence"), F.col("value").alias("text"))
+    return catalogue_of(files.select(licence.alias("licence"), F.col("value").alias("text")))
 
 
 def scan_licences(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -79,10 +86,7 @@ def scan_licences(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
     ``notices`` lists, sorted, every licence that the text, a paragraph or a line equals. A null
     text is empty, and an empty text matches nothing. Rows equal in id and text give one row.
     """
-    digests = catalogue.select("licence", _digest(canonical_lines(F.col("text"))).alias("digest"))
-    usable = digests.where("licence IS NOT NULL AND digest <> sha2('', 256)")
-    known = broadcast_if_small(usable.distinct())
-
+    known = broadcast_if_small(catalogue.select("licence", "digest").distinct())
     canonical = canonical_lines(F.coalesce("text", F.lit("")))
     texts = with_costly_column(keyed(documents, "doc_id", "text"), "lines", canonical)
     paragraphs = F.expr(r"IF(contains(lines, '\n\n'), split(lines, '\n\n'), array())")

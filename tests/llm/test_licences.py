@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 import textwrap
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +16,7 @@ from tests.compare import rows
 from tests.llm.corpora import documents, odd_rows, prose
 
 BSD = FULL_TEXTS["BSD-3-Clause"]
+PUBLISHED_TEXTS = Path("/usr/share/common-licenses")
 RESERVED = "LicenseRef-All-Rights-Reserved"
 # Each text, the licence that all of it is, and the licences that it carries.
 CASES = [
@@ -52,6 +54,14 @@ def test_odd_rows_match_nothing(scan):
     assert wordless == {hashlib.sha256().hexdigest()}
 
 
+def test_long_licences_are_known_by_their_digests(spark):
+    if not PUBLISHED_TEXTS.is_dir():
+        pytest.skip("this system keeps no licence texts")
+    texts = [f"© 2020 Nobody\n{file.read_text().upper()}" for file in PUBLISHED_TEXTS.iterdir()]
+    scan = scan_licences(documents(spark, enumerate(texts)), builtin_catalogue(spark))
+    assert {licence for (licence,) in rows(scan, "licence")} >= {"Apache-2.0", "GPL-3.0", "MPL-2.0"}
+
+
 def test_no_python_runs_in_the_scan(scan):
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "HashJoin" in plan and not re.search("Python|Pandas|Arrow", plan)
