@@ -16,9 +16,10 @@ def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 
 def uri(spark: SparkSession, path: str) -> str:
-    """A path as the absolute URI under which Arrow's file systems find it."""
+    """The URI under which Arrow's file systems find a path, behind any Hadoop mount table."""
     system, location = resolve(spark, path)
-    return re.sub(r"^s3[an]:", "s3:", system.makeQualified(location).toUri().toASCIIString())
+    qualify = system.resolvePath if system.exists(location) else system.makeQualified
+    return re.sub(r"^s3[an]:", "s3:", qualify(location).toUri().toASCIIString())
 
 
 def exists(spark: SparkSession, path: str) -> bool:

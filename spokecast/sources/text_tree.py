@@ -12,6 +12,7 @@ without one, of a file that gave no lines.
 from __future__ import annotations
 
 import io
+import os
 import sys
 import time
 from collections.abc import Callable, Iterator
@@ -129,7 +130,7 @@ def _walk(
         waiting = [(path, 1) for path in batch["file_path"].filter(pc.invert(is_file)).to_pylist()]
         while waiting:
             (folder, level), found = waiting.pop(), []
-            for entry in system.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"))):
+            for entry in _entries(system, f"{base}/{folder}".rstrip("/")):
                 path = f"{folder}/{entry.base_name}".lstrip("/")
                 if entry.type != fs.FileType.Directory:
                     found.append({"file_path": path, "size": entry.size or 0})
@@ -140,6 +141,13 @@ def _walk(
             yield pa.RecordBatch.from_pylist(found, batch.schema)
 
 
+def _entries(system: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
+    """What lies directly in a folder. Arrow's own listing would leave out broken links."""
+    if isinstance(system, fs.LocalFileSystem):
+        return system.get_file_info([f"{folder}/{name}" for name in os.listdir(folder)])
+    return system.get_file_info(fs.FileSelector(folder))
+
+
 def _read_ranges(
     batches: Iterator[pa.RecordBatch], root: str, head_only: bool
 ) -> Iterator[pa.RecordBatch]:

@@ -81,7 +81,7 @@ def _with_few_state_stores(stream: DataFrame) -> DataFrame:
     """
     spark, session = stream.sparkSession, stream.sparkSession.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        session._jconf.setConfString(name, value)
     partitions = min(int(spark.conf.get(_PARTITIONS_SETTING)), _STATE_STORES)
     session.conf.set(_PARTITIONS_SETTING, partitions)
     view = f"stream_{uuid.uuid4().hex}"

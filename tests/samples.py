@@ -111,6 +111,7 @@ ODD_NAMES = ("x.csv", "_x.csv", "_dir/x.csv", "a/b/.c/_d/x.csv", "2025-01-06T08:
 UNTIDY_SKIPPED = [
     ("bad end.csv", "unreadable"),
     ("bad start.csv", "unreadable"),
+    ("broken link.csv", "unreadable"),
     ("not text.zip", "ignored"),
     ("zero.csv", "empty"),
 ]
@@ -162,6 +163,7 @@ def write_untidy_files(folder: Path) -> str:
     sound = "\n".join([HEADER, *[_RECORD] * 300]).encode()
     (folder / "bad end.csv").write_bytes(sound + b"\n\xff")
     (folder / "bad start.csv").write_bytes(b"\xff" + sound)
+    (folder / "broken link.csv").symlink_to("nowhere")
     (folder / "not text.zip").write_bytes(b"\xff")
     return str(folder)
 

@@ -209,3 +209,10 @@ def test_admission_reads_only_its_own_cells_and_leaves_few_files(spark, tmp_path
     assert seen.admit(5, spark.range(21, 25)).isEmpty()
     assert "GreaterThanOrEqual(cell,2), LessThanOrEqual(cell,2)" in plans[-1]
     assert len(list(tmp_path.glob("rows/*/*.parquet"))) == 2
+
+
+def test_a_folder_behind_a_mount_table_is_read(spark, tmp_path):
+    folder = samples.write_files(tmp_path / "été", {"a/x.csv": ["one"]})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.trips.link./raw", f"file://{folder}")
+    lines = FileTree.below(spark, "viewfs://trips/raw").lines().dropna()
+    assert rows(lines) == [("a/x.csv", 0, "one")]

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from spokecast.models import clusters
 from spokecast.models.clusters import cluster_weeks
 from spokecast.models.exposure import fit_exposure
 from spokecast.operators import stations
@@ -112,3 +113,10 @@ class TestClusters:
 
     def test_no_stations_give_no_clusters(self, spark):
         assert rows(cluster_weeks(literal_table(spark, [], WEEKS_SCHEMA))) == []
+
+
+def test_clustering_that_cannot_settle_fails(spark, monkeypatch):
+    turns = iter([[[0.0, 1.0]], [[1.0, 0.0]]])
+    monkeypatch.setattr(clusters, "_weighted_means", lambda _: next(turns))
+    with pytest.raises(ArithmeticError, match="from settling"):
+        cluster_weeks(literal_table(spark, [("1", [5, 0])], WEEKS_SCHEMA), clusters=1)

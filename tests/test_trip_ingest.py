@@ -136,7 +136,7 @@ def test_no_name_hides_a_file_and_no_unreadable_file_stops_the_job(spark, settin
     result = ingest_trip_folder(spark, input_dir, f"{tmp_path}/out")
     assert rows(result.hourly_totals) == [(on("2025-03-09"), 2, len(samples.ODD_NAMES))]
     assert rows(result.skipped_files, "file_path", "status") == samples.UNTIDY_SKIPPED
-    assert result.report.files_found == len(samples.ODD_NAMES) + 3
+    assert result.report.files_found == len(samples.ODD_NAMES) + 4
 
 
 def test_a_file_that_vanishes_after_the_listing_is_unreadable(spark, tmp_path):
