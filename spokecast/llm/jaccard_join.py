@@ -186,7 +186,9 @@ def _search_tiles(documents: DataFrame, texts: DataFrame, settings: JoinSettings
         "paths",
         "text",
     )
-    reports = dealt.groupBy("low", "high").applyInArrow(
+    # Tiles differ widely in size. Ranges give tasks equal rows, where hashing piles up large tiles.
+    tiles = dealt.repartitionByRange("low", "high").groupBy("low", "high")
+    reports = tiles.applyInArrow(
         lambda tile: _report_links(tile, *_tile_links(tile, settings)),
         "text_no BIGINT, root BIGINT, links BIGINT, best DOUBLE",
     )
