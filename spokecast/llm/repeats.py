@@ -12,7 +12,8 @@ can hold the array of a corpus, so suffixes are dealt to blocks in which all suc
 4. An anchor with too many segments is dealt over several blocks. Each passes its earliest
    windows on to a further pass, whose longer anchors tell them apart.
 
-Hashes only choose where a suffix goes. Whether it repeats is always decided on its bytes.
+Anchors only choose where a suffix goes; whether it repeats is decided on its bytes. Of a group of
+exact copies only the first is sorted, since every window of the others has started in it.
 """
 
 from __future__ import annotations
@@ -70,17 +71,32 @@ def remove_repeats(
 
 def _repeated_spans(pieces: DataFrame, length: int, block_bytes: int) -> DataFrame:
     """Byte spans, from ``offset`` to ``end``, that together cover all repeated windows."""
-    found = []
+    copies = _later_copies(pieces, length)
+    found = [copies]
     for anchor_length in chain([length // 3 or 1, 5 * length // 6 or 1], repeat(length)):
-        verdicts = _sort_pass(pieces, length, anchor_length, block_bytes)
-        found.append(verdicts.where("is_repeat"))
-        pieces = verdicts.where("NOT is_repeat").select(*_PIECE_KEY, "data")
+        findings = _sort_pass(pieces, length, anchor_length, block_bytes, leave_out=copies)
+        found.append(findings.where("is_repeat").select(*copies.columns))
+        pieces = findings.where("NOT is_repeat").select(*_PIECE_KEY, "data")
         if pieces.isEmpty():
             break
     return reduce(DataFrame.unionByName, found)
 
 
-def _sort_pass(pieces: DataFrame, length: int, anchor_length: int, block_bytes: int) -> DataFrame:
+def _later_copies(texts: DataFrame, length: int) -> DataFrame:
+    """A span over all of each text that has a window and equals an earlier text."""
+    digests = store(
+        texts.where(F.length("data") >= length).selectExpr(
+            *_PIECE_KEY, "CAST(length(data) AS BIGINT) AS end", "unhex(sha2(data, 256)) AS digest"
+        )
+    )
+    groups = summarize(digests, ["digest"], first="min(doc_key)", last="max(doc_key)")
+    later = digests.join(store(groups.where("first < last")), "digest").where("doc_key > first")
+    return store(later.select(*_PIECE_KEY, "end"))
+
+
+def _sort_pass(
+    pieces: DataFrame, length: int, anchor_length: int, block_bytes: int, leave_out: DataFrame
+) -> DataFrame:
     """Spans of repeated windows, and pieces that hold the windows which are still undecided."""
     segments = pieces.mapInArrow(
         partial(_find_segments, length=length, anchor_length=anchor_length),
@@ -94,25 +110,20 @@ def _sort_pass(pieces: DataFrame, length: int, anchor_length: int, block_bytes:
     )
     routed = segments.drop("occurrences").join(store(anchors.where("is_shared")), "anchor")
     route = "xxhash64(anchor, pmod(xxhash64(doc_key, text_key, offset + start), parts))"
-    wanted = store(
-        summarize(
-            routed,
-            _PIECE_KEY,
-            segments=f"collect_set(struct(start, size, {route} AS route, parts > 1 AS is_split))",
-            size="sum(size)",
-        )
-    )
+    listed = f"collect_set(struct(start, size, {route} AS route, parts > 1 AS is_split))"
+    by_piece = summarize(routed, _PIECE_KEY, segments=listed, size="sum(size)")
+    wanted = store(by_piece.join(leave_out, _PIECE_KEY, "left_anti"))
     blocks = math.ceil((wanted.agg(F.sum("size")).first()[0] or 1) / block_bytes)
     texts = pieces.join(wanted.drop("size"), _PIECE_KEY).dropDuplicates(_PIECE_KEY)
     dealt = texts.mapInArrow(
         partial(_copy_segments, blocks=blocks),
         f"{_PIECE_SCHEMA}, data BINARY, block BIGINT, is_split BOOLEAN",
     )
-    verdicts = dealt.groupBy("block").applyInArrow(
+    findings = dealt.groupBy("block").applyInArrow(
         lambda block: _judge_block(block, length),
         f"{_PIECE_SCHEMA}, end BIGINT, is_repeat BOOLEAN, data BINARY",
     )
-    return store(verdicts)
+    return store(findings)
 
 
 def _piece_keys(pieces: pa.RecordBatch, rows: np.ndarray, shift: np.ndarray | int = 0) -> dict:

@@ -73,6 +73,8 @@ def test_passages_overlaps_and_odd_rows(spark):
         (12, f"<{digits[100:200]}>"),
         (13, digits[200:250]),
         (14, digits[250:]),
+        *[(doc_id, prose("copied", 30)) for doc_id in (22, 20, None, 21)],
+        *[(doc_id, "too short to be cut") for doc_id in (23, 24)],
         (None, passage),
         (950, prose("long", 60_000)[300_000:]),
         *odd_rows(),
@@ -82,7 +84,12 @@ def test_passages_overlaps_and_odd_rows(spark):
 
 def test_a_passage_in_most_documents_is_dealt_over_bounded_blocks(spark, monkeypatch):
     passes, sort_pass = [], repeats._sort_pass
-    monkeypatch.setattr(repeats, "_sort_pass", lambda *a: passes.append(a[2]) or sort_pass(*a))
+
+    def noting_the_anchor_length(*args, **options):
+        passes.append(args[2])
+        return sort_pass(*args, **options)
+
+    monkeypatch.setattr(repeats, "_sort_pass", noting_the_anchor_length)
     corpus = [(n, f"{prose(n, 3)} {prose('common', 8)} {prose(-n, 3)}") for n in range(1, 150)]
     assert agrees(spark, corpus, length=30, block_bytes=4000)
     assert passes[:2] == [10, 25]
