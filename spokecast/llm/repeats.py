@@ -60,7 +60,7 @@ def remove_repeats(
     found = _repeated_spans(rows.drop("doc_id"), length, block_bytes)
     spans = summarize(found, ROW_KEY, spans="collect_list(struct(offset AS start, end))")
     cut = text_function(_cut_spans, f"removed {arrays.SPANS}, kept BINARY")
-    results = rows.join(spans, ROW_KEY, "left").withColumn("result", cut("data", "spans"))
+    results = rows.join(store(spans), ROW_KEY, "left").withColumn("result", cut("data", "spans"))
     return results.selectExpr(
         "doc_id",
         "CAST(length(data) AS BIGINT) AS n_bytes",
