@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from spokecast.llm import arrays
 from spokecast.llm.corpus import store
 from spokecast.llm.kmeans_tree import KMeansTree, unit
-from spokecast.operators.frames import spread
+from spokecast.operators.frames import spread, summarize
+from spokecast.sources.workspace import broadcast_if_small
 
-_QUERY_BLOCK = 1024
+_QUERY_BLOCK = 2048
+_ROUTE_SCHEMA = "vec_id BIGINT, vector ARRAY<DOUBLE>, cell BIGINT, leaves ARRAY<INT>"
 # Matrix products round by position, so all scores this near the k-th best are computed again.
 _ROUNDING = 1e-9
 
@@ -98,13 +100,15 @@ class VectorIndex:
         return _of_width(_vectors(queries), self.layout.tree.centres.shape[1])
 
     def _search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        blocks = math.ceil(queries.count() / _QUERY_BLOCK) or 1
-        routed = spread(queries, "vec_id").mapInArrow(
-            partial(_route, layout=self.layout, visits=visits, rows=k + 1),
-            "vec_id BIGINT, vector ARRAY<DOUBLE>, cell BIGINT, leaves ARRAY<INT>",
-        )
-        asking = routed.withColumn("block", F.expr(f"int(pmod(xxhash64(vec_id), {blocks}))"))
-        offered = self.rows.withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
+        route = partial(_route, layout=self.layout, visits=visits, rows=k + 1)
+        routed = store(spread(queries, "vec_id").mapInArrow(route, _ROUTE_SCHEMA))
+        # A cell is copied once per block of its own visitors, and not at all without any.
+        needs = summarize(routed, ["cell"], blocks=f"ceil(count(*) / {_QUERY_BLOCK})")
+        blocks = broadcast_if_small(needs)
+        own_block, each_block = "pmod(xxhash64(vec_id), blocks)", "explode(sequence(0, blocks - 1))"
+        asking = routed.join(blocks, "cell").withColumn("block", F.expr(own_block)).drop("blocks")
+        copied = self.rows.join(blocks, "cell").withColumn("block", F.expr(each_block))
+        offered = copied.drop("blocks")
         meetings = asking.groupBy("cell", "block").cogroup(offered.groupBy("cell", "block"))
         found = meetings.applyInArrow(
             lambda block, cell: _nearest_in_cell(block, cell, k),

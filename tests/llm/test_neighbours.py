@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from spokecast.llm import neighbours
 from spokecast.llm.kmeans_tree import KMeansTree, unit
 from spokecast.llm.neighbours import build_index
 from spokecast.sources.tables import literal_table
@@ -33,7 +34,8 @@ def test_the_walk_starts_at_a_vectors_own_leaf_and_reaches_every_leaf_once():
         assert visited[0] == leaf and sorted(visited) == sorted(set(leaves))
 
 
-def test_few_leaves_reach_the_recall_on_queries_that_did_not_calibrate(spark):
+def test_few_leaves_reach_the_recall_on_queries_that_did_not_calibrate(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_QUERY_BLOCK", 100)
     vectors = clustered(3000)
     table = embeddings(spark, enumerate(vectors.tolist()))
     index = build_index(table, branching=8, leaf_rows=8, sample_values=16 * 1000, cell_rows=200)
