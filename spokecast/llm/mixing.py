@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.llm import arrays, cube
@@ -38,9 +38,14 @@ def measure(documents: DataFrame) -> DataFrame:
 
 def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source, weight``: the weights repeat along the sources by code point, null last."""
-    rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
-    weight = F.lit([float(weight) for weight in cycle])[(rank - 1) % len(cycle)]
-    return sizes.select("source").distinct().withColumn("weight", weight)
+    ordered = sizes.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    sources = store(ordered.withColumn("part", F.spark_partition_id()))
+    # Sources are ranked within the parts of a sort. Only one row per part is ordered as a whole.
+    before = "sum(count) OVER (ORDER BY part) - count AS before"
+    parts = F.broadcast(sources.groupBy("part").count().selectExpr("part", before))
+    rank = F.expr("before + row_number() OVER (PARTITION BY part ORDER BY source NULLS LAST) - 1")
+    weight = F.lit([float(weight) for weight in cycle])[rank % len(cycle)]
+    return sources.join(parts, "part").select("source", weight.alias("weight"))
 
 
 def source_targets(

@@ -49,6 +49,13 @@ def test_an_excess_is_shared_out_until_no_target_is_above_its_ceiling(spark):
     assert dict(rows(targets, "source", "target")) == {"B": 0, "a": 6, "é": 0, None: 0}
 
 
+def test_weights_cycle_on_across_the_tasks_that_rank_the_sources(spark, setting):
+    setting("spark.sql.adaptive.enabled", False)
+    sources = spark.range(101).selectExpr("IF(id < 100, format_string('%02d', id), NULL) source")
+    weights = dict(rows(mixing.cyclic_weights(sources, (1, 2, 3))))
+    assert weights == {None: 2, **{f"{n:02}": 1 + n % 3 for n in range(100)}}
+
+
 def test_a_hot_source_is_balanced_through_several_levels(spark):
     corpus = [(n, "w " * (1 + n * n % 97), "hot" if n % 4 else f"s{n % 3}") for n in range(6000)]
 
