@@ -76,6 +76,10 @@ def _secret(identity: str, draw: random.Random, extra: int) -> str:
     return "".join(draw.choice(pools.get(c, c)) for c in identity + "0" * extra)
 
 
+def _is_no_word(value: str) -> bool:
+    return not value.isalpha() and any(map(str.isalnum, value))
+
+
 def _significant(mention: str) -> str:
     return "".join(filter(str.isalnum, mention)).lower()
 
@@ -135,7 +139,7 @@ _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["'
 RULES = (
     Rule("email", "@", r"(?<![\w.%+-])([\w.%+-]{1,256}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})\b"),
     Rule("secret", _KEY_PREFIX, rf"(?a)\b{_KEY_PREFIX}([\w-]{{16,}})"),
-    Rule("secret", _SECRET_NAME, rf"(?a){_SECRET_NAME}([\w+/-]{{8,}})", lambda s: not s.isalpha()),
+    Rule("secret", _SECRET_NAME, rf"(?a){_SECRET_NAME}([\w+/-]{{8,}})", _is_no_word),
     Rule(
         "iban",
         r"[A-Z]{2}\d\d",
@@ -145,7 +149,7 @@ RULES = (
     Rule(
         "card",
         r"\d{4}[ -]?\d{4}",
-        rf"(?a){_NUMBER_START}([2-6]\d{{12,18}}|[2-6]\d{{3}}(?:[ -]\d{{4}}){{3}}"
+        rf"(?a){_NUMBER_START}([2-6]\d{{12,18}}|\d{{4}}(?:[ -]?\d{{4}}){{3}}"
         rf"|3\d{{3}}[ -]\d{{6}}[ -]\d{{5}}){_NUMBER_END}",
         lambda digits: luhn_remainder(digits) == 0,
     ),
