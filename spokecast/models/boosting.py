@@ -98,7 +98,8 @@ class DemandModel:
         shared_folder(training.sparkSession)
         tasks = math.ceil(summary.hours / _ROWS_PER_TASK)
         laid_out = training.repartition(tasks, "datetime").sortWithinPartitions("datetime")
-        examples = _examples(laid_out, summary.fills, inputs).select("features", LABEL)
+        # Each of some 500 jobs ships the whole lineage of its rows, so that is kept short.
+        examples = _examples(laid_out, summary.fills, inputs).select("features", LABEL).checkpoint()
         regressor = GBTRegressor(
             labelCol=LABEL,
             lossType="squared",
@@ -109,6 +110,7 @@ class DemandModel:
             minInstancesPerNode=settings.min_leaf_rows,
             maxBins=settings.max_bins,
             seed=settings.seed,
+            checkpointInterval=5,
         )
         return cls(regressor.fit(examples), list(inputs), summary)
 
