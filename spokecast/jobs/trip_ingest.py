@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.jobs.trip_feed import store_station_profile
 from spokecast.operators import counts, stations, trip_files
-from spokecast.operators.trip_files import DEFAULT_FORMAT, TextFiles, TripFormat
+from spokecast.operators.trip_files import DEFAULT_FORMAT, Folded, TextFiles, TripFormat
 from spokecast.session import run_together
-from spokecast.sources.tables import write_table
+from spokecast.sources.tables import write_sorted_file, write_table
 from spokecast.sources.workspace import scratch
 
 log = logging.getLogger(__name__)
@@ -65,23 +65,36 @@ def ingest_trip_files(
     spark = files.spark
     with scratch(spark):
         folded = trip_files.file_tallies(files, trip_format)
-        tallies, statuses = folded.counts, folded.statuses
+        tallies = folded.counts
         hourly = counts.hourly_counts(tallies, weight="records").toDF("date", "hour", "total")
         profile_path = f"{output_dir}/station_profile"
-        totals, profile, skipped, audit = run_together(
+        profile, totals, (skipped, audit, report) = run_together(
             spark,
             [
-                lambda: write_table(hourly.orderBy("date", "hour"), f"{output_dir}/hourly_totals"),
                 lambda: store_station_profile(tallies, profile_path, recent, weight="records"),
-                lambda: write_skipped_files(statuses, output_dir),
-                lambda: write_table(trip_files.audit(tallies, recent), f"{output_dir}/audit"),
+                lambda: write_sorted_file(hourly, f"{output_dir}/hourly_totals", ["date", "hour"]),
+                lambda: _account_for(folded, output_dir, recent),
             ],
         )
+    log.info("Ingested trips: %s", report)
+    return TripIngest(totals, profile, skipped, audit, report)
+
+
+def _account_for(
+    folded: Folded, output_dir: str, recent: str
+) -> tuple[DataFrame, DataFrame, IngestReport]:
+    """Store the skipped files and the audit, and sum them up."""
+    skipped, audit = run_together(
+        folded.counts.sparkSession,
+        [
+            lambda: write_skipped_files(folded.statuses, output_dir),
+            lambda: write_table(trip_files.audit(folded.counts, recent), f"{output_dir}/audit"),
+        ],
+    )
     overall = audit.where("file_path = 'ALL'").first()
     found = overall["files"] + skipped.where("status <> 'ignored'").count()
     report = IngestReport(found, overall["files"], overall["hourly_rows"], overall["kept_rows"])
-    log.info("Ingested trips: %s", report)
-    return TripIngest(totals, profile, skipped, audit, report)
+    return skipped, audit, report
 
 
 def write_skipped_files(statuses: DataFrame, output_dir: str) -> DataFrame:

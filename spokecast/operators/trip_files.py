@@ -44,7 +44,7 @@ STATUS_COLUMNS = ("file_path", "status", "missing_column", "line_count")
 _FILE_NAME = "substring_index(file_path, '/', -1)"
 IS_TRIP_FILE = f"(endswith(file_path, '.csv') AND NOT startswith({_FILE_NAME}, '.'))"
 _READ_FAILED = "line_no IS NOT NULL AND line_text IS NULL"
-_IS_RECORD = "(line_no > header_no AND line_text <> '')"
+_IS_RECORD = "(positions IS NOT NULL AND line_no > header_no AND line_text <> '')"
 # The width of a line whose quotes do not pair up.
 _UNPAIRED = 2**31 - 1
 _FAULT = f"""CASE
@@ -145,11 +145,15 @@ def loading_layouts(files: TextFiles, aliases: ColumnAliases = COLUMN_ALIASES) -
 def read_headers(
     files: TextFiles, aliases: ColumnAliases = COLUMN_ALIASES, leave_out: DataFrame | None = None
 ) -> Lookup:
-    """The layout of every file but those in ``leave_out``. No other line is cut into fields."""
+    """The layout of every file but those in ``leave_out``. No other line is cut into fields.
+
+    A file that its name or header already rules out has no ``positions``, and so no records.
+    """
     layouts = _layouts(files.first_lines(), aliases)
     if leave_out is not None:
         layouts = layouts.join(leave_out, "file_path", "left_anti")
-    columns = ("file_path", "header_no", "positions", "missing", "unreadable AS head_unreadable")
+    positions = f"IF({IS_TRIP_FILE} AND NOT unreadable AND isnull(missing), positions, NULL)"
+    columns = ("file_path", "header_no", f"{positions} AS positions", "missing", "unreadable")
     return store_lookup(layouts.selectExpr(*columns))
 
 
@@ -212,7 +216,7 @@ def fold(
     def count(lines: DataFrame) -> DataFrame:
         parsed = with_costly_column(_with_values(lines), "trip", trip)
         return summarize(
-            parsed.select("file_path", "line_no", "line_text", "header_no", "trip.*"),
+            parsed.select("file_path", "line_no", "line_text", "header_no", "positions", "trip.*"),
             ["file_path", *keys],
             records=f"count_if({_IS_RECORD})",
             rides=f"count_if({IS_COUNTED})",
@@ -224,13 +228,6 @@ def fold(
         )
 
     counts = materialize(files.map_lines(headers, count))
-    statuses = materialize(_statuses(headers, counts))
-    spoilt = statuses.where("status NOT IN ('ok', 'no_valid_rows')").select("file_path")
-    sound = counts.where("records > 0").join(broadcast_if_small(spoilt), "file_path", "left_anti")
-    return Folded(sound.drop("timed", "lines", "failed", "widest", "header_width"), statuses)
-
-
-def _statuses(headers: Lookup, counts: DataFrame) -> DataFrame:
     findings = summarize(
         counts,
         ["file_path"],
@@ -240,10 +237,17 @@ def _statuses(headers: Lookup, counts: DataFrame) -> DataFrame:
         failed="bool_or(failed)",
         malformed=f"max(widest) > max(header_width) OR max(widest) = {_UNPAIRED}",
     )
+    spoilt = broadcast_if_small(findings.where("failed OR malformed").select("file_path"))
+    sound = counts.where("records > 0").join(spoilt, "file_path", "left_anti")
+    checks = ("timed", "lines", "failed", "widest", "header_width")
+    return Folded(sound.drop(*checks), _statuses(headers, findings))
+
+
+def _statuses(headers: Lookup, findings: DataFrame) -> DataFrame:
     status = f"coalesce({_FAULT}, IF(timed > 0, 'ok', 'no_valid_rows'))"
     return (
         findings.join(headers.table, "file_path", "right")
-        .withColumn("unreadable", F.expr("head_unreadable OR failed"))
+        .withColumn("unreadable", F.expr("unreadable OR failed"))
         .withColumn("status", F.expr(status))
         .selectExpr(
             "file_path",
