@@ -18,6 +18,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # No job adds classes per session. With isolation, compiling each plan asks for them remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Iterative jobs and streams reuse more generated classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "3000",
     # Recording a Python call site costs a dozen JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -29,8 +29,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory, java_options: str) -> SparkS
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.codegen.cache.maxEntries": "3000",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": java_options,
         },
