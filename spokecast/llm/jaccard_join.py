@@ -42,7 +42,7 @@ class JoinSettings:
 
     threshold: float = 0.8
     shingle_words: int = 5
-    recall: float = 0.99999
+    recall: float = 0.999999
     forest: Forest = Forest()
     block_texts: int = 512
     block_bytes: int = 2 << 20
