@@ -3,55 +3,33 @@
 1. Copies, which have the same words, are counted and go on as one text.
 2. The tries are cut at the shortest prefix that the search can need. A text that is alone in
    all its subtrees has no partner, and its words are never moved.
-3. The other texts are packed into blocks of bounded size, neighbours together. A *tile* is a
-   block, or two blocks that share a subtree, with only the texts that do.
-4. Each tile sorts its tries and matches whole paths first. It shortens the prefix until the
-   target recall is reached or no pair is left open, and verifies each match on the shingles.
-5. A tile reports one row per text, not per pair: its links there, and their component.
-
-Every pair belongs to one tile, so links are counted once. The comparisons inside a group of
-distinct near copies grow with the square of its size, but are spread over as many tiles.
+3. Crowded subtrees are thinned out; see :mod:`~spokecast.llm.jaccard_crowds`.
+4. The rest is searched in tiles; see :mod:`~spokecast.llm.jaccard_tiles`. Each sorts its tries
+   and matches whole paths first. It shortens the prefix until the target recall is reached or no
+   pair is left open, and verifies each match on the shingles themselves.
+5. The components of all tiles are merged into classes.
+
+Near copies that share their edits in ever different combinations are not thinned. Counting their
+links takes comparisons in the square of their number, which are spread over as many tiles.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
-from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.llm import arrays
 from spokecast.llm.corpus import LAST_ID, ROW_KEY, keyed, store, text_function
-from spokecast.llm.lsh_forest import LABEL, Forest, ShingleSets, Tries
+from spokecast.llm.jaccard_crowds import find_twins
+from spokecast.llm.jaccard_tiles import search_tiles
+from spokecast.llm.lsh_forest import LABEL, JoinSettings
 from spokecast.llm.words import Words
 from spokecast.operators.components import connected_components
 from spokecast.operators.frames import summarize
 
-
-@dataclass(frozen=True)
-class JoinSettings:
-    """Texts are linked if their sets of ``shingle_words`` consecutive words reach ``threshold``.
-
-    ``recall`` is the least chance of finding a pair right at the threshold; closer pairs are
-    surer. A block holds about ``block_texts`` texts or ``block_bytes``, whichever is less.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    recall: float = 0.999999
-    forest: Forest = Forest()
-    block_texts: int = 512
-    block_bytes: int = 2 << 20
-
-    def prefixes(self) -> list[int]:
-        """The prefix lengths that the search goes through, longest first."""
-        return list(self.forest.prefixes(self.threshold, self.recall))
-
-
 DEFAULT_SETTINGS = JoinSettings()
 
 
@@ -96,19 +74,7 @@ def _classify(documents: DataFrame, settings: JoinSettings) -> DataFrame:
     numbered = distinct.selectExpr("monotonically_increasing_id() AS text_no", "*", "first.*")
     texts = store(numbered.drop("first"))
 
-    reports = _search_tiles(documents, texts, settings)
-    roots = connected_components(reports, "text_no", "root").toDF("text_no", "root")
-    links = summarize(reports, ["text_no"], links="sum(links)", best="max(best)")
-    linked = texts.join(links, "text_no", "left").join(roots, "text_no", "left")
-    members = store(
-        linked.where("copies > 1 OR links > 0").selectExpr(
-            "digest",
-            "coalesce(root, text_no) AS root",
-            "struct(doc_key, text_key) AS own",
-            "copies - 1 + coalesce(links, 0) AS n_links",
-            "IF(copies > 1, 1D, best) AS best_jaccard",
-        )
-    )
+    members = store(_linked_texts(documents, texts, settings))
     named = members.join(store(summarize(members, ["root"], first="min(own)")), "root")
     return rows.join(named, "digest", "left").selectExpr(
         *ROW_KEY,
@@ -119,6 +85,39 @@ def _classify(documents: DataFrame, settings: JoinSettings) -> DataFrame:
     )
 
 
+def _linked_texts(documents: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The distinct texts that have a copy or a partner, with the ``root`` text of their class."""
+    subtrees = _shared_subtrees(texts, settings)
+    wanted = texts.drop("digest").join(subtrees, "text_no", "left_semi")
+    candidates = store(keyed(documents, "text").join(wanted, ROW_KEY).dropDuplicates(ROW_KEY))
+    twins = find_twins(candidates, settings)
+    left_out = twins.where("stand_in IS DISTINCT FROM text_no")
+    weighted = candidates.join(twins, "text_no", "left")
+    reports = search_tiles(
+        weighted.withColumn("copies", F.coalesce("all_copies", "copies")),
+        store(subtrees.join(left_out, "text_no", "left_anti")),
+        settings,
+    )
+
+    roots = connected_components(reports, "text_no", "root").toDF("searched", "root")
+    links = summarize(reports, ["text_no AS searched"], links="sum(links)", best="max(best)")
+    twins_link = F.col("twin_jaccard") >= settings.threshold
+    to_twins = F.when(twins_link, F.col("all_copies") - F.col("copies")).otherwise(0)
+    return (
+        texts.join(twins, "text_no", "left")
+        .withColumns({"searched": F.coalesce("stand_in", "text_no"), "to_twins": to_twins})
+        .join(store(links.join(roots, "searched", "left")), "searched", "left")
+        .selectExpr(
+            "digest",
+            "IF(to_twins > 0 OR links > 0, coalesce(root, searched), text_no) AS root",
+            "struct(doc_key, text_key) AS own",
+            "copies - 1 + to_twins + coalesce(links, 0) AS n_links",
+            "IF(copies > 1, 1D, greatest(best, IF(to_twins > 0, twin_jaccard, NULL))) best_jaccard",
+        )
+        .where("n_links > 0")
+    )
+
+
 def _sketch(texts: pa.Array, settings: JoinSettings) -> pa.Array:
     """The digest and paths of each text's words. Without words: of its bytes, and no paths."""
     words = Words.of(texts)
@@ -145,91 +144,3 @@ def _shared_subtrees(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     placed = planted.selectExpr("text_no", node)
     crowds = summarize(placed, ["node"], leader="min(text_no)", is_shared="count(*) > 1")
     return store(placed.join(store(crowds.where("is_shared").drop("is_shared")), "node"))
-
-
-def _blocks(texts: DataFrame, subtrees: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``text_no, block``. Any packing gives the same links; a good one moves each text once.
-
-    A text's home is the least text within two subtrees of it. Small homes share blocks, and a
-    large one is dealt over blocks of its own.
-    """
-    nearest = summarize(subtrees, ["text_no"], home="min(leader)")
-    onward = store(summarize(subtrees.join(nearest, "text_no"), ["node"], home="min(home)"))
-    homes = summarize(subtrees.join(onward, "node"), ["text_no"], home="min(home)")
-    load = f"greatest(1D / {settings.block_texts}, size / {settings.block_bytes}) AS load"
-    residents = store(homes.join(texts.selectExpr("text_no", load), "text_no"))
-    shared_blocks = math.ceil(residents.agg(F.sum("load")).first()[0] or 1)
-    loads = store(summarize(residents, ["home"], total="sum(load)"))
-    block = (
-        "IF(total > 0.125, xxhash64(home, pmod(xxhash64(text_no), ceil(total))),"
-        f" pmod(xxhash64(home), {shared_blocks})) AS block"
-    )
-    return store(residents.join(loads, "home").selectExpr("text_no", block))
-
-
-def _search_tiles(documents: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``text_no, root, links, best`` for every tile in which a text has a link."""
-    subtrees = _shared_subtrees(texts, settings)
-    blocks = _blocks(texts, subtrees, settings)
-    present = store(summarize(subtrees.join(blocks, "text_no"), ["node"], met="collect_set(block)"))
-    visits = summarize(
-        subtrees.join(present, "node"), ["text_no"], met="array_distinct(flatten(collect_set(met)))"
-    )
-    travellers = visits.join(blocks, "text_no").join(texts.drop("digest", "size"), "text_no")
-    with_text = keyed(documents, "text").join(travellers, ROW_KEY).dropDuplicates(ROW_KEY)
-    dealt = with_text.withColumn("met", F.explode("met")).selectExpr(
-        "least(block, met) AS low",
-        "greatest(block, met) AS high",
-        "block",
-        "text_no",
-        "copies",
-        "paths",
-        "text",
-    )
-    # Tiles differ widely in size. Ranges give tasks equal rows, where hashing piles up large tiles.
-    tiles = dealt.repartitionByRange("low", "high").groupBy("low", "high")
-    reports = tiles.applyInArrow(
-        lambda tile: _report_links(tile, *_tile_links(tile, settings)),
-        "text_no BIGINT, root BIGINT, links BIGINT, best DOUBLE",
-    )
-    return store(reports)
-
-
-def _tile_links(tile: pa.Table, settings: JoinSettings) -> list[np.ndarray]:
-    """The two rows and the similarity of each link between the low block and the high one."""
-    forest, blocks = settings.forest, tile["block"].to_numpy()
-    left, right = (np.flatnonzero(blocks == tile[end][0].as_py()) for end in ("low", "high"))
-    labels = arrays.text_bytes(tile["paths"].combine_chunks())[0].view(LABEL)
-    tries = Tries(labels.reshape(-1, forest.trees, forest.depth))
-    sets = ShingleSets(Words.of(tile["text"].combine_chunks()), settings.shingle_words)
-
-    sizes = sets.sizes[left][:, None], sets.sizes[right]
-    is_open = np.minimum(*sizes) / np.maximum(*sizes) >= settings.threshold
-    if tile["low"][0] == tile["high"][0]:
-        is_open = np.triu(is_open, 1)
-    found = []
-    for prefix in settings.prefixes():
-        rows, columns = np.nonzero(is_open & tries.matches(left, right, prefix))
-        is_open[rows, columns] = False
-        similarity = sets.jaccard(left[rows], right[columns])
-        holds = similarity >= settings.threshold
-        found.append((left[rows[holds]], right[columns[holds]], similarity[holds]))
-        if not is_open.any():
-            break
-    return [np.concatenate(parts) for parts in zip(*found, strict=True)]
-
-
-def _report_links(
-    tile: pa.Table, left: np.ndarray, right: np.ndarray, similarity: np.ndarray
-) -> pa.Table:
-    """Reduce a tile's links to one row per linked text."""
-    ends, others = np.concatenate([left, right]), np.concatenate([right, left])
-    links = np.bincount(ends, tile["copies"].to_numpy()[others], len(tile)).astype(np.int64)
-    best, roots = np.zeros(len(tile)), np.arange(len(tile))
-    np.maximum.at(best, ends, np.tile(similarity, 2))
-    while (roots[left] != roots[right]).any():
-        np.minimum.at(roots, roots[ends], roots[others])
-        roots = roots[roots]
-    numbers = tile["text_no"].to_numpy()
-    report = pa.table({"text_no": numbers, "root": numbers[roots], "links": links, "best": best})
-    return report.filter(links > 0)

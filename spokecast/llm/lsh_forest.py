@@ -42,8 +42,8 @@ class Forest:
 
     def paths(self, words: Words, width: int) -> np.ndarray:
         """The labels of each text, by tree and level."""
-        values, starts, counts = _padded(words, words.hashes(), width)
-        shingles = (arrays.window_hashes(values, width)[starts] >> 32).astype(np.uint32) | 1
+        hashes, counts = shingle_hashes(words, width)
+        shingles = (hashes >> 32).astype(np.uint32) | 1
         firsts = arrays.offsets_of(counts)[:-1]
         random = np.random.default_rng(self.seed)
         factors = random.integers(2**32, size=self.trees * self.depth, dtype=np.uint32) | 1
@@ -52,6 +52,26 @@ class Forest:
         return labels.reshape(-1, self.trees, self.depth)
 
 
+@dataclass(frozen=True)
+class JoinSettings:
+    """Texts are linked if their sets of ``shingle_words`` consecutive words reach ``threshold``.
+
+    ``recall`` is the least chance of finding a pair right at the threshold; closer pairs are
+    surer. A block holds about ``block_texts`` texts or ``block_bytes``, whichever is less.
+    """
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+    recall: float = 0.999999
+    forest: Forest = Forest()
+    block_texts: int = 512
+    block_bytes: int = 2 << 20
+
+    def prefixes(self) -> list[int]:
+        """The prefix lengths that the search goes through, longest first."""
+        return list(self.forest.prefixes(self.threshold, self.recall))
+
+
 class Tries:
     """The sorted paths of some texts in every tree."""
 
@@ -101,6 +121,12 @@ class ShingleSets:
         return common / (self.sizes[left] + self.sizes[right] - common)
 
 
+def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every shingle, text by text, and how many each text has: at least one."""
+    values, starts, counts = _padded(words, words.hashes(), width)
+    return arrays.window_hashes(values, width)[starts], counts
+
+
 def _padded(
     words: Words, values: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

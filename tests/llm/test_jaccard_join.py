@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spokecast.llm.jaccard_join import JoinSettings, drop_near_duplicates, similarity_classes
-from spokecast.llm.lsh_forest import Forest, Tries
+from spokecast.llm import jaccard_join
+from spokecast.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from spokecast.llm.lsh_forest import Forest, JoinSettings, Tries
 from spokecast.llm.words import Words
 from tests.compare import rows
 from tests.llm.corpora import documents, in_order, keeps_extra_columns, odd_rows, prose
@@ -71,8 +72,19 @@ def test_a_large_group_of_near_copies_loses_no_link_between_blocks(spark):
     near = [edited(prose("template", 100), seed, 1 + seed % 3) for seed in range(150)]
     sharing = [f"{prose('passage', 60)} {prose(seed, 15)}" for seed in range(100)]
     corpus = list(enumerate([*near, *sharing, *near[:5] * 30]))
-    result = similarity_classes(documents(spark, corpus), JoinSettings(block_texts=16))
-    assert rows(result) == brute_force(corpus)
+    settings = JoinSettings(block_texts=16)
+    assert rows(similarity_classes(documents(spark, corpus), settings)) == brute_force(corpus)
+
+
+def test_templates_and_common_passages_are_not_compared_pair_by_pair(spark, monkeypatch):
+    searched, search = [], jaccard_join.search_tiles
+    monkeypatch.setattr(jaccard_join, "search_tiles", lambda *a: searched.append(a) or search(*a))
+    linked = [f"{prose('head', 40)} no{number} {prose('foot', 40)}" for number in range(300)]
+    apart = [f"{prose('passage', 64)} {prose(number, 10)}" for number in range(300)]
+    hopeless = [f"{prose('passage', 64)} {prose(-number, 20)}" for number in range(1, 300)]
+    corpus = list(enumerate([*linked, *apart, *hopeless, apart[0]]))
+    assert rows(similarity_classes(documents(spark, corpus))) == brute_force(corpus)
+    assert searched[0][1].select("text_no").distinct().count() < len(corpus) / 10
 
 
 def test_one_row_of_each_class_stays(spark):
