@@ -81,7 +81,7 @@ def plan_shards(
     """
     if shards < 1:
         raise ValueError("shards must be positive")
-    keys = store(documents.selectExpr(f"{_KEY} AS key", f"{_SIZE} AS size"))
+    keys = store(summarize(documents, [f"{_KEY} AS key"], rows="count(*)", size=f"sum({_SIZE})"))
     splitters = np.array([], _WHOLE_KEY)
     ranges = _measure(keys, splitters)
     total = int(ranges["size"].sum())
@@ -115,9 +115,9 @@ def _measure(keys: DataFrame, splitters: np.ndarray) -> pd.DataFrame:
     measured = summarize(
         keys.select("*", _range_of(splitters, F.col("key"))),
         ["range"],
-        rows="count(*)",
+        rows="sum(rows)",
         size="sum(size)",
-        largest="max(size)",
+        largest="max(size DIV rows)",
         texts_differ="CAST(left(min(key), 16) < left(max(key), 16) AS INT)",
         keys_differ="CAST(min(key) < max(key) AS INT)",
     )
@@ -148,12 +148,11 @@ def _divide(
         keys.sparkSession, zip(chosen, rates, strict=True), "range INT, rate DOUBLE"
     )
     located = keys.select("*", _range_of(splitters, F.col("key")))
-    # Bounding the chance of a key, not of a row, keeps the sample small where rows repeat.
     drawn = located.join(F.broadcast(per_byte), "range").where(
         f"xxhash64(key, {attempt}) / power(2, 64) + 0.5 < size * rate"
     )
-    sample = drawn.selectExpr("key", "range", "greatest(size * rate, 1) AS weight").distinct()
-    sample = sample.toArrow().sort_by("key")
+    weighted = drawn.selectExpr("key", "range", "greatest(size * rate, 1) AS weight")
+    sample = weighted.toArrow().sort_by("key")
     owners, weights = sample["range"].to_numpy(), sample["weight"].to_numpy()
     at_quantile = arrays.changes(np.cumsum(weights) // _DRAWS_PER_PART) | arrays.changes(owners)
     picks = np.array(sample["key"].filter(at_quantile).to_pylist(), _WHOLE_KEY)

@@ -45,6 +45,11 @@ def test_no_range_exceeds_what_a_task_may_get(spark):
     assert max(plan.first_slots[1:] - plan.first_slots[:-1]) <= 400 / 20
 
 
+def test_a_row_that_repeats_endlessly_is_set_apart_at_once(spark):
+    corpus = spark.range(2_000_000).selectExpr("id % 2 AS doc_id", "string(id % 2) AS text")
+    assert rows(assign_shards(corpus, 2).groupBy("shard").count()) == [(0, 10**6), (1, 10**6)]
+
+
 def test_odd_rows_survive_a_round_trip_through_files(spark, tmp_path):
     corpus = documents(spark, odd_rows()).selectExpr("*", "'x' AS size", "'x' AS shard", "0 slot")
     write_shards(assign_shards(corpus, 40), f"{tmp_path}/shards")
