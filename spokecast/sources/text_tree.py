@@ -41,6 +41,7 @@ LISTING_SCHEMA = "file_path STRING, size BIGINT"
 _CHUNK_BYTES = 4 << 20
 _HEAD_BYTES = 1 << 10
 _READ_ATTEMPTS = 3
+_LONGEST_LINE = 256 << 20
 _IS_COMPRESSED = r"file_path RLIKE r'\.(gz|bz2|zst|lz4)$'"
 _NO_END = 2**62
 _LF, _CR = b"\n\r"
@@ -175,7 +176,7 @@ def _lines(
             with _open_at_line(system, path, start) as reader:
                 start = reader.tell() if start else 0
                 while start < end and (chunk := reader.read(min(chunk_bytes, end - start))):
-                    chunk += b"" if chunk[-1] == _LF else reader.readline()
+                    chunk += b"" if chunk[-1] == _LF else _rest_of_line(reader)
                     offsets, lines = _split(np.frombuffer(chunk, np.uint8))
                     yield start + offsets, lines
                     start += len(chunk)
@@ -193,10 +194,18 @@ def _open_at_line(system: fs.FileSystem, path: str, start: int) -> io.BufferedRe
         return io.BufferedReader(system.open_input_stream(path))
     reader = io.BufferedReader(system.open_input_file(path))
     reader.seek(start - 1)
-    reader.readline()
+    _rest_of_line(reader)
     return reader
 
 
+def _rest_of_line(reader: io.BufferedReader) -> bytes:
+    """A large file without line feeds counts as unreadable, instead of exhausting the memory."""
+    rest = reader.readline(_LONGEST_LINE)
+    if len(rest) == _LONGEST_LINE:
+        raise pa.ArrowInvalid("The line does not end")
+    return rest
+
+
 def _split(data: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """Cut whole lines at LF, CR LF or CR, and check that they are UTF-8."""
     is_break = (data == _LF) | (data == _CR)
