@@ -3,12 +3,15 @@
 See Read et al., "Classifier chains for multi-label classification" (2011). Each model reads the
 text's features and the probabilities of the categories before it. In training those come from
 models that never saw the row, so a later model trusts them only as far as they hold on new text.
+
+A model is surer of its own rows than of new ones, the more so the fewer labels it has. What it
+reports is therefore calibrated on those same out-of-fold predictions (Platt, 1999).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -16,8 +19,12 @@ FEATURE_BITS = 20
 
 _PENALTY = 0.01
 _MOST_FEATURES = 2000
-# The G statistic that chance exceeds about once in ten thousand features.
-_LEAST_EVIDENCE = 15.0
+# The G statistic that chance exceeds about once in a hundred features.
+_LEAST_EVIDENCE = 6.63
+# How many times as common in positive rows a feature must be, and must be to bear just _PENALTY.
+_LEAST_RATIO = 4
+_TELLING_RATIO = 20
+_NO_FEATURES = np.array([], int)
 
 
 @dataclass(frozen=True)
@@ -59,35 +66,58 @@ class Link:
 
     features: np.ndarray
     weights: np.ndarray
+    slope: float = 1.0
+    shift: float = 0.0
 
     def predict(self, texts: SparseRows, earlier: np.ndarray) -> np.ndarray:
-        """The category's probability for each row."""
+        """The category's probability for each row, as later links read it."""
         return sigmoid(texts.project(self.features, earlier).times(self.weights))
 
+    def calibrated(self, chances: np.ndarray) -> np.ndarray:
+        """How often the category holds in new texts for which :meth:`predict` gives ``chances``."""
+        return sigmoid(self.slope * _log_odds(chances) + self.shift)
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Probabilities from log-odds, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
+def _log_odds(chances: np.ndarray) -> np.ndarray:
+    return np.log((chances + 1e-15) / (1 - chances + 1e-15))
+
+
 def predict_chain(links: Sequence[Link], texts: SparseRows) -> np.ndarray:
-    """One column of probabilities per category."""
+    """One column of calibrated probabilities per category."""
     known = np.empty((texts.count, 0))
     for link in links:
         known = np.column_stack([known, link.predict(texts, known)])
-    return known
+    return np.column_stack([link.calibrated(raw) for link, raw in zip(links, known.T, strict=True)])
 
 
 def fit_chain(texts: SparseRows, labels: np.ndarray, folds: np.ndarray) -> list[Link]:
     """One link per column of ``labels``, in that order. ``folds`` gives each row's fold."""
     links, known = [], np.empty((texts.count, 0))
     for marks in labels.T:
-        links.append(_fit_link(texts, known, marks, np.ones(texts.count, bool)))
-        if len(links) < labels.shape[1]:
-            known = np.column_stack([known, out_of_fold(texts, known, marks, folds)])
+        unseen = out_of_fold(texts, known, marks, folds)
+        link = _fit_link(texts, known, marks, np.ones(texts.count, bool))
+        links.append(_calibrate(link, unseen, marks))
+        known = np.column_stack([known, unseen])
     return links
 
 
+def needed_entries(texts: SparseRows, labels: np.ndarray, folds: np.ndarray) -> np.ndarray:
+    """Flag the entries whose feature some fit may choose. The chain is the same without the rest.
+
+    ``texts`` may hold any part of the features, so that the parts can be screened in parallel.
+    """
+    compact = replace(texts, columns=np.unique(texts.columns, return_inverse=True)[1])
+    subsets = [np.ones(texts.count, bool), *(folds != fold for fold in np.unique(folds))]
+    occurring = labels.T[labels.any(axis=0)]
+    chosen = [_telling_features(compact, marks, used) for marks in occurring for used in subsets]
+    return np.isin(compact.columns, np.concatenate([_NO_FEATURES, *chosen]))
+
+
 def out_of_fold(
     texts: SparseRows, earlier: np.ndarray, marks: np.ndarray, folds: np.ndarray
 ) -> np.ndarray:
@@ -101,24 +131,56 @@ def out_of_fold(
 
 def _fit_link(texts: SparseRows, earlier: np.ndarray, marks: np.ndarray, used: np.ndarray) -> Link:
     """Fit to the ``used`` rows. With one class or none, the model is their smoothed rate."""
-    positives, rows = int(marks[used].sum()), int(used.sum())
-    if positives in (0, rows):
-        bias = np.log((positives + 0.1) / (rows - positives + 0.9))
-        return Link(np.array([], int), np.append(np.zeros(earlier.shape[1]), bias))
-    features = _telling_features(texts, used & (marks > 0), used)
-    return Link(features, _logistic_weights(texts.project(features, earlier), marks, used))
+    if len(np.unique(marks[used])) < 2:
+        return _base_rate(earlier.shape[1], marks[used])
+    features = _telling_features(texts, marks, used)
+    inputs = texts.project(features, earlier)
+    presence = replace(inputs, values=np.where(inputs.columns < len(features), 1, inputs.values))
+    scales = _input_scales(presence, marks, used)
+    scaled = replace(inputs, values=inputs.values * scales[inputs.columns])
+    return Link(features, scales * _logistic_weights(scaled, marks, used))
+
+
+def _base_rate(categories: int, marks: np.ndarray) -> Link:
+    """A link that gives every text the smoothed share of positive rows."""
+    bias = np.log((marks.sum() + 0.1) / (len(marks) - marks.sum() + 0.9))
+    return Link(_NO_FEATURES, np.append(np.zeros(categories), bias))
+
+
+def _calibrate(link: Link, unseen: np.ndarray, marks: np.ndarray) -> Link:
+    """Fit the link's slope and shift. If it failed on unseen rows, the base rate replaces it."""
+    logits, positive = _log_odds(unseen), marks > 0
+    if len(set(positive)) < 2 or logits[positive].mean() < logits[~positive].mean() + 1e-9:
+        return _base_rate(len(link.weights) - len(link.features) - 1, marks)
+    nothing = SparseRows(len(marks), _NO_FEATURES, _NO_FEATURES, np.array([]))
+    inputs = nothing.project(_NO_FEATURES, logits - logits.mean())
+    slope, middle = _logistic_weights(inputs, marks, np.ones(len(marks), bool))
+    return replace(link, slope=slope, shift=middle - slope * logits.mean())
+
+
+def _input_scales(presence: SparseRows, marks: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Factors that ease the penalty on inputs which negative rows seldom have; the bias gets 1.
+
+    After the log-count ratios of Wang and Manning, "Baselines and bigrams" (2012).
+    """
+
+    def share(chosen: np.ndarray) -> np.ndarray:
+        return (presence.transposed_times(chosen)[:-1] + 1) / (chosen.sum() + 2)
+
+    ratios = np.maximum(share(used & (marks > 0)) / share(used & (marks == 0)), 2)
+    return np.append((np.log(ratios) / np.log(_TELLING_RATIO)) ** 2, 1)
 
 
-def _telling_features(texts: SparseRows, positive: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """The features that occur in positive rows most surely beyond chance."""
+def _telling_features(texts: SparseRows, marks: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Of the features that are far commoner in positive rows, those most surely beyond chance."""
 
     def row_counts(chosen: np.ndarray) -> np.ndarray:
-        counts = np.zeros(1 << FEATURE_BITS, np.int64)
-        np.add.at(counts, texts.columns[chosen[texts.rows]], 1)
-        return counts
+        width = texts.columns.max(initial=0) + 1
+        return np.bincount(texts.columns[chosen[texts.rows]], minlength=width)
 
-    hits, total, rate = row_counts(positive), row_counts(used), positive.sum() / used.sum()
-    features = np.flatnonzero(hits > rate * total)
+    positive = used & (marks > 0)
+    hits, total, rate = row_counts(positive), row_counts(used), positive.sum() / max(used.sum(), 1)
+    features = np.flatnonzero(hits * (1 - rate) > _LEAST_RATIO * (total - hits) * rate)
     hits, total = hits[features], total[features]
     misses = total - hits
     evidence = 2 * hits * np.log(hits / (rate * total))

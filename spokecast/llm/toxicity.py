@@ -1,14 +1,15 @@
 """Scoring kinds of toxic language with a classifier chain.
 
-Executors turn a bounded sample of labelled texts into features, and the chain is fitted to those.
-Scoring is one pass over all texts, without a shuffle. A text's features are its words and their
-first four and six bytes, which carry a stem across inflections. Each weighs the root of its
-share of the words, so that a long text is not condemned for its length.
+Executors turn a bounded sample of labelled texts into features and discard those that tell
+nothing; the chain is fitted to the rest. Scoring is one pass over all texts, without a shuffle.
+A text's features are its words and their first three to eight bytes, which carry a stem across
+inflections. Each weighs the root of its share of the words, so that a long text is not condemned
+for its length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,9 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokecast.llm import arrays
-from spokecast.llm.classifier_chain import FEATURE_BITS, Link, SparseRows, fit_chain, predict_chain
+from spokecast.llm.classifier_chain import (
+    FEATURE_BITS,
+    Link,
+    SparseRows,
+    fit_chain,
+    needed_entries,
+    predict_chain,
+)
 from spokecast.llm.corpus import labelled_sample, text_function
 from spokecast.llm.words import Words
+from spokecast.operators.frames import spread
 
 # English words that tell which kind of abuse a text holds, once it is known to be toxic.
 CATEGORY_CUES = {
@@ -30,7 +39,11 @@ CATEGORY_CUES = {
     "insult": ("dumb", "fool", "idiot", "imbecile", "loser", "moron", "pathetic", "stupid"),
 }
 
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = range(3, 9)
+_FEATURE_PARTS = 32
+_ENTRY = pa.schema({"rows": pa.int32(), "columns": pa.int32(), "values": pa.float32()})
+_ENTRIES = "rows INT, columns INT, values FLOAT"
+_BUNDLES = "part INT, rows ARRAY<INT>, columns ARRAY<INT>, values ARRAY<FLOAT>"
 
 
 @dataclass(frozen=True)
@@ -55,7 +68,7 @@ def fit_toxicity(
     labels: DataFrame,
     categories: Sequence[str] = ("toxic",),
     cues: Mapping[str, Sequence[str]] = CATEGORY_CUES,
-    folds: int = 4,
+    folds: int = 8,
     max_rows: int = 20_000,
     max_bytes: int = 32 << 20,
 ) -> ToxicityModel:
@@ -70,11 +83,12 @@ def fit_toxicity(
     if len(categories) == 1 and cues:
         kinds = _kinds(F.col(categories[0]) > 0, cues)
         sample, categories = sample.withColumns(kinds), [*kinds, *categories]
-    listed = text_function(_feature_lists, "columns ARRAY<INT>, values ARRAY<FLOAT>")("text")
-    marks = F.array(*categories).alias("marks")
     fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
-    featured = sample.orderBy("draw").select(marks, fold, listed.alias("features"))
-    return ToxicityModel(categories, fit_chain(*_collect(featured, len(categories))))
+    known = sample.select("draw", fold, F.array(*categories).alias("marks")).toArrow()
+    draws, fold_of, lists = known.sort_by("draw").columns
+    marks = pc.list_flatten(lists).to_numpy().reshape(-1, len(categories))
+    texts = _screened_features(sample, draws.to_numpy(), marks, fold_of.to_numpy())
+    return ToxicityModel(categories, fit_chain(texts, marks, fold_of.to_numpy()))
 
 
 def _kinds(is_toxic: Column, cues: Mapping[str, Sequence[str]]) -> dict[str, Column]:
@@ -88,14 +102,37 @@ def _kinds(is_toxic: Column, cues: Mapping[str, Sequence[str]]) -> dict[str, Col
     return {name: (is_toxic & kind).cast("int") for name, kind in kinds.items()}
 
 
-def _collect(featured: DataFrame, categories: int) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-    table = featured.select("marks", "fold", "features.*").toArrow()
-    rows = np.repeat(np.arange(len(table), dtype=np.int32), arrays.list_sizes(table["columns"]))
-    columns, values, marks = (
-        pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values", "marks")
-    )
-    texts = SparseRows(len(table), rows, columns, values)
-    return texts, marks.reshape(-1, categories), table["fold"].to_numpy()
+def _screened_features(
+    sample: DataFrame, draws: np.ndarray, marks: np.ndarray, folds: np.ndarray
+) -> SparseRows:
+    """The entries that the fit needs, by order of ``draws``. Tasks screen a part of them each."""
+
+    def screen(bundles: pa.Table) -> pa.Table:
+        entries = pa.table([pc.list_flatten(bundles[name]) for name in _ENTRY.names], schema=_ENTRY)
+        return entries.filter(needed_entries(_matrix(entries, len(draws)), marks, folds))
+
+    texts = spread(sample.select("draw", "text"), "draw")
+    parts = texts.mapInArrow(partial(_bundles, draws=draws), _BUNDLES).groupBy("part")
+    needed = parts.applyInArrow(screen, _ENTRIES).toArrow()
+    return _matrix(needed.sort_by([("rows", "ascending"), ("columns", "ascending")]), len(draws))
+
+
+def _bundles(batches: Iterator[pa.RecordBatch], draws: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The entries of each run of texts, as one row per part of the features."""
+    for batch in batches:
+        for run in arrays.text_slices(batch["text"]):
+            found = text_features(batch["text"][run])
+            rows = np.searchsorted(draws, batch["draw"][run].to_numpy())[found.rows]
+            parts = (found.columns % _FEATURE_PARTS).astype(np.uint8)
+            entries = pa.record_batch([rows, found.columns, found.values], schema=_ENTRY)
+            fields = entries.take(np.argsort(parts, kind="stable")).columns
+            lists = [arrays.list_array(parts, field, _FEATURE_PARTS) for field in fields]
+            numbers = np.arange(_FEATURE_PARTS, dtype=np.int32)
+            yield pa.record_batch([numbers, *lists], ["part", *_ENTRY.names])
+
+
+def _matrix(entries: pa.Table, count: int) -> SparseRows:
+    return SparseRows(count, *(entries[name].to_numpy() for name in _ENTRY.names))
 
 
 def text_features(texts: pa.Array) -> SparseRows:
@@ -113,14 +150,6 @@ def text_features(texts: pa.Array) -> SparseRows:
     return SparseRows(len(texts), rows, columns, values)
 
 
-def _feature_lists(texts: pa.Array) -> pa.Array:
-    found = text_features(texts)
-    return arrays.struct_array(
-        columns=arrays.list_array(found.rows, pa.array(found.columns, pa.int32()), len(texts)),
-        values=arrays.list_array(found.rows, pa.array(found.values), len(texts)),
-    )
-
-
 def _predict(categories: Sequence[str], links: Sequence[Link], texts: pa.Array) -> pa.Array:
     chances = predict_chain(links, text_features(texts))
     return arrays.struct_array(**dict(zip(categories, chances.T, strict=True)))

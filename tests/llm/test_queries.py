@@ -57,6 +57,15 @@ def test_toxicity_is_accurate_on_held_out_labels(spark, large):
     assert kept[0] > 0.99 * given[0] and kept.get(1, 0) < 0.1 * given[1]
 
 
+def test_a_few_hundred_labels_catch_most_toxic_documents(spark, large):
+    corpus, labels = read(spark, large, "documents"), read(spark, large, "labels")
+    model = fit_toxicity(corpus, labels.where("doc_id % 10 = 0"))
+    held_out = corpus.join(labels.where("doc_id % 10 > 0"), "doc_id")
+    kept = dict(rows(model.drop_toxic(held_out).groupBy("toxic").count()))
+    given = dict(rows(held_out.groupBy("toxic").count()))
+    assert kept[0] > 0.99 * given[0] and kept.get(1, 0) < 0.2 * given[1]
+
+
 def test_toxicity_scores_cover_every_document(spark, small):
     scores = queries.toxicity_scores(spark, small).toPandas()
     assert len(scores) == len(table(small, "documents")) and scores["score"].between(0, 1).all()

@@ -68,6 +68,33 @@ def test_later_links_learn_from_predictions_that_never_saw_the_row(monkeypatch):
     assert ((predict_chain(links, texts)[:, 1] > 0.5) == marks).all()
 
 
+def test_screening_in_parts_leaves_the_chain_as_it_is(spark):
+    corpus = documents(spark, CORPUS)
+    labels = spark.range(800).selectExpr("id AS doc_id", "INT(id % 10 = 0 OR id % 97 = 5) AS toxic")
+    (screened,) = fit_toxicity(corpus, labels, cues={}, folds=4).links
+    sample = labelled_sample(corpus, labels, ["toxic"], 800, 10**7).orderBy("draw")
+    texts, marks, folds = sample.selectExpr("text", "toxic", "pmod(xxhash64(text), 4)").toArrow()
+    features = text_features(texts.combine_chunks())
+    (whole,) = fit_chain(features, marks.to_numpy()[:, None], folds.to_numpy())
+    np.testing.assert_array_equal(screened.features, whole.features)
+    np.testing.assert_allclose(*(predict_chain([link], features) for link in (screened, whole)))
+
+
+def test_labels_without_a_signal_reject_no_new_text():
+    seen, new = (pa.array([prose((part, n), 60) for n in range(400)]) for part in "ab")
+    for seed in range(5):
+        marks = (np.random.default_rng(seed).random((400, 1)) < 0.1).astype(int)
+        links = fit_chain(text_features(seen), marks, np.arange(400) % 4)
+        assert predict_chain(links, text_features(new)).max() < 0.5
+
+
+@pytest.mark.parametrize("known", [[(0, 1)], [(3, 0)], [(0, 1), (3, 0)]], ids=str)
+def test_one_or_two_labels_still_give_probabilities(spark, known):
+    corpus = documents(spark, CORPUS[:10])
+    model = fit_toxicity(corpus, literal_table(spark, known, LABELS))
+    assert all(0 < p < 1 for (p,) in rows(corpus.select(model.probabilities("text")["toxic"])))
+
+
 def test_the_sample_keeps_both_bounds_and_ignores_partitioning(spark):
     corpus, labels = documents(spark, CORPUS), spark.range(800).selectExpr("id AS doc_id", "1 AS y")
     assert labelled_sample(corpus, labels, ["y"], 50, 10**6).count() == 50
