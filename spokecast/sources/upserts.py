@@ -6,17 +6,22 @@ same batch again leaves the table as if nothing had happened. Each table has one
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.functions.literals import covering_ranges
+from spokecast.operators.frames import summarize
 from spokecast.sources import folders
 from spokecast.sources.tables import literal_table, write_table
 from spokecast.sources.workspace import cached
 
+_SLICE_ROWS = 250_000
+
 
 def by_period(time: str, period: str) -> str:
     """A partitioning by the ``year``, ``quarter``, ``month``, ``week`` or ``day`` of a time."""
@@ -26,6 +31,12 @@ def by_period(time: str, period: str) -> str:
     return date if period == "day" else f"trunc({date}, '{period}')"
 
 
+def _slice(partition: str, keys: Sequence[str], most_rows: int) -> Column:
+    """A shuffle key that keeps small partitions whole and deals large ones to many tasks."""
+    slices = max(1, math.ceil(most_rows / _SLICE_ROWS))
+    return F.hash(F.expr(partition), F.pmod(F.hash(*keys), F.lit(slices)))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per ``keys``, in which a key always falls in the same partition.
@@ -43,10 +54,7 @@ class KeyedTable:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The whole table, or some of its partitions."""
-        root = f"{self.folder}/rows"
-        names = folders.child_names(self.spark, root)
-        stored = {name for name in names if name.startswith("part=")}
-        wanted = stored if parts is None else stored & {f"part={part}" for part in parts}
+        root, wanted = f"{self.folder}/rows", self._stored_folders(parts)
         if not wanted:
             return literal_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", root)
@@ -60,31 +68,63 @@ class KeyedTable:
 
         self.merge(batch_id, rows, replace)
 
-    def add(self, batch_id: int, counts: DataFrame) -> None:
+    def add(self, batch_id: int, counts: DataFrame, cache: bool = True) -> None:
         """Add counts to those stored under the same keys, and insert the others."""
         sums = [F.sum(name).alias(name) for name in counts.columns if name not in self.keys]
-        self.merge(
-            batch_id, counts, lambda old, new: old.unionByName(new).groupBy(*self.keys).agg(*sums)
-        )
+
+        def add_up(old: DataFrame, new: DataFrame) -> DataFrame:
+            return old.unionByName(new).groupBy(*self.keys).agg(*sums)
+
+        self.merge(batch_id, counts, add_up, cache)
+
+    def insert(self, batch_id: int, missing: DataFrame, parts: Collection[str]) -> None:
+        """Store rows of ``parts`` that the table lacks; after a stop, those that it still lacks.
+
+        Partitions that do not exist yet have nothing to lose, so they are written without staging.
+        """
+        if self._is_staged(batch_id) or self._stored_folders(parts):
+            self.merge(batch_id, missing, DataFrame.unionByName)
+        elif not self._is_merged(batch_id) and parts:
+            self._commit(batch_id, missing.withColumn("part", F.expr(self.partition)))
 
     def merge(
-        self, batch_id: int, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        batch_id: int,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        cache: bool = True,
     ) -> None:
-        """Replace the partitions that ``rows`` touch by ``combine(stored rows, rows)``."""
+        """Replace the partitions that ``rows`` touch by ``combine(stored rows, rows)``.
+
+        The rows are read twice. Those that come straight from files need no ``cache``.
+        """
         if self._is_merged(batch_id):
             return
         staging = f"{self.folder}/staged"
-        staged = f"{staging}/batch={batch_id}"
-        if not (folders.is_complete(self.spark, staging) and folders.exists(self.spark, staged)):
-            with cached(rows):
-                part = F.expr(f"STRING({self.partition})")
-                parts = rows.agg(F.collect_set(part)).first()[0]
-                if not parts:
+        if not self._is_staged(batch_id):
+            with cached(rows) if cache else nullcontext():
+                touched = summarize(rows, [f"{self.partition} AS part"], size="count(*)").dropna()
+                sizes = dict(touched.selectExpr("STRING(part)", "size").collect())
+                if not sizes:
                     return
-                places = {"batch": F.lit(batch_id), "part": part}
-                merged = combine(self.read(parts), rows).withColumns(places)
-                write_table(merged.hint("rebalance", "part"), staging, list(places))
-        replacement = self.spark.read.schema(f"{self.schema}, part STRING").parquet(staged)
+                places = {"batch": F.lit(batch_id), "part": F.expr(self.partition)}
+                merged = combine(self.read(sizes), rows).withColumns(places)
+                sliced = merged.withColumn("slice", _slice("part", self.keys, max(sizes.values())))
+                write_table(sliced.hint("rebalance", "slice").drop("slice"), staging, list(places))
+        reader = self.spark.read.schema(f"{self.schema}, part STRING")
+        self._commit(batch_id, reader.parquet(f"{staging}/batch={batch_id}"))
+
+    def _stored_folders(self, parts: Collection[str] | None) -> set[str]:
+        names = folders.child_names(self.spark, f"{self.folder}/rows")
+        stored = {name for name in names if name.startswith("part=")}
+        return stored if parts is None else stored & {f"part={part}" for part in parts}
+
+    def _is_staged(self, batch_id: int) -> bool:
+        staging = f"{self.folder}/staged"
+        staged = f"{staging}/batch={batch_id}"
+        return folders.is_complete(self.spark, staging) and folders.exists(self.spark, staged)
+
+    def _commit(self, batch_id: int, replacement: DataFrame) -> None:
         self._replace_partitions(replacement)
         note = {"batch": batch_id, "partition": self.partition}
         folders.write_note(self.spark, f"{self.folder}/merged.json", note)
@@ -137,16 +177,27 @@ class SeenRows:
         table = KeyedTable(self.spark, self.folder, schema, in_lane, keys)
 
         located = rows.withColumn("cell", F.lit(self.cell).cast("long"))
-        parts, cells = located.selectExpr(
-            f"collect_set(STRING({self.partition}))", "collect_set(cell)"
-        ).first()
-        stored = table.read([f"{part}-{other}" for part in parts for other in range(self.lanes)])
+        sizes, cells = self._extent(located)
+        stored = table.read([f"{part}-{other}" for part in sizes for other in range(self.lanes)])
         earlier = stored.where(covering_ranges("cell", cells))
-        fresh = located.distinct().join(earlier, keys, "left_anti")
-        numbered = fresh.withColumn("first_batch", F.lit(batch_id).cast("long"))
-        table.merge(batch_id, numbered, DataFrame.unionByName)
-        admitted = table.read([f"{part}-{lane}" for part in parts])
-        return admitted.where(f"first_batch = {batch_id}").select(*rows.columns)
+        both = located.select(*keys, F.lit(False).alias("is_known")).union(
+            earlier.select(*keys, F.lit(True))
+        )
+        # Copies share a slice, so one shuffle both brings them together and lays out the files.
+        in_slice = _slice(self.partition, keys, max(sizes.values(), default=0))
+        sliced = both.withColumn("slice", in_slice).repartition("slice")
+        distinct = summarize(sliced, ["slice", *keys], is_known="bool_or(is_known)")
+        first_batch = F.lit(batch_id).cast("long").alias("first_batch")
+        own = [f"{part}-{lane}" for part in sizes]
+        table.insert(batch_id, distinct.where("NOT is_known").select(*keys, first_batch), own)
+        return table.read(own).where(f"first_batch = {batch_id}").select(*rows.columns)
+
+    def _extent(self, located: DataFrame) -> tuple[dict[str, int], list[int]]:
+        """A batch's number of rows in each partition, and its cells."""
+        cells = summarize(located, [f"{self.partition} AS part", "cell"], size="count(*)")
+        parts = summarize(cells, ["STRING(part)"], size="sum(size)", cells="collect_list(cell)")
+        found = parts.dropna().collect()
+        return {part: size for part, size, _ in found}, [c for row in found for c in row["cells"]]
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from spokecast.functions.clock import hour_number, hour_start
 from spokecast.operators import allocation, counts, stations, trip_files
 from spokecast.operators.counts import STATION_ID
-from spokecast.operators.frames import summarize
 from spokecast.operators.trip_files import DEFAULT_FORMAT, TripFormat
 from spokecast.session import run_together
 from spokecast.sources.upserts import KeyedTable, SeenRows, VersionedTable, by_period, hourly_table
@@ -50,7 +49,7 @@ def live_station_rides(trips: DataFrame, folder: str, period: str = "day") -> Li
     def count_new_rides(batch_id: int, usable: DataFrame) -> None:
         rides = seen.admit(batch_id, usable.select("ride_id", "started_at", STATION_ID))
         hours = rides.withColumn("datetime", hour_start("started_at"))
-        table.add(batch_id, summarize(hours, table.keys, rides="count(*)"))
+        table.add(batch_id, hours.selectExpr(*table.keys, "1L AS rides"), cache=False)
 
     def handle(batch_id: int, batch: DataFrame) -> None:
         run_together(

@@ -211,6 +211,37 @@ def test_admission_reads_only_its_own_cells_and_leaves_few_files(spark, tmp_path
     assert len(list(tmp_path.glob("rows/*/*.parquet"))) == 2
 
 
+def test_rows_admitted_to_an_unused_lane_are_written_once(spark, tmp_path):
+    seen = SeenRows(spark, str(tmp_path), "id BIGINT", "id DIV 10")
+    assert seen.admit(0, spark.range(15)).count() == 15
+    assert seen.admit(1, spark.range(30)).count() == 15
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 30
+
+
+@pytest.mark.parametrize("lanes", [1, 2])
+@pytest.mark.parametrize("lost", [[], [1], [0, 1, 2]])
+def test_a_stop_in_mid_admission_loses_and_doubles_nothing(spark, tmp_path, lanes, lost):
+    seen = SeenRows(spark, str(tmp_path), "id BIGINT", "id DIV 10", lanes=lanes)
+    seen.admit(0, spark.range(0, 30, 2))
+    with stop_at(folders, "write_note"):
+        seen.admit(1, spark.range(30))
+    for part in lost:
+        shutil.rmtree(tmp_path / f"rows/part={part}-{1 % lanes}")
+    assert rows(seen.admit(1, spark.range(30))) == [(n,) for n in range(1, 30, 2)]
+    assert rows(seen.admit(2, spark.range(31))) == [(30,)]
+
+
+def test_a_large_partition_is_shared_among_tasks(spark, setting, tmp_path):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    seen = SeenRows(spark, f"{tmp_path}/seen", "id BIGINT", "0")
+    table = KeyedTable(spark, f"{tmp_path}/counts", "id BIGINT, n BIGINT", "0", ["id"])
+    admitted = seen.admit(0, spark.range(900_000).selectExpr("id % 800000 AS id"))
+    table.add(0, admitted.selectExpr("id % 100 AS id", "1L AS n"))
+    assert rows(table.read()) == [(n, 8000) for n in range(100)]
+    for name in ("seen", "counts"):
+        assert 1 < len(list(tmp_path.glob(f"{name}/rows/*/*.parquet"))) <= 4
+
+
 def test_a_folder_behind_a_mount_table_is_read(spark, tmp_path):
     folder = samples.write_files(tmp_path / "été", {"a/x.csv": ["one"]})
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.trips.link./raw", f"file://{folder}")
