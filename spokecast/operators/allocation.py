@@ -62,12 +62,17 @@ def current_totals(forecasts: DataFrame) -> DataFrame:
     return latest(usable_forecasts(forecasts), ["datetime"], FORECAST_ORDER).drop(*FORECAST_ORDER)
 
 
-def allocate(totals: DataFrame, shares: DataFrame) -> DataFrame:
+def allocate(totals: DataFrame, shares: DataFrame, compact: bool = True) -> DataFrame:
     """``station_pred = total_pred * share`` for every hour and station; nothing is clipped.
 
     The hours go to the shares, so the result is produced where the stations already are and is
-    never shuffled.
+    never shuffled. ``compact`` produces it slot by slot, with equal shares side by side. Stations
+    then repeat their neighbour's hours, totals and often predictions, which Parquet stores in a
+    fraction of the space. A caller that only sums the rows per station can do without that.
     """
+    if compact:
+        # The shares are stored because Spark drops a sort that comes right before a join.
+        shares = materialize(shares.sortWithinPartitions("slot", "share"))
     hours = broadcast_if_small(totals.withColumn("slot", week_slot("datetime")))
     return shares.join(hours, "slot").withColumn("station_pred", F.expr("total_pred * share"))
 

@@ -45,7 +45,7 @@ def live_daily_plan(
         dated = current.read().selectExpr("datetime", "total_pred", _DATE)
         changed = dated.join(arrived.selectExpr(_DATE), "date", "left_semi")
         days = summarize(
-            allocation.allocate(changed, weights),
+            allocation.allocate(changed, weights, compact=False),
             plan.keys,
             hours="count(*)",
             expected_rides="sum(station_pred)",

@@ -7,10 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from spokecast.functions.clock import from_hour_number
 from spokecast.operators import allocation, trip_files
 from spokecast.plans import demand, inputs, stations
-from spokecast.sources import line_table
+from spokecast.sources import folders, line_table
 from spokecast.sources.line_table import LineTable
+from spokecast.sources.tables import write_table
 from spokecast.sources.workspace import BROADCAST_LIMIT_SETTING, materialize
 from tests import samples
 from tests.compare import assert_matches_sql, rows
@@ -94,6 +96,21 @@ def test_the_allocation_of_a_small_input_is_spread_over_the_cores(spark, awkward
     assert busy_tasks(allocation.allocate(totals, shares)) >= min(cores, 4)
 
 
+def test_a_stored_allocation_takes_few_bytes_per_row(spark, tmp_path):
+    weeks = spark.range(100).selectExpr(
+        "STRING(id) AS start_station_id",
+        "transform(sequence(0, 167), slot -> pmod(xxhash64(id, slot), 3)) AS week",
+    )
+    totals = spark.range(21_000).select(
+        from_hour_number("id").alias("datetime"), F.rand(1).alias("total_pred")
+    )
+    shares = allocation.slot_shares(weeks).repartition(4, "start_station_id")
+    split = allocation.allocate(totals, shares)
+    stored = write_table(split, f"{tmp_path}/split")
+    assert stored.where("station_pred = total_pred * share").count() == 2_100_000
+    assert folders.size_in_bytes(spark, f"{tmp_path}/split") < 4 * 2_100_000
+
+
 @pytest.mark.parametrize("name", ["ingest_audit", "predicted_share", "model_vs_baseline"])
 def test_results_stay_the_same_when_no_lookup_may_be_broadcast(spark, setting, awkward_dir, name):
     setting(BROADCAST_LIMIT_SETTING, 0)
