@@ -86,24 +86,31 @@ def names_in_use(stations: DataFrame) -> DataFrame:
 def active_weeks(trips: DataFrame, recent: str = RECENT, weight: str = "1") -> DataFrame:
     """Each active station's busiest variant, and its ``week`` of rides over all years.
 
-    Two grouping sets tally weekday-hours and variants in the same scan, so there is no join, and
-    a busy station sends no more rows into the shuffle than a quiet one.
+    One scan folds the trips into a row per variant and weekday, with the hours as columns. That
+    leaves a task few groups, so they combine before the shuffle even among very many stations.
+    Two grouping sets then tally weekdays and variants from those rows, so there is no join.
     """
-    tallies = (
-        with_activity(trips, recent, weight)
-        .withColumn("slot", week_slot("started_at"))
-        .groupingSets([[STATION_ID, "slot"], STATION_COLUMNS], *STATION_COLUMNS, "slot")
-        .agg(F.expr("sum(rides) AS rides"), F.expr("bool_or(active) AS active"))
+    timed = with_activity(trips, recent, weight).withColumns(
+        {"day": F.expr("weekday(CAST(started_at AS DATE))"), "hour": F.hour("started_at")}
     )
+    hours = {f"at_{hour}": f"sum(rides) FILTER (WHERE hour = {hour})" for hour in range(24)}
+    days = summarize(timed, [*STATION_COLUMNS, "day"], **hours, active="bool_or(active)")
+    tallies = days.groupingSets([[STATION_ID, "day"], STATION_COLUMNS], *STATION_COLUMNS, "day")
+    sums = [f"coalesce(sum({name}), 0L)" for name in hours]
     stations = summarize(
-        tallies,
+        tallies.agg(
+            F.expr(f"array({', '.join(sums)}) AS by_hour"),
+            F.expr(f"{' + '.join(sums)} AS rides"),
+            F.expr("bool_or(active) AS active"),
+        ),
         [STATION_ID],
-        best=f"min(IF(slot IS NULL AND rides > 0, {_VARIANT_RANK}, NULL))",
-        by_slot=_RIDES_BY_SLOT,
+        best=f"min(IF(day IS NULL AND rides > 0, {_VARIANT_RANK}, NULL))",
+        by_day="map_from_entries(collect_list(IF(day IS NULL, NULL, struct(day, by_hour))))",
         active="bool_or(active)",
     )
+    week = ", ".join(f"coalesce(by_day[{day}], array_repeat(0L, 24))" for day in range(7))
     return stations.where("active AND best IS NOT NULL").selectExpr(
-        STATION_ID, *_BEST_VARIANT, _WEEK
+        STATION_ID, *_BEST_VARIANT, f"concat({week}) AS week"
     )
 
 

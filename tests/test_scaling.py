@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from spokecast.functions.clock import from_hour_number
 from spokecast.operators import allocation, trip_files
+from spokecast.operators.counts import STATION_COLUMNS
+from spokecast.operators.stations import active_weeks
 from spokecast.plans import demand, inputs, stations
 from spokecast.sources import folders, line_table
 from spokecast.sources.line_table import LineTable
@@ -32,6 +34,15 @@ def shuffled_columns(result) -> set[str]:
     return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))))
 
 
+def shuffled_rows(node) -> list[int]:
+    """The number of rows that each shuffle of an executed plan wrote."""
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+    below = [n for at in range(children.size()) for n in shuffled_rows(children.apply(at))]
+    return [written.get().value(), *below] if written.isDefined() else below
+
+
 def busy_tasks(result) -> int:
     return result.select(F.spark_partition_id()).distinct().count()
 
@@ -111,6 +122,16 @@ def test_a_stored_allocation_takes_few_bytes_per_row(spark, tmp_path):
     assert folders.size_in_bytes(spark, f"{tmp_path}/split") < 4 * 2_100_000
 
 
+def test_a_week_of_rides_enters_the_shuffle_as_one_row_per_weekday(spark):
+    trips = spark.range(0, 2 * 168, numPartitions=1).select(
+        from_hour_number("id").alias("started_at"),
+        *(F.expr("STRING(id DIV 1000)").alias(name) for name in STATION_COLUMNS),
+    )
+    weeks = active_weeks(trips, recent="true")
+    assert [(row["total"], row["week"]) for row in weeks.collect()] == [(336, [2] * 168)]
+    assert max(shuffled_rows(weeks._jdf.queryExecution().executedPlan().executedPlan())) <= 7 + 1
+
+
 @pytest.mark.parametrize("name", ["ingest_audit", "predicted_share", "model_vs_baseline"])
 def test_results_stay_the_same_when_no_lookup_may_be_broadcast(spark, setting, awkward_dir, name):
     setting(BROADCAST_LIMIT_SETTING, 0)
